@@ -1,0 +1,92 @@
+"""Shared storage: where working data goes, and small file operations on any Hadoop file system."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="gradecast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark).rstrip('/')}/gradecast/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, empty folder in the shared folder, and remove it when the block ends."""
+    folder = new_work_folder(spark, "staging")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` if need be, and return its full URI."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def require_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    if not file_system.isDirectory(location):
+        raise FileNotFoundError(f"No such folder: {folder}")
+
+
+def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each entry of `folder` by name; empty if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return {}
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    file_system, location = _locate(spark, path)
+    pending = location.suffix(".pending")
+    with closing(file_system.create(pending, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(pending, location):
+        raise OSError(f"Could not create {path}")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
