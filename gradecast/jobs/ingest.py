@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.sources.csv_files import list_exports
+from gradecast.sources.csv_files import CsvFolder
 from gradecast.sources.exports import EXPORT_ORDER, read_grade_records, read_log_records
 from gradecast.sources.versioned import Table
 
@@ -46,13 +46,13 @@ class LoadedExports:
 
 def load_logs(spark: SparkSession, folder: str, table_path: str) -> LoadedExports:
     """Load a folder of log exports, replacing any earlier load at `table_path`."""
-    records = read_log_records(spark, list_exports(spark, folder))
+    records = read_log_records(CsvFolder(spark, folder))
     return LoadedExports(spark, table_path).replace(records)
 
 
 def load_grades(spark: SparkSession, folder: str, table_path: str) -> LoadedExports:
     """Load a folder of grade exports, replacing any earlier load at `table_path`."""
-    records = read_grade_records(spark, list_exports(spark, folder))
+    records = read_grade_records(CsvFolder(spark, folder))
     return LoadedExports(spark, table_path).replace(records)
 
 

@@ -5,6 +5,7 @@ the delivery's number, so a job that is run again, whole or after a stop, skips
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from gradecast.columns import LOG_COLUMNS, MODEL_INPUTS
 from gradecast.models.model import GradeModel
 from gradecast.operators.events import attributed, timed
 from gradecast.operators.features import learner_features, learner_inputs
-from gradecast.operators.gaps import daily_time_by_clock
+from gradecast.operators.gaps import CLOCK_ORDER, daily_time
 from gradecast.operators.grades import clean_grades, latest_updates
-from gradecast.operators.joins import broadcast_if_few, skew_join
+from gradecast.operators.joins import broadcast_if_few, matching
 from gradecast.sources.storage import checkpoint
 from gradecast.sources.versioned import Table
 
@@ -86,7 +87,7 @@ class StoredFeatures:
         """
         number = F.lit(delivery.number)
         fresh = (
-            learner_features(delivery.merged_log, learners=delivery.touched_learners())
+            learner_features(delivery.merged_log, only=delivery.touched_learners())
             .join(self.table.read().select(*_LEARNER, "inserted_by"), _LEARNER, "left")
             .withColumns({"inserted_by": F.coalesce("inserted_by", number), "changed_by": number})
         )
@@ -107,7 +108,7 @@ class StoredDailyTime:
         self.changes = Table(spark, f"{folder}/changes")
 
     def create(self, log: DataFrame) -> None:
-        self.table.replace(daily_time_by_clock(log).hint("rebalance", "event_day"), batch=0)
+        self.table.replace(daily_time(log, CLOCK_ORDER).hint("rebalance", "event_day"), batch=0)
 
     def backfill(self, delivery: Delivery) -> DataFrame:
         """Rewrite the days on which a value is new or different, and return those values."""
@@ -122,13 +123,11 @@ class StoredDailyTime:
         day = F.to_date("event_time").alias("event_day")
         touched = checkpoint(timed(delivery.new_rows).select(*_LEARNER, day).distinct())
         days = _days_of(touched)
-        recent = delivery.merged_log.select("*", day).where(
-            F.col("event_time") >= F.lit(min(days, default=None)).cast("timestamp_ntz")
-        )
-        actions = recent.join(broadcast_if_few(touched), _LEARNER_DAY, "left_semi")
+        first_midnight = F.lit(min(days, default=None)).cast("timestamp_ntz")
+        recent = delivery.merged_log.where(F.col("event_time") >= first_midnight)
         stored = self.table.read().where(F.col("event_day").isin(days))
         return (
-            daily_time_by_clock(actions)
+            daily_time(recent, CLOCK_ORDER, only=broadcast_if_few(touched))
             .join(stored.withColumnRenamed("day_seconds", "old_seconds"), _LEARNER_DAY, "left")
             .where(~F.col("day_seconds").eqNullSafe(F.col("old_seconds")))
             .select(*_LEARNER_DAY, "old_seconds", "day_seconds")
@@ -148,7 +147,7 @@ class StoredPredictions:
 
     def rescore(self, delivery: Delivery) -> DataFrame:
         """Predict again for the learners whose inputs changed, and return old and new predictions."""
-        history = delivery.merged_log.join(delivery.touched_learners(), _LEARNER, "left_semi")
+        history = matching(delivery.merged_log, delivery.touched_learners())
         inputs = F.array(*MODEL_INPUTS)
         stored = self.table.read().select(
             *_LEARNER, inputs.alias("old_inputs"), F.col("prediction").alias("old_prediction")
@@ -183,13 +182,14 @@ class StoredGrades:
         corrected = self.table.read().where(F.col("update_id").isNotNull())
         applied = corrected.select(*_LEARNER, F.col("update_id").alias("applied_id"))
         newer = (
-            skew_join(latest_updates(updates), applied, _LEARNER, "left")
+            latest_updates(updates)
+            .join(applied, _LEARNER, "left")
             .where(F.col("applied_id").isNull() | (F.col("update_id") > F.col("applied_id")))
             .select(*_LEARNER, "grade", "update_id")
         )
         return self.table.upsert(newer).read()
 
 
-def _days_of(rows: DataFrame) -> list:
+def _days_of(rows: DataFrame) -> list[date]:
     """The distinct dates in `rows`. The calendar bounds their number."""
     return [row.event_day for row in rows.select("event_day").distinct().collect()]

@@ -21,41 +21,63 @@ def split_gain(left_draws, left_total, draws, total):
 
 
 def grow(
-    root: int, points: np.ndarray, draws: np.ndarray, totals: np.ndarray, max_depth: int, turn: int
+    root: int, points: np.ndarray, draws: np.ndarray, totals: np.ndarray, max_depth: int, seed: int
 ) -> pd.DataFrame:
     """The nodes from `root` down, one level at a time, until no split helps.
 
-    Each point was drawn `draws` times and its drawn grades add up to `totals`. Of equally good
-    splits the first input wins, and `turn` rotates which input is first so that trees differ.
+    Each point was drawn `draws` times and its drawn grades add up to `totals`. The order of the
+    points doesn't matter, and `seed` chooses among equally good splits.
     """
-    levels, at = [], np.full(len(points), root)
+    ties = np.random.default_rng([seed, root])
+    values, codes = np.unique(points, return_inverse=True)
+    codes, at, levels = codes.reshape(points.shape), np.full(len(points), root), []
     while len(at):
-        nodes, group = np.unique(at, return_inverse=True)
-        node_draws, node_totals = np.bincount(group, draws), np.bincount(group, totals)
-        split_on, threshold = np.full(len(nodes), LEAF), np.zeros(len(nodes))
-        best_gain = np.where(nodes < 2**max_depth, 0.0, np.inf)
-        for column in np.roll(np.arange(points.shape[1]), turn + len(levels)):
-            order = np.lexsort((points[:, column], group))
-            owners, values = group[order], points[order, column]
-            cuts = np.flatnonzero((owners[:-1] == owners[1:]) & (values[:-1] < values[1:]))
-            owner = owners[cuts]
-            left_draws = draws[order].cumsum()[cuts] - (node_draws.cumsum() - node_draws)[owner]
-            left_total = totals[order].cumsum()[cuts] - (node_totals.cumsum() - node_totals)[owner]
-            gain = split_gain(left_draws, left_total, node_draws[owner], node_totals[owner])
-            improves = gain > best_gain[owner]
-            np.maximum.at(best_gain, owner, gain)
-            wins = cuts[improves & (gain == best_gain[owner])]
-            split_on[owners[wins]] = column
-            threshold[owners[wins]] = (values[wins] + values[wins + 1]) / 2
-        levels.append((nodes, split_on, threshold, node_totals / node_draws))
-        moving = np.flatnonzero(split_on[group] != LEAF)
-        parent = group[moving]
-        at = 2 * at[moving] + (points[moving, split_on[parent]] > threshold[parent])
-        points, draws, totals = points[moving], draws[moving], totals[moving]
+        nodes, owner = np.unique(at, return_inverse=True)
+        split_on, below, above = _best_cuts(owner, codes, draws, totals, ties)
+        split_on[nodes >= 2**max_depth] = LEAF
+        means = np.bincount(owner, totals) / np.bincount(owner, draws)
+        levels.append((nodes, split_on, (values[below] + values[above]) / 2, means))
+        moving = np.flatnonzero(split_on[owner] != LEAF)
+        parent = owner[moving]
+        at = 2 * at[moving] + (codes[moving, split_on[parent]] > below[parent])
+        codes, draws, totals = codes[moving], draws[moving], totals[moving]
     columns = map(np.concatenate, zip(*levels, strict=True))
     return pd.DataFrame(dict(zip(["node", "split_on", "threshold", "value"], columns, strict=True)))
 
 
+def _best_cuts(
+    owner: np.ndarray,
+    codes: np.ndarray,
+    draws: np.ndarray,
+    totals: np.ndarray,
+    ties: np.random.Generator,
+) -> np.ndarray:
+    """For each node of a level, the input to split on and the value codes on both sides of the cut.
+
+    The histograms of all nodes and inputs are laid end to end and scanned together.
+    """
+    width, span = codes.shape[1], codes.max() + 1
+    keys = (owner[:, None] * width + np.arange(width)) * span + codes
+    cells, cell_of = np.unique(keys.ravel(), return_inverse=True)
+    histogram, code = np.divmod(cells, span)
+    cuts = np.flatnonzero(histogram[:-1] == histogram[1:])
+    node, column = np.divmod(histogram[cuts], width)
+
+    def left_and_whole(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.bincount(owner, amounts).repeat(width)
+        running = np.bincount(cell_of, amounts.repeat(width)).cumsum()
+        return running[cuts] - (whole.cumsum() - whole)[histogram[cuts]], whole[histogram[cuts]]
+
+    (left_draws, all_draws), (left_total, total) = left_and_whole(draws), left_and_whole(totals)
+    gain = split_gain(left_draws, left_total, all_draws, total)
+    best_gain = np.zeros(owner.max() + 1)
+    np.maximum.at(best_gain, node, gain)
+    wins = ties.permutation(np.flatnonzero((gain > 0) & (gain == best_gain[node])))
+    best = np.full((3, len(best_gain)), LEAF)
+    best[:, node[wins]] = column[wins], code[cuts[wins]], code[cuts[wins] + 1]
+    return best
+
+
 class Branch(NamedTuple):
     """A node and all nodes below it, as arrays in order of node number."""
 

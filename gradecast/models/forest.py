@@ -192,7 +192,7 @@ def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> Data
         tree, root = key
         group = group.sort_values(inputs)
         columns = (group[name].to_numpy() for name in (inputs, "draws", "total"))
-        return grow(root, *columns, max_depth, turn=tree).assign(tree=tree, branch=root)
+        return grow(root, *columns, max_depth, seed=tree).assign(tree=tree, branch=root)
 
     return points.groupBy("tree", "node").applyInPandas(grow_branch, _NODES)
 

@@ -65,7 +65,7 @@ def fit_logistic(training: TrainingSet, penalty_c: float = 1.0) -> GradeClassifi
         # MLlib averages the loss over the rows, so the penalty shrinks by as much.
         regParam=1 / (penalty_c * training.train_count),
         standardization=False,
-        tol=1e-10,
+        tol=1e-9,
         maxIter=1_000,
     )
     return GradeClassifier(estimator.fit(labelled), grades)

@@ -8,7 +8,7 @@ from gradecast.functions import clock
 from gradecast.functions.clock import PAUSE_SECONDS
 from gradecast.functions.labels import PLATFORM_LABELS, Vocabulary
 from gradecast.operators.events import attributed, timed
-from gradecast.operators.gaps import daily_gaps
+from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
 from gradecast.operators.joins import skew_join
 from gradecast.operators.ordering import with_previous
 from gradecast.sources.storage import checkpoint
@@ -22,8 +22,7 @@ def time_by_resource(log: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Data
     rows = log.withColumns(
         {"event_day": F.to_date("event_time"), "newest_first": F.bitwise_not("seq")}
     )
-    day = ["learner_id", "event_day"]
-    rows = with_previous(rows, day, ["newest_first"], "event_time", "next_time")
+    rows = with_previous(rows, LEARNER_DAY, ["newest_first"], "event_time", "next_time")
     gap = clock.wrapped_seconds_between(F.col("event_time"), F.col("next_time"))
     return (
         attributed(rows)

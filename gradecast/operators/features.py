@@ -16,7 +16,6 @@ from gradecast.functions.clock import PAUSE_SECONDS
 from gradecast.functions.labels import PLATFORM_LABELS, Vocabulary
 from gradecast.operators.events import attributed
 from gradecast.operators.gaps import LOG_ORDER, with_daily_gaps
-from gradecast.operators.joins import skew_join
 
 
 def learner_features(
@@ -24,16 +23,13 @@ def learner_features(
     order: Sequence[str] = LOG_ORDER,
     pause_seconds: int = PAUSE_SECONDS,
     vocabulary: Vocabulary = PLATFORM_LABELS,
-    learners: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The sixteen features of every learner with a timed action, or of those among `learners`.
+    """The sixteen features of every learner with a timed action, or of those listed in `only`.
 
-    The log is shuffled once. `order` names the columns that give log order; use
-    `("event_time", "seq")` to measure time on the platform by the clock instead.
+    The log is shuffled once. `order` affects only the time on the platform, as in `daily_time`.
     """
-    rows = with_daily_gaps(log, order)
-    if learners is not None:
-        rows = skew_join(rows, learners, ["learner_id"], "left_semi")
+    rows = with_daily_gaps(log, order, only)
     opens_day = F.col("event_time").isNotNull() & F.col("previous_time").isNull()
     tallies = tally_actions(
         rows,

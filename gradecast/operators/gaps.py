@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions import clock
@@ -10,61 +10,51 @@ from gradecast.functions.clock import PAUSE_SECONDS
 from gradecast.operators.events import attributed, timed
 from gradecast.operators.ordering import with_previous
 
-# The columns that give the order in which actions were logged.
+# Actions in the order in which they were logged, and in the order in which they happened.
 LOG_ORDER = ("seq",)
+CLOCK_ORDER = ("event_time", "seq")
 
+LEARNER_DAY = ("learner_id", "event_day")
 
-def with_daily_gaps(log: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
+
+def with_daily_gaps(
+    log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
+) -> DataFrame:
     """Add `event_day`, and `previous_time` and `gap_seconds` within the learner's day.
 
-    Rows are read in `order`, not by the clock, so a step back in time wraps to a long gap. The
-    first row of a day, like a row without a time, has no previous time and a gap of 0.
+    In log order a step back in time wraps to a long gap. The first row of a day, like a row without
+    a time, has no previous time and a gap of 0. `only` lists the learners or their days to keep.
     """
     dated = log.withColumn("event_day", F.to_date("event_time"))
-    rows = with_previous(dated, ["learner_id", "event_day"], order, "event_time", "previous_time")
+    rows = with_previous(dated, LEARNER_DAY, order, "event_time", "previous_time", only)
     gap = clock.wrapped_seconds_between(F.col("previous_time"), F.col("event_time"))
     return rows.withColumn("gap_seconds", F.zeroifnull(gap))
 
 
-def daily_gaps(log: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
+def daily_gaps(
+    log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
+) -> DataFrame:
     """The rows of `with_daily_gaps` that have a learner and a time."""
-    return attributed(with_daily_gaps(log, order)).where(F.col("event_day").isNotNull())
+    return attributed(with_daily_gaps(log, order, only)).where(F.col("event_day").isNotNull())
 
 
 def daily_time(
-    log: DataFrame, order: Sequence[str] = LOG_ORDER, pause_seconds: int = PAUSE_SECONDS
+    log: DataFrame,
+    order: Sequence[str] = LOG_ORDER,
+    pause_seconds: int = PAUSE_SECONDS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Seconds per learner and day: the sum of the daily gaps that are shorter than a pause."""
+    """Seconds per learner and day: the sum of the daily gaps that are shorter than a pause.
+
+    In `CLOCK_ORDER`, rows that were logged late or newest first lose nothing.
+    """
     worked = clock.working_seconds(F.col("gap_seconds"), pause_seconds)
-    days = daily_gaps(log, order).groupBy("learner_id", "event_day")
+    days = daily_gaps(log, order, only).groupBy(*LEARNER_DAY)
     return days.agg(F.sum(worked).alias("day_seconds"))
 
 
-def daily_time_by_clock(log: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
-    """Seconds per learner and day with actions in time order, whenever they were logged.
-
-    Gaps are floored, so those inside one clock second add nothing. Each second is first reduced to
-    its earliest and latest time, which leaves even a shared account 86,400 rows a day at most.
-    """
-    time = F.col("event_time")
-    seconds = (
-        timed(log)
-        .groupBy("learner_id", clock.epoch_second(time))
-        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
-        .withColumn("event_day", F.to_date("earliest"))
-    )
-    day = Window.partitionBy("learner_id", "event_day").orderBy("earliest")
-    gap = clock.wrapped_seconds_between(F.lag("latest").over(day), F.col("earliest"))
-    return (
-        seconds.withColumn("gap", gap)
-        .groupBy("learner_id", "event_day")
-        .agg(F.sum(clock.working_seconds(F.col("gap"), pause_seconds)).alias("day_seconds"))
-    )
-
-
-def event_gaps(log: DataFrame, tie_order: Sequence[str] = LOG_ORDER) -> DataFrame:
+def event_gaps(log: DataFrame, order: Sequence[str] = CLOCK_ORDER) -> DataFrame:
     """Each timed action but a learner's first, with the exact `gap_seconds` since the one before."""
-    order = ["event_time", *tie_order]
     rows = with_previous(timed(log), ["learner_id"], order, "event_time", "previous_time")
     gap = clock.seconds_between(F.col("previous_time"), F.col("event_time")).cast("double")
     followers = rows.where(F.col("previous_time").isNotNull())

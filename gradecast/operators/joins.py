@@ -29,3 +29,8 @@ def skew_join(
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def matching(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    """The rows that agree with a row of `only` in all of its columns; all rows without `only`."""
+    return rows if only is None else skew_join(rows, only, only.columns, "left_semi")

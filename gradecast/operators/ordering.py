@@ -11,11 +11,14 @@ deterministic, and should be a scan or a checkpoint. `order` must be unique with
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
+
+from gradecast.operators.joins import matching
 
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 32
@@ -30,21 +33,25 @@ _JSON_OPTIONS = {
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, output: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    output: str,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Add `output`, the value of `column` in the key's previous row; null in its first row.
 
     This takes a single shuffle. Cut points are rows of the data, so the row before a slice is
-    simply the cut point that opens it.
+    simply the cut point that opens it. `only`, a table of some or all key columns, keeps just the
+    matching keys. It is joined after the sample is taken, so that the join runs once.
     """
     slicing = _plan_slices(rows, keys, order, carried=[column])
     opening = F.get(slicing.literal(slicing.cuts), F.col("_slice") - 1)
     same_key = F.struct(*(opening[key].alias(key) for key in keys)) == F.struct(*keys)
-    previous = F.lag(column).over(slicing.window())
-    if slicing.cuts:
-        opens_slice = F.row_number().over(slicing.window()) == 1
-        previous = F.when(opens_slice & same_key, opening[column]).otherwise(previous)
-    return slicing.sliced_rows().select(*rows.columns, previous.alias(output))
+    previous = F.call_function("lag", F.col(column), F.lit(1), F.when(same_key, opening[column]))
+    sliced = matching(slicing.sliced_rows, only)
+    return sliced.select(*rows.columns, previous.over(slicing.window()).alias(output))
 
 
 def with_running_max(
@@ -52,7 +59,7 @@ def with_running_max(
 ) -> DataFrame:
     """Add `output`, the highest value of `column` in the key's earlier rows; null if none."""
     slicing = _plan_slices(rows, keys, order)
-    within = slicing.sliced_rows().withColumn(output, F.max(column).over(slicing.earlier_rows()))
+    within = slicing.sliced_rows.withColumn(output, F.max(column).over(slicing.earlier_rows()))
     carried = slicing.with_other_slices(within, F.max, F.col(column))
     return carried.select(*rows.columns, F.greatest(output, "_earlier_slices").alias(output))
 
@@ -66,7 +73,7 @@ def with_running_total(
     """
     slicing = _plan_slices(rows, keys, order)
     whole_slice = slicing.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = slicing.sliced_rows().select(
+    within = slicing.sliced_rows.select(
         "*",
         F.sum(amount).over(slicing.earlier_rows()).alias("_earlier_rows"),
         F.sum(amount).over(whole_slice).alias("_this_slice"),
@@ -85,7 +92,7 @@ class _Slicing:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    position: Column
+    position: Sequence[str]
     hot_hashes: frozenset[int]
     cuts: list[str]
 
@@ -96,21 +103,21 @@ class _Slicing:
         return self.window().rowsBetween(Window.unboundedPreceding, -1)
 
     def literal(self, cuts: list[str]) -> Column:
-        schema = ArrayType(self.rows.select(self.position).schema[0].dataType)
+        schema = ArrayType(StructType([self.rows.schema[name] for name in self.position]))
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, _JSON_OPTIONS)
 
     def is_hot(self) -> Column:
         return _key_hash(self.keys).isin(sorted(self.hot_hashes))
 
+    @cached_property
     def sliced_rows(self) -> DataFrame:
         """Add `_slice`: the number of cuts before a row of a hot key, and 0 for other rows.
 
         It is a binary search with one projection per step. Unlike an array lambda, that stays in
         generated code and runs several times faster.
         """
-        rows = self.rows.select(
-            "*", F.when(self.is_hot(), self.position).alias("_position"), F.lit(0).alias("_slice")
-        )
+        position = F.when(self.is_hot(), F.struct(*self.position))
+        rows = self.rows.withColumns({"_position": position, "_slice": F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = self.literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
             beyond = F.when(F.col("_position") > F.get(pivots, "_slice"), 1).otherwise(0)
@@ -128,7 +135,7 @@ class _Slicing:
         of_key = Window.partitionBy(list(self.keys))
         earlier = of_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         parts = (
-            self.sliced_rows()
+            self.sliced_rows
             .where(self.is_hot())
             .groupBy(*self.keys, "_slice")
             .agg(aggregate(value).alias("_value"))
@@ -149,7 +156,8 @@ def _plan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
 ) -> _Slicing:
     """Pick evenly spaced rows of the sorted table. A key that gets several of them is hot."""
-    position = F.struct(*dict.fromkeys([*keys, *order, *carried]))
+    position = list(dict.fromkeys([*keys, *order, *carried]))
+    as_json = F.to_json(F.struct(*position), _JSON_OPTIONS)
     total = rows.count()
     slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     sample_size = slices * _SAMPLES_PER_SLICE
@@ -157,7 +165,7 @@ def _plan_slices(
         rows.sample(min(sample_size / max(total, 1), 1.0), seed=0)
         .orderBy(*keys, *order)
         .limit(2 * sample_size)
-        .select(_key_hash(keys).alias("key"), F.to_json(position, _JSON_OPTIONS).alias("cut"))
+        .select(_key_hash(keys).alias("key"), as_json.alias("cut"))
         .collect()
     )
     picks = sorted({step * len(sample) // slices for step in range(1, slices)}) if sample else []

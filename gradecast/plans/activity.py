@@ -101,7 +101,7 @@ FROM (
 
 def daily_time_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time per learner and day in clock order, so that late or reversed rows lose nothing."""
-    return gaps.daily_time_by_clock(activity_log(spark, data_dir))
+    return gaps.daily_time(activity_log(spark, data_dir), gaps.CLOCK_ORDER)
 
 
 EVENT_GAPS_SQL = """

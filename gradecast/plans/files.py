@@ -11,7 +11,7 @@ from gradecast.jobs.train import prepare, train
 from gradecast.plans.common import stored
 from gradecast.sources import exports
 from gradecast.sources.archive import unpack_archive
-from gradecast.sources.csv_files import list_exports
+from gradecast.sources.csv_files import CsvFolder
 from gradecast.sources.storage import new_work_folder, staging_folder
 from gradecast.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def load_grade_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every log export, how many records were loaded and why the others were not."""
     with _restored(spark, data_dir, "log_files") as folder:
-        records = exports.read_log_records(spark, list_exports(spark, folder))
+        records = exports.read_log_records(CsvFolder(spark, folder))
         return stored(exports.log_file_report(records), "log-file-report")
 
 

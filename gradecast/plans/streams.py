@@ -10,15 +10,14 @@ from gradecast.plans.activity import IS_ACTIVE, IS_PASSIVE
 from gradecast.plans.common import activity_log, current_model
 from gradecast.sources.storage import new_work_folder
 from gradecast.sources.tables import read_table
-from gradecast.streaming import activity, exports, grades, predictions
+from gradecast.streaming import activity, grades, predictions
 from gradecast.streaming.replay import in_any_order, in_log_order, replay, replay_archive
 
 
 def stream_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log exports, each loaded once as it lands in a watched folder."""
-    job = exports.LogExportStream(spark, new_work_folder(spark, "log-exports"))
-    archive = read_table(spark, data_dir, "log_files")
-    return replay_archive(job, in_any_order(archive, F.col("file_id")))
+    deliveries = in_any_order(read_table(spark, data_dir, "log_files"), F.col("file_id"))
+    return replay_archive(deliveries, new_work_folder(spark, "log-exports"))
 
 
 def stream_learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,8 @@ def stream_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_log_order(activity_log(spark, data_dir))
+    """All rows of the log, without the two text columns that no job reads."""
+    return in_log_order(activity_log(spark, data_dir).drop("context", "component"))
 
 
 def _unordered_deliveries(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:

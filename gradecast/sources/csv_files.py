@@ -9,9 +9,8 @@ end in LF or CRLF. A leading byte-order mark and empty lines are ignored.
 """
 
 import re
-from collections import Counter
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,46 +32,58 @@ _FIELD_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
 _NOT_PART_OF_ID = r"(?!^-[0-9])[^0-9]"
 
 
-class ExportFile(NamedTuple):
-    """The digits in a file's name are its `file_id`, which must rise in export order."""
-
-    path: str
-    size: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    @property
-    def file_id(self) -> int:
-        return int(re.sub(_NOT_PART_OF_ID, "", self.name) or 0)
-
-
-def list_exports(spark: SparkSession, folder: str) -> list[ExportFile]:
-    """The visible `.csv` files directly in `folder`. A missing folder is an error."""
-    storage.require_folder(spark, folder)
-    return [
-        ExportFile(f"{folder.rstrip('/')}/{name}", size)
-        for name, size in storage.list_folder(spark, folder).items()
-        if name.endswith(".csv") and not name.startswith((".", "_"))
-    ]
+@dataclass(frozen=True)
+class CsvFolder:
+    """The visible `.csv` files directly in a folder, or just those that have `landed`, by size.
 
+    The digits in a file's name are its `file_id`, which must rise in export order.
+    """
 
-def read_records(
-    spark: SparkSession, files: Sequence[ExportFile], columns: Sequence[str]
-) -> DataFrame:
+    spark: SparkSession
+    path: str
+    landed: Mapping[str, int] | None = None
+
+    def sizes(self) -> dict[int, int]:
+        """Bytes by file id. A missing folder is an error, as are names that give no clear order."""
+        storage.require_folder(self.spark, self.path)
+        files = storage.list_folder(self.spark, self.path) if self.landed is None else self.landed
+        sizes = {}
+        for name, size in files.items():
+            if name.endswith(".csv") and not name.startswith((".", "_")):
+                file_id = int(re.sub(_NOT_PART_OF_ID, "", name) or 0)
+                if file_id in sizes or not -(2**63) <= file_id < 2**63:
+                    raise ValueError(f"The digits in {name} must form a bigint that no other file has")
+                sizes[file_id] = size
+        return sizes
+
+    def text(self, large: bool) -> DataFrame:
+        """The lines of the large files or the whole of the others. The rest are not opened."""
+        options = {"lineSep": "\n"} if large else {"wholetext": True}
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        wanted = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) == large
+        if self.landed is not None:
+            wanted &= name.isin(list(self.landed))
+        file_id = F.zeroifnull(F.regexp_replace(name, _NOT_PART_OF_ID, "").try_cast("bigint"))
+        block = F.col("_metadata.file_block_start")
+        files = self.spark.read.text(self.path, pathGlobFilter="*.csv", **options)
+        return files.where(wanted).select(file_id.alias("file_id"), block.alias("block"), "value")
+
+
+def read_records(folder: CsvFolder, columns: Sequence[str]) -> DataFrame:
     """One row per record, with the text of the named columns bound by each file's header.
 
     The result has `file_id`, `record_no`, the record's `text`, its raw `fields`, the `header_width`,
     the `positions` of the named columns in the header, and those columns. Every file, even an empty
     one, has a row with `record_no` 0 for its header.
     """
-    _check_ids(files)
-    whole = [file for file in files if file.size <= WHOLE_FILE_BYTES]
-    large = [file for file in files if file.size > WHOLE_FILE_BYTES]
-    parts = [_records_of_whole_files(spark, whole, columns)]
-    if large:
-        parts.append(_records_of_large_files(spark, large, columns))
+    sizes = folder.sizes()
+    # A scan skips files of zero bytes, so those come from the listing.
+    empty = [(file_id, "") for file_id, size in sizes.items() if size == 0]
+    contents = folder.text(large=False).drop("block")
+    contents = contents.union(summary_frame(folder.spark, empty, "file_id bigint, value string"))
+    parts = [_records_from_contents(contents, columns)]
+    if max(sizes.values(), default=0) > WHOLE_FILE_BYTES:
+        parts.append(_records_from_lines(folder.text(large=True), columns))
     records = union_all(parts).withColumn("fields", _split_fields(F.col("text")))
     raw = records.withColumns({name: F.get("fields", F.col("positions")[name]) for name in columns})
     return raw.withColumns({name: field_value(F.col(name)) for name in columns})
@@ -84,31 +95,8 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin(spellings), _unquote(field))
 
 
-def _check_ids(files: Sequence[ExportFile]) -> None:
-    uses = Counter(file.file_id for file in files)
-    unusable = [file.name for file in files if uses[file.file_id] > 1 or abs(file.file_id) >= 2**63]
-    if unusable:
-        raise ValueError(f"Each file name needs a bigint of its own: {sorted(unusable)[:10]}")
-
-
-def _read_text(spark: SparkSession, files: Sequence[ExportFile], **options) -> DataFrame:
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
-    digits = F.regexp_replace(F.url_decode("_metadata.file_name"), _NOT_PART_OF_ID, "")
-    return spark.read.text(literal_paths, **options).select(
-        F.zeroifnull(digits.try_cast("bigint")).alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "value",
-    )
-
-
-def _records_of_whole_files(
-    spark: SparkSession, files: Sequence[ExportFile], columns: Sequence[str]
-) -> DataFrame:
-    # A scan skips files of zero bytes, so those come from the listing.
-    empty = [(file.file_id, "") for file in files if file.size == 0]
-    contents = summary_frame(spark, empty, "file_id bigint, value string")
-    if filled := [file for file in files if file.size > 0]:
-        contents = _read_text(spark, filled, wholetext=True).drop("block").unionByName(contents)
+def _records_from_contents(contents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cut whole files into records, which takes no shuffle."""
     text = F.col("value")
     text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     return (
@@ -120,12 +108,9 @@ def _records_of_whole_files(
     )
 
 
-def _records_of_large_files(
-    spark: SparkSession, files: Sequence[ExportFile], columns: Sequence[str]
-) -> DataFrame:
+def _records_from_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rebuild records from lines. A line continues one if an odd number of quotes precede it."""
     value, in_file_order = F.col("value"), (["file_id"], ["block", "line"])
-    lines = _read_text(spark, files, lineSep="\n")
     lines = storage.checkpoint(lines.withColumn("line", F.monotonically_increasing_id()))
     quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
     lines = storage.checkpoint(

@@ -6,12 +6,12 @@ is rejected as a whole also has its reason on its header row, the one with `reco
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions.clock import parse_time
 from gradecast.functions.grades import parse_grade
-from gradecast.sources.csv_files import ExportFile, field_value, read_records
+from gradecast.sources.csv_files import CsvFolder, field_value, read_records
 
 # The header names of the exports, and what the library calls those columns.
 LOG_HEADER = {
@@ -28,9 +28,9 @@ GRADE_HEADER = {"pseudo": "learner_id", "note": "grade"}
 EXPORT_ORDER = ("file_id", "record_no")
 
 
-def read_log_records(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
+def read_log_records(folder: CsvFolder) -> DataFrame:
     """Log records. A missing time is allowed; an unreadable one is not."""
-    records = read_records(spark, files, list(LOG_HEADER)).withColumnsRenamed(LOG_HEADER)
+    records = read_records(folder, list(LOG_HEADER)).withColumnsRenamed(LOG_HEADER)
     written = F.col("event_time")
     records = records.withColumns({"has_time": written.isNotNull(), "event_time": parse_time(written)})
     unreadable = F.col("has_time") & F.col("event_time").isNull()
@@ -38,9 +38,9 @@ def read_log_records(spark: SparkSession, files: Sequence[ExportFile]) -> DataFr
     return records.select(*EXPORT_ORDER, *LOG_HEADER.values(), reason.alias("reason"), "text")
 
 
-def read_grade_records(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
+def read_grade_records(folder: CsvFolder) -> DataFrame:
     """Grade records. A gap in any column of the file, even an unrelated one, rejects a record."""
-    records = read_records(spark, files, list(GRADE_HEADER)).withColumnsRenamed(GRADE_HEADER)
+    records = read_records(folder, list(GRADE_HEADER)).withColumnsRenamed(GRADE_HEADER)
     records = records.withColumn("grade", parse_grade(F.col("grade")))
     has_gap = F.exists("fields", lambda field: field_value(field).isNull())
     reason = (

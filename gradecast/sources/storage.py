@@ -68,6 +68,12 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -79,12 +85,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, location = _locate(spark, path)
-    pending = location.suffix(".pending")
+    file_system, pending = _locate(spark, f"{path}.pending")
     with closing(file_system.create(pending, False)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(pending, location):
-        raise OSError(f"Could not create {path}")
+    move(spark, f"{path}.pending", path)
 
 
 def _locate(spark: SparkSession, path: str):

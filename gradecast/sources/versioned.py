@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradecast.operators.joins import skew_join
+from gradecast.operators.joins import matching, skew_join
 from gradecast.sources import storage
 
 _PREFIX = "version="
@@ -66,15 +66,16 @@ class Table:
         return any(committed_versions(self.spark, self.path))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of `only` in all of its columns."""
+        """The current rows, or just those that match `only`, a table of some or all key columns."""
         versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = self._scan(versions, only)
+        rows = matching(self._scan(versions), only)
         upserts = [version for version in versions if version.details["kind"] == "upsert"]
         if upserts:
             key = upserts[0].details["key"]
-            newest = self._scan(upserts).groupBy(*key).agg(F.max("version").alias("_newest"))
+            changes = matching(self._scan(upserts), only)
+            newest = changes.groupBy(*key).agg(F.max("version").alias("_newest"))
             rows = skew_join(rows, newest, key, "left")
             rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
         return rows.select(*self._schema(versions).names)
@@ -114,10 +115,9 @@ class Table:
     def _schema(versions: list[Version]) -> StructType:
         return StructType.fromJson(versions[0].details["schema"])
 
-    def _scan(self, versions: list[Version], only: DataFrame | None = None) -> DataFrame:
+    def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(versions).add("version", "long"))
-        rows = reader.option("basePath", self.path).parquet(*(v.folder for v in versions))
-        return rows if only is None else skew_join(rows, only, only.columns, "left_semi")
+        return reader.option("basePath", self.path).parquet(*(folder for folder, _ in versions))
 
     def _write(self, kind: str, rows: DataFrame, batch: int | None) -> "Table":
         latest = next(committed_versions(self.spark, self.path), None)

@@ -13,7 +13,8 @@ from gradecast.functions import clock
 from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
 from gradecast.operators.features import add_tallies, features_from_tallies, tally_actions
-from gradecast.operators.gaps import daily_gaps
+from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
+from gradecast.operators.joins import broadcast_if_few
 from gradecast.operators.sessions import merge_spans, session_fragments
 from gradecast.session import run_together
 from gradecast.sources.storage import checkpoint
@@ -21,7 +22,8 @@ from gradecast.streaming.job import StreamJob
 
 
 def learners_in(batch: DataFrame) -> DataFrame:
-    return attributed(batch).select("learner_id").distinct()
+    """The learners that a batch touches, computed once for the several reads that they narrow."""
+    return broadcast_if_few(checkpoint(attributed(batch).select("learner_id").distinct()))
 
 
 class DailyTimeStream(StreamJob):
@@ -29,11 +31,15 @@ class DailyTimeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self.table("daily_time", "learner_id", "event_day")
+        self.output = self.table("daily_time", *LEARNER_DAY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(self.output.key)
-        days = daily_gaps(batch).groupBy(*key).agg(
+        self.absorb(batch, batch_id, learners_in(batch))
+
+    def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> None:
+        key = list(LEARNER_DAY)
+        by_day = daily_gaps(batch).groupBy(key)
+        days = by_day.agg(
             F.min_by("event_time", "seq").alias("first_time"),
             F.max_by("event_time", "seq").alias("last_time"),
             F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
@@ -42,7 +48,8 @@ class DailyTimeStream(StreamJob):
             renamed = {"last_time": "stored_time", "day_seconds": "stored_seconds"}
             bridge = clock.wrapped_seconds_between(F.col("stored_time"), F.col("first_time"))
             earlier = F.zeroifnull("stored_seconds") + clock.working_seconds(bridge)
-            days = days.join(self.output.read().withColumnsRenamed(renamed), key, "left")
+            stored = self.output.read(only=learners).withColumnsRenamed(renamed)
+            days = days.join(stored, key, "left")
             days = days.withColumn("day_seconds", earlier + F.col("day_seconds"))
         self.output.upsert(days.select(*key, "day_seconds", "last_time"), batch_id)
 
@@ -60,23 +67,20 @@ class FeatureStream(StreamJob):
         self.output = self.table("features", "learner_id")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.absorb(batch, batch_id)
-        self.output.upsert(self.features_of(learners_in(batch)), batch_id)
+        self.output.upsert(self.absorb(batch, batch_id, learners_in(batch)), batch_id)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch to the summaries from which features are computed."""
+    def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> DataFrame:
+        """Add a batch to the summaries, and return the features of `learners`, who include its own."""
         tallies = tally_actions(batch)
         if self.tallies.exists():
-            tallies = add_tallies(tallies, self.tallies.read(only=learners_in(batch)))
+            tallies = add_tallies(tallies, self.tallies.read(only=learners))
         run_together(
             self.spark,
             [
                 lambda: self.tallies.upsert(tallies, batch_id),
-                lambda: self.days.apply_batch(batch, batch_id),
+                lambda: self.days.absorb(batch, batch_id, learners),
             ],
         )
-
-    def features_of(self, learners: DataFrame) -> DataFrame:
         days = self.days.output.read(only=learners).select(
             "learner_id", F.col("day_seconds").alias("seconds"), F.lit(1).alias("days")
         )
@@ -113,20 +117,23 @@ class HourlyActivityStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = ["hour_start", "learner_id"]
-        first_visits = attributed(batch).select(*key).distinct()
+        counts = {
+            "action_count": F.count("*"),
+            "active_interactions": F.count_if(PLATFORM_LABELS.is_active()),
+            "passive_interactions": F.count_if(PLATFORM_LABELS.is_passive()),
+        }
+        visits = batch.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+        is_first = F.col("learner_id").isNotNull()
         if self.visits.exists():
-            first_visits = first_visits.exceptAll(self.visits.read(only=batch.select("hour_start").distinct()))
-        first_visits = checkpoint(first_visits)
-        hours = batch.groupBy("hour_start").agg(
-            F.count("*").alias("action_count"),
-            F.count_if(PLATFORM_LABELS.is_active()).alias("active_interactions"),
-            F.count_if(PLATFORM_LABELS.is_passive()).alias("passive_interactions"),
-        )
-        newcomers = first_visits.select("hour_start", F.lit(1).alias("learner_count"))
-        parts = hours.unionByName(newcomers, allowMissingColumns=True)
+            seen = self.visits.read(only=batch.select("hour_start").distinct())
+            visits = visits.join(seen.withColumn("seen", F.lit(True)), key, "left")
+            is_first &= F.col("seen").isNull()
+        visits = checkpoint(visits.select(*key, *counts, is_first.cast("int").alias("learner_count")))
+
+        parts = visits.drop("learner_id")
         if self.output.exists():
-            parts = parts.unionByName(self.output.read(only=hours.select("hour_start")))
-        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns[1:])
+            parts = parts.unionByName(self.output.read(only=visits.select("hour_start").distinct()))
+        totals = (F.sum(name).alias(name) for name in [*counts, "learner_count"])
         # The counts go first: were the visits stored and the counts not, a retry would find none new.
         self.output.upsert(parts.groupBy("hour_start").agg(*totals), batch_id)
-        self.visits.append(first_visits, batch_id)
+        self.visits.append(visits.where(F.col("learner_count") == 1).select(key), batch_id)

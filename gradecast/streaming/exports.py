@@ -3,38 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradecast.jobs.ingest import LoadedExports
-from gradecast.sources import storage
-from gradecast.sources.csv_files import ExportFile
+from gradecast.sources.csv_files import CsvFolder
 from gradecast.sources.exports import read_log_records
 from gradecast.streaming.job import StreamJob
 
-FILES_PER_BATCH = 20_000
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_WATCH_OPTIONS = {
+    "pathGlobFilter": "*.csv",
+    # This also bounds the list of names that a batch collects.
+    "maxFilesPerTrigger": 20_000,
+    # By default Spark passes over a file whose modification time is a week behind the newest.
+    "maxFileAge": "36500d",
+}
 
 
-def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with the path and size of each CSV file that lands in `folder`.
+class LogExportStream(StreamJob):
+    """Appends the records of each CSV file in `inbox` once, by the rules of the batch load.
 
-    Files must appear whole, for example by a rename. Spark would pass over a file whose modification
-    time is a week behind the newest, so that limit is lifted.
+    Files must appear whole, for example by a rename. A stream never sees a file of zero bytes.
     """
-    storage.require_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": FILES_PER_BATCH, "maxFileAge": "36500d"}
-    return reader.options(**options).load(folder).select("path", "length")
-
 
-class LogExportStream(StreamJob):
-    """Appends the records of each file of `watch_exports` once, by the rules of the batch load."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
+        self.inbox = inbox
         self.loaded = LoadedExports(spark, f"{folder}/log")
 
+    def watch(self) -> DataFrame:
+        """The stream to start the job with: the path and size of each file that lands."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return reader.options(**_WATCH_OPTIONS).load(self.inbox).select("path", "length")
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = [ExportFile(*row) for row in batch.collect()]
-        self.loaded.append(read_log_records(self.spark, files), batch_id)
+        landed = {path.rpartition("/")[2]: size for path, size in batch.collect()}
+        self.loaded.append(read_log_records(CsvFolder(self.spark, self.inbox, landed)), batch_id)
 
     def result(self) -> DataFrame:
         return self.loaded.accepted()

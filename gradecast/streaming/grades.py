@@ -43,7 +43,6 @@ class ModellingTableStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_grade = F.col("grade").isNotNull()
         self.grades.append(batch.where(is_grade).select("learner_id", "grade"), batch_id)
-        self.features.absorb(batch.where(~is_grade), batch_id)
         learners = learners_in(batch)
-        rows = attach_grades(self.features.features_of(learners), self.grades.read(only=learners))
-        self.output.upsert(rows, batch_id)
+        features = self.features.absorb(batch.where(~is_grade), batch_id, learners)
+        self.output.upsert(attach_grades(features, self.grades.read(only=learners)), batch_id)

@@ -9,10 +9,16 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gradecast.sources.versioned import Table
 
 
+def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """A stream of the Parquet files, or folders of them, that are moved into `inbox`."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
 class StreamJob(ABC):
     """Keeps the table `output` current. Its checkpoint and all its tables live in `folder`."""
 

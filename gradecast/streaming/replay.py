@@ -4,15 +4,17 @@ The rows are cut into deliveries, unchanged. Each delivery lands in an inbox fol
 started from its checkpoint, works the inbox off and stops.
 """
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.session import run_together
 from gradecast.sources import storage
 from gradecast.sources.archive import unpack_archive
-from gradecast.streaming.exports import LogExportStream, watch_exports
-from gradecast.streaming.job import StreamJob
+from gradecast.streaming.exports import LogExportStream
+from gradecast.streaming.job import StreamJob, watch_inbox
 
 DELIVERIES = 3
 
@@ -35,21 +37,35 @@ def in_any_order(rows: DataFrame, key: Column, deliveries: int = DELIVERIES) ->
 
 def replay(job: StreamJob, *sources: list[DataFrame]) -> DataFrame:
     """Feed a new job one list of deliveries per input stream, and return its final result."""
-    with storage.staging_folder(job.spark) as staging:
-        for deliveries in zip(*sources, strict=True):
-            streams = []
-            for index, rows in enumerate(deliveries):
-                inbox = f"{staging}/inbox-{index}"
-                rows.write.mode("append").parquet(inbox)
-                streams.append(job.spark.readStream.schema(rows.schema).parquet(inbox))
+    spark = job.spark
+    with storage.staging_folder(spark) as staging:
+        inboxes = [f"{staging}/inbox-{index}" for index in range(len(sources))]
+        streams = [_stage(*source) for source in zip(sources, inboxes, strict=True)]
+        for number in range(len(sources[0])):
+            for inbox in inboxes:
+                storage.move(spark, f"{inbox}-waiting/{number}", f"{inbox}/{number}")
             job.start(*streams).awaitTermination()
     return job.result()
 
 
-def replay_archive(job: LogExportStream, deliveries: list[DataFrame]) -> DataFrame:
-    """Let archived exports land as files for a new job, and return its final result."""
-    with storage.staging_folder(job.spark) as inbox:
+def replay_archive(deliveries: list[DataFrame], folder: str) -> DataFrame:
+    """Let archived log exports land for a new job in `folder`, and return its final result."""
+    spark = deliveries[0].sparkSession
+    with storage.staging_folder(spark) as inbox:
+        job = LogExportStream(spark, folder, inbox)
         for archive in deliveries:
             unpack_archive(archive, inbox)
-            job.start(watch_exports(job.spark, inbox)).awaitTermination()
+            job.start(job.watch()).awaitTermination()
     return job.result()
+
+
+def _stage(deliveries: list[DataFrame], inbox: str) -> DataFrame:
+    """Write the deliveries beside `inbox`, and return the stream of what lands in it."""
+    spark = deliveries[0].sparkSession
+    writes = [
+        partial(rows.write.parquet, f"{inbox}-waiting/{number}")
+        for number, rows in enumerate(deliveries)
+    ]
+    run_together(spark, writes)
+    storage.make_folder(spark, inbox)
+    return watch_inbox(spark, inbox, deliveries[0].schema)
