@@ -50,6 +50,21 @@ def error_by_grade(table: DataFrame, model: GradeModel) -> DataFrame:
     )
 
 
+def input_drift(inputs: DataFrame, model: GradeModel) -> DataFrame:
+    """How far each input has moved from the rows on which the model's scaling was fitted.
+
+    `mean_shift` is in training deviations. It is 0, and `spread_ratio` 1, if nothing has changed.
+    """
+    names = list(model.scaling.inputs)
+    scaled = model.scaling.apply(inputs).unpivot([], names, "input_name", "value")
+    return scaled.groupBy("input_name").agg(
+        F.count("*").alias("learner_count"),
+        F.avg("value").alias("mean_shift"),
+        F.stddev_pop("value").alias("spread_ratio"),
+        F.count_if(F.abs("value") > 3).alias("beyond_three_deviations"),
+    )
+
+
 def bootstrap_errors(table: DataFrame, saved_models: DataFrame, seed: int = SEED) -> DataFrame:
     """Each saved model's RMSE with a 95% bootstrap interval.
 

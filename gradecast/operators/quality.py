@@ -90,3 +90,14 @@ def learner_coverage(log: DataFrame, raw_grades: DataFrame) -> DataFrame:
         .otherwise("neither")
     )
     return activity.join(grades, "learner_id", "full").fillna(0).withColumn("outcome", outcome)
+
+
+def repeated_grades(grades: DataFrame) -> DataFrame:
+    """The learners with several usable grades. Each grade becomes a modelling row of its own."""
+    learners = grades.groupBy("learner_id").agg(
+        F.count("*").alias("grade_rows"),
+        F.count_distinct("grade").alias("distinct_grades"),
+        F.min("grade").alias("min_grade"),
+        F.max("grade").alias("max_grade"),
+    )
+    return learners.where(F.col("grade_rows") > 1)

@@ -5,3 +5,15 @@ does so in a new folder under `spark.checkpoint.dir`; use `gradecast.jobs` and `
 to choose the paths. A constant ending in `_SQL` states a query's result independently in DuckDB SQL
 over the same tables, and the tests compare the two.
 """
+
+__all__ = [
+    "activity",
+    "audits",
+    "estimates",
+    "files",
+    "fitting",
+    "incremental",
+    "modelling",
+    "predictions",
+    "streams",
+]

@@ -156,6 +156,20 @@ def learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.learner_features(activity_log(spark, data_dir))
 
 
+LEARNER_FEATURES_BY_CLOCK_SQL = f"""
+SELECT * EXCLUDE (seconds) REPLACE (seconds AS total_seconds, ln(1 + seconds) AS log_total_seconds)
+FROM ({LEARNER_FEATURES_SQL}) JOIN (
+    SELECT learner_id, sum(day_seconds)::BIGINT AS seconds
+    FROM ({DAILY_TIME_BY_CLOCK_SQL}) GROUP BY learner_id
+) USING (learner_id)
+"""
+
+
+def learner_features_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen features with time measured in clock order, for logs that arrive out of order."""
+    return features.learner_features(activity_log(spark, data_dir), gaps.CLOCK_ORDER)
+
+
 STUDY_SESSIONS_SQL = f"""
 SELECT learner_id, min(event_time) AS session_start, max(event_time) AS session_end,
        (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration_seconds,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators import quality
 from gradecast.plans.activity import IS_ACTIVE, IS_PASSIVE
-from gradecast.plans.common import activity_log
+from gradecast.plans.common import activity_log, usable_grades
 from gradecast.plans.modelling import CLEAN_GRADES_SQL
 from gradecast.sources.tables import read_table
 
@@ -64,3 +64,15 @@ def learner_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which learners reach the modelling table, and why the others are lost."""
     raw_grades = read_table(spark, data_dir, "raw_grades")
     return quality.learner_coverage(activity_log(spark, data_dir), raw_grades)
+
+
+REPEATED_GRADES_SQL = f"""
+SELECT learner_id, count(*) AS grade_rows, count(DISTINCT grade) AS distinct_grades,
+       min(grade) AS min_grade, max(grade) AS max_grade
+FROM ({CLEAN_GRADES_SQL}) GROUP BY learner_id HAVING grade_rows > 1
+"""
+
+
+def repeated_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners with copied or conflicting grades, who would count several times in training."""
+    return quality.repeated_grades(usable_grades(spark, data_dir))

@@ -32,7 +32,14 @@ def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every log export, how many records were loaded and why the others were not."""
     with _restored(spark, data_dir, "log_files") as folder:
         records = exports.read_log_records(CsvFolder(spark, folder))
-        return stored(exports.log_file_report(records), "log-file-report")
+        return stored(exports.file_report(records, exports.LOG_FAULTS), "log-file-report")
+
+
+def grade_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every grade export, how many records were loaded and why the others were not."""
+    with _restored(spark, data_dir, "grade_files") as folder:
+        records = exports.read_grade_records(CsvFolder(spark, folder))
+        return stored(exports.file_report(records, exports.GRADE_FAULTS), "grade-file-report")
 
 
 def build_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:

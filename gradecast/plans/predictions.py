@@ -173,6 +173,26 @@ def prediction_error_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_grade(graded_inputs(spark, data_dir), current_model(spark, data_dir))
 
 
+MODEL_INPUT_DRIFT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS input_name, count(*) AS learner_count, avg(scaled) AS mean_shift,
+       stddev_pop(scaled) AS spread_ratio,
+       count(*) FILTER (abs(scaled) > 3) AS beyond_three_deviations
+FROM (
+    SELECT ({name} - {name}_mean) / {name}_scale AS scaled
+    FROM ({LEARNER_FEATURES_SQL}), {CURRENT_MODEL}
+)
+"""
+    for name in MODEL_INPUTS
+)
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike the current model's learners this term's are: a warning that needs no grades."""
+    inputs = learner_inputs(activity_log(spark, data_dir))
+    return evaluation.input_drift(inputs, current_model(spark, data_dir))
+
+
 def bootstrap_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each saved model's error, to tell real differences from chance."""
     saved_models = read_table(spark, data_dir, "saved_models")

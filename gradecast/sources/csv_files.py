@@ -82,8 +82,9 @@ def read_records(folder: CsvFolder, columns: Sequence[str]) -> DataFrame:
     contents = folder.text(large=False).drop("block")
     contents = contents.union(summary_frame(folder.spark, empty, "file_id bigint, value string"))
     parts = [_records_from_contents(contents, columns)]
-    if max(sizes.values(), default=0) > WHOLE_FILE_BYTES:
-        parts.append(_records_from_lines(folder.text(large=True), columns))
+    if large := [(file_id, 0) for file_id, size in sizes.items() if size > WHOLE_FILE_BYTES]:
+        header_keys = summary_frame(folder.spark, large, "file_id bigint, record_no bigint")
+        parts.append(_join_headers(_records_from_lines(folder.text(large=True)), header_keys, columns))
     records = union_all(parts).withColumn("fields", _split_fields(F.col("text")))
     raw = records.withColumns({name: F.get("fields", F.col("positions")[name]) for name in columns})
     return raw.withColumns({name: field_value(F.col(name)) for name in columns})
@@ -108,7 +109,7 @@ def _records_from_contents(contents: DataFrame, columns: Sequence[str]) -> DataF
     )
 
 
-def _records_from_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _records_from_lines(lines: DataFrame) -> DataFrame:
     """Rebuild records from lines. A line continues one if an odd number of quotes precede it."""
     value, in_file_order = F.col("value"), (["file_id"], ["block", "line"])
     lines = storage.checkpoint(lines.withColumn("line", F.monotonically_increasing_id()))
@@ -118,14 +119,21 @@ def _records_from_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select(*lines.columns, (1 - F.col("total_before") % 2).alias("starts"))
         .where((F.col("starts") == 0) | ~value.isin("", "\r"))
     )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", value)))["value"], "\n")
-    records = storage.checkpoint(
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", value)))["value"]
+    return storage.checkpoint(
         with_running_total(lines, *in_file_order, F.col("starts"))
         .groupBy("file_id", (F.col("total_before") + F.col("starts") - 1).alias("record_no"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
+        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text"))
     )
-    headers = records.where(F.col("record_no") == 0).transform(_bind_header, F.col("text"), columns)
-    return records.join(broadcast_if_few(headers.drop("record_no", "text")), "file_id")
+
+
+def _join_headers(records: DataFrame, header_keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give the records of large files their header's layout. A blank file gets a null header."""
+    is_header = F.col("record_no") == 0
+    headers = header_keys.join(records.where(is_header), header_keys.columns, "left")
+    headers = storage.checkpoint(_bind_header(headers, F.col("text"), columns))
+    layouts = broadcast_if_few(headers.drop("record_no", "text"))
+    return records.where(~is_header).join(layouts, "file_id").unionByName(headers)
 
 
 def _bind_header(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:

@@ -24,6 +24,10 @@ LOG_HEADER = {
 REQUIRED_IN_LOG = ("heure", "pseudo", "evenement")
 GRADE_HEADER = {"pseudo": "learner_id", "note": "grade"}
 
+# Why a record is rejected although its file is usable.
+LOG_FAULTS = ("too_many_fields", "unreadable_time")
+GRADE_FAULTS = ("too_many_fields", "missing_value", "unreadable_grade")
+
 # The columns that put exported actions in log order.
 EXPORT_ORDER = ("file_id", "record_no")
 
@@ -51,14 +55,13 @@ def read_grade_records(folder: CsvFolder) -> DataFrame:
     return records.select(*EXPORT_ORDER, *GRADE_HEADER.values(), reason.alias("reason"), "text")
 
 
-def log_file_report(records: DataFrame) -> DataFrame:
-    """Per log file, whether its header is usable and what became of its records."""
+def file_report(records: DataFrame, faults: Sequence[str]) -> DataFrame:
+    """Per file, whether its header is usable and how many records had each fault or none."""
     is_record, reason = F.col("record_no") > 0, F.col("reason")
     return records.groupBy("file_id").agg(
         F.bool_or(~is_record & reason.isNull()).alias("header_ok"),
         F.count_if(is_record).alias("record_count"),
-        F.count_if(reason == "too_many_fields").alias("too_many_fields"),
-        F.count_if(reason == "unreadable_time").alias("unreadable_time"),
+        *(F.count_if(reason == fault).alias(fault) for fault in faults),
         F.count_if(is_record & reason.isNull()).alias("accepted"),
     )
 

@@ -11,7 +11,7 @@ from gradecast.streaming.job import StreamJob
 class LatestGradeStream(StreamJob):
     """Each learner's latest grade, from corrections that may come twice or out of order."""
 
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

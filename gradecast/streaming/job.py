@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gradecast.sources.storage import checkpoint
 from gradecast.sources.versioned import Table
 
 
@@ -22,8 +23,9 @@ def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> Da
 class StreamJob(ABC):
     """Keeps the table `output` current. Its checkpoint and all its tables live in `folder`."""
 
-    output_mode = "append"
     output: Table
+    # Whether `transform` aggregates in Spark's state store, so that a batch holds the changed keys.
+    stateful = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -34,8 +36,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(*streams)
-            .writeStream.foreachBatch(self.apply_batch)
-            .outputMode(self.output_mode)
+            .writeStream.foreachBatch(self._run_batch)
+            .outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -55,3 +57,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, *key: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", key)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """The state store advances only when a batch is read, which a skipped write would not do."""
+        self.apply_batch(checkpoint(batch) if self.stateful else batch, batch_id)

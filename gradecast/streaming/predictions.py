@@ -23,7 +23,7 @@ class RequestScoreStream(StreamJob):
 class LearnerPredictionStream(StreamJob):
     """Each learner's current model inputs and predicted grade. Spark's state store keeps the counts."""
 
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, model: GradeModel):
         super().__init__(spark, folder)
