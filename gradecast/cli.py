@@ -103,6 +103,7 @@ def _stream(options: argparse.Namespace) -> None:
         stream = watch_inbox(spark, options.inbox, SCHEMAS[table])
     else:
         job = LogExportStream(spark, options.output, options.inbox)
+        job.quarantine_empty_files()
         stream = job.watch()
     job.start(stream, interval=options.interval).awaitTermination()
 

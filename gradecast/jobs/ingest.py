@@ -1,6 +1,7 @@
 """Loading folders of CSV exports into stored tables."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,20 +29,20 @@ class LoadedExports:
         """What was set aside, with the `reason` and original `text`. Record 0 stands for a file."""
         return self._read("quarantined").select(*EXPORT_ORDER, "reason", "text")
 
-    def replace(self, records: DataFrame) -> "LoadedExports":
-        self._table.replace(_with_status(records))
+    def replace(self, records: DataFrame) -> Self:
+        self.table.replace(_with_status(records))
         return self
 
-    def append(self, records: DataFrame, batch: int) -> "LoadedExports":
-        self._table.append(_with_status(records), batch)
+    def append(self, records: DataFrame, batch: int | None = None) -> Self:
+        self.table.append(_with_status(records), batch)
         return self
 
     @property
-    def _table(self) -> Table:
+    def table(self) -> Table:
         return Table(self.spark, self.path, partition_by=["status"])
 
     def _read(self, status: str) -> DataFrame:
-        return self._table.read().where(F.col("status") == status)
+        return self.table.read().where(F.col("status") == status)
 
 
 def load_logs(spark: SparkSession, folder: str, table_path: str) -> LoadedExports:
@@ -60,4 +61,5 @@ def _with_status(records: DataFrame) -> DataFrame:
     """Usable headers get a partition too: filtering them out would parse every record twice."""
     rejected, is_header = F.col("reason").isNotNull(), F.col("record_no") == 0
     status = F.when(rejected, "quarantined").when(is_header, "header").otherwise("accepted")
-    return records.withColumns({"text": F.when(rejected | is_header, F.col("text")), "status": status})
+    text = F.when(rejected | is_header, F.col("text"))
+    return records.withColumns({"text": text, "status": status})

@@ -17,8 +17,8 @@ from gradecast.operators.features import learner_features, learner_inputs
 from gradecast.operators.gaps import CLOCK_ORDER, daily_time
 from gradecast.operators.grades import clean_grades, latest_updates
 from gradecast.operators.joins import broadcast_if_few, matching
-from gradecast.sources.storage import checkpoint
 from gradecast.sources.versioned import Table
+from gradecast.storage import checkpoint
 
 _LEARNER = ["learner_id"]
 _LEARNER_DAY = ["learner_id", "event_day"]
@@ -63,7 +63,7 @@ class StoredLog:
         self.table.replace(log.withColumn("delivery", F.lit(0)), batch=0)
 
     def merge(self, number: int, sent: DataFrame) -> Delivery:
-        """Append the unseen rows, and return the delivery for the tables that derive from the log."""
+        """Append the unseen rows, and return the delivery for the tables derived from the log."""
         new_rows = unseen_rows(sent, self.table.read())
         merged = self.table.append(new_rows.withColumn("delivery", F.lit(number)), number).read()
         added = merged.where(F.col("delivery") == number)
@@ -146,7 +146,7 @@ class StoredPredictions:
         self.table.replace(self.model.predict(learner_inputs(log)), batch=0)
 
     def rescore(self, delivery: Delivery) -> DataFrame:
-        """Predict again for the learners whose inputs changed, and return old and new predictions."""
+        """Predict again for learners whose inputs changed, and return old and new predictions."""
         history = matching(delivery.merged_log, delivery.touched_learners())
         inputs = F.array(*MODEL_INPUTS)
         stored = self.table.read().select(
@@ -177,7 +177,7 @@ class StoredGrades:
     def correct(self, updates: DataFrame) -> DataFrame:
         """Let each learner's latest usable update replace their grades, and return the table.
 
-        An update older than the one already applied is ignored, so deliveries can come in any order.
+        An update older than the one already applied is ignored, so they can come in any order.
         """
         corrected = self.table.read().where(F.col("update_id").isNotNull())
         applied = corrected.select(*_LEARNER, F.col("update_id").alias("applied_id"))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast import storage
 from gradecast.columns import FEATURES, MODEL_INPUTS
 from gradecast.jobs.ingest import load_grades, load_logs
 from gradecast.models.catalogue import CATALOGUE, Fit
@@ -16,7 +17,6 @@ from gradecast.operators.features import learner_features
 from gradecast.operators.grades import attach_grades
 from gradecast.operators.statistics import correlation_matrix, preview
 from gradecast.session import run_together
-from gradecast.sources import storage
 from gradecast.sources.exports import EXPORT_ORDER
 from gradecast.sources.versioned import Table
 

@@ -11,7 +11,7 @@ from gradecast.models.model import GradeModel
 from gradecast.models.store import model_from_row
 from gradecast.operators.frames import union_all
 from gradecast.operators.split import SEED, shuffle
-from gradecast.sources.storage import checkpoint
+from gradecast.storage import checkpoint
 
 # The models that are compiled into one pass over the rows. Any others get passes of their own.
 MODELS_PER_PASS = 16
@@ -21,7 +21,7 @@ BOOTSTRAP_BUCKETS = 1_024
 
 
 def evaluate_models(table: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """Each saved model's errors on the graded rows. The highest R-squared, then lowest id, is best."""
+    """Each saved model's errors on the graded rows. The highest R-squared, then lowest id, wins."""
     grade, prediction = F.col("grade"), F.col("prediction")
     measured = (
         union_all(_predict_with_each(table, saved_models))

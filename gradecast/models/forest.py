@@ -1,10 +1,10 @@
 """A random forest of fully grown regression trees, kept as a table of nodes.
 
-Such a forest has about one node per tree and train row, so it grows with the data. MLlib's forest
-lives in one process and is shipped to every task at every level, which stalls at a few thousand
-rows. Here it is a DataFrame, built as in PLANET (Panda et al., 2009): aggregates and joins split the
-nodes that hold many points, and a node that is small enough is shuffled to a task that finishes its
-branch.
+Such a forest has about one node per tree and train row, so it grows with the data. MLlib keeps its
+forest in one process and ships it to the tasks at every level, which already takes minutes for a
+few thousand rows. Here it is a DataFrame, built as in PLANET (Panda et al., 2009): aggregates and
+joins split the nodes that hold many points, and a node that is small enough is shuffled to a task
+that finishes its branch.
 """
 
 import math
@@ -14,7 +14,6 @@ from functools import cached_property
 from itertools import accumulate
 from typing import ClassVar
 
-import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +23,7 @@ from gradecast.models.branches import LEAF, Branch, grow, split_gain
 from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import spread, union_all
 from gradecast.operators.joins import broadcast_if_few, skew_join
-from gradecast.sources.storage import checkpoint
+from gradecast.storage import checkpoint
 
 # The most distinct points that one task grows a branch from, or predicts at once.
 TASK_POINTS = 200_000
@@ -99,7 +98,7 @@ class Forest:
 
 
 def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 30) -> Forest:
-    """Grow each tree on its own bootstrap sample, trying every input and threshold at every node."""
+    """Grow each tree on its own bootstrap sample, trying every input and threshold at each node."""
     inputs = list(training.inputs)
     crowded = checkpoint(_bootstrap(training, trees))
     top, settled = [], []
@@ -158,7 +157,7 @@ def _best_splits(points: DataFrame, inputs: Sequence[str], max_depth: int) -> Da
     histogram = (
         points.select("*", F.posexplode(F.array(*inputs)).alias("split_on", "level"))
         .groupBy("tree", "node", "split_on", "level")
-        .agg(F.count("*").alias("points"), F.sum("draws").alias("draws"), F.sum("total").alias("total"))
+        .agg(F.count("*").alias("points"), *(F.sum(name).alias(name) for name in sums[1:]))
     )
     so_far = Window.partitionBy("tree", "node", "split_on").orderBy("level")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -198,7 +197,7 @@ def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> Data
 
 
 def _leaf_values(points: DataFrame, nodes: DataFrame, inputs: list[str]) -> DataFrame:
-    """The inputs and leaf `value` of each point. A branch with many points is copied to share them."""
+    """The inputs and leaf `value` of each point. Copies of a much-visited branch share the work."""
 
     def descend(visitors: pd.DataFrame, branch: pd.DataFrame) -> pd.DataFrame:
         return visitors[inputs].assign(value=Branch.of(branch).predict(visitors[inputs].to_numpy()))

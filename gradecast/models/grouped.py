@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from gradecast.columns import MODEL_INPUTS
 from gradecast.models.least_squares import input_scaling, mean_squared_error, r_squared, ridge
-from gradecast.operators.engagement import rewind_by_week
+from gradecast.operators.frames import summary_frame
 from gradecast.operators.joins import skew_join
 from gradecast.operators.moments import Moments, grouped_moments
 from gradecast.operators.split import split_rows
-from gradecast.sources.storage import checkpoint
+from gradecast.operators.weekly import WeeklyHistory
+from gradecast.storage import checkpoint
 
 
 def ridge_by_course(table: DataFrame, roster: DataFrame) -> DataFrame:
@@ -29,7 +30,10 @@ def ridge_by_course(table: DataFrame, roster: DataFrame) -> DataFrame:
 def ridge_by_week(table: DataFrame, log: DataFrame) -> DataFrame:
     """Fit and evaluate on what was known at the end of each week, always with the same split."""
     rows = split_rows(table.select("learner_id", "grade")).select("learner_id", "grade", "split")
-    return ridge_by_group(rewind_by_week(checkpoint(rows), log), "week_start")
+    history = WeeklyHistory.of(log)
+    fits = ridge_by_group(history.rewind(checkpoint(rows)), "week_start")
+    weeks = summary_frame(log.sparkSession, zip(history.weeks), "week_start date")
+    return weeks.join(fits, "week_start", "left")
 
 
 def ridge_by_group(

@@ -26,8 +26,8 @@ class GradeClassifier:
 
     def classify(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
         """Add the whole-number `prediction` and its `probability`."""
-        scored = self.fitted.transform(rows.withColumn("features", array_to_vector(F.array(*inputs))))
-        return scored.select(
+        assembled = rows.withColumn("features", array_to_vector(F.array(*inputs)))
+        return self.fitted.transform(assembled).select(
             *rows.columns,
             F.get(_as_array(self.grades), F.col("prediction").cast("int")).alias("prediction"),
             F.array_max(vector_to_array(F.col("probability"))).alias("probability"),

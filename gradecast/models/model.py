@@ -46,7 +46,7 @@ class Predictor(Protocol):
 
 @dataclass(frozen=True)
 class GradeModel:
-    """Takes unscaled inputs by column name, so callers can neither skip nor misorder the scaling."""
+    """Takes unscaled inputs by column name, so callers can't skip or misorder the scaling."""
 
     name: str
     scaling: Scaling
@@ -54,7 +54,7 @@ class GradeModel:
     model_id: int | None = None
 
     def label(self) -> Column:
-        """The column that names this model in its outputs: `model_id` if it has one, else `model`."""
+        """The column that names this model in outputs: `model_id` if it has one, else `model`."""
         if self.model_id is None:
             return F.lit(self.name).alias("model")
         return F.lit(self.model_id).cast("bigint").alias("model_id")

@@ -62,7 +62,7 @@ def lowest_by_course(
 ) -> DataFrame:
     """The learners with the lowest prediction in each course. Those never seen have inputs of 0.
 
-    Spark applies the rank limit to each partition before the shuffle, so course size doesn't matter.
+    Spark applies the rank limit to each partition before the shuffle, so a course can be any size.
     """
     enrolled = roster.join(inputs, "learner_id", "left").fillna(0, list(MODEL_INPUTS))
     rank = F.row_number().over(Window.partitionBy("course_id").orderBy("prediction", "learner_id"))

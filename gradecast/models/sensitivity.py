@@ -34,7 +34,9 @@ DAYS = Axis("active_days", 1, 30)
 INTERACTIONS = Axis("active_interactions", 5, 100)
 
 
-def surface(rows: DataFrame, model: GradeModel, x: Axis = DAYS, y: Axis = INTERACTIONS) -> DataFrame:
+def surface(
+    rows: DataFrame, model: GradeModel, x: Axis = DAYS, y: Axis = INTERACTIONS
+) -> DataFrame:
     """Predict each row at every grid point. Step `i` moves along `y` and step `j` along `x`."""
     grid = (
         spread(rows)
@@ -75,7 +77,8 @@ def learner_curves(
     inputs: DataFrame, model: GradeModel, axes: Sequence[Axis] = (DAYS, INTERACTIONS)
 ) -> DataFrame:
     """Vary one input at a time for each learner, and compare with their real prediction."""
-    steps = F.create_map(*(part for axis in axes for part in (F.lit(axis.name), axis.step_numbers())))
+    names = F.lit([axis.name for axis in axes])
+    steps = F.map_from_arrays(names, F.array(*(axis.step_numbers() for axis in axes)))
     varied = {
         axis.name: F.when(F.col("input_name") == axis.name, axis.value(F.col("step_no")))
         for axis in axes

@@ -10,40 +10,42 @@ from gradecast.models.boosting import BoostedTrees
 from gradecast.models.forest import Forest
 from gradecast.models.logistic import GradeClassifier
 from gradecast.models.model import GradeModel, LinearPredictor, Scaling
-from gradecast.sources.versioned import commit_version, committed_versions
+from gradecast.sources.versioned import Version, commit, latest_commit
 
 _PREDICTORS = {cls.kind: cls for cls in (LinearPredictor, GradeClassifier, Forest, BoostedTrees)}
 
 
-def save_model(spark: SparkSession, model: GradeModel, path: str, notes: dict | None = None) -> None:
+def save_model(
+    spark: SparkSession, model: GradeModel, path: str, notes: dict | None = None
+) -> None:
     """Make `model` the one at `path`. The earlier one stays in use until this one is complete."""
 
-    def write(folder: str) -> dict:
+    def write(version: Version) -> dict:
         return {
             "name": model.name,
             "kind": model.predictor.kind,
             "scaling": asdict(model.scaling),
-            "predictor": model.predictor.save(folder),
+            "predictor": model.predictor.save(version.folder),
             "notes": notes or {},
         }
 
-    commit_version(spark, path, write)
+    commit(spark, path, write)
 
 
 def load_model(spark: SparkSession, path: str) -> GradeModel:
     """The model last saved at `path`."""
-    latest = next(committed_versions(spark, path), None)
+    latest = latest_commit(spark, path)
     if latest is None:
         raise FileNotFoundError(f"No model has been saved at {path}")
-    folder, saved = latest
-    predictor = _PREDICTORS[saved["kind"]].load(spark, folder, saved["predictor"])
+    version, saved = latest
+    predictor = _PREDICTORS[saved["kind"]].load(spark, version.folder, saved["predictor"])
     return GradeModel(saved["name"], Scaling(**saved["scaling"]), predictor)
 
 
 def model_notes(spark: SparkSession, path: str) -> dict:
     """The notes saved with the model at `path`; empty if there is no model."""
-    latest = next(committed_versions(spark, path), None)
-    return latest.details["notes"] if latest else {}
+    latest = latest_commit(spark, path)
+    return latest[1]["notes"] if latest else {}
 
 
 def current_model(saved_models: DataFrame) -> GradeModel:

@@ -175,7 +175,7 @@ class _Search:
         return self.origin + _STEP_FRACTIONS[:, None] * self.step
 
     def _plan_step(self, at: _Sums) -> None:
-        """Aim a Newton step, at a sharper loss once smoothing costs more than the step would gain."""
+        """Aim a Newton step, at a sharper loss once smoothing costs more than the step gains."""
         penalty_c, pull = self.problem.penalty_c, at.upward - at.downward
         descent = penalty_c * pull[:-1] - self.origin * self.penalised
         curvature = penalty_c * at.curvature + np.diag(self.penalised)

@@ -12,7 +12,7 @@ from gradecast.models.least_squares import input_scaling
 from gradecast.models.model import Scaling
 from gradecast.operators.moments import Moments, grouped_moments
 from gradecast.operators.split import FOLDS, SEED, TEST_PERCENT, split_rows
-from gradecast.sources.storage import checkpoint
+from gradecast.storage import checkpoint
 
 # Iterative fits size their input by the data alone, so that any cluster gives the same model.
 ROWS_PER_PARTITION = 20_000

@@ -1,17 +1,13 @@
-"""Activity summed by resource, by course and by week."""
+"""Activity summed by resource, and by course and week."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.columns import MODEL_INPUTS
 from gradecast.functions import clock
 from gradecast.functions.clock import PAUSE_SECONDS
 from gradecast.functions.labels import PLATFORM_LABELS, Vocabulary
-from gradecast.operators.events import attributed, timed
-from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
-from gradecast.operators.joins import skew_join
-from gradecast.operators.ordering import with_previous
-from gradecast.sources.storage import checkpoint
+from gradecast.operators.events import timed
+from gradecast.operators.gaps import daily_gaps, with_previous_time
 
 
 def time_by_resource(log: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
@@ -19,14 +15,11 @@ def time_by_resource(log: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Data
 
     The time until a learner's next logged action that day is credited to the earlier action.
     """
-    rows = log.withColumns(
-        {"event_day": F.to_date("event_time"), "newest_first": F.bitwise_not("seq")}
-    )
-    rows = with_previous(rows, LEARNER_DAY, ["newest_first"], "event_time", "next_time")
+    backwards = with_previous_time(log.withColumn("countdown", F.bitwise_not("seq")), ["countdown"])
     gap = clock.wrapped_seconds_between(F.col("event_time"), F.col("next_time"))
     return (
-        attributed(rows)
-        .where(F.col("event_day").isNotNull())
+        timed(backwards)
+        .withColumnRenamed("previous_time", "next_time")
         .withColumn("gap", gap)
         .groupBy("component", "context")
         .agg(
@@ -63,59 +56,3 @@ def course_weeks(
         .join(enrolment, "course_id")
         .select("course_id", "week_start", "enrolled_learners", "active_learners", *totals)
     )
-
-
-def weekly_inputs(log: DataFrame, vocabulary: Vocabulary = PLATFORM_LABELS) -> DataFrame:
-    """The model inputs of each learner at the end of every week since their first action.
-
-    The weeks are those in which anyone was active, so a learner's silent weeks appear too.
-    """
-    increments = _weekly_increments(log, vocabulary)
-    return _accumulate(increments, _weeks(increments))
-
-
-def rewind_by_week(
-    rows: DataFrame, log: DataFrame, vocabulary: Vocabulary = PLATFORM_LABELS
-) -> DataFrame:
-    """Repeat each row for every week, with its learner's model inputs as they stood then.
-
-    The inputs are 0 before the learner's first action.
-    """
-    increments = _weekly_increments(log, vocabulary)
-    weeks = _weeks(increments)
-    blank_start = rows.select("learner_id", F.get(weeks, 0).alias("week_start"))
-    padded = (
-        increments.unionByName(blank_start, allowMissingColumns=True)
-        .groupBy("learner_id", "week_start")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in MODEL_INPUTS))
-    )
-    return skew_join(rows.drop(*MODEL_INPUTS), _accumulate(padded, weeks), ["learner_id"])
-
-
-def _weekly_increments(log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """What each week adds to a learner's inputs. Active days are counted as bits of a mask."""
-    week = clock.week_start(F.to_date("event_time")).alias("week_start")
-    days = F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(to_date(event_time)))")))
-    weeks = timed(log).groupBy("learner_id", week)
-    increments = weeks.agg(days.alias("active_days"), *vocabulary.counts().values())
-    return checkpoint(increments.select("learner_id", "week_start", *MODEL_INPUTS))
-
-
-def _weeks(increments: DataFrame) -> Column:
-    """The weeks with any activity, as a sorted array. The calendar bounds its length."""
-    weeks = increments.select("week_start").distinct().collect()
-    return F.lit(sorted(row.week_start.isoformat() for row in weeks)).cast("array<date>")
-
-
-def _accumulate(increments: DataFrame, weeks: Column) -> DataFrame:
-    """Sum increments up to each active week and carry the sums on until the learner's next one."""
-    history = Window.partitionBy("learner_id").orderBy("week_start")
-    steps = increments.select(
-        "learner_id",
-        F.col("week_start").alias("since"),
-        F.lead("week_start").over(history).alias("until"),
-        *(F.sum(name).over(history).alias(name) for name in MODEL_INPUTS),
-    )
-    since, until = F.col("since"), F.col("until")
-    covered = F.filter(weeks, lambda week: (week >= since) & (until.isNull() | (week < until)))
-    return steps.select("learner_id", F.explode(covered).alias("week_start"), *MODEL_INPUTS)

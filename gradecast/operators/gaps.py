@@ -17,25 +17,38 @@ CLOCK_ORDER = ("event_time", "seq")
 LEARNER_DAY = ("learner_id", "event_day")
 
 
+def with_previous_time(
+    log: DataFrame, order: Sequence[str], only: DataFrame | None = None
+) -> DataFrame:
+    """Add `event_day`, and `previous_time` from the learner's previous row on that day.
+
+    Rows are shuffled by learner, not by learner and day, so that the sums per learner that usually
+    follow shrink before the next shuffle. `only` lists the learners, or their days, to keep.
+    """
+    dated = log.withColumn("event_day", F.to_date("event_time"))
+    by_day = ["event_day", *order]
+    rows = with_previous(dated, ["learner_id"], by_day, "event_time", "previous_time", only)
+    same_day = F.to_date("previous_time") == F.col("event_day")
+    return rows.withColumn("previous_time", F.when(same_day, F.col("previous_time")))
+
+
 def with_daily_gaps(
     log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
 ) -> DataFrame:
-    """Add `event_day`, and `previous_time` and `gap_seconds` within the learner's day.
+    """Add the columns of `with_previous_time`, and the whole `gap_seconds` since that time.
 
     In log order a step back in time wraps to a long gap. The first row of a day, like a row without
-    a time, has no previous time and a gap of 0. `only` lists the learners or their days to keep.
+    a time, has no previous time and a gap of 0.
     """
-    dated = log.withColumn("event_day", F.to_date("event_time"))
-    rows = with_previous(dated, LEARNER_DAY, order, "event_time", "previous_time", only)
     gap = clock.wrapped_seconds_between(F.col("previous_time"), F.col("event_time"))
-    return rows.withColumn("gap_seconds", F.zeroifnull(gap))
+    return with_previous_time(log, order, only).withColumn("gap_seconds", F.zeroifnull(gap))
 
 
 def daily_gaps(
     log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
 ) -> DataFrame:
     """The rows of `with_daily_gaps` that have a learner and a time."""
-    return attributed(with_daily_gaps(log, order, only)).where(F.col("event_day").isNotNull())
+    return timed(with_daily_gaps(log, order, only))
 
 
 def daily_time(
@@ -54,7 +67,7 @@ def daily_time(
 
 
 def event_gaps(log: DataFrame, order: Sequence[str] = CLOCK_ORDER) -> DataFrame:
-    """Each timed action but a learner's first, with the exact `gap_seconds` since the one before."""
+    """Each timed action but a learner's first, with the exact `gap_seconds` since the last one."""
     rows = with_previous(timed(log), ["learner_id"], order, "event_time", "previous_time")
     gap = clock.seconds_between(F.col("previous_time"), F.col("event_time")).cast("double")
     followers = rows.where(F.col("previous_time").isNotNull())

@@ -43,8 +43,10 @@ def with_previous(
     """Add `output`, the value of `column` in the key's previous row; null in its first row.
 
     This takes a single shuffle. Cut points are rows of the data, so the row before a slice is
-    simply the cut point that opens it. `only`, a table of some or all key columns, keeps just the
-    matching keys. It is joined after the sample is taken, so that the join runs once.
+    simply the cut point that opens it.
+
+    `only` keeps just the rows that match it, and is joined after the sample so that the join runs
+    once. If it drops part of a key, a row that follows a dropped one gets some earlier row's value.
     """
     slicing = _plan_slices(rows, keys, order, carried=[column])
     opening = F.get(slicing.literal(slicing.cuts), F.col("_slice") - 1)

@@ -39,6 +39,7 @@ def merge_spans(spans: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFra
     start, end = F.col("session_start"), F.col("session_end")
     in_order = Window.partitionBy("learner_id").orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    duration = clock.seconds_between(F.min(start), F.max(end)).cast("double")
     return (
         spans.withColumn("follows_pause", clock.seconds_between(reached, start) >= pause_seconds)
         .withColumn("session", F.count_if("follows_pause").over(in_order))
@@ -46,7 +47,7 @@ def merge_spans(spans: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFra
         .agg(
             F.min(start).alias("session_start"),
             F.max(end).alias("session_end"),
-            clock.seconds_between(F.min(start), F.max(end)).cast("double").alias("duration_seconds"),
+            duration.alias("duration_seconds"),
             F.sum("action_count").alias("action_count"),
             F.sum("active_interactions").alias("active_interactions"),
         )

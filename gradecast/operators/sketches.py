@@ -33,8 +33,9 @@ def active_learners(log: DataFrame) -> DataFrame:
         )
         .withColumns({"week": clock.week_start(day), "month": F.trunc(day, "month")})
     )
+    periods = ["day", "week", "month"]
     return (
-        days.unpivot(["actions", "learners"], ["day", "week", "month"], "period_kind", "period_start")
+        days.unpivot(["actions", "learners"], periods, "period_kind", "period_start")
         .groupBy("period_kind", "period_start")
         .agg(
             F.sum("actions").alias("action_count"),
@@ -72,7 +73,8 @@ def heavy_accounts(log: DataFrame, share: float = 0.01) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(learner_id, {_TRACKED_ACCOUNTS})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # With a constant key an empty log gives no row; Spark can't combine no sketches at all.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("actions").alias("total_actions"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ACCOUNTS})").alias("sketch"),
     )

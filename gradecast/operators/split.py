@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.operators.ordering import with_running_total
-from gradecast.sources.storage import checkpoint
+from gradecast.storage import checkpoint
 
 SEED = 42
 TEST_PERCENT = 30
@@ -27,8 +27,8 @@ def shuffle(table: DataFrame, within: Sequence[str] = (), seed: int = SEED) -> D
     keyed = checkpoint(
         table.withColumns({"_digest": digest, "_copy": F.monotonically_increasing_id()})
     )
-    ranked = with_running_total(keyed, within, ["_digest", "learner_id", "grade", "_copy"], F.lit(1))
-    return ranked.select(
+    order = ["_digest", "learner_id", "grade", "_copy"]
+    return with_running_total(keyed, within, order, F.lit(1)).select(
         (F.col("total_before") + 1).alias("shuffle_rank"),
         *table.columns,
         F.col("group_total").alias("group_rows"),

@@ -14,7 +14,7 @@ from gradecast.operators.gaps import daily_gaps
 from gradecast.operators.grades import attach_grades
 from gradecast.operators.moments import table_moments
 from gradecast.operators.ordering import with_running_total
-from gradecast.sources.storage import checkpoint
+from gradecast.storage import checkpoint
 
 PAUSE_THRESHOLDS = (60, 120, 300, 600, 1800)
 
@@ -63,7 +63,7 @@ def features_by_grade(table: DataFrame) -> DataFrame:
 def sweep_pause_thresholds(
     log: DataFrame, grades: DataFrame, thresholds: Sequence[int] = PAUSE_THRESHOLDS
 ) -> DataFrame:
-    """For each length of pause, the mean time on the platform and its correlation with the grade."""
+    """For each length of pause, the mean time spent and its correlation with the grade."""
     totals = [
         F.struct(
             F.lit(threshold).alias("threshold_seconds"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradecast.columns import FEATURES, MODEL_INPUTS
 from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators import engagement, events, features, gaps, sessions
+from gradecast.operators.weekly import WeeklyHistory
 from gradecast.plans.common import activity_log
 from gradecast.sources.tables import read_table
 
@@ -63,7 +64,8 @@ def learners_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _GAPPED_LOG = """
 SELECT *, event_time::DATE AS event_day,
-       floor((epoch_us(event_time) - lag(epoch_us(event_time)) OVER same_day) / 1e6)::BIGINT AS step,
+       epoch_us(event_time) - lag(epoch_us(event_time)) OVER same_day AS micros,
+       floor(micros / 1e6)::BIGINT AS step,
        coalesce((step % 86400 + 86400) % 86400, 0) AS gap_seconds
 FROM activity_log WHERE learner_id IS NOT NULL AND event_time IS NOT NULL
 WINDOW same_day AS (PARTITION BY learner_id, event_time::DATE ORDER BY seq)
@@ -237,4 +239,4 @@ FROM (
 
 def weekly_learner_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six model inputs of every learner as they stood at the end of each week."""
-    return engagement.weekly_inputs(activity_log(spark, data_dir))
+    return WeeklyHistory.of(activity_log(spark, data_dir)).inputs()

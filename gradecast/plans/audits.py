@@ -30,15 +30,19 @@ def log_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.faults_by_day(activity_log(spark, data_dir))
 
 
-_TIDY = r"trim(regexp_replace(replace(lower(nfc_normalize(%s)), '’', ''''), '[[:space:]\xa0]+', ' ', 'g'), ' ')"
+def _tidied(label: str) -> str:
+    plain = f"replace(lower(nfc_normalize({label})), '’', '''')"
+    return rf"trim(regexp_replace({plain}, '[[:space:]\xa0]+', ' ', 'g'), ' ')"
+
+
 LABEL_COVERAGE_SQL = f"""
 SELECT event_name, kind, action_count, learner_count, if(kind = 'other', known, NULL) AS near_label
 FROM (
     SELECT event_name, count(*) AS action_count, count(DISTINCT learner_id) AS learner_count,
-           CASE WHEN {IS_ACTIVE} THEN 'active' WHEN {IS_PASSIVE} THEN 'passive' ELSE 'other' END AS kind
+           if({IS_ACTIVE}, 'active', if({IS_PASSIVE}, 'passive', 'other')) AS kind
     FROM activity_log WHERE event_name IS NOT NULL GROUP BY event_name
 ) LEFT JOIN (SELECT unnest({list(PLATFORM_LABELS.labels)}) AS known)
-ON {_TIDY % "event_name"} = {_TIDY % "known"}
+ON {_tidied("event_name")} = {_tidied("known")}
 """
 
 

@@ -6,9 +6,9 @@ from gradecast.models import store
 from gradecast.models.model import GradeModel
 from gradecast.operators.features import learner_inputs
 from gradecast.operators.grades import attach_grades, clean_grades
-from gradecast.sources.storage import new_work_folder
 from gradecast.sources.tables import read_table
 from gradecast.sources.versioned import Table
+from gradecast.storage import new_work_folder
 
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def approx_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of the pauses before actions in each platform module, to judge the pause rule."""
+    """The spread of the pauses before actions in each platform module, to check the pause rule."""
     gaps = event_gaps(activity_log(spark, data_dir)).where(F.col("component").isNotNull())
     spread = sketches.quantiles(gaps, "component", "gap_seconds", [10, 25, 50, 75, 90, 99])
     return spread.withColumnRenamed("row_count", "gap_count")

@@ -12,8 +12,8 @@ from gradecast.plans.common import stored
 from gradecast.sources import exports
 from gradecast.sources.archive import unpack_archive
 from gradecast.sources.csv_files import CsvFolder
-from gradecast.sources.storage import new_work_folder, staging_folder
 from gradecast.sources.tables import read_table
+from gradecast.storage import new_work_folder, staging_folder
 
 
 def load_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import summary_frame
 from gradecast.plans.common import activity_log, graded_inputs
 from gradecast.plans.modelling import modelling_table
-from gradecast.sources.storage import new_work_folder
 from gradecast.sources.tables import read_table
+from gradecast.storage import new_work_folder
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def fit_linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every modelled row's most probable whole grade under logistic regression, and its probability."""
+    """Every modelled row's likeliest whole grade by logistic regression, and its probability."""
     training = _training(spark, data_dir).require(train_rows=1)
     rows = logistic.fit_logistic(training).classify(training.rows, training.scaling.columns())
     return rows.select("shuffle_rank", "learner_id", "split", "grade", "prediction", "probability")
@@ -81,7 +81,7 @@ def tune_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixty elastic-net settings by cross-validated score, with the refitted winner's test score."""
+    """Sixty elastic-net settings by cross-validated score, with the winner's test score."""
     return tuning.tune_elastic_net(_training(spark, data_dir)).summary()
 
 
@@ -101,9 +101,8 @@ def resume_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard of a comparison that stopped after six models and was started again."""
     folder = new_work_folder(spark, "comparison")
     first_half = dict(islice(CATALOGUE.items(), len(CATALOGUE) // 2))
-    training = _training(spark, data_dir)
-    compare_models(training, first_half, progress=f"{folder}/candidates")
-    comparison = compare_models(training, progress=f"{folder}/candidates")
+    compare_models(_training(spark, data_dir), first_half, progress=f"{folder}/candidates")
+    comparison = compare_models(_training(spark, data_dir), progress=f"{folder}/candidates")
     save_model(spark, comparison.winner, f"{folder}/model")
     return comparison.leaderboard()
 

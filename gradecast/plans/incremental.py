@@ -9,8 +9,8 @@ from gradecast.plans.activity import DAILY_TIME_BY_CLOCK_SQL, LEARNER_FEATURES_S
 from gradecast.plans.common import activity_log, current_model
 from gradecast.plans.modelling import CLEAN_GRADES_SQL, usable_rows_of
 from gradecast.plans.predictions import CURRENT_MODEL, prediction_with
-from gradecast.sources.storage import new_work_folder
 from gradecast.sources.tables import read_table
+from gradecast.storage import new_work_folder
 
 _NEXT_DELIVERY = 1
 _NEW_ROWS = "SELECT DISTINCT * FROM activity_log_delta ANTI JOIN activity_log USING (seq)"
@@ -47,7 +47,7 @@ FROM ({_after_delivery(LEARNER_FEATURES_SQL)})
 
 
 def upsert_learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table after a delivery, which changes only the learners that it touches."""
+    """The stored feature table after a delivery, which changes only the learners it touches."""
     features = refresh.StoredFeatures(spark, new_work_folder(spark, "features"))
     features.create(activity_log(spark, data_dir))
     return features.refresh(_next_delivery(spark, data_dir))

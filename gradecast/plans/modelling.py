@@ -14,7 +14,7 @@ from gradecast.plans.common import activity_log, graded_inputs, usable_grades
 
 
 def usable_rows_of(table: str) -> str:
-    """SQL for the rows of a table that have a learner and a numeric grade, with that grade whole."""
+    """SQL for a table's rows that have a learner and a numeric grade, with that grade whole."""
     return rf"""
 SELECT * EXCLUDE (number) REPLACE (trunc(number)::BIGINT AS grade)
 FROM (

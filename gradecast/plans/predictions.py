@@ -77,7 +77,7 @@ FROM (
     ON {", ".join(MODEL_INPUTS)} INTO NAME input_name VALUE input_value
 ) JOIN (
     SELECT input_name, min(seen) AS observed_min, max(seen) AS observed_max
-    FROM (UNPIVOT ({MODELLING_TABLE_SQL}) ON {", ".join(MODEL_INPUTS)} INTO NAME input_name VALUE seen)
+    FROM ({MODELLING_TABLE_SQL}) UNPIVOT (seen FOR input_name IN ({", ".join(MODEL_INPUTS)}))
     GROUP BY input_name
 ) USING (input_name)
 WHERE input_value < observed_min OR input_value > observed_max
@@ -105,15 +105,15 @@ def score_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(rows, "learner-predictions")
 
 
+_OR_ZERO = {name: f"coalesce({name}, 0)" for name in MODEL_INPUTS}
 AT_RISK_LEARNERS_SQL = f"""
-SELECT course_id,
-       (row_number() OVER (PARTITION BY course_id ORDER BY prediction, learner_id))::INT AS risk_rank,
-       learner_id, prediction
+SELECT course_id, (row_number() OVER lowest_first)::INT AS risk_rank, learner_id, prediction
 FROM (
-    SELECT course_id, learner_id,
-           {prediction_with(**{name: f"coalesce({name}, 0)" for name in MODEL_INPUTS})} AS prediction
+    SELECT course_id, learner_id, {prediction_with(**_OR_ZERO)} AS prediction
     FROM course_roster LEFT JOIN ({LEARNER_FEATURES_SQL}) USING (learner_id), {CURRENT_MODEL}
-) QUALIFY risk_rank <= 10
+)
+WINDOW lowest_first AS (PARTITION BY course_id ORDER BY prediction, learner_id)
+QUALIFY risk_rank <= 10
 """
 
 
@@ -130,7 +130,7 @@ SELECT learner_id, '{name}' AS input_name, step::INT AS step_no, ({value})::DOUB
        prediction - {prediction_with()} AS grade_change
 FROM (SELECT *, unnest(range(30)) AS step FROM ({LEARNER_FEATURES_SQL})), {CURRENT_MODEL}
 """
-    for name, value in {"active_days": "1 + step", "active_interactions": "5 + 95 * step / 29"}.items()
+    for name, value in [("active_days", "1 + step"), ("active_interactions", "5 + 95 * step / 29")]
 )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gradecast.plans.activity import IS_ACTIVE, IS_PASSIVE
 from gradecast.plans.common import activity_log, current_model
-from gradecast.sources.storage import new_work_folder
 from gradecast.sources.tables import read_table
+from gradecast.storage import new_work_folder
 from gradecast.streaming import activity, grades, predictions
 from gradecast.streaming.replay import in_any_order, in_log_order, replay, replay_archive
 

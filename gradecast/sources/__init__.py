@@ -1 +1 @@
-"""Everything that touches storage: Parquet tables, CSV exports and working folders."""
+"""Reading and writing data: Parquet tables, CSV exports and archives of them."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from gradecast.sources import storage
+from gradecast import storage
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
@@ -22,11 +22,11 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
         for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+            for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
                 hidden = f"{root}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(hidden) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(hidden, f"{root}/{file_id}.csv")
+                file_system.move(hidden, f"{root}/{file_id.as_py()}.csv")
             yield batch.select(["file_id"])
 
     archive.select("file_id", "content").mapInArrow(write_files, "file_id bigint").count()

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast import storage
 from gradecast.operators.frames import summary_frame, union_all
 from gradecast.operators.joins import broadcast_if_few
 from gradecast.operators.ordering import with_running_total
-from gradecast.sources import storage
 
 # A file up to this size is read whole by one task. A larger one is read in blocks by many.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -52,7 +52,7 @@ class CsvFolder:
             if name.endswith(".csv") and not name.startswith((".", "_")):
                 file_id = int(re.sub(_NOT_PART_OF_ID, "", name) or 0)
                 if file_id in sizes or not -(2**63) <= file_id < 2**63:
-                    raise ValueError(f"The digits in {name} must form a bigint that no other file has")
+                    raise ValueError(f"The digits in {name} must form a bigint no other file has")
                 sizes[file_id] = size
         return sizes
 
@@ -72,7 +72,7 @@ class CsvFolder:
 def read_records(folder: CsvFolder, columns: Sequence[str]) -> DataFrame:
     """One row per record, with the text of the named columns bound by each file's header.
 
-    The result has `file_id`, `record_no`, the record's `text`, its raw `fields`, the `header_width`,
+    The result has `file_id`, `record_no`, the record's `text` and raw `fields`, the `header_width`,
     the `positions` of the named columns in the header, and those columns. Every file, even an empty
     one, has a row with `record_no` 0 for its header.
     """
@@ -84,7 +84,8 @@ def read_records(folder: CsvFolder, columns: Sequence[str]) -> DataFrame:
     parts = [_records_from_contents(contents, columns)]
     if large := [(file_id, 0) for file_id, size in sizes.items() if size > WHOLE_FILE_BYTES]:
         header_keys = summary_frame(folder.spark, large, "file_id bigint, record_no bigint")
-        parts.append(_join_headers(_records_from_lines(folder.text(large=True)), header_keys, columns))
+        rebuilt = _records_from_lines(folder.text(large=True))
+        parts.append(_join_headers(rebuilt, header_keys, columns))
     records = union_all(parts).withColumn("fields", _split_fields(F.col("text")))
     raw = records.withColumns({name: F.get("fields", F.col("positions")[name]) for name in columns})
     return raw.withColumns({name: field_value(F.col(name)) for name in columns})

@@ -36,7 +36,8 @@ def read_log_records(folder: CsvFolder) -> DataFrame:
     """Log records. A missing time is allowed; an unreadable one is not."""
     records = read_records(folder, list(LOG_HEADER)).withColumnsRenamed(LOG_HEADER)
     written = F.col("event_time")
-    records = records.withColumns({"has_time": written.isNotNull(), "event_time": parse_time(written)})
+    time = {"has_time": written.isNotNull(), "event_time": parse_time(written)}
+    records = records.withColumns(time)
     unreadable = F.col("has_time") & F.col("event_time").isNull()
     reason = _layout_fault(REQUIRED_IN_LOG).when(unreadable, "unreadable_time")
     return records.select(*EXPORT_ORDER, *LOG_HEADER.values(), reason.alias("reason"), "text")

@@ -8,14 +8,14 @@ or deleted. Each path expects one writer at a time.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradecast import storage
 from gradecast.operators.joins import matching, skew_join
-from gradecast.sources import storage
 
 _PREFIX = "version="
 _MARKER = "_committed.json"
@@ -25,28 +25,43 @@ MAX_PENDING_UPSERTS = 10
 
 
 class Version(NamedTuple):
-    folder: str
-    details: dict
-
+    path: str
+    number: int
 
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    names = storage.list_folder(spark, path)
-    return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+    @property
+    def folder(self) -> str:
+        return f"{self.path}/{_PREFIX}{self.number:010d}"
 
 
-def committed_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The complete versions under `path`, newest first."""
-    for number in sorted(_version_numbers(spark, path), reverse=True):
-        folder = f"{path}/{_PREFIX}{number}"
-        marker = storage.read_text(spark, f"{folder}/{_MARKER}")
+def latest_commit(spark: SparkSession, path: str) -> tuple[Version, dict] | None:
+    """The newest complete version under `path` and the details in its marker, if there is one."""
+    for version in _newest_first(spark, path):
+        marker = storage.read_text(spark, f"{version.folder}/{_MARKER}")
         if marker is not None:
-            yield Version(folder, json.loads(marker))
+            return version, json.loads(marker)
+    return None
+
+
+def commit(spark: SparkSession, path: str, write: Callable[[Version], dict]) -> None:
+    """Let `write` fill a new version's folder, then commit it with the details that it returns."""
+    version = Version(path, next(_newest_first(spark, path), Version(path, 0)).number + 1)
+    details = write(version)
+    storage.create_text(spark, f"{version.folder}/{_MARKER}", json.dumps(details))
+
 
+def _newest_first(spark: SparkSession, path: str) -> Iterator[Version]:
+    for name in storage.names_descending(spark, f"{path}/{_PREFIX}*"):
+        yield Version(path, int(name.removeprefix(_PREFIX)))
 
-def commit_version(spark: SparkSession, path: str, write: Callable[[str], dict]) -> None:
-    """Let `write` fill a new version folder, then commit it with the details that it returns."""
-    folder = f"{path}/{_PREFIX}{max(_version_numbers(spark, path), default=0) + 1}"
-    storage.create_text(spark, f"{folder}/{_MARKER}", json.dumps(write(folder)))
+
+class _Contents(NamedTuple):
+    """A table's marker: the versions that hold its rows, and which of them override older ones."""
+
+    versions: Sequence[int] = ()
+    upserts: Sequence[int] = ()
+    key: Sequence[str] = ()
+    batch: int = -1
+    schema: dict | None = None
 
 
 @dataclass(frozen=True)
@@ -63,76 +78,68 @@ class Table:
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return any(committed_versions(self.spark, self.path))
+        return bool(self._contents().versions)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match `only`, a table of some or all key columns."""
-        versions = self._live_versions()
-        if not versions:
+        contents = self._contents()
+        if not contents.versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = matching(self._scan(versions), only)
-        upserts = [version for version in versions if version.details["kind"] == "upsert"]
-        if upserts:
-            key = upserts[0].details["key"]
-            changes = matching(self._scan(upserts), only)
-            newest = changes.groupBy(*key).agg(F.max("version").alias("_newest"))
-            rows = skew_join(rows, newest, key, "left")
+
+        def scan(numbers: Sequence[int]) -> DataFrame:
+            schema = StructType.fromJson(contents.schema).add("version", "long")
+            folders = [Version(self.path, number).folder for number in numbers]
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return matching(reader.parquet(*folders), only)
+
+        rows = scan(contents.versions)
+        if contents.upserts:
+            changed = scan(contents.upserts).groupBy(*contents.key)
+            newest = changed.agg(F.max("version").alias("_newest"))
+            rows = skew_join(rows, newest, contents.key, "left")
             rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
-        return rows.select(*self._schema(versions).names)
+        return rows.select(*StructType.fromJson(contents.schema).names)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> "Table":
+    def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Make `rows` the whole content of the table."""
-        return self._write("full", rows, batch)
+        return self._write(rows, batch, _Contents(batch=self._contents().batch))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
-        return self._write("append", rows, batch)
+    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
+        return self._write(rows, batch, self._contents())
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> "Table":
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> Self:
         """For each key in `rows`, replace all its stored rows by the given ones."""
-        versions = self._live_versions()
-        if not versions:
-            return self.replace(rows, batch)
-        if len(versions) <= MAX_PENDING_UPSERTS:
-            return self._write("upsert", rows, batch)
+        if not self.key:
+            raise ValueError("An upsert needs the table's key")
+        contents = self._contents()
+        if len(contents.upserts) < MAX_PENDING_UPSERTS:
+            return self._write(rows, batch, contents, overrides=bool(contents.versions))
         kept = skew_join(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
         return self.replace(kept.unionByName(rows), batch)
 
     def superseded_folders(self) -> list[str]:
         """The version folders that new readers no longer need, for a retention policy to expire."""
-        live = {version.folder for version in self._live_versions()}
-        committed = committed_versions(self.spark, self.path)
-        return [version.folder for version in committed if version.folder not in live]
-
-    def _live_versions(self) -> list[Version]:
-        versions = []
-        for version in committed_versions(self.spark, self.path):
-            versions.append(version)
-            if version.details["kind"] == "full":
-                break
-        return versions
-
-    @staticmethod
-    def _schema(versions: list[Version]) -> StructType:
-        return StructType.fromJson(versions[0].details["schema"])
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(versions).add("version", "long"))
-        return reader.option("basePath", self.path).parquet(*(folder for folder, _ in versions))
-
-    def _write(self, kind: str, rows: DataFrame, batch: int | None) -> "Table":
-        latest = next(committed_versions(self.spark, self.path), None)
-        last_batch = latest.details["batch"] if latest else None
-        if None not in (batch, last_batch) and batch <= last_batch:
-            return self
-
-        def write(folder: str) -> dict:
-            rows.write.partitionBy(list(self.partition_by)).parquet(folder)
-            return {
-                "kind": kind,
-                "key": list(self.key),
-                "batch": last_batch if batch is None else batch,
-                "schema": rows.schema.jsonValue(),
-            }
-
-        commit_version(self.spark, self.path, write)
+        oldest_needed = min(self._contents().versions, default=0)
+        versions = _newest_first(self.spark, self.path)
+        return [version.folder for version in versions if version.number < oldest_needed]
+
+    def _contents(self) -> _Contents:
+        latest = latest_commit(self.spark, self.path)
+        return _Contents(**latest[1]) if latest else _Contents()
+
+    def _write(
+        self, rows: DataFrame, batch: int | None, kept: _Contents, overrides: bool = False
+    ) -> Self:
+        def write(version: Version) -> dict:
+            rows.write.partitionBy(list(self.partition_by)).parquet(version.folder)
+            return _Contents(
+                versions=[*kept.versions, version.number],
+                upserts=[*kept.upserts, version.number] if overrides else kept.upserts,
+                key=self.key or kept.key,
+                batch=kept.batch if batch is None else batch,
+                schema=rows.schema.jsonValue(),
+            )._asdict()
+
+        if batch is None or batch > kept.batch:
+            commit(self.spark, self.path, write)
         return self

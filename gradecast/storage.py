@@ -61,13 +61,18 @@ def require_folder(spark: SparkSession, folder: str) -> None:
 
 
 def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each entry of `folder` by name; empty if there is no such folder."""
+    """The size in bytes of each entry of `folder`, by name."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return {}
     return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
 
 
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, last first. The first few are cheap however many there are."""
+    file_system, location = _locate(spark, pattern)
+    for entry in reversed(file_system.globStatus(location) or ()):
+        yield entry.getPath().getName()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):

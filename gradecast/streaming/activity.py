@@ -17,7 +17,7 @@ from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
 from gradecast.operators.joins import broadcast_if_few
 from gradecast.operators.sessions import merge_spans, session_fragments
 from gradecast.session import run_together
-from gradecast.sources.storage import checkpoint
+from gradecast.storage import checkpoint
 from gradecast.streaming.job import StreamJob
 
 
@@ -27,7 +27,7 @@ def learners_in(batch: DataFrame) -> DataFrame:
 
 
 class DailyTimeStream(StreamJob):
-    """Time per learner and day. Each day keeps its last time, to measure the gap to the next batch."""
+    """Time per learner and day. A day keeps its last time, to measure the gap to the next batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -70,7 +70,7 @@ class FeatureStream(StreamJob):
         self.output.upsert(self.absorb(batch, batch_id, learners_in(batch)), batch_id)
 
     def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> DataFrame:
-        """Add a batch to the summaries, and return the features of `learners`, who include its own."""
+        """Add a batch to the summaries, and return the features of the touched `learners`."""
         tallies = tally_actions(batch)
         if self.tallies.exists():
             tallies = add_tallies(tallies, self.tallies.read(only=learners))
@@ -89,7 +89,7 @@ class FeatureStream(StreamJob):
 
 
 class SessionStream(StreamJob):
-    """Study sessions. A late action can extend one or join two, so a learner's are merged afresh."""
+    """Study sessions. A late action can extend one or join two, so a learner's are merged anew."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -112,8 +112,9 @@ class HourlyActivityStream(StreamJob):
         self.output = self.table("hourly_activity", "hour_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        timed = stream.where(F.col("event_time").isNotNull())
         hour = clock.hour_start(F.col("event_time")).alias("hour_start")
-        return stream.where(F.col("event_time").isNotNull()).select(hour, "learner_id", "event_name")
+        return timed.select(hour, "learner_id", "event_name")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = ["hour_start", "learner_id"]
@@ -128,12 +129,13 @@ class HourlyActivityStream(StreamJob):
             seen = self.visits.read(only=batch.select("hour_start").distinct())
             visits = visits.join(seen.withColumn("seen", F.lit(True)), key, "left")
             is_first &= F.col("seen").isNull()
-        visits = checkpoint(visits.select(*key, *counts, is_first.cast("int").alias("learner_count")))
+        newcomer = is_first.cast("int").alias("learner_count")
+        visits = checkpoint(visits.select(*key, *counts, newcomer))
 
         parts = visits.drop("learner_id")
         if self.output.exists():
             parts = parts.unionByName(self.output.read(only=visits.select("hour_start").distinct()))
         totals = (F.sum(name).alias(name) for name in [*counts, "learner_count"])
-        # The counts go first: were the visits stored and the counts not, a retry would find none new.
+        # Counts go first: with the visits stored and the counts not, a retry would find none new.
         self.output.upsert(parts.groupBy("hour_start").agg(*totals), batch_id)
         self.visits.append(visits.where(F.col("learner_count") == 1).select(key), batch_id)

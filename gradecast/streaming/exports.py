@@ -2,40 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast import storage
 from gradecast.jobs.ingest import LoadedExports
 from gradecast.sources.csv_files import CsvFolder
 from gradecast.sources.exports import read_log_records
-from gradecast.streaming.job import StreamJob
+from gradecast.streaming.job import ANY_FILE_AGE, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_WATCH_OPTIONS = {
-    "pathGlobFilter": "*.csv",
-    # This also bounds the list of names that a batch collects.
-    "maxFilesPerTrigger": 20_000,
-    # By default Spark passes over a file whose modification time is a week behind the newest.
-    "maxFileAge": "36500d",
-}
+
+# This also bounds the list of names that a batch collects.
+FILES_PER_BATCH = 20_000
 
 
 class LogExportStream(StreamJob):
     """Appends the records of each CSV file in `inbox` once, by the rules of the batch load.
 
-    Files must appear whole, for example by a rename. A stream never sees a file of zero bytes.
+    Files must appear whole, for example by a rename.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
         self.inbox = inbox
         self.loaded = LoadedExports(spark, f"{folder}/log")
+        self.output = self.loaded.table
 
     def watch(self) -> DataFrame:
         """The stream to start the job with: the path and size of each file that lands."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.options(**_WATCH_OPTIONS).load(self.inbox).select("path", "length")
+        options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": FILES_PER_BATCH, **ANY_FILE_AGE}
+        return reader.options(**options).load(self.inbox).select("path", "length")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         landed = {path.rpartition("/")[2]: size for path, size in batch.collect()}
         self.loaded.append(read_log_records(CsvFolder(self.spark, self.inbox, landed)), batch_id)
 
+    def quarantine_empty_files(self) -> None:
+        """Record the files of zero bytes, which a stream never sees. Call this between runs."""
+        sizes = storage.list_folder(self.spark, self.inbox)
+        empty = {name: size for name, size in sizes.items() if size == 0}
+        records = read_log_records(CsvFolder(self.spark, self.inbox, empty))
+        if self.output.exists():
+            rejected_files = self.loaded.quarantine().where("record_no = 0")
+            records = records.join(rejected_files, "file_id", "left_anti")
+        self.loaded.append(records)
+
     def result(self) -> DataFrame:
         return self.loaded.accepted()

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gradecast.sources.storage import checkpoint
 from gradecast.sources.versioned import Table
+from gradecast.storage import checkpoint
+
+# By default a stream passes over a file whose modification time is a week behind the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files, or folders of them, that are moved into `inbox`."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    return reader.parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -32,7 +36,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With no `interval`, such as "1 minute", stop when the input is used up."""
+        """Start or resume. Without an `interval`, such as "1 minute", stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(*streams)
@@ -59,5 +63,5 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", key)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """The state store advances only when a batch is read, which a skipped write would not do."""
+        """The state store advances only when a batch is read, which a skipped write wouldn't do."""
         self.apply_batch(checkpoint(batch) if self.stateful else batch, batch_id)

@@ -21,7 +21,7 @@ class RequestScoreStream(StreamJob):
 
 
 class LearnerPredictionStream(StreamJob):
-    """Each learner's current model inputs and predicted grade. Spark's state store keeps the counts."""
+    """Each learner's current inputs and predicted grade. Spark's state store keeps the counts."""
 
     stateful = True
 

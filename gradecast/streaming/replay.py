@@ -10,8 +10,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast import storage
 from gradecast.session import run_together
-from gradecast.sources import storage
 from gradecast.sources.archive import unpack_archive
 from gradecast.streaming.exports import LogExportStream
 from gradecast.streaming.job import StreamJob, watch_inbox
@@ -56,6 +56,7 @@ def replay_archive(deliveries: list[DataFrame], folder: str) -> DataFrame:
         for archive in deliveries:
             unpack_archive(archive, inbox)
             job.start(job.watch()).awaitTermination()
+        job.quarantine_empty_files()
     return job.result()
 
 

@@ -16,7 +16,8 @@ from gradecast.sources.tables import SCHEMAS
 
 SHARED_ACCOUNT = 0
 LEARNERS = range(-10, 50)
-LABELS = [*PLATFORM_LABELS.labels, None, "", "Autre", " COURS\u00a0 consulte\u0301", "Cours consultÃ©"]
+MISSPELT_LABELS = [" COURS  consulté", "Cours consultÃ©"]
+LABELS = [*PLATFORM_LABELS.labels, None, "", "Autre", *MISSPELT_LABELS]
 STEPS = [0, 0.4, 1.2, 59.999999, 60, 299, 299.999999, 300, 301, 1800, -0.5, -60, 86_280, -86_280]
 STARTS = [
     datetime(1969, 12, 31, 23, 55),
@@ -133,7 +134,7 @@ def _log(draw, learners, first_seq):
             actions.append((time if draw.random() > 0.05 else None, learner))
     texts = [None, "", "Forum", "forum"]
     return [
-        (first_seq + 3 * index, *action, draw.choice(texts), draw.choice(texts), draw.choice(LABELS))
+        (first_seq + 3 * index, *action, *map(draw.choice, (texts, texts, LABELS)))
         for index, action in enumerate(actions)
     ]
 
@@ -146,7 +147,8 @@ def _grades(draw):
 def _requests(draw):
     odd = [None, float("nan"), float("inf"), -float("inf"), -1.0, -0.0, 2.5, 1e20, 4000.0]
     profiles = [[float(draw.randint(0, 9)) for _ in range(6)] for _ in range(4)] * 2
-    profiles += [[value if position == index % 6 else 3.0 for position in range(6)] for index, value in enumerate(odd)]
+    for index, value in enumerate(odd):
+        profiles.append([value if position == index % 6 else 3.0 for position in range(6)])
     return [(index, *profile) for index, profile in enumerate([*profiles, [None] * 6])]
 
 

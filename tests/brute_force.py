@@ -38,7 +38,8 @@ class Design:
         """R-squared on one fold, or on the test rows, of a linear fit to the other train rows."""
         x, y = self.train(without=fold)
         held_out = self.fold == fold
-        return r_squared(self.y[held_out], predict(fit(x[:, columns], y), self.x[held_out][:, columns]))
+        predicted = predict(fit(x[:, columns], y), self.x[held_out][:, columns])
+        return r_squared(self.y[held_out], predicted)
 
     def errors(self, predictions):
         """Train and test RMSE."""
@@ -193,10 +194,10 @@ def grade_file(file_id, content):
     header, records = csv_records(content)
     for number, fields in enumerate(records, start=1):
         if {"pseudo", "note"} <= set(header) and len(fields) == len(header) and all(fields):
-            values = dict(zip(header, fields, strict=True))
-            numeric = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", values["note"], re.A)
-            if numeric and abs(float(values["note"])) < 2**63:
-                yield file_id, number, values["pseudo"], int(float(values["note"]))
+            learner, text = (fields[header.index(name)] for name in ("pseudo", "note"))
+            numeric = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text, re.A)
+            if numeric and abs(float(text)) < 2**63:
+                yield file_id, number, learner, int(float(text))
 
 
 def _time(text):

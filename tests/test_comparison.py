@@ -42,8 +42,8 @@ def test_the_leaderboard_follows_from_the_predictions(comparison, predictions, d
     is_test, expected = design.fold == 0, []
     for order, name in enumerate(CATALOGUE, start=1):
         found = predictions[name].to_numpy()
-        scores = [brute_force.r_squared(design.y[rows], found[rows]) for rows in (is_test, ~is_test)]
-        expected.append((name, order, sum(~is_test), sum(is_test), design.errors(found)[1], *scores))
+        r2 = [brute_force.r_squared(design.y[rows], found[rows]) for rows in (is_test, ~is_test)]
+        expected.append((name, order, sum(~is_test), sum(is_test), design.errors(found)[1], *r2))
     best = max(expected, key=lambda row: row[5])
     assert_same_rows(comparison.leaderboard(), [(*row, row is best, False) for row in expected])
     assert comparison.winner.name == best[0]
@@ -66,8 +66,9 @@ def test_a_loaded_model_predicts_the_same(spark, training, models, predictions,
 
 @pytest.mark.parametrize("name", ["lasso", "logistic", "random_forest", "boosted_trees"])
 def test_the_cohort_surface_summarises_each_rows_own(spark, models, name):
-    table = make_graded(spark, [[3, 9, 1, 2, 3, 0], [8, 1, 1, 2, 3, 0], [2, 2, 7, 0, 9, 4]], [0] * 3)
-    grid = {(row.i, row.j): row for row in sensitivity.cohort_surface(table, models[name]).collect()}
+    inputs = [[3, 9, 1, 2, 3, 0], [8, 1, 1, 2, 3, 0], [2, 2, 7, 0, 9, 4]]
+    table = make_graded(spark, inputs, [0, 0, 0])
+    grid = {row[:2]: row for row in sensitivity.cohort_surface(table, models[name]).collect()}
     assert len(grid) == 900
     for i, j in [(0, 29), (17, 4)]:
         days, interactions = 1.0 + j, 5 + 95 * i / 29
@@ -105,7 +106,8 @@ def test_a_stopped_comparison_fits_only_what_is_missing(spark, training, tmp_pat
     assert_same_rows(resumed.leaderboard().drop("reused"), whole.leaderboard().drop("reused"))
 
     other_rows = TrainingSet.of(training.rows.where("shuffle_rank > 1"))
-    assert not any(entry.reused for entry in compare_models(other_rows, QUICK, str(tmp_path)).entries)
+    afresh = compare_models(other_rows, QUICK, str(tmp_path))
+    assert not any(entry.reused for entry in afresh.entries)
 
 
 def test_a_failed_save_keeps_the_earlier_model(spark, models, tmp_path):
@@ -145,7 +147,8 @@ def test_training_and_scoring_from_raw_exports(spark, medium_tables, tmp_path):
     rows = TrainingSet.of(stored("modelling_table")).rows
     assert score_model(load_model(spark, model_path), rows).rmse == pytest.approx(best.rmse)
     scored = stored("predictions").collect()
-    assert all(row.model == best.model and row.is_valid == (row.prediction is not None) for row in scored)
+    assert {row.model for row in scored} == {best.model}
+    assert all(row.is_valid == (row.prediction is not None) for row in scored)
     sizes = {
         "modelling_table": best.train_rows + best.test_rows,
         "preview": 5,

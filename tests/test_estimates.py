@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
+from gradecast.models import evaluation
 from gradecast.operators import sketches
 from gradecast.plans import activity, estimates, modelling, predictions
-from gradecast.models import evaluation
 from tests.helpers import run_sql
 
 
@@ -18,8 +18,9 @@ def assert_near_rank(estimate, percent, values):
 
 def test_active_learners(spark, medium_tables):
     statement = " UNION ALL ".join(
-        f"""SELECT '{kind}', date_trunc('{kind}', event_day)::DATE, count(*), count(DISTINCT learner_id)
-            FROM ({activity.DAILY_GAPS_SQL}) GROUP BY 2"""
+        f"""SELECT '{kind}', date_trunc('{kind}', event_day)::DATE AS start,
+                   count(*), count(DISTINCT learner_id)
+            FROM ({activity.DAILY_GAPS_SQL}) GROUP BY start"""
         for kind in ("day", "week", "month")
     )
     found = sorted(estimates.approx_active_learners(spark, medium_tables).collect())

@@ -26,7 +26,8 @@ def contents(data_dir, table):
 
 
 def expected_log(data_dir):
-    return [row for file in contents(data_dir, "log_files") for row in brute_force.log_file(*file)[0]]
+    exports = contents(data_dir, "log_files")
+    return [row for file in exports for row in brute_force.log_file(*file)[0]]
 
 
 def expected_report(data_dir):
@@ -34,7 +35,8 @@ def expected_report(data_dir):
 
 
 def expected_grades(data_dir):
-    return [row for file in contents(data_dir, "grade_files") for row in brute_force.grade_file(*file)]
+    exports = contents(data_dir, "grade_files")
+    return [row for file in exports for row in brute_force.grade_file(*file)]
 
 
 def test_log_files(spark, data_dir):

@@ -71,7 +71,7 @@ def test_moments_add_up(one, other):
 
 
 def test_moments_survive_large_offsets_and_constant_columns(spark):
-    table = spark.range(1_000).selectExpr("1e12 + id AS offset", "0.1D AS constant", "-id AS falling")
+    table = spark.range(1_000).selectExpr("1e12 + id AS offset", "0.1D AS fixed", "-id AS falling")
     correlation = table_moments(table, table.columns).correlation()
     assert correlation[0, 2] == pytest.approx(-1, abs=1e-9)
     assert np.isnan(correlation[1]).all()

@@ -115,14 +115,16 @@ def test_support_vector_tuning(spark, medium_tables, design):
 
 def test_input_importance(spark, awkward_tables, awkward_design):
     full = awkward_design.score(brute_force.ridge)
-    scores = [awkward_design.score(brute_force.ridge, columns=kept) for kept in ~np.eye(6, dtype=bool)]
+    all_but_one = ~np.eye(6, dtype=bool)
+    scores = [awkward_design.score(brute_force.ridge, columns=kept) for kept in all_but_one]
     expected = [(name, r2, full - r2) for name, r2 in zip(MODEL_INPUTS, scores, strict=True)]
     assert_same_rows(fitting.input_importance(spark, awkward_tables), expected)
 
 
 def test_forward_selection(spark, awkward_tables):
     split = sql_frame(modelling.SPLIT_TRAIN_TEST_SQL, awkward_tables)
-    design = Design.of(split.merge(sql_frame(activity.LEARNER_FEATURES_SQL, awkward_tables)), FEATURES)
+    features = sql_frame(activity.LEARNER_FEATURES_SQL, awkward_tables)
+    design = Design.of(split.merge(features), FEATURES)
     chosen, expected = [], []
     for step in range(1, 7):
         scores = {
@@ -152,9 +154,12 @@ def test_one_model_per_course(spark, request, tables):
     expected = []
     for (course,) in run_sql("SELECT DISTINCT course_id FROM course_roster", data_dir)[1]:
         course_alone = f"""
-            WITH enrolled AS (FROM raw_grades JOIN course_roster USING (learner_id))
+            WITH enrolled AS (
+                SELECT raw_grades.* FROM raw_grades JOIN course_roster USING (learner_id)
+                WHERE course_id = {course}
+            )
             FROM (
-                WITH raw_grades AS (SELECT learner_id, grade FROM enrolled WHERE course_id = {course})
+                WITH raw_grades AS (FROM enrolled)
                 {modelling.SPLIT_TRAIN_TEST_SQL}
             )
         """
@@ -167,9 +172,11 @@ def test_one_model_per_course(spark, request, tables):
 
 
 def test_one_model_per_week(spark, awkward_tables):
-    split = sql_frame(modelling.SPLIT_TRAIN_TEST_SQL, awkward_tables).drop(columns=list(MODEL_INPUTS))
+    split = sql_frame(modelling.SPLIT_TRAIN_TEST_SQL, awkward_tables)
+    split = split.drop(columns=list(MODEL_INPUTS))
     weeks = sql_frame(activity.WEEKLY_LEARNER_INPUTS_SQL, awkward_tables).groupby("week_start")
     expected = [
-        (week, *ridge_summary(split.merge(inputs, how="left").fillna(0))[1:]) for week, inputs in weeks
+        (week, *ridge_summary(split.merge(inputs, how="left").fillna(0))[1:])
+        for week, inputs in weeks
     ]
     assert_same_rows(fitting.early_prediction_by_week(spark, awkward_tables), expected)

@@ -1,17 +1,17 @@
-"""Stored tables end up the same when a job is repeated, or stopped at any write and started again."""
+"""Tables end up the same when a job is repeated, or stopped at a write and started again."""
 
 import itertools
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from gradecast import storage
 from gradecast.jobs import refresh
 from gradecast.operators.frames import summary_frame
 from gradecast.operators.gaps import CLOCK_ORDER, daily_time
 from gradecast.plans import activity, incremental, modelling, streams
 from gradecast.plans.common import activity_log, current_model
-from gradecast.sources import storage, versioned
+from gradecast.sources import versioned
 from gradecast.sources.tables import SCHEMAS, read_table
 from gradecast.sources.versioned import Table
 from gradecast.streaming.activity import FeatureStream, HourlyActivityStream, SessionStream
@@ -49,7 +49,7 @@ def pairs(spark, *rows):
     return summary_frame(spark, rows, "id bigint, value string")
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path, monkeypatch):
+def test_upserts_replace_a_keys_rows_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
     table = Table(spark, str(tmp_path), key=["id"])
     expected = []
@@ -63,7 +63,7 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
 
 def test_unfinished_and_repeated_writes_do_not_count(spark, tmp_path, fail_commit):
     table = Table(spark, str(tmp_path)).append(pairs(spark, (1, "a")), batch=0)
-    fail_commit("version=2")
+    fail_commit("version=")
     with pytest.raises(InterruptedError):
         table.append(pairs(spark, (2, "b")), batch=1)
     assert_same_rows(table.read(), [(1, "a")])
@@ -101,7 +101,7 @@ def test_a_backfill_survives_a_stop_and_rewrites_only_its_days(spark, tmp_path,
     for _ in range(2):
         assert_same_rows(stored.backfill(late).drop("event_day"), [(1, 0, 480)])
     assert_same_rows(stored.table.read(), daily_time(late.merged_log, CLOCK_ORDER))
-    assert [day.name for day in tmp_path.glob("days/version=3/event*")] == ["event_day=2024-01-02"]
+    assert [day.name for day in tmp_path.glob("days/version=*3/event*")] == ["event_day=2024-01-02"]
 
 
 def test_rescoring_survives_a_stop(spark, awkward_tables, log, delivery, tmp_path, fail_commit):
@@ -166,7 +166,7 @@ def test_a_stream_that_fails_inside_a_batch(
     for number in range(3):
         for name in sources:
             rows = read_table(spark, awkward_tables, name)
-            cut = in_log_order(rows) if name == "activity_log" else in_any_order(rows, F.col("grade"))
+            cut = in_log_order(rows) if "seq" in rows.columns else in_any_order(rows, rows.grade)
             cut[number].write.mode("append").parquet(f"{tmp_path}/{name}")
         for table in [*failing_tables, "none"] if number == 1 else []:
             fail_commit(f"job/{table}/")

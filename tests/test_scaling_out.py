@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gradecast import storage
 from gradecast.operators import joins, ordering
 from gradecast.operators.grades import attach_grades
 from gradecast.operators.split import split_rows
 from gradecast.plans import activity, predictions
-from gradecast.sources import storage
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -103,7 +103,8 @@ def test_features_take_one_narrow_scan_and_one_window(spark, small_tables):
 
 
 def test_the_label_filter_reaches_the_scan(spark, small_tables):
-    assert "EqualTo(event_name," in physical_plan(activity.assignment_submissions(spark, small_tables))
+    plan = physical_plan(activity.assignment_submissions(spark, small_tables))
+    assert "EqualTo(event_name," in plan
 
 
 def test_course_rankings_are_cut_before_the_shuffle(spark, small_tables):
