@@ -5,6 +5,7 @@ the delivery's number, so a job that is run again, whole or after a stop, skips
 """
 
 from dataclasses import dataclass
+from typing import Self
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ class Delivery:
     merged_log: DataFrame
 
     @classmethod
-    def of(cls, number: int, sent: DataFrame, log: DataFrame) -> "Delivery":
+    def of(cls, number: int, sent: DataFrame, log: DataFrame) -> Self:
         """Compare what was sent with the log as it was before."""
         new_rows = checkpoint(unseen_rows(sent, log))
         return cls(number, new_rows, log.unionByName(new_rows))

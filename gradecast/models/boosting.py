@@ -1,8 +1,9 @@
-"""Gradient-boosted regression trees with squared error."""
+"""Gradient-boosted regression trees with squared error, starting from the mean grade."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.models.training import TrainingSet
+from gradecast.operators.frames import summary_frame
 
 
 @dataclass(frozen=True)
@@ -21,37 +23,63 @@ class BoostedTrees:
     fitted: GBTRegressionModel
 
     def predict(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-        assembled = rows.withColumn("features", array_to_vector(F.array(*inputs)))
-        return self.fitted.transform(assembled).drop("features")
+        features = array_to_vector(F.array(*inputs, F.lit(0.0).alias("decoy")))
+        return self.fitted.transform(rows.withColumn("features", features)).drop("features")
 
     def save(self, folder: str) -> dict:
         self.fitted.save(f"{folder}/trees")
         return {}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "BoostedTrees":
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
         return cls(GBTRegressionModel.load(f"{folder}/trees"))
 
 
 def fit_boosted_trees(
     training: TrainingSet, trees: int = 100, max_depth: int = 6, learning_rate: float = 0.3
 ) -> BoostedTrees:
-    """Add up trees, each fitted to the residuals of those before it.
+    """Add to the mean grade `learning_rate` times each tree, fitted to the residuals so far.
 
     Under squared error, rows with equal inputs act like one weighted row with their mean grade.
     """
-    profiles = training.profiles()
+    profiles = training.profiles().withColumn("decoy", F.lit(0.0))
+    rows = training.arrange(profiles.unionByName(_decoys(training, max_depth)))
+    rows = rows.withColumn("features", array_to_vector(F.array(*training.inputs, "decoy")))
+    layout = _with_last_categorical(len(training.inputs), categories=max_depth + 1)
     estimator = GBTRegressor(
         labelCol="mean_grade",
         weightCol="copies",
         lossType="squared",
-        maxIter=trees,
+        maxIter=1 + trees,
         maxDepth=max_depth,
         # MLlib fits each tree to the gradient, which is twice the residual.
         stepSize=learning_rate / 2,
-        maxBins=64,
+        maxBins=256,
         checkpointInterval=5,
         seed=training.seed,
     )
-    features = array_to_vector(F.array(*training.inputs))
-    return BoostedTrees(estimator.fit(profiles.withColumn("features", features)))
+    return BoostedTrees(estimator.fit(rows.withMetadata("features", layout)))
+
+
+def _decoys(training: TrainingSet, levels: int) -> DataFrame:
+    """Rows that turn MLlib's first tree into the mean grade.
+
+    MLlib starts from an unshrunk tree, which overfits and adds about 7% to the test error. Each
+    decoy lies so far out that this tree spends one level on splitting it off. The real rows then
+    share a single leaf, and the decoys have no residual left to sway the later trees.
+    """
+    train = training.train()
+    far = 100 * math.ceil(math.sqrt(train.scatter[-1, -1]) + 1)
+    rows = [(level, 1.0, float(train.mean[-1]) + far * 4**level) for level in range(1, levels + 1)]
+    schema = "decoy double, copies double, mean_grade double"
+    decoys = summary_frame(training.rows.sparkSession, rows, schema)
+    return decoys.withColumns(dict.fromkeys(training.inputs, F.lit(0.0)))
+
+
+def _with_last_categorical(numeric: int, categories: int) -> dict:
+    """Vector metadata. MLlib samples rows for numeric thresholds, and could miss the decoys."""
+    attributes = {
+        "numeric": [{"idx": index} for index in range(numeric)],
+        "nominal": [{"idx": numeric, "num_vals": categories}],
+    }
+    return {"ml_attr": {"num_attrs": numeric + 1, "attrs": attributes}}

@@ -4,7 +4,7 @@ Nodes are numbered like a heap: the root is 1 and the children of node n are 2n
 goes to the second child if its input `split_on` exceeds the node's `threshold`.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -87,7 +87,7 @@ class Branch(NamedTuple):
     first_child: np.ndarray
 
     @classmethod
-    def of(cls, nodes: pd.DataFrame) -> "Branch":
+    def of(cls, nodes: pd.DataFrame) -> Self:
         nodes = nodes.sort_values("node")
         first_child = np.searchsorted(nodes["node"], 2 * nodes["node"]).astype(np.int32)
         columns = (nodes[name].to_numpy() for name in ("split_on", "threshold", "value"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
-from typing import ClassVar
+from typing import ClassVar, Self
 
 import pandas as pd
 from pyspark import Broadcast
@@ -57,7 +57,7 @@ class Forest:
         return {"node_count": self.node_count, "top_levels": self.top_levels}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Forest":
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
         return cls(spark.read.schema(_NODES).parquet(f"{folder}/nodes"), **saved)
 
     @cached_property

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -41,7 +41,7 @@ class GradeClassifier:
         return {"grades": self.grades}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "GradeClassifier":
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
         return cls(LogisticRegressionModel.load(f"{folder}/classifier"), saved["grades"])
 
 
@@ -50,7 +50,7 @@ def fit_logistic(training: TrainingSet, penalty_c: float = 1.0) -> GradeClassifi
 
     Two grades get the binary model and more get the multinomial one.
     """
-    profiles = training.profiles("grade")
+    profiles = training.arrange(training.profiles("grade"))
     seen = profiles.select("grade").distinct().orderBy("grade").take(MAX_CLASSES + 1)
     if len(seen) > MAX_CLASSES:
         raise ValueError(f"Cannot classify more than {MAX_CLASSES} distinct grades")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, Protocol, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +40,7 @@ class Predictor(Protocol):
         """Write any large parts under `folder` and return the rest as JSON values."""
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "Predictor":
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
         """Undo `save`."""
 
 
@@ -74,7 +74,7 @@ class LinearPredictor:
     weights: Sequence[float]
 
     @classmethod
-    def of(cls, coefficients: np.ndarray) -> "LinearPredictor":
+    def of(cls, coefficients: np.ndarray) -> Self:
         """From a solver's coefficients, which start with the intercept."""
         return cls(float(coefficients[0]), coefficients[1:].tolist())
 
@@ -89,5 +89,5 @@ class LinearPredictor:
         return {"intercept": self.intercept, "weights": list(self.weights)}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "LinearPredictor":
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
         return cls(**saved)

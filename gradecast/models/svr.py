@@ -10,7 +10,7 @@ proves that its true objective is within `RELATIVE_GAP` of the minimum.
 import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ class SvrFit(NamedTuple):
 def fit_svr(training: TrainingSet, problems: Sequence[SvrProblem]) -> list[SvrFit]:
     """Solve all problems in shared passes over the train rows."""
     searches = [_Search(problem, training.train(problem.held_out)) for problem in problems]
-    profiles = training.profiles("grade", "fold").withColumn("one", F.lit(1.0))
+    profiles = training.arrange(training.profiles("grade", "fold")).withColumn("one", F.lit(1.0))
     rows = profiles.select("fold", "copies", "one", *training.inputs, "grade").persist()
     try:
         for _ in range(MAX_PASSES):
@@ -83,7 +83,7 @@ class _Sums(NamedTuple):
     curvature: np.ndarray
 
     @classmethod
-    def unpack(cls, packed: np.ndarray, width: int) -> "_Sums":
+    def unpack(cls, packed: np.ndarray, width: int) -> Self:
         edges = np.cumsum([width + 1, width + 1, width])
         *vectors, curvature = np.split(packed[:, 2:], edges, axis=1)
         return cls(packed[:, 0], packed[:, 1], *vectors, curvature.reshape(-1, width, width))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from gradecast.storage import checkpoint
 
 # Iterative fits size their input by the data alone, so that any cluster gives the same model.
 ROWS_PER_PARTITION = 20_000
-MIN_PARTITIONS = 4
+MIN_PARTITIONS = 2
 MAX_PARTITIONS = 1_024
 
 
@@ -38,7 +39,7 @@ class TrainingSet:
         seed: int = SEED,
         test_percent: int = TEST_PERCENT,
         folds: int = FOLDS,
-    ) -> "TrainingSet":
+    ) -> Self:
         """Split a table of `learner_id`, inputs and `grade`, and scale it by its train rows."""
         columns = [*inputs, "grade"]
         narrow = table.select("learner_id", *columns)
@@ -69,7 +70,7 @@ class TrainingSet:
     def test_count(self) -> int:
         return int(self.test.count)
 
-    def require(self, train_rows: int) -> "TrainingSet":
+    def require(self, train_rows: int) -> Self:
         if self.train_count < train_rows:
             raise ValueError(f"Need {train_rows} or more train rows, found {self.train_count}")
         return self
@@ -86,17 +87,18 @@ class TrainingSet:
         """Scaled train rows that agree in inputs and `keys`, merged into `copies` and `mean_grade`.
 
         The inputs are small counts, so a large table has far fewer profiles than rows, and a fit
-        that makes many passes reads that much less. Partitions and row order are repeatable.
+        that makes many passes reads that much less.
         """
-        columns = [*self.inputs, *keys]
+        copies = F.count("*").cast("double").alias("copies")
+        equal_rows = self.scaled_train_rows().groupBy(*self.inputs, *keys)
+        return equal_rows.agg(copies, F.avg("grade").alias("mean_grade"))
+
+    def arrange(self, profiles: DataFrame) -> DataFrame:
+        """Checkpoint profiles for many passes, with repeatable partitions and row order."""
         wanted = self.train_count // ROWS_PER_PARTITION
-        return checkpoint(
-            self.scaled_train_rows()
-            .groupBy(*columns)
-            .agg(F.count("*").cast("double").alias("copies"), F.avg("grade").alias("mean_grade"))
-            .repartition(min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS), *columns)
-            .sortWithinPartitions(*columns)
-        )
+        partitions = min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS)
+        spread = profiles.repartition(partitions, *profiles.columns)
+        return checkpoint(spread.sortWithinPartitions(*profiles.columns))
 
     def fingerprint(self) -> str:
         """Changes whenever a row, its split, its fold or the seed does."""

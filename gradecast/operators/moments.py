@@ -6,6 +6,7 @@ from them without reading the rows again.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,11 +25,11 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def empty(cls, width: int) -> "Moments":
+    def empty(cls, width: int) -> Self:
         return cls(np.array(0), np.zeros(width), np.zeros((width, width)))
 
     @classmethod
-    def unpack(cls, packed: np.ndarray, width: int) -> "Moments":
+    def unpack(cls, packed: np.ndarray, width: int) -> Self:
         """Read the `moments` column of `grouped_moments`, for one group or a stack of them."""
         lines = packed.reshape(*packed.shape[:-1], width, width + 3)
         count, mean, varies = lines[..., 0, 0], lines[..., 1], lines[..., 2]
@@ -41,18 +42,18 @@ class Moments:
         squares = np.diagonal(self.scatter, axis1=-2, axis2=-1)
         return np.sqrt(squares / np.maximum(self.count, 1)[..., None])
 
-    def __add__(self, other: "Moments") -> "Moments":
+    def __add__(self, other: Self) -> Self:
         """The moments of two single groups taken together (Chan, Golub and LeVeque, 1979)."""
         count = self.count + other.count
         share, shift = other.count / max(count, 1), other.mean - self.mean
         between = np.outer(shift, shift) * self.count * share
         return Moments(count, self.mean + shift * share, self.scatter + other.scatter + between)
 
-    def select(self, columns: Sequence[int]) -> "Moments":
+    def select(self, columns: Sequence[int]) -> Self:
         scatter = self.scatter[..., columns, :][..., columns]
         return Moments(self.count, self.mean[..., columns], scatter)
 
-    def rescale(self, centre: np.ndarray, divisor: np.ndarray) -> "Moments":
+    def rescale(self, centre: np.ndarray, divisor: np.ndarray) -> Self:
         """The moments of `(value - centre) / divisor`."""
         scatter = self.scatter / divisor[..., :, None] / divisor[..., None, :]
         return Moments(self.count, (self.mean - centre) / divisor, scatter)

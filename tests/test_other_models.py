@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from gradecast.models import branches, forest
+from gradecast.models.boosting import fit_boosted_trees
 from gradecast.models.comparison import beside_grades
 from gradecast.models.logistic import fit_logistic
 from gradecast.models.model import GradeModel
@@ -18,8 +19,8 @@ def in_order(rows):
     return rows.toPandas().sort_values("shuffle_rank")
 
 
-def forest_predictions(training, fitted):
-    model = GradeModel("forest", training.scaling, fitted)
+def predictions_of(training, fitted):
+    model = GradeModel("trees", training.scaling, fitted)
     return in_order(beside_grades(model, training.rows))["prediction"].to_numpy()
 
 
@@ -44,6 +45,15 @@ def test_logistic_regression_with_few_classes_and_a_constant_input(spark, grades
     assert_most_probable(in_order(found), Design.of(training.rows.toPandas()))
 
 
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(training, design):
+    x, y = design.train()
+    expected = np.full(len(y), y.mean())
+    for _ in range(3):
+        expected += 0.3 * brute_force.tree(x, y - expected, x, depth=2)
+    found = predictions_of(training, fit_boosted_trees(training, trees=3, max_depth=2))
+    assert found[design.fold > 0] == pytest.approx(expected, abs=0.02)
+
+
 def test_the_forest_is_as_accurate_as_an_exhaustive_one(spark, medium_tables, design):
     found = in_order(fitting.fit_random_forest(spark, medium_tables))["prediction"]
     x, y = design.train()
@@ -52,27 +62,27 @@ def test_the_forest_is_as_accurate_as_an_exhaustive_one(spark, medium_tables, de
 
 
 def test_a_forest_too_large_for_tasks_and_broadcasts(training, design, monkeypatch):
-    in_tasks = forest_predictions(training, forest.fit_forest(training, trees=20))
+    in_tasks = predictions_of(training, forest.fit_forest(training, trees=20))
     monkeypatch.setattr(forest, "TASK_POINTS", 60)
     fitted = forest.fit_forest(training, trees=20)
-    by_broadcast = forest_predictions(training, fitted)
+    by_broadcast = predictions_of(training, fitted)
     monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
     assert fitted.top_levels > 2
-    assert forest_predictions(training, fitted) == pytest.approx(by_broadcast, abs=1e-12)
+    assert predictions_of(training, fitted) == pytest.approx(by_broadcast, abs=1e-12)
     assert design.errors(by_broadcast) == pytest.approx(design.errors(in_tasks), rel=0.05)
 
 
 def test_spark_and_tasks_choose_the_same_splits(training, monkeypatch):
-    in_tasks = forest_predictions(training, forest.fit_forest(training, trees=5, max_depth=2))
+    in_tasks = predictions_of(training, forest.fit_forest(training, trees=5, max_depth=2))
     monkeypatch.setattr(forest, "TASK_POINTS", 1)
-    by_spark = forest_predictions(training, forest.fit_forest(training, trees=5, max_depth=2))
+    by_spark = predictions_of(training, forest.fit_forest(training, trees=5, max_depth=2))
     assert by_spark == pytest.approx(in_tasks)
 
 
 def test_the_forest_does_not_depend_on_the_partitioning(training, settings):
-    first = forest_predictions(training, forest.fit_forest(training, trees=5))
+    first = predictions_of(training, forest.fit_forest(training, trees=5))
     settings({"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.enabled": False})
-    assert (forest_predictions(training, forest.fit_forest(training, trees=5)) == first).all()
+    assert (predictions_of(training, forest.fit_forest(training, trees=5)) == first).all()
 
 
 @pytest.mark.parametrize("depth", [1, 3, 30])
