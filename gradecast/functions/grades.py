@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number between ASCII white space. A bare cast would also take "12d" or "nan".
-_NUMBER = r"\A\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+\z"
+_NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 
 
 def parse_grade(text: Column) -> Column:
     """The number in `text` truncated toward zero, or null if it isn't one or overflows a bigint."""
-    number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
-    return F.when(F.abs(number) < 2.0**63, number.cast("bigint"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < 2.0**63), number.cast("bigint"))

@@ -6,7 +6,6 @@ the delivery's number, so a job that is run again, whole or after a stop, skips
 
 from dataclasses import dataclass
 from typing import Self
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from gradecast.operators.events import attributed, timed
 from gradecast.operators.features import learner_features, learner_inputs
 from gradecast.operators.gaps import CLOCK_ORDER, daily_time
 from gradecast.operators.grades import clean_grades, latest_updates
-from gradecast.operators.joins import broadcast_if_few, matching
+from gradecast.operators.joins import broadcast_if_few, matching, on_days_of
 from gradecast.sources.versioned import Table
 from gradecast.storage import checkpoint
 
@@ -114,8 +113,7 @@ class StoredDailyTime:
     def backfill(self, delivery: Delivery) -> DataFrame:
         """Rewrite the days on which a value is new or different, and return those values."""
         changes = self.changes.replace(self._find_changes(delivery), delivery.number).read()
-        stored = self.table.read().where(F.col("event_day").isin(_days_of(changes)))
-        kept = stored.join(changes, _LEARNER_DAY, "left_anti")
+        kept = self.table.read(only=on_days_of(changes)).join(changes, _LEARNER_DAY, "left_anti")
         days = kept.unionByName(changes.drop("old_seconds"))
         self.table.upsert(days.hint("rebalance", "event_day"), delivery.number)
         return changes
@@ -123,10 +121,10 @@ class StoredDailyTime:
     def _find_changes(self, delivery: Delivery) -> DataFrame:
         day = F.to_date("event_time").alias("event_day")
         touched = checkpoint(timed(delivery.new_rows).select(*_LEARNER, day).distinct())
-        days = _days_of(touched)
-        first_midnight = F.lit(min(days, default=None)).cast("timestamp_ntz")
+        [(first_day,)] = touched.agg(F.min("event_day")).collect()
+        first_midnight = F.lit(first_day).cast("timestamp_ntz")
         recent = delivery.merged_log.where(F.col("event_time") >= first_midnight)
-        stored = self.table.read().where(F.col("event_day").isin(days))
+        stored = self.table.read(only=on_days_of(touched))
         return (
             daily_time(recent, CLOCK_ORDER, only=broadcast_if_few(touched))
             .join(stored.withColumnRenamed("day_seconds", "old_seconds"), _LEARNER_DAY, "left")
@@ -189,8 +187,3 @@ class StoredGrades:
             .select(*_LEARNER, "grade", "update_id")
         )
         return self.table.upsert(newer).read()
-
-
-def _days_of(rows: DataFrame) -> list[date]:
-    """The distinct dates in `rows`. The calendar bounds their number."""
-    return [row.event_day for row in rows.select("event_day").distinct().collect()]

@@ -1,5 +1,6 @@
 """Logistic regression that treats each whole grade as a class."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
@@ -13,6 +14,7 @@ from gradecast.models.training import TrainingSet
 
 # More distinct grades than this are not a grading scale, and the model grows with their number.
 MAX_CLASSES = 10_000
+MAX_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,12 @@ def fit_logistic(training: TrainingSet, penalty_c: float = 1.0) -> GradeClassifi
         regParam=1 / (penalty_c * training.train_count),
         standardization=False,
         tol=1e-9,
-        maxIter=1_000,
+        maxIter=MAX_ITERATIONS,
     )
-    return GradeClassifier(estimator.fit(labelled), grades)
+    fitted = estimator.fit(labelled)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"The fit was still improving after {MAX_ITERATIONS} passes", stacklevel=2)
+    return GradeClassifier(fitted, grades)
 
 
 def _as_array(grades: list[int]) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
@@ -31,6 +31,19 @@ def skew_join(
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    """The rows that agree with a row of `only` in all of its columns; all rows without `only`."""
-    return rows if only is None else skew_join(rows, only, only.columns, "left_semi")
+def matching(rows: DataFrame, only: DataFrame | Column | None) -> DataFrame:
+    """The rows that agree with a row of `only` in all its columns, or meet it as a condition."""
+    if only is None:
+        return rows
+    if isinstance(only, Column):
+        return rows.where(only)
+    return skew_join(rows, only, only.columns, "left_semi")
+
+
+def on_days_of(rows: DataFrame) -> Column:
+    """The condition that `event_day` takes one of its values in `rows`.
+
+    The calendar bounds the list of dates, and unlike a join it lets a scan skip files.
+    """
+    days = rows.select("event_day").distinct().collect()
+    return F.col("event_day").isin([row.event_day for row in days])

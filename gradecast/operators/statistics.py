@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gradecast.functions import clock
 from gradecast.functions.metrics import pearson
-from gradecast.operators.features import feature_values
+from gradecast.operators.events import attributed
+from gradecast.operators.features import feature_values, learner_features
 from gradecast.operators.frames import summary_frame
 from gradecast.operators.gaps import daily_gaps
 from gradecast.operators.grades import attach_grades
@@ -26,6 +27,15 @@ def preview(table: DataFrame, rows: int = 5) -> DataFrame:
     return table.orderBy(*order).limit(rows).select(row_no, "*")
 
 
+def preview_from_log(log: DataFrame, grades: DataFrame, rows: int = 5) -> DataFrame:
+    """The same preview without building the table: only the learners shown get their features."""
+    counts = F.count("*").alias("action_count"), F.count("event_time").alias("timed_actions")
+    active = attributed(log).groupBy("learner_id").agg(*counts).where(F.col("timed_actions") > 0)
+    leaders = preview(attach_grades(active, grades), rows).collect()
+    shown = F.col("learner_id").isin([row.learner_id for row in leaders])
+    return preview(attach_grades(learner_features(log.where(shown)), grades.where(shown)), rows)
+
+
 def grade_range(table: DataFrame) -> DataFrame:
     """The lowest and highest grade and the number of rows."""
     return table.agg(

@@ -52,7 +52,8 @@ FROM ({MODELLING_TABLE_SQL}) QUALIFY row_no <= 5
 
 def modelling_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active rows of the modelling table."""
-    return statistics.preview(modelling_table(spark, data_dir))
+    log = activity_log(spark, data_dir)
+    return statistics.preview_from_log(log, usable_grades(spark, data_dir))
 
 
 def _correlations_of(columns: Sequence[str]) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,8 +80,8 @@ class Table:
     def exists(self) -> bool:
         return bool(self._contents().versions)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match `only`, a table of some or all key columns."""
+    def read(self, only: DataFrame | Column | None = None) -> DataFrame:
+        """The current rows, or just those whose key columns match the table or condition `only`."""
         contents = self._contents()
         if not contents.versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")

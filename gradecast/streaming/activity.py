@@ -14,7 +14,7 @@ from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
 from gradecast.operators.features import add_tallies, features_from_tallies, tally_actions
 from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
-from gradecast.operators.joins import broadcast_if_few
+from gradecast.operators.joins import broadcast_if_few, on_days_of
 from gradecast.operators.sessions import merge_spans, session_fragments
 from gradecast.session import run_together
 from gradecast.storage import checkpoint
@@ -34,9 +34,6 @@ class DailyTimeStream(StreamJob):
         self.output = self.table("daily_time", *LEARNER_DAY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.absorb(batch, batch_id, learners_in(batch))
-
-    def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> None:
         key = list(LEARNER_DAY)
         by_day = daily_gaps(batch).groupBy(key)
         days = by_day.agg(
@@ -45,10 +42,11 @@ class DailyTimeStream(StreamJob):
             F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
         )
         if self.output.exists():
+            days = checkpoint(days)
             renamed = {"last_time": "stored_time", "day_seconds": "stored_seconds"}
             bridge = clock.wrapped_seconds_between(F.col("stored_time"), F.col("first_time"))
             earlier = F.zeroifnull("stored_seconds") + clock.working_seconds(bridge)
-            stored = self.output.read(only=learners).withColumnsRenamed(renamed)
+            stored = self.output.read(only=on_days_of(days)).withColumnsRenamed(renamed)
             days = days.join(stored, key, "left")
             days = days.withColumn("day_seconds", earlier + F.col("day_seconds"))
         self.output.upsert(days.select(*key, "day_seconds", "last_time"), batch_id)
@@ -78,7 +76,7 @@ class FeatureStream(StreamJob):
             self.spark,
             [
                 lambda: self.tallies.upsert(tallies, batch_id),
-                lambda: self.days.absorb(batch, batch_id, learners),
+                lambda: self.days.apply_batch(batch, batch_id),
             ],
         )
         days = self.days.output.read(only=learners).select(
@@ -124,10 +122,12 @@ class HourlyActivityStream(StreamJob):
             "passive_interactions": F.count_if(PLATFORM_LABELS.is_passive()),
         }
         visits = batch.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+        [(first_day,)] = batch.agg(F.to_date(F.min("hour_start"))).collect()
+        recent = F.col("hour_start") >= F.lit(first_day).cast("timestamp_ntz")
         is_first = F.col("learner_id").isNotNull()
         if self.visits.exists():
-            seen = self.visits.read(only=batch.select("hour_start").distinct())
-            visits = visits.join(seen.withColumn("seen", F.lit(True)), key, "left")
+            seen = self.visits.read(only=recent).withColumn("seen", F.lit(True))
+            visits = visits.join(seen, key, "left")
             is_first &= F.col("seen").isNull()
         newcomer = is_first.cast("int").alias("learner_count")
         visits = checkpoint(visits.select(*key, *counts, newcomer))

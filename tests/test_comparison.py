@@ -5,12 +5,15 @@ import pytest
 
 from gradecast import cli
 from gradecast.columns import MODEL_INPUTS
+from gradecast.jobs.score import score
 from gradecast.jobs.train import train
 from gradecast.models import sensitivity
 from gradecast.models.boosting import fit_boosted_trees
 from gradecast.models.catalogue import CATALOGUE
 from gradecast.models.comparison import beside_grades, compare_models, score_model
+from gradecast.models.forest import fit_forest
 from gradecast.models.model import GradeModel
+from gradecast.models.scoring import valid_requests
 from gradecast.models.store import current_model, load_model, save_model
 from gradecast.models.training import TrainingSet
 from gradecast.sources.archive import unpack_archive
@@ -80,6 +83,32 @@ def test_the_cohort_surface_summarises_each_rows_own(spark, models, name):
         assert_same_rows([grid[i, j]], [expected])
 
 
+@pytest.mark.parametrize("name", ["logistic", "random_forest", "boosted_trees"])
+def test_any_kind_of_winner_scores_awkward_requests(spark, awkward_tables, models, tmp_path, name):
+    save_model(spark, models[name], f"{tmp_path}/model")
+    requests = read_table(spark, awkward_tables, "scoring_requests")
+    scored = score(requests, f"{tmp_path}/model", f"{tmp_path}/output")
+    expected = models[name].predict(valid_requests(requests)).select("request_id", "prediction")
+    assert scored.count() == requests.count()
+    assert_same_rows(scored.dropna().select("request_id", "prediction"), expected)
+    surfaces = Table(spark, f"{tmp_path}/output/surfaces").read()
+    assert surfaces.dropna().count() == 900 * expected.count()
+
+
+def test_trees_win_where_grades_are_not_linear(spark):
+    """The rows include a constant input, copies and a shared account's huge counts."""
+    inputs = np.random.default_rng(5).integers(0, 10, size=(300, 6)) * [1, 1, 1, 1, 1, 0]
+    inputs[:30], inputs[30:34] = inputs[0], 10**9
+    grades = np.where((inputs[:, 0] > 2) & (inputs[:, 0] < 7), 16, 5) + (inputs[:, 1] > 4)
+    catalogue = QUICK | {
+        "random_forest": lambda rows: fit_forest(rows, trees=10),
+        "boosted_trees": lambda rows: fit_boosted_trees(rows, trees=8),
+    }
+    comparison = compare_models(TrainingSet.of(make_graded(spark, inputs, grades)), catalogue)
+    assert [entry.scores.r2_test > 0.95 for entry in comparison.entries] == [0, 0, 0, 1, 1]
+    assert comparison.winner.name not in QUICK
+
+
 def test_every_model_fits_a_constant_grade_perfectly(spark):
     inputs = np.random.default_rng(0).integers(0, 5, size=(9, 6))
     catalogue = CATALOGUE | {"boosted_trees": lambda rows: fit_boosted_trees(rows, trees=3)}

@@ -16,35 +16,35 @@ def assert_near_rank(estimate, percent, values):
     assert 100 * np.mean(values <= estimate) >= percent - 0.5
 
 
-def test_active_learners(spark, medium_tables):
+def test_active_learners(spark, data_dir):
     statement = " UNION ALL ".join(
         f"""SELECT '{kind}', date_trunc('{kind}', event_day)::DATE AS start,
                    count(*), count(DISTINCT learner_id)
             FROM ({activity.DAILY_GAPS_SQL}) GROUP BY start"""
         for kind in ("day", "week", "month")
     )
-    found = sorted(estimates.approx_active_learners(spark, medium_tables).collect())
-    for row, exact in zip(found, sorted(run_sql(statement, medium_tables)[1]), strict=True):
+    found = sorted(estimates.approx_active_learners(spark, data_dir).collect())
+    for row, exact in zip(found, sorted(run_sql(statement, data_dir)[1]), strict=True):
         assert row[:3] == exact[:3]
         assert row.learner_estimate == pytest.approx(exact[3], rel=0.05, abs=2)
 
 
-def test_gap_quantiles(spark, medium_tables):
+def test_gap_quantiles(spark, data_dir):
     statement = f"""
         SELECT component, list(gap_seconds) FROM ({activity.EVENT_GAPS_SQL})
         JOIN activity_log USING (seq) WHERE component IS NOT NULL GROUP BY component
     """
-    gaps = dict(run_sql(statement, medium_tables)[1])
-    rows = estimates.approx_gap_quantiles(spark, medium_tables).collect()
+    gaps = dict(run_sql(statement, data_dir)[1])
+    rows = estimates.approx_gap_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 6 * len(gaps)
     for row in rows:
         assert row.gap_count == len(gaps[row.component])
         assert_near_rank(row.gap_seconds, row.percent, gaps[row.component])
 
 
-def test_feature_quantiles(spark, medium_tables):
-    features = activity.learner_features(spark, medium_tables).toPandas()
-    rows = estimates.approx_feature_quantiles(spark, medium_tables).collect()
+def test_feature_quantiles(spark, data_dir):
+    features = activity.learner_features(spark, data_dir).toPandas()
+    rows = estimates.approx_feature_quantiles(spark, data_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 112
     for row in rows:
         assert row.learner_count == len(features)
@@ -63,14 +63,14 @@ def test_heavy_accounts_among_more_learners_than_the_sketch_holds(spark):
 
 
 @pytest.mark.parametrize("buckets", [1_024, 256], ids=["rows", "buckets of rows"])
-def test_bootstrap_intervals(spark, medium_tables, monkeypatch, buckets):
+def test_bootstrap_intervals(spark, data_dir, monkeypatch, buckets):
     monkeypatch.setattr(evaluation, "BOOTSTRAP_BUCKETS", buckets)
     statement = f"""
         SELECT model_id, list(pow({predictions.prediction_with()} - grade, 2))
         FROM ({modelling.MODELLING_TABLE_SQL}), saved_models GROUP BY model_id
     """
-    squares = dict(run_sql(statement, medium_tables)[1])
-    rows = predictions.bootstrap_model_error(spark, medium_tables).collect()
+    squares = dict(run_sql(statement, data_dir)[1])
+    rows = predictions.bootstrap_model_error(spark, data_dir).collect()
     assert sorted(row.model_id for row in rows) == sorted(squares)
     for row in rows:
         errors = np.sort(squares[row.model_id])

@@ -16,11 +16,6 @@ from tests.helpers import assert_same_rows, run_sql
 HEADER = "heure,pseudo,evenement\n"
 
 
-@pytest.fixture(params=["awkward_tables", "medium_tables"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def contents(data_dir, table):
     return run_sql(f"SELECT file_id, content FROM {table} ORDER BY file_id", data_dir)[1]
 
@@ -87,6 +82,7 @@ def test_archived_files_are_restored_byte_for_byte(spark, awkward_tables, tmp_pa
 
 
 def test_rejected_log_files_and_records_are_quarantined_with_their_text(spark, tmp_path):
+    # Damaged exports, made up for the test.
     (tmp_path / "export 1+%.csv").write_text(HEADER + "soon,a,x\n,a,x,y\n,a,x\n")
     (tmp_path / "export_2.csv").write_text("heure,who\n,a\n")
     (tmp_path / "export_3.csv").write_text("")

@@ -124,6 +124,7 @@ def test_a_session_crosses_midnight_and_ends_at_exactly_five_minutes(spark):
 
 
 def test_grade_text(spark):
+    # Odd and damaged grades, made up for the test.
     kept = {"12.9": 12, "-0.5": 0, "1e1": 10, " +7.\t": 7, ".5": 0, "-21": -21, "9e18": 9 * 10**18}
     dropped = [None, "", "-", ".", "12,5", "12d", "0x10", "nan", "inf", "1e30", "1e", " 12"]
     raw = summary_frame(spark, enumerate([*kept, *dropped]), "learner_id bigint, grade string")

@@ -148,9 +148,7 @@ def ridge_summary(frame):
     return fit, rmse, design.score(brute_force.ridge), r2_train
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "medium_tables"])
-def test_one_model_per_course(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_one_model_per_course(spark, data_dir):
     expected = []
     for (course,) in run_sql("SELECT DISTINCT course_id FROM course_roster", data_dir)[1]:
         course_alone = f"""
