@@ -60,12 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     training = command(
         "train",
         _train,
-        logs="folder of CSV log exports",
-        grades="folder of CSV grade exports",
+        logs="folder of CSV log exports, or one of them",
+        grades="folder of CSV grade exports, or one of them",
         model="where to save the winner",
     )
     training.add_argument("--output", metavar="PATH", help="folder for tables and reports")
     training.add_argument("--resume", action="store_true", help="keep and reuse finished models")
+    training.add_argument("--time-pattern", help="of the logs, such as 'dd/MM/yy, HH:mm'")
     command(
         "score",
         _score,
@@ -86,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
 def _train(options: argparse.Namespace) -> None:
     """Compare twelve models on raw exports and save the best."""
     paths = options.logs, options.grades, options.model, options.output
-    train(build_session(), *paths, resume=options.resume).orderBy("model_order").show()
+    choices = {"resume": options.resume, "time_pattern": options.time_pattern}
+    train(build_session(), *paths, **choices).orderBy("model_order").show()
 
 
 def _score(options: argparse.Namespace) -> None:

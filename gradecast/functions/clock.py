@@ -55,7 +55,14 @@ def week_start(day: Column) -> Column:
     return F.trunc(day, "week")
 
 
-def parse_time(text: Column) -> Column:
-    """Read `yyyy-MM-dd HH:mm:ss`, with an optional `T` and up to six decimals; else null."""
+def parse_time(text: Column, pattern: str | None = None) -> Column:
+    """Read a time by a Spark datetime pattern, such as `dd/MM/yy, HH:mm`; null if it doesn't fit.
+
+    The default is `yyyy-MM-dd HH:mm:ss`, with an optional `T` and up to six decimals.
+    """
+    if pattern is not None:
+        # Of the parsers that ignore the session's time zone, only this one returns null on failure.
+        wrapped = F.to_json(F.struct(text.alias("time")))
+        return F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
     layout = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
     return F.when(text.rlike(layout), text.try_cast("timestamp_ntz"))

@@ -45,9 +45,11 @@ class LoadedExports:
         return self.table.read().where(F.col("status") == status)
 
 
-def load_logs(spark: SparkSession, folder: str, table_path: str) -> LoadedExports:
+def load_logs(
+    spark: SparkSession, folder: str, table_path: str, time_pattern: str | None = None
+) -> LoadedExports:
     """Load a folder of log exports, replacing any earlier load at `table_path`."""
-    records = read_log_records(CsvFolder(spark, folder))
+    records = read_log_records(CsvFolder(spark, folder), time_pattern)
     return LoadedExports(spark, table_path).replace(records)
 
 

@@ -16,7 +16,7 @@ from gradecast.operators.events import attributed, timed
 from gradecast.operators.features import learner_features, learner_inputs
 from gradecast.operators.gaps import CLOCK_ORDER, daily_time
 from gradecast.operators.grades import clean_grades, latest_updates
-from gradecast.operators.joins import broadcast_if_few, matching, on_days_of
+from gradecast.operators.joins import broadcast_if_few, matching, on_days_of, since_first_day
 from gradecast.sources.versioned import Table
 from gradecast.storage import checkpoint
 
@@ -85,10 +85,11 @@ class StoredFeatures:
 
         A late row can fall anywhere in a learner's history, so that history is read again.
         """
-        number = F.lit(delivery.number)
+        number, touched = F.lit(delivery.number), delivery.touched_learners()
+        known = self.table.read(only=touched).select(*_LEARNER, "inserted_by")
         fresh = (
-            learner_features(delivery.merged_log, only=delivery.touched_learners())
-            .join(self.table.read().select(*_LEARNER, "inserted_by"), _LEARNER, "left")
+            learner_features(delivery.merged_log, only=touched)
+            .join(known, _LEARNER, "left")
             .withColumns({"inserted_by": F.coalesce("inserted_by", number), "changed_by": number})
         )
         change_kind = (
@@ -121,9 +122,7 @@ class StoredDailyTime:
     def _find_changes(self, delivery: Delivery) -> DataFrame:
         day = F.to_date("event_time").alias("event_day")
         touched = checkpoint(timed(delivery.new_rows).select(*_LEARNER, day).distinct())
-        [(first_day,)] = touched.agg(F.min("event_day")).collect()
-        first_midnight = F.lit(first_day).cast("timestamp_ntz")
-        recent = delivery.merged_log.where(F.col("event_time") >= first_midnight)
+        recent = delivery.merged_log.where(since_first_day(delivery.new_rows, "event_time"))
         stored = self.table.read(only=on_days_of(touched))
         return (
             daily_time(recent, CLOCK_ORDER, only=broadcast_if_few(touched))
@@ -146,13 +145,12 @@ class StoredPredictions:
 
     def rescore(self, delivery: Delivery) -> DataFrame:
         """Predict again for learners whose inputs changed, and return old and new predictions."""
-        history = matching(delivery.merged_log, delivery.touched_learners())
-        inputs = F.array(*MODEL_INPUTS)
-        stored = self.table.read().select(
+        inputs, touched = F.array(*MODEL_INPUTS), delivery.touched_learners()
+        stored = self.table.read(only=touched).select(
             *_LEARNER, inputs.alias("old_inputs"), F.col("prediction").alias("old_prediction")
         )
         changed = (
-            learner_inputs(history)
+            learner_inputs(matching(delivery.merged_log, touched))
             .join(stored, _LEARNER, "left")
             .where(~inputs.eqNullSafe(F.col("old_inputs")))
             .drop("old_inputs")

@@ -26,14 +26,20 @@ class Prepared(NamedTuple):
     modelling_table: DataFrame
 
 
-def prepare(spark: SparkSession, log_folder: str, grade_folder: str, output: str) -> Prepared:
+def prepare(
+    spark: SparkSession,
+    log_folder: str,
+    grade_folder: str,
+    output: str,
+    time_pattern: str | None = None,
+) -> Prepared:
     """Load both folders and store `log`, `grades` and `modelling_table` under `output`."""
     for folder in (log_folder, grade_folder):
-        storage.require_folder(spark, folder)
+        storage.require_path(spark, folder)
     log, grades = run_together(
         spark,
         [
-            lambda: load_logs(spark, log_folder, f"{output}/log").accepted(),
+            lambda: load_logs(spark, log_folder, f"{output}/log", time_pattern).accepted(),
             lambda: load_grades(spark, grade_folder, f"{output}/grades").accepted(),
         ],
     )
@@ -49,16 +55,18 @@ def train(
     output: str | None = None,
     catalogue: Mapping[str, Fit] = CATALOGUE,
     resume: bool = False,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Compare the models, save the best at `model_path` and return the leaderboard.
 
     Besides the tables of `prepare`, the job stores `learner_activity`, `preview`,
     `feature_correlation`, `input_correlation`, `test_predictions` and `leaderboard` under `output`,
     by default `<model_path>/training`. With `resume` it also keeps every finished model there, so
-    that running it again after a stop fits only the others.
+    that running it again after a stop fits only the others. `time_pattern` is the Spark datetime
+    pattern of the logs, if their times are not written in ISO style.
     """
     output = output or f"{model_path}/training"
-    log, table = prepare(spark, log_folder, grade_folder, output)
+    log, table = prepare(spark, log_folder, grade_folder, output, time_pattern)
 
     def store(name: str, rows: DataFrame) -> Table:
         return Table(spark, f"{output}/{name}").replace(rows)

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Matching one table against another, also when one key holds much of a table."""
 
 from collections.abc import Sequence
 
@@ -47,3 +47,9 @@ def on_days_of(rows: DataFrame) -> Column:
     """
     days = rows.select("event_day").distinct().collect()
     return F.col("event_day").isin([row.event_day for row in days])
+
+
+def since_first_day(rows: DataFrame, column: str) -> Column:
+    """The condition that a time is on or after its first day in `rows`, also for skipping files."""
+    [(first_day,)] = rows.agg(F.to_date(F.min(column))).collect()
+    return F.col(column) >= F.lit(first_day).cast("timestamp_ntz")

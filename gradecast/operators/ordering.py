@@ -163,10 +163,11 @@ def _plan_slices(
     total = rows.count()
     slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     sample_size = slices * _SAMPLES_PER_SLICE
+    # The limit only makes the sample's size a certainty; the rows themselves are never limited.
     sample = (
         rows.sample(min(sample_size / max(total, 1), 1.0), seed=0)
-        .orderBy(*keys, *order)
         .limit(2 * sample_size)
+        .orderBy(*keys, *order)
         .select(_key_hash(keys).alias("key"), as_json.alias("cut"))
         .collect()
     )

@@ -24,11 +24,10 @@ def shuffle(table: DataFrame, within: Sequence[str] = (), seed: int = SEED) -> D
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("learner_id").cast("string")))
     # The id tells identical rows apart. The checkpoint fixes it, even if an executor is lost.
-    keyed = checkpoint(
-        table.withColumns({"_digest": digest, "_copy": F.monotonically_increasing_id()})
-    )
+    copy = F.monotonically_increasing_id()
+    keyed = checkpoint(table.withColumns({"_all": F.lit(True), "_digest": digest, "_copy": copy}))
     order = ["_digest", "learner_id", "grade", "_copy"]
-    return with_running_total(keyed, within, order, F.lit(1)).select(
+    return with_running_total(keyed, within or ["_all"], order, F.lit(1)).select(
         (F.col("total_before") + 1).alias("shuffle_rank"),
         *table.columns,
         F.col("group_total").alias("group_rows"),

@@ -34,9 +34,10 @@ _NOT_PART_OF_ID = r"(?!^-[0-9])[^0-9]"
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The visible `.csv` files directly in a folder, or just those that have `landed`, by size.
+    """The visible `.csv` files directly in a folder, or just those in `landed`.
 
-    The digits in a file's name are its `file_id`, which must rise in export order.
+    `landed` maps names to sizes in bytes, and `path` may also name a single file. The digits in a
+    file's name are its `file_id`, which must rise in export order.
     """
 
     spark: SparkSession
@@ -45,7 +46,7 @@ class CsvFolder:
 
     def sizes(self) -> dict[int, int]:
         """Bytes by file id. A missing folder is an error, as are names that give no clear order."""
-        storage.require_folder(self.spark, self.path)
+        storage.require_path(self.spark, self.path)
         files = storage.list_folder(self.spark, self.path) if self.landed is None else self.landed
         sizes = {}
         for name, size in files.items():

@@ -32,11 +32,11 @@ GRADE_FAULTS = ("too_many_fields", "missing_value", "unreadable_grade")
 EXPORT_ORDER = ("file_id", "record_no")
 
 
-def read_log_records(folder: CsvFolder) -> DataFrame:
-    """Log records. A missing time is allowed; an unreadable one is not."""
+def read_log_records(folder: CsvFolder, time_pattern: str | None = None) -> DataFrame:
+    """Log records. A missing time is allowed; one that `parse_time` can't read is not."""
     records = read_records(folder, list(LOG_HEADER)).withColumnsRenamed(LOG_HEADER)
     written = F.col("event_time")
-    time = {"has_time": written.isNotNull(), "event_time": parse_time(written)}
+    time = {"has_time": written.isNotNull(), "event_time": parse_time(written, time_pattern)}
     records = records.withColumns(time)
     unreadable = F.col("has_time") & F.col("event_time").isNull()
     reason = _layout_fault(REQUIRED_IN_LOG).when(unreadable, "unreadable_time")

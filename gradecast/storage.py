@@ -54,10 +54,10 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def require_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
-    if not file_system.isDirectory(location):
-        raise FileNotFoundError(f"No such folder: {folder}")
+def require_path(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"No such folder or file: {path}")
 
 
 def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:

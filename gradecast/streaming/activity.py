@@ -14,7 +14,7 @@ from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
 from gradecast.operators.features import add_tallies, features_from_tallies, tally_actions
 from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
-from gradecast.operators.joins import broadcast_if_few, on_days_of
+from gradecast.operators.joins import broadcast_if_few, on_days_of, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
 from gradecast.session import run_together
 from gradecast.storage import checkpoint
@@ -26,7 +26,13 @@ def learners_in(batch: DataFrame) -> DataFrame:
     return broadcast_if_few(checkpoint(attributed(batch).select("learner_id").distinct()))
 
 
-class DailyTimeStream(StreamJob):
+class LogStreamJob(StreamJob):
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Drop the long texts here, as Spark prunes no columns once a batch is handed over."""
+        return stream.select("seq", "event_time", "learner_id", "event_name")
+
+
+class DailyTimeStream(LogStreamJob):
     """Time per learner and day. A day keeps its last time, to measure the gap to the next batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,28 +40,30 @@ class DailyTimeStream(StreamJob):
         self.output = self.table("daily_time", *LEARNER_DAY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(LEARNER_DAY)
-        by_day = daily_gaps(batch).groupBy(key)
+        by_day = daily_gaps(batch).groupBy(*LEARNER_DAY)
         days = by_day.agg(
             F.min_by("event_time", "seq").alias("first_time"),
             F.max_by("event_time", "seq").alias("last_time"),
             F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
         )
         if self.output.exists():
-            days = checkpoint(days)
-            renamed = {"last_time": "stored_time", "day_seconds": "stored_seconds"}
-            bridge = clock.wrapped_seconds_between(F.col("stored_time"), F.col("first_time"))
-            earlier = F.zeroifnull("stored_seconds") + clock.working_seconds(bridge)
-            stored = self.output.read(only=on_days_of(days)).withColumnsRenamed(renamed)
-            days = days.join(stored, key, "left")
-            days = days.withColumn("day_seconds", earlier + F.col("day_seconds"))
-        self.output.upsert(days.select(*key, "day_seconds", "last_time"), batch_id)
+            days = self._continue_stored_days(checkpoint(days))
+        self.output.upsert(days.select(*LEARNER_DAY, "day_seconds", "last_time"), batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read().drop("last_time")
 
+    def _continue_stored_days(self, days: DataFrame) -> DataFrame:
+        """Add a day's stored seconds, and the gap from its stored last row to the batch's first."""
+        renamed = {"last_time": "stored_time", "day_seconds": "stored_seconds"}
+        stored = self.output.read(only=on_days_of(days)).withColumnsRenamed(renamed)
+        bridge = clock.wrapped_seconds_between(F.col("stored_time"), F.col("first_time"))
+        earlier = F.zeroifnull("stored_seconds") + clock.working_seconds(bridge)
+        continued = days.join(stored, list(LEARNER_DAY), "left")
+        return continued.withColumn("day_seconds", earlier + F.col("day_seconds"))
 
-class FeatureStream(StreamJob):
+
+class FeatureStream(LogStreamJob):
     """The sixteen features of every learner, from running tallies and daily times."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,24 +77,22 @@ class FeatureStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> DataFrame:
         """Add a batch to the summaries, and return the features of the touched `learners`."""
-        tallies = tally_actions(batch)
-        if self.tallies.exists():
-            tallies = add_tallies(tallies, self.tallies.read(only=learners))
-        run_together(
-            self.spark,
-            [
-                lambda: self.tallies.upsert(tallies, batch_id),
-                lambda: self.days.apply_batch(batch, batch_id),
-            ],
-        )
+
+        def update_tallies() -> None:
+            tallies = tally_actions(batch)
+            if self.tallies.exists():
+                tallies = add_tallies(tallies, self.tallies.read(only=learners))
+            self.tallies.upsert(tallies, batch_id)
+
+        run_together(self.spark, [update_tallies, lambda: self.days.apply_batch(batch, batch_id)])
         days = self.days.output.read(only=learners).select(
             "learner_id", F.col("day_seconds").alias("seconds"), F.lit(1).alias("days")
         )
-        tallies = self.tallies.read(only=learners)
-        return features_from_tallies(tallies.unionByName(days, allowMissingColumns=True))
+        summaries = self.tallies.read(only=learners).unionByName(days, allowMissingColumns=True)
+        return features_from_tallies(summaries)
 
 
-class SessionStream(StreamJob):
+class SessionStream(LogStreamJob):
     """Study sessions. A late action can extend one or join two, so a learner's are merged anew."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -106,7 +112,7 @@ class HourlyActivityStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.visits = self.table("visits")
+        self.visits = self.table("visits", "hour_start", "learner_id")
         self.output = self.table("hourly_activity", "hour_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -115,27 +121,26 @@ class HourlyActivityStream(StreamJob):
         return timed.select(hour, "learner_id", "event_name")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["hour_start", "learner_id"]
-        counts = {
-            "action_count": F.count("*"),
-            "active_interactions": F.count_if(PLATFORM_LABELS.is_active()),
-            "passive_interactions": F.count_if(PLATFORM_LABELS.is_passive()),
-        }
-        visits = batch.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
-        [(first_day,)] = batch.agg(F.to_date(F.min("hour_start"))).collect()
-        recent = F.col("hour_start") >= F.lit(first_day).cast("timestamp_ntz")
-        is_first = F.col("learner_id").isNotNull()
-        if self.visits.exists():
-            seen = self.visits.read(only=recent).withColumn("seen", F.lit(True))
-            visits = visits.join(seen, key, "left")
-            is_first &= F.col("seen").isNull()
-        newcomer = is_first.cast("int").alias("learner_count")
-        visits = checkpoint(visits.select(*key, *counts, newcomer))
-
+        visits = checkpoint(self._visits_in(batch))
         parts = visits.drop("learner_id")
         if self.output.exists():
             parts = parts.unionByName(self.output.read(only=visits.select("hour_start").distinct()))
-        totals = (F.sum(name).alias(name) for name in [*counts, "learner_count"])
+        totals = (F.sum(name).alias(name) for name in parts.columns if name != "hour_start")
         # Counts go first: with the visits stored and the counts not, a retry would find none new.
         self.output.upsert(parts.groupBy("hour_start").agg(*totals), batch_id)
-        self.visits.append(visits.where(F.col("learner_count") == 1).select(key), batch_id)
+        first_visits = visits.where(F.col("learner_count") == 1)
+        self.visits.append(first_visits.select(*self.visits.key), batch_id)
+
+    def _visits_in(self, batch: DataFrame) -> DataFrame:
+        """Counts per hour and learner. `learner_count` is 1 if the learner is new to that hour."""
+        visits = batch.groupBy(*self.visits.key).agg(
+            F.count("*").alias("action_count"),
+            F.count_if(PLATFORM_LABELS.is_active()).alias("active_interactions"),
+            F.count_if(PLATFORM_LABELS.is_passive()).alias("passive_interactions"),
+        )
+        is_new = F.col("learner_id").isNotNull()
+        if self.visits.exists():
+            seen = self.visits.read(only=since_first_day(batch, "hour_start"))
+            visits = visits.join(seen.withColumn("seen", F.lit(1)), list(self.visits.key), "left")
+            is_new &= F.col("seen").isNull()
+        return visits.withColumn("learner_count", is_new.cast("int")).drop("seen")

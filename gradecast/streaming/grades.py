@@ -38,7 +38,8 @@ class ModellingTableStream(StreamJob):
         self.output = self.table("modelling_table", "learner_id")
 
     def transform(self, log: DataFrame, raw_grades: DataFrame) -> DataFrame:
-        return log.unionByName(clean_grades(raw_grades), allowMissingColumns=True)
+        actions = self.features.transform(log)
+        return actions.unionByName(clean_grades(raw_grades), allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_grade = F.col("grade").isNotNull()

@@ -1,6 +1,7 @@
 """Loading CSV exports, against Python's own CSV reader."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -101,6 +102,15 @@ def test_rejected_log_files_and_records_are_quarantined_with_their_text(spark, t
     )
 
 
+def test_a_single_file_with_its_own_time_pattern(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(HEADER + '"31/03/24, 02:30",a,x\n"30/02/24, 10:00",a,x\n,a,x')
+    (tmp_path / "grades.csv").write_text("pseudo,note\na,12\n")
+    loaded = load_logs(spark, f"{tmp_path}/log.csv", f"{tmp_path}/table", "dd/MM/yy, HH:mm")
+    times = loaded.accepted().select("record_no", "event_time")
+    assert_same_rows(times, [(1, datetime(2024, 3, 31, 2, 30)), (3, None)])
+    assert_same_rows(loaded.quarantine().select("record_no", "reason"), [(2, "unreadable_time")])
+
+
 def test_rejected_grades_have_reasons(spark, awkward_tables, tmp_path):
     folder = unpack_archive(read_table(spark, awkward_tables, "grade_files"), f"{tmp_path}/in")
     quarantine = load_grades(spark, folder, f"{tmp_path}/table").quarantine()
