@@ -1,15 +1,15 @@
 """Gradient-boosted regression trees with squared error, starting from the mean grade."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import summary_frame
 
@@ -22,8 +22,8 @@ class BoostedTrees:
 
     fitted: GBTRegressionModel
 
-    def predict(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-        features = array_to_vector(F.array(*inputs, F.lit(0.0).alias("decoy")))
+    def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
+        features = array_to_vector(F.array(*scaling.unscaled(), F.lit(0.0).alias("decoy")))
         return self.fitted.transform(rows.withColumn("features", features)).drop("features")
 
     def save(self, folder: str) -> dict:
@@ -70,10 +70,11 @@ def _decoys(training: TrainingSet, levels: int) -> DataFrame:
     """
     train = training.train()
     far = 100 * math.ceil(math.sqrt(train.scatter[-1, -1]) + 1)
-    rows = [(level, 1.0, float(train.mean[-1]) + far * 4**level) for level in range(1, levels + 1)]
+    rows = [(level, 1.0, train.mean[-1] // 1 + far * 4**level) for level in range(1, levels + 1)]
     schema = "decoy double, copies double, mean_grade double"
     decoys = summary_frame(training.rows.sparkSession, rows, schema)
-    return decoys.withColumns(dict.fromkeys(training.inputs, F.lit(0.0)))
+    centre = zip(training.inputs, training.scaling.centres, strict=True)
+    return decoys.withColumns({name: F.rint(F.lit(value)) for name, value in centre})
 
 
 def _with_last_categorical(numeric: int, categories: int) -> dict:

@@ -108,13 +108,10 @@ def _intervals(scored: DataFrame, draws: DataFrame) -> DataFrame:
 def _predict_with_each(rows: DataFrame, saved_models: DataFrame) -> Iterator[DataFrame]:
     """For each page of models, `rows` repeated with every model's `model_id` and `prediction`."""
     remaining = saved_models.toLocalIterator()
-    while page := {row.model_id: model_from_row(row) for row in islice(remaining, MODELS_PER_PASS)}:
+    while page := [model_from_row(row) for row in islice(remaining, MODELS_PER_PASS)]:
         outputs = [
-            F.struct(
-                F.lit(model_id).cast("bigint").alias("model_id"),
-                model.predictor.expression(model.scaling.columns()).alias("prediction"),
-            )
-            for model_id, model in page.items()
+            F.struct(model.label(), model.predictor.expression(model.scaling).alias("prediction"))
+            for model in page
         ]
         yield rows.select("*", F.inline(F.array(*outputs)))
 

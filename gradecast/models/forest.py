@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradecast.models.branches import LEAF, Branch, grow, split_gain
+from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import spread, union_all
 from gradecast.operators.joins import broadcast_if_few, skew_join
@@ -47,10 +48,10 @@ class Forest:
     node_count: int
     top_levels: int
 
-    def predict(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
         if self.node_count <= BROADCAST_NODES:
-            return self._predict_by_broadcast(rows, inputs)
-        return self._predict_by_join(rows, inputs)
+            return self._predict_by_broadcast(rows, scaling.unscaled())
+        return self._predict_by_join(rows, scaling.unscaled())
 
     def save(self, folder: str) -> dict:
         self.nodes.write.parquet(f"{folder}/nodes")
@@ -140,7 +141,7 @@ def _bootstrap(training: TrainingSet, trees: int) -> DataFrame:
     chance = F.pmod(F.xxhash64(F.lit(training.seed), "tree", "shuffle_rank"), 2**32) / 2**32
     draws = sum((F.col("chance") > edge).cast("double") for edge in _POISSON_CDF)
     return (
-        _at_roots(training.scaled_train_rows(), list(range(trees)))
+        _at_roots(training.train_rows(), list(range(trees)))
         .withColumn("chance", chance)
         .where(F.col("chance") > _POISSON_CDF[0])
         .groupBy("tree", "node", *training.inputs)

@@ -1,7 +1,6 @@
 """Logistic regression that treats each whole grade as a class."""
 
 import warnings
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -10,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 
 # More distinct grades than this are not a grading scale, and the model grows with their number.
@@ -26,17 +26,18 @@ class GradeClassifier:
     fitted: LogisticRegressionModel
     grades: list[int]
 
-    def classify(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    def classify(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
         """Add the whole-number `prediction` and its `probability`."""
-        assembled = rows.withColumn("features", array_to_vector(F.array(*inputs)))
+        assembled = rows.withColumn("features", array_to_vector(F.array(*scaling.columns())))
         return self.fitted.transform(assembled).select(
             *rows.columns,
             F.get(_as_array(self.grades), F.col("prediction").cast("int")).alias("prediction"),
             F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
         )
 
-    def predict(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-        return self.classify(rows, inputs).select(*rows.columns, F.col("prediction").cast("double"))
+    def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
+        grade = F.col("prediction").cast("double")
+        return self.classify(rows, scaling).select(*rows.columns, grade)
 
     def save(self, folder: str) -> dict:
         self.fitted.save(f"{folder}/classifier")
@@ -58,7 +59,7 @@ def fit_logistic(training: TrainingSet, penalty_c: float = 1.0) -> GradeClassifi
         raise ValueError(f"Cannot classify more than {MAX_CLASSES} distinct grades")
     grades = [row.grade for row in seen]
     labelled = profiles.select(
-        array_to_vector(F.array(*training.inputs)).alias("features"),
+        array_to_vector(F.array(*training.scaling.columns())).alias("features"),
         (F.array_position(_as_array(grades), F.col("grade")) - 1).alias("label"),
         "copies",
     )

@@ -23,17 +23,21 @@ class Scaling:
             for name, centre, divisor in zip(self.inputs, self.centres, self.divisors, strict=True)
         ]
 
+    def unscaled(self) -> list[Column]:
+        """The inputs as plain doubles. Scaling doesn't help a tree and blurs its thresholds."""
+        return [F.col(name).cast("double") for name in self.inputs]
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each input by its scaled value."""
         return rows.withColumns(dict(zip(self.inputs, self.columns(), strict=True)))
 
 
 class Predictor(Protocol):
-    """A fitted rule from scaled inputs to a grade."""
+    """A fitted rule from inputs to a grade."""
 
     kind: ClassVar[str]
 
-    def predict(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
         """Add the double column `prediction`."""
 
     def save(self, folder: str) -> dict:
@@ -61,7 +65,7 @@ class GradeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, which keeps its decimals and is not clipped to the grading scale."""
-        return self.predictor.predict(rows, self.scaling.columns())
+        return self.predictor.predict(rows, self.scaling)
 
 
 @dataclass(frozen=True)
@@ -78,12 +82,12 @@ class LinearPredictor:
         """From a solver's coefficients, which start with the intercept."""
         return cls(float(coefficients[0]), coefficients[1:].tolist())
 
-    def expression(self, inputs: Sequence[Column]) -> Column:
-        terms = (weight * value for weight, value in zip(self.weights, inputs, strict=True))
-        return sum(terms, F.lit(self.intercept))
+    def expression(self, scaling: Scaling) -> Column:
+        terms = zip(self.weights, scaling.columns(), strict=True)
+        return sum((weight * value for weight, value in terms), F.lit(self.intercept))
 
-    def predict(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-        return rows.withColumn("prediction", self.expression(inputs))
+    def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
+        return rows.withColumn("prediction", self.expression(scaling))
 
     def save(self, folder: str) -> dict:
         return {"intercept": self.intercept, "weights": list(self.weights)}

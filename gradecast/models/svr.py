@@ -50,8 +50,9 @@ class SvrFit(NamedTuple):
 def fit_svr(training: TrainingSet, problems: Sequence[SvrProblem]) -> list[SvrFit]:
     """Solve all problems in shared passes over the train rows."""
     searches = [_Search(problem, training.train(problem.held_out)) for problem in problems]
-    profiles = training.arrange(training.profiles("grade", "fold")).withColumn("one", F.lit(1.0))
-    rows = profiles.select("fold", "copies", "one", *training.inputs, "grade").persist()
+    profiles = training.arrange(training.profiles("grade", "fold"))
+    scaled = training.scaling.apply(profiles).withColumn("one", F.lit(1.0))
+    rows = scaled.select("fold", "copies", "one", *training.inputs, "grade").persist()
     try:
         for _ in range(MAX_PASSES):
             active = [search for search in searches if not search.is_settled()]

@@ -7,6 +7,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradecast.columns import MODEL_INPUTS
 from gradecast.models.least_squares import input_scaling
@@ -49,7 +50,10 @@ class TrainingSet:
         for fold, packed in grouped_moments(rows, ["fold"], columns).collect():
             parts[fold] = Moments.unpack(np.array(packed), len(columns))
         test = parts.pop(None)
-        centres, divisors = input_scaling(sum(parts.values(), nothing))
+        train = sum(parts.values(), nothing)
+        if all(isinstance(rows.schema[name].dataType, IntegralType) for name in columns):
+            train = train.of_whole_numbers()
+        centres, divisors = input_scaling(train)
         return cls(
             rows,
             Scaling(list(inputs), centres[:-1].tolist(), divisors[:-1].tolist()),
@@ -80,17 +84,18 @@ class TrainingSet:
         parts = (part for fold, part in self.folds.items() if fold != held_out)
         return sum(parts, Moments.empty(len(self.inputs) + 1))
 
-    def scaled_train_rows(self) -> DataFrame:
-        return self.scaling.apply(self.rows.where(F.col("split") == "train"))
+    def train_rows(self) -> DataFrame:
+        train = self.rows.where(F.col("split") == "train")
+        return train.select("shuffle_rank", "fold", "grade", *self.scaling.unscaled())
 
     def profiles(self, *keys: str) -> DataFrame:
-        """Scaled train rows that agree in inputs and `keys`, merged into `copies` and `mean_grade`.
+        """Train rows that agree in inputs and `keys`, merged into `copies` and `mean_grade`.
 
         The inputs are small counts, so a large table has far fewer profiles than rows, and a fit
         that makes many passes reads that much less.
         """
         copies = F.count("*").cast("double").alias("copies")
-        equal_rows = self.scaled_train_rows().groupBy(*self.inputs, *keys)
+        equal_rows = self.train_rows().groupBy(*self.inputs, *keys)
         return equal_rows.agg(copies, F.avg("grade").alias("mean_grade"))
 
     def arrange(self, profiles: DataFrame) -> DataFrame:

@@ -49,6 +49,18 @@ class Moments:
         between = np.outer(shift, shift) * self.count * share
         return Moments(count, self.mean + shift * share, self.scatter + other.scatter + between)
 
+    def of_whole_numbers(self) -> Self:
+        """Remove the last-digit noise that the order of summation leaves in a single group.
+
+        The sums are whole, and so are the summed products around the whole number nearest to each
+        mean, so both can be recovered exactly.
+        """
+        count = max(self.count, 1)
+        sums = np.rint(self.mean * count)
+        excess = sums - np.rint(sums / count) * count
+        centring = np.outer(excess, excess) / count
+        return Moments(self.count, sums / count, np.rint(self.scatter + centring) - centring)
+
     def select(self, columns: Sequence[int]) -> Self:
         scatter = self.scatter[..., columns, :][..., columns]
         return Moments(self.count, self.mean[..., columns], scatter)

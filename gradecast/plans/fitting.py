@@ -49,7 +49,7 @@ def fit_linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelled row's likeliest whole grade by logistic regression, and its probability."""
     training = _training(spark, data_dir).require(train_rows=1)
-    rows = logistic.fit_logistic(training).classify(training.rows, training.scaling.columns())
+    rows = logistic.fit_logistic(training).classify(training.rows, training.scaling)
     return rows.select("shuffle_rank", "learner_id", "split", "grade", "prediction", "probability")
 
 

@@ -70,6 +70,15 @@ def test_moments_add_up(one, other):
     assert added.scatter == pytest.approx(whole.scatter, abs=1e-9)
 
 
+@repeatable
+@given(tables, tables, st.sampled_from([0, 10**6]))
+def test_whole_numbers_give_the_same_bits_in_any_order(one, other, offset):
+    added = (moments_of(one + offset) + moments_of(other + offset)).of_whole_numbers()
+    together = np.vstack([other, one])
+    assert np.array_equal(added.scatter, moments_of(together + offset).of_whole_numbers().scatter)
+    assert added.scatter == pytest.approx(moments_of(together).scatter, abs=1e-12)
+
+
 def test_moments_survive_large_offsets_and_constant_columns(spark):
     table = spark.range(1_000).selectExpr("1e12 + id AS offset", "0.1D AS fixed", "-id AS falling")
     correlation = table_moments(table, table.columns).correlation()

@@ -1,5 +1,7 @@
 """The classifier and the tree models against direct fits on the rows."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -41,7 +43,7 @@ def test_logistic_regression_with_few_classes_and_a_constant_input(spark, grades
     inputs = np.random.default_rng(1).integers(0, 9, size=(30, 6)) * [1, 1, 1, 1, 1, 0]
     table = make_graded(spark, inputs, np.array(grades)[inputs[:, 0] * len(grades) // 9])
     training = TrainingSet.of(table)
-    found = fit_logistic(training).classify(training.rows, training.scaling.columns())
+    found = fit_logistic(training).classify(training.rows, training.scaling)
     assert_most_probable(in_order(found), Design.of(training.rows.toPandas()))
 
 
@@ -79,10 +81,13 @@ def test_spark_and_tasks_choose_the_same_splits(training, monkeypatch):
     assert by_spark == pytest.approx(in_tasks)
 
 
-def test_the_forest_does_not_depend_on_the_partitioning(training, settings):
-    first = predictions_of(training, forest.fit_forest(training, trees=5))
+def test_trees_do_not_depend_on_how_the_rows_are_stored(training, settings):
+    fits = [partial(forest.fit_forest, trees=5), partial(fit_boosted_trees, trees=3)]
+    expected = [predictions_of(training, fit(training)) for fit in fits]
     settings({"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.enabled": False})
-    assert (predictions_of(training, forest.fit_forest(training, trees=5)) == first).all()
+    reordered = TrainingSet.of(training.rows.repartition(5))
+    assert reordered.scaling == training.scaling
+    assert np.array_equal([predictions_of(reordered, fit(reordered)) for fit in fits], expected)
 
 
 @pytest.mark.parametrize("depth", [1, 3, 30])
