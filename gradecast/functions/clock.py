@@ -4,6 +4,8 @@ Several built-ins, such as `date_trunc` and `timestampdiff`, first convert to th
 zone, which moves times that fall in a daylight-saving gap. The expressions here never do.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ SECONDS_PER_DAY = 86_400
 PAUSE_SECONDS = 300
 
 
+def date_literal(day: date | None) -> Column:
+    """A date by way of text, as `lit` fails on the years that stand for "unknown", such as 1."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from `start` to `end`, as a decimal with microseconds."""
     return (end - start).cast("decimal(18,6)")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.functions.clock import date_literal
+
 BROADCAST_ROWS = 500_000
 
 
@@ -46,10 +48,10 @@ def on_days_of(rows: DataFrame) -> Column:
     The calendar bounds the list of dates, and unlike a join it lets a scan skip files.
     """
     days = rows.select("event_day").distinct().collect()
-    return F.col("event_day").isin([row.event_day for row in days])
+    return F.col("event_day").isin([date_literal(row.event_day) for row in days])
 
 
 def since_first_day(rows: DataFrame, column: str) -> Column:
     """The condition that a time is on or after its first day in `rows`, also for skipping files."""
     [(first_day,)] = rows.agg(F.to_date(F.min(column))).collect()
-    return F.col(column) >= F.lit(first_day).cast("timestamp_ntz")
+    return F.col(column) >= date_literal(first_day).cast("timestamp_ntz")

@@ -42,7 +42,7 @@ class WeeklyHistory:
 
     def rewind(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every week with its learner's inputs, 0 before their first action."""
-        first_week = F.lit(min(self.weeks, default=None)).cast("date").alias("week_start")
+        first_week = clock.date_literal(min(self.weeks, default=None)).alias("week_start")
         blank_start = rows.select("learner_id", first_week)
         padded = (
             self.increments.unionByName(blank_start, allowMissingColumns=True)
@@ -61,6 +61,6 @@ class WeeklyHistory:
             *(F.sum(name).over(history).alias(name) for name in MODEL_INPUTS),
         )
         since, until = F.col("since"), F.col("until")
-        weeks = F.lit([week.isoformat() for week in self.weeks]).cast("array<date>")
+        weeks = F.array(*map(clock.date_literal, self.weeks)).cast("array<date>")
         covered = F.filter(weeks, lambda week: (week >= since) & (until.isNull() | (week < until)))
         return steps.select("learner_id", F.explode(covered).alias("week_start"), *MODEL_INPUTS)

@@ -1,8 +1,8 @@
 """A small set of the platform's tables, made up for the tests to be as awkward as they may be.
 
 One account holds a third of the log, mostly on one day and partly at one instant. One learner holds
-a third of the grades. Times fall in the hour that Paris skips on 31 March 2024, before 1970 and on
-both sides of the pause rule, and ids are negative as well as positive.
+a third of the grades. Times fall in the hour that Paris skips on 31 March 2024, in the year 1, near
+the start of 1970 and on both sides of the pause rule. Ids are negative as well as positive.
 """
 
 import random
@@ -20,6 +20,7 @@ MISSPELT_LABELS = [" COURS  consulté", "Cours consultÃ©"]
 LABELS = [*PLATFORM_LABELS.labels, None, "", "Autre", *MISSPELT_LABELS]
 STEPS = [0, 0.4, 1.2, 59.999999, 60, 299, 299.999999, 300, 301, 1800, -0.5, -60, 86_280, -86_280]
 STARTS = [
+    datetime(1, 1, 20, 12, 0),
     datetime(1969, 12, 31, 23, 55),
     datetime(2024, 2, 29, 0, 0),
     datetime(2024, 3, 3, 23, 57),

@@ -111,12 +111,23 @@ def test_course_rankings_are_cut_before_the_shuffle(spark, small_tables):
     assert "10, Partial" in physical_plan(predictions.at_risk_learners(spark, small_tables))
 
 
-def test_working_data_goes_to_the_configured_folder(spark):
-    storage.shared_folder(spark)
-    session = SimpleNamespace(
-        sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": "hdfs://cluster/shared/"}
-    )
-    assert storage.new_work_folder(session, "x").startswith("hdfs://cluster/shared/gradecast/x-")
+def test_the_split_survives_the_loss_of_all_shuffle_files_and_caches(spark):
+    table = spark.range(500).selectExpr("id % 7 AS learner_id", "0L AS grade").repartition(4)
+    rows = split_rows(table)
+    expected = rows.collect()
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    env.mapOutputTracker().removeOutputsOnHost(env.blockManager().blockManagerId().host())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(rows, expected)
+
+
+def test_working_data_goes_to_the_configured_folder():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: "file:/old", setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert storage.new_work_folder(session, "x").startswith("hdfs:///shared/gradecast/x-")
+    assert chosen == ["hdfs:///shared"]
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
