@@ -62,6 +62,17 @@ def week_start(day: Column) -> Column:
     return F.trunc(day, "week")
 
 
+def day_block(day: Column) -> Column:
+    """The number of the 64-day stretch in which a date falls."""
+    return F.shiftright(F.unix_date(day), 6)
+
+
+def distinct_days(day: Column) -> Column:
+    """Count the distinct dates of a group that spans at most 64 days, as the bits of one number."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), 64))
+    return F.bit_count(F.bit_or(bit))
+
+
 def parse_time(text: Column, pattern: str | None = None) -> Column:
     """Read a time by a Spark datetime pattern, such as `dd/MM/yy, HH:mm`; null if it doesn't fit.
 

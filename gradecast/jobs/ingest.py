@@ -29,6 +29,10 @@ class LoadedExports:
         """What was set aside, with the `reason` and original `text`. Record 0 stands for a file."""
         return self._read("quarantined").select(*EXPORT_ORDER, "reason", "text")
 
+    def rejected_files(self) -> DataFrame:
+        """The files that were set aside as a whole, with the `reason` and their header's `text`."""
+        return self.quarantine().where(F.col("record_no") == 0).drop("record_no")
+
     def replace(self, records: DataFrame) -> Self:
         self.table.replace(_with_status(records))
         return self

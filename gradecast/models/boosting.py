@@ -1,9 +1,9 @@
 """Gradient-boosted regression trees with squared error, starting from the mean grade."""
 
-import math
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +69,9 @@ def _decoys(training: TrainingSet, levels: int) -> DataFrame:
     share a single leaf, and the decoys have no residual left to sway the later trees.
     """
     train = training.train()
-    far = 100 * math.ceil(math.sqrt(train.scatter[-1, -1]) + 1)
-    rows = [(level, 1.0, train.mean[-1] // 1 + far * 4**level) for level in range(1, levels + 1)]
+    # Whole numbers keep the sums of grades exact.
+    mean, far = np.rint([train.mean[-1], 100 * (np.sqrt(train.scatter[-1, -1]) + 1)])
+    rows = [(level, 1.0, mean + far * 4**level) for level in range(1, levels + 1)]
     schema = "decoy double, copies double, mean_grade double"
     decoys = summary_frame(training.rows.sparkSession, rows, schema)
     centre = zip(training.inputs, training.scaling.centres, strict=True)

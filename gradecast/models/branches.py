@@ -73,6 +73,7 @@ def _best_cuts(
     best_gain = np.zeros(owner.max() + 1)
     np.maximum.at(best_gain, node, gain)
     wins = ties.permutation(np.flatnonzero((gain > 0) & (gain == best_gain[node])))
+    wins = wins[np.unique(node[wins], return_index=True)[1]]
     best = np.full((3, len(best_gain)), LEAF)
     best[:, node[wins]] = column[wins], code[cuts[wins]], code[cuts[wins] + 1]
     return best

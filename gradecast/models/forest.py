@@ -1,8 +1,8 @@
 """A random forest of fully grown regression trees, kept as a table of nodes.
 
 Such a forest has about one node per tree and train row, so it grows with the data. MLlib keeps its
-forest in one process and ships it to the tasks at every level, which already takes minutes for a
-few thousand rows. Here it is a DataFrame, built as in PLANET (Panda et al., 2009): aggregates and
+forest in one process and ships it to the tasks at every level, which takes a minute or so for just
+a few thousand rows. Here it is a DataFrame, built as in PLANET (Panda et al., 2009): aggregates and
 joins split the nodes that hold many points, and a node that is small enough is shuffled to a task
 that finishes its branch.
 """
@@ -40,7 +40,7 @@ _POISSON_CDF = list(accumulate(1 / math.e / math.factorial(draws) for draws in r
 
 @dataclass(frozen=True)
 class Forest:
-    """Predicts the mean over the trees. The first `top_levels` levels belong to no branch."""
+    """Predicts the mean over the trees. Nodes outside any branch lie in the `top_levels`."""
 
     kind: ClassVar[str] = "random_forest"
 

@@ -40,15 +40,16 @@ def learner_features(
 
 
 def learner_inputs(log: DataFrame, vocabulary: Vocabulary = PLATFORM_LABELS) -> DataFrame:
-    """Just the six model inputs of `learner_features`. They need no sort, so they cost far less.
-
-    A stream can't count distinct values, so it keeps the set of days, which the calendar bounds.
-    """
+    """Just the six model inputs of `learner_features`. They need no sort, so they cost far less."""
     day = F.to_date("event_time")
-    days = F.size(F.collect_set(day)).cast("bigint") if log.isStreaming else F.count_distinct(day)
-    counts = vocabulary.counts().values()
-    learners = attributed(log).groupBy("learner_id").agg(days.alias("active_days"), *counts)
-    return learners.where(F.col("active_days") > 0).select("learner_id", *MODEL_INPUTS)
+    return (
+        attributed(log)
+        .groupBy("learner_id", clock.day_block(day))
+        .agg(clock.distinct_days(day).alias("active_days"), *vocabulary.counts().values())
+        .groupBy("learner_id")
+        .agg(*(F.sum(name).alias(name) for name in MODEL_INPUTS))
+        .where(F.col("active_days") > 0)
+    )
 
 
 def tally_actions(log: DataFrame, *extra: Column) -> DataFrame:

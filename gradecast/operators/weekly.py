@@ -24,13 +24,11 @@ class WeeklyHistory:
 
     @classmethod
     def of(cls, log: DataFrame, vocabulary: Vocabulary = PLATFORM_LABELS) -> Self:
-        """Reduce the log in one shuffle. A week's active days are counted as the bits of a mask."""
-        week = clock.week_start(F.to_date("event_time")).alias("week_start")
-        days = F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(to_date(event_time)))")))
+        day = F.to_date("event_time")
         increments = checkpoint(
             timed(log)
-            .groupBy("learner_id", week)
-            .agg(days.alias("active_days"), *vocabulary.counts().values())
+            .groupBy("learner_id", clock.week_start(day).alias("week_start"))
+            .agg(clock.distinct_days(day).alias("active_days"), *vocabulary.counts().values())
             .select("learner_id", "week_start", *MODEL_INPUTS)
         )
         weeks = increments.select("week_start").distinct().collect()

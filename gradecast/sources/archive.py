@@ -2,32 +2,48 @@
 
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradecast import storage
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
-    """Write each `content`, byte for byte, to `<folder>/<file_id>.csv`, and return the folder.
+    """Have the executors write each `content` to `<folder>/<file_id>.csv`, and return the folder.
 
-    Executors write the files through Arrow, because Spark's own writers would add a line end and
-    skip empty files. A file appears only once it is complete, so tasks can be retried and a stream
-    may watch the folder.
+    A file appears only once it is complete, so tasks can be retried and a stream may watch the
+    folder. In a mounted folder the files are byte for byte. Other file systems are reached through
+    Spark's text writer, which adds a final line end where there is none; that changes no record.
     """
-    location = storage.make_folder(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
+    location = urlparse(storage.make_folder(archive.sparkSession, folder))
+    if location.scheme == "file":
+        _write_to_mount(archive, Path(unquote(location.path)))
+    else:
+        _write_through_spark(archive, folder)
+    return folder
+
 
+def _write_to_mount(archive: DataFrame, folder: Path) -> None:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(location)
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
-                hidden = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(hidden) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(hidden, f"{root}/{file_id.as_py()}.csv")
+                hidden = folder / f".{uuid.uuid4().hex}"
+                hidden.write_bytes(content.as_buffer())
+                hidden.rename(folder / f"{file_id.as_py()}.csv")
             yield batch.select(["file_id"])
 
     archive.select("file_id", "content").mapInArrow(write_files, "file_id bigint").count()
-    return folder
+
+
+def _write_through_spark(archive: DataFrame, folder: str) -> None:
+    spark, hidden = archive.sparkSession, f"{folder}/.{uuid.uuid4().hex}"
+    without_line_end = F.regexp_replace("content", r"\n\z", "").alias("content")
+    archive.select("file_id", without_line_end).write.partitionBy("file_id").text(hidden)
+    for partition in storage.names_descending(spark, f"{hidden}/file_id=*"):
+        [part] = storage.names_descending(spark, f"{hidden}/{partition}/part-*")
+        file_id = partition.removeprefix("file_id=")
+        storage.move(spark, f"{hidden}/{partition}/{part}", f"{folder}/{file_id}.csv")

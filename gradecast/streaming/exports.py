@@ -42,8 +42,7 @@ class LogExportStream(StreamJob):
         empty = {name: size for name, size in sizes.items() if size == 0}
         records = read_log_records(CsvFolder(self.spark, self.inbox, empty))
         if self.output.exists():
-            rejected_files = self.loaded.quarantine().where("record_no = 0")
-            records = records.join(rejected_files, "file_id", "left_anti")
+            records = records.join(self.loaded.rejected_files(), "file_id", "left_anti")
         self.loaded.append(records)
 
     def result(self) -> DataFrame:

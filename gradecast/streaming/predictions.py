@@ -1,10 +1,13 @@
 """Predicted grades for streams of requests and of actions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradecast.columns import MODEL_INPUTS
+from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.models.model import GradeModel
 from gradecast.models.scoring import score_requests
-from gradecast.operators.features import learner_inputs
+from gradecast.operators.events import attributed
 from gradecast.streaming.job import StreamJob
 
 
@@ -31,7 +34,15 @@ class LearnerPredictionStream(StreamJob):
         self.output = self.table("predictions", "learner_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return learner_inputs(stream)
+        """`learner_inputs` as one aggregate. The calendar bounds a learner's set of days."""
+        days = F.size(F.collect_set(F.to_date("event_time"))).cast("bigint")
+        return (
+            attributed(stream)
+            .groupBy("learner_id")
+            .agg(days.alias("active_days"), *PLATFORM_LABELS.counts().values())
+            .where(F.col("active_days") > 0)
+            .select("learner_id", *MODEL_INPUTS)
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.output.upsert(self.model.predict(batch), batch_id)

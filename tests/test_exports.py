@@ -82,6 +82,16 @@ def test_archived_files_are_restored_byte_for_byte(spark, awkward_tables, tmp_pa
     }
 
 
+def test_loading_on_a_file_system_that_only_spark_can_reach(spark, awkward_tables, tmp_path):
+    mount = "fs.viewfs.mounttable.tests.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    archive = read_table(spark, awkward_tables, "log_files")
+    folder = unpack_archive(archive, "viewfs://tests/data/exports")
+    loaded = load_logs(spark, folder, "viewfs://tests/data/table")
+    assert_same_rows(loaded.accepted(), expected_log(awkward_tables))
+    assert loaded.rejected_files().count() == 4
+
+
 def test_rejected_log_files_and_records_are_quarantined_with_their_text(spark, tmp_path):
     # Damaged exports, made up for the test.
     (tmp_path / "export 1+%.csv").write_text(HEADER + "soon,a,x\n,a,x,y\n,a,x\n")
@@ -113,8 +123,10 @@ def test_a_single_file_with_its_own_time_pattern(spark, tmp_path):
 
 def test_rejected_grades_have_reasons(spark, awkward_tables, tmp_path):
     folder = unpack_archive(read_table(spark, awkward_tables, "grade_files"), f"{tmp_path}/in")
-    quarantine = load_grades(spark, folder, f"{tmp_path}/table").quarantine()
-    assert Counter(row.reason for row in quarantine.collect()) == {
+    loaded = load_grades(spark, folder, f"{tmp_path}/table")
+    rejected = [(0, "empty_file", None), (1, "missing_column", "pseudo,grade")]
+    assert_same_rows(loaded.rejected_files(), rejected)
+    assert Counter(row.reason for row in loaded.quarantine().collect()) == {
         "empty_file": 1,
         "missing_column": 2,
         "too_many_fields": 1,
