@@ -65,9 +65,9 @@ def tally_actions(log: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def add_tallies(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The result of `tally_actions` on two parts of a log together."""
-    return left.unionByName(right).groupBy("learner_id", "event_name").agg(*_tally_totals())
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies of several parts of a log, with their `seconds` and `days`."""
+    return tallies.groupBy("learner_id", "event_name").agg(*_tally_totals())
 
 
 def features_from_tallies(
@@ -77,20 +77,20 @@ def features_from_tallies(
     learners = tallies.groupBy("learner_id").agg(
         *_tally_totals(),
         *vocabulary.counts(F.col("actions")).values(),
-        F.sum("seconds").alias("total_seconds"),
-        F.sum("days").alias("active_days"),
         F.count("event_name").alias("distinct_events"),
     )
     mean_gap = clock.mean_gap(F.col("earliest"), F.col("latest"), F.col("timed_actions"))
     derived = {
         "action_count": F.col("actions"),
-        "log_total_seconds": F.log1p("total_seconds"),
+        "total_seconds": F.col("seconds"),
+        "log_total_seconds": F.log1p("seconds"),
+        "active_days": F.col("days"),
         "mean_hour": F.col("hour_sum") / F.col("timed_actions"),
         "active_ratio": F.col("active_interactions") / F.col("actions"),
         "passive_ratio": F.col("passive_interactions") / F.col("actions"),
         "mean_gap_seconds": F.zeroifnull(mean_gap),
     }
-    active = learners.where(F.col("active_days") > 0)
+    active = learners.where(F.col("days") > 0)
     return active.withColumns(derived).select("learner_id", *FEATURES)
 
 
@@ -101,10 +101,9 @@ def feature_values(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _tally_totals() -> list[Column]:
+    sums = ("actions", "timed_actions", "hour_sum", "seconds", "days")
     return [
-        F.sum("actions").alias("actions"),
-        F.sum("timed_actions").alias("timed_actions"),
-        F.sum("hour_sum").alias("hour_sum"),
+        *(F.sum(name).alias(name) for name in sums),
         F.min("earliest").alias("earliest"),
         F.max("latest").alias("latest"),
     ]

@@ -83,22 +83,18 @@ class Table:
     def read(self, only: DataFrame | Column | None = None) -> DataFrame:
         """The current rows, or just those whose key columns match the table or condition `only`."""
         contents = self._contents()
-        if not contents.versions:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-
-        def scan(numbers: Sequence[int]) -> DataFrame:
-            schema = StructType.fromJson(contents.schema).add("version", "long")
-            folders = [Version(self.path, number).folder for number in numbers]
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return matching(reader.parquet(*folders), only)
-
-        rows = scan(contents.versions)
+        rows = matching(self._scan(contents, contents.versions), only)
         if contents.upserts:
-            changed = scan(contents.upserts).groupBy(*contents.key)
-            newest = changed.agg(F.max("version").alias("_newest"))
+            changed = matching(self._scan(contents, contents.upserts), only)
+            newest = changed.groupBy(*contents.key).agg(F.max("version").alias("_newest"))
             rows = skew_join(rows, newest, contents.key, "left")
             rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
-        return rows.select(*StructType.fromJson(contents.schema).names)
+        return rows.drop("version", "_newest")
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, which need no merging. A full copy holds all rows."""
+        contents = self._contents()
+        return self._scan(contents, contents.versions[-1:]).drop("version")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Make `rows` the whole content of the table."""
@@ -127,6 +123,14 @@ class Table:
         latest = latest_commit(self.spark, self.path)
         return _Contents(**latest[1]) if latest else _Contents()
 
+    def _scan(self, contents: _Contents, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        schema = StructType.fromJson(contents.schema).add("version", "long")
+        folders = [Version(self.path, number).folder for number in numbers]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
+
     def _write(
         self, rows: DataFrame, batch: int | None, kept: _Contents, overrides: bool = False
     ) -> Self:

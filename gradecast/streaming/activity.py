@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from gradecast.functions import clock
 from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
-from gradecast.operators.features import add_tallies, features_from_tallies, tally_actions
+from gradecast.operators.features import features_from_tallies, merge_tallies, tally_actions
 from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
 from gradecast.operators.joins import broadcast_if_few, on_days_of, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
-from gradecast.session import run_together
 from gradecast.storage import checkpoint
 from gradecast.streaming.job import StreamJob
 
@@ -45,22 +44,36 @@ class DailyTimeStream(LogStreamJob):
             F.min_by("event_time", "seq").alias("first_time"),
             F.max_by("event_time", "seq").alias("last_time"),
             F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
+            F.lit(None).cast("bigint").alias("old_seconds"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         if self.output.exists():
             days = self._continue_stored_days(checkpoint(days))
-        self.output.upsert(days.select(*LEARNER_DAY, "day_seconds", "last_time"), batch_id)
+        self.output.upsert(days.drop("first_time"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("last_time")
+        return self.output.read().select(*LEARNER_DAY, "day_seconds")
+
+    def gains(self, batch_id: int) -> DataFrame:
+        """The `seconds` and `days` that the latest batch added to each of its learners' days."""
+        changed = self.output.last_written().where(F.col("batch_id") == batch_id)
+        return changed.select(
+            "learner_id",
+            (F.col("day_seconds") - F.zeroifnull("old_seconds")).alias("seconds"),
+            F.col("old_seconds").isNull().cast("bigint").alias("days"),
+        )
 
     def _continue_stored_days(self, days: DataFrame) -> DataFrame:
         """Add a day's stored seconds, and the gap from its stored last row to the batch's first."""
-        renamed = {"last_time": "stored_time", "day_seconds": "stored_seconds"}
-        stored = self.output.read(only=on_days_of(days)).withColumnsRenamed(renamed)
-        bridge = clock.wrapped_seconds_between(F.col("stored_time"), F.col("first_time"))
-        earlier = F.zeroifnull("stored_seconds") + clock.working_seconds(bridge)
-        continued = days.join(stored, list(LEARNER_DAY), "left")
-        return continued.withColumn("day_seconds", earlier + F.col("day_seconds"))
+        stored = self.output.read(only=on_days_of(days)).select(
+            *LEARNER_DAY,
+            F.col("last_time").alias("old_time"),
+            F.col("day_seconds").alias("old_seconds"),
+        )
+        bridge = clock.wrapped_seconds_between(F.col("old_time"), F.col("first_time"))
+        total = F.zeroifnull("old_seconds") + clock.working_seconds(bridge) + F.col("day_seconds")
+        continued = days.drop("old_seconds").join(stored, list(LEARNER_DAY), "left")
+        return continued.withColumn("day_seconds", total).select(*days.columns)
 
 
 class FeatureStream(LogStreamJob):
@@ -77,19 +90,13 @@ class FeatureStream(LogStreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> DataFrame:
         """Add a batch to the summaries, and return the features of the touched `learners`."""
-
-        def update_tallies() -> None:
-            tallies = tally_actions(batch)
-            if self.tallies.exists():
-                tallies = add_tallies(tallies, self.tallies.read(only=learners))
-            self.tallies.upsert(tallies, batch_id)
-
-        run_together(self.spark, [update_tallies, lambda: self.days.apply_batch(batch, batch_id)])
-        days = self.days.output.read(only=learners).select(
-            "learner_id", F.col("day_seconds").alias("seconds"), F.lit(1).alias("days")
-        )
-        summaries = self.tallies.read(only=learners).unionByName(days, allowMissingColumns=True)
-        return features_from_tallies(summaries)
+        self.days.apply_batch(batch, batch_id)
+        gains = self.days.gains(batch_id)
+        parts = tally_actions(batch).unionByName(gains, allowMissingColumns=True)
+        if self.tallies.exists():
+            parts = parts.unionByName(self.tallies.read(only=learners))
+        self.tallies.upsert(merge_tallies(parts), batch_id)
+        return features_from_tallies(self.tallies.last_written())
 
 
 class SessionStream(LogStreamJob):

@@ -176,6 +176,14 @@ def test_a_stream_that_fails_inside_a_batch(
     assert_same_rows(result, run_sql(statement, awkward_tables)[1])
 
 
+def test_features_over_many_batches_and_compactions(
+    spark, awkward_tables, log, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 1)
+    features = replay(FeatureStream(spark, str(tmp_path)), in_log_order(log, deliveries=6))
+    assert_same_rows(features, run_sql(activity.LEARNER_FEATURES_SQL, awkward_tables)[1])
+
+
 def test_a_late_action_joins_two_streamed_sessions(spark, tmp_path):
     early = make_log(spark, [(1, "2024-01-01 23:56:00", None), (1, "2024-01-02 00:04:00", None)])
     late = make_log(spark, [(1, "2024-01-02 00:00:00", "Fichier déposé")], first_seq=3)
