@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 class Vocabulary:
     """Classifies `event_name`. Labels match exactly; any other label is in neither class.
 
-    `active` maps the name of each per-label count column to the label that it counts.
+    `active` maps the name of each per-label count column to the label that it counts. Another
+    platform's vocabulary keeps the column names of `PLATFORM_LABELS` and changes the labels.
     """
 
     active: Mapping[str, str]

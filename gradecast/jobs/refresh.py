@@ -14,14 +14,14 @@ from gradecast.columns import LOG_COLUMNS, MODEL_INPUTS
 from gradecast.models.model import GradeModel
 from gradecast.operators.events import attributed, timed
 from gradecast.operators.features import learner_features, learner_inputs
-from gradecast.operators.gaps import CLOCK_ORDER, daily_time
+from gradecast.operators.gaps import CLOCK_ORDER, LEARNER_DAY, daily_time
 from gradecast.operators.grades import clean_grades, latest_updates
 from gradecast.operators.joins import broadcast_if_few, matching, on_days_of, since_first_day
 from gradecast.sources.versioned import Table
 from gradecast.storage import checkpoint
 
 _LEARNER = ["learner_id"]
-_LEARNER_DAY = ["learner_id", "event_day"]
+_LEARNER_DAY = list(LEARNER_DAY)
 
 
 @dataclass(frozen=True)

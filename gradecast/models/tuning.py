@@ -77,16 +77,19 @@ class Search:
 
 
 def tune_ridge(training: TrainingSet, alphas: Sequence[float] = ALPHAS) -> Search:
+    """Try each penalty of `least_squares.ridge`."""
     return _search(training, _from_moments(training, least_squares.ridge), alpha=alphas)
 
 
 def tune_lasso(training: TrainingSet, alphas: Sequence[float] = ALPHAS) -> Search:
+    """Try each penalty of `least_squares.lasso`."""
     return _search(training, _from_moments(training, least_squares.lasso), alpha=alphas)
 
 
 def tune_elastic_net(
     training: TrainingSet, alphas: Sequence[float] = ALPHAS, l1_ratios: Sequence[float] = L1_RATIOS
 ) -> Search:
+    """Try each pair of penalty and mix of `least_squares.elastic_net`."""
     fit_all = _from_moments(training, least_squares.elastic_net)
     return _search(training, fit_all, alpha=alphas, l1_ratio=l1_ratios)
 
@@ -96,6 +99,8 @@ def tune_svr(
     penalties: Sequence[float] = SVR_PENALTIES,
     epsilons: Sequence[float] = SVR_EPSILONS,
 ) -> Search:
+    """Try each pair of C and epsilon. All fits share their passes over the train rows."""
+
     def fit_all(requests: list[tuple[Settings, int | None]]) -> list[np.ndarray]:
         problems = [SvrProblem(**settings, held_out=fold) for settings, fold in requests]
         return [fit.coefficients for fit in fit_svr(training, problems)]

@@ -26,6 +26,8 @@ def learners_in(batch: DataFrame) -> DataFrame:
 
 
 class LogStreamJob(StreamJob):
+    """A job whose batches are rows of the log."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """Drop the long texts here, as Spark prunes no columns once a batch is handed over."""
         return stream.select("seq", "event_time", "learner_id", "event_name")
