@@ -64,6 +64,11 @@ class Words:
     def text_numbers(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
+    def window_starts(self, width: int) -> np.ndarray:
+        """The positions at which `width` words of the same text start."""
+        text_ends = np.repeat(self.offsets[1:], np.diff(self.offsets))
+        return np.flatnonzero(np.arange(len(text_ends)) + width <= text_ends)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -87,13 +92,18 @@ class Texts:
 
     def words(self, inside: np.ndarray | None = None) -> Words:
         """The runs of bytes marked `inside`; by default, of all but ASCII white space."""
+        starts, ends, offsets = self.word_bounds(inside)
+        return Words(self.hash(starts, ends), starts, ends, offsets)
+
+    def word_bounds(self, inside: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The `starts`, `ends` and `offsets` of `words`, without the cost of fingerprints."""
         inside = ~is_space(self.data) if inside is None else inside
         continues = np.zeros(len(inside) + 1, bool)
         np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
         continues[self.offsets] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         ends = np.flatnonzero(inside & ~continues[1:]) + 1
-        return Words(self.hash(starts, ends), starts, ends, np.searchsorted(starts, self.offsets))
+        return starts, ends, np.searchsorted(starts, self.offsets)
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit fingerprint of each byte range, taken eight bytes at a time."""

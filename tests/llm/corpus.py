@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 
@@ -74,3 +75,18 @@ def tuples(rows, *columns):
     if not isinstance(rows, list):
         rows = [tuple(row) for row in rows.select(*columns or ["*"]).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def groups_of(count, linked):
+    """For each of `count` items, the set of items that `linked(one, other)` connects it with."""
+    groups = [{item} for item in range(count)]
+    for one, other in combinations(range(count), 2):
+        if groups[one] is not groups[other] and linked(one, other):
+            groups[one] |= groups[other]
+            for item in groups[other]:
+                groups[item] = groups[one]
+    return groups
+
+
+def lowest_id(rows, group):
+    return min((rows[item][0] for item in group if rows[item][0] is not None), default=None)
