@@ -148,6 +148,21 @@ def pack_documents(
     )
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the ids that stand there and their checksum."""
+    ids = F.substring("token_ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
+    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        ids.alias("token_ids"),
+    )
+
+
 def _sequence(window: list[Piece], capacity: int, pad_id: int) -> dict:
     ids, pieces, filled = np.full(capacity, pad_id, "<u4"), [], 0
     for piece in window:

@@ -4,22 +4,163 @@ Every query is a function of `(spark, data_dir)`. The tables are `documents`, `e
 and `benchmark`. A constant ending in `_SQL` states a query's result independently in DuckDB SQL.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.llm.crf import ChainModel
+from gradecast.llm.decontamination import flag_leaks
+from gradecast.llm.embedding_dedup import embedding_duplicates
+from gradecast.llm.jaccard_join import jaccard_components
+from gradecast.llm.language_model import score_documents
+from gradecast.llm.line_dedup import dedup_lines
 from gradecast.llm.packing import pack_documents
+from gradecast.llm.quality import fit_quality_model, quality_score
+from gradecast.llm.substring_dedup import remove_repeated_spans
 from gradecast.llm.support.encoding import tokenizer_file
 from gradecast.llm.token_counts import count_tokens
 from gradecast.llm.token_files import read_token_files, write_token_files
 from gradecast.storage import new_work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+MIN_QUALITY = 0.3
+
+_WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_LOWER_TEXT_SQL = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a checksum of `doc_id` puts a row in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their four-word shingles."""
+    return jaccard_components(read_table(spark, data_dir), width=4, threshold=0.85)
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_TEXT_SQL)} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' ')
+    )) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of at least 0.9, and keep the first of each group."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the runs of two or more lines that came earlier in the corpus."""
+    return dedup_lines(read_table(spark, data_dir), min_lines=2)
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
+        generate_subscripts(string_split(text, chr(10)), 1) AS number
+    FROM documents
+),
+trimmed AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+    FROM lines
+),
+pairs AS (
+    SELECT *, lead(content) OVER down AS next_content, lead(number) OVER down AS next_number
+    FROM trimmed WHERE content <> '' WINDOW down AS (PARTITION BY doc_id ORDER BY number)
+),
+copies AS (
+    SELECT * FROM pairs WHERE next_content IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, number) > 1
+),
+marked AS (
+    SELECT *, EXISTS (
+        FROM copies c WHERE c.doc_id = l.doc_id AND l.number BETWEEN c.number AND c.next_number
+    ) AS removed
+    FROM lines l
+)
+SELECT doc_id, count(number) AS n_lines, count(*) FILTER (removed) AS n_removed,
+    coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), min(text[:0])) AS text
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
+def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ChainModel:
+    """The line model, fitted without the labels of the fifth of the documents that is held out."""
+    return fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, whether that is enough, and whether it was held out."""
+    documents = read_table(spark, data_dir)
+    score = quality_score(quality_model(spark, documents, data_dir))
+    scored = documents.select("doc_id", _in_fold(0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and where its closest match lies."""
+    return flag_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of the rest."""
+    trimmed = F.btrim("text", F.lit(" \t\n\x0b\x0c\r"))
+    single_spaced = F.regexp_replace(trimmed, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return remove_repeated_spans(read_table(spark, data_dir), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+REPEATED_SPAN_DIGESTS_SQL = f"""
+WITH split AS (SELECT doc_id, {_WORDS_SQL.format("text")} AS words FROM documents),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+        unnest(list_transform(
+            range(1, len(words) - 33), lambda i: array_to_string(words[i:i + 34], ' ')
+        )) AS run
+    FROM split
+),
+counted AS (SELECT *, count(run) OVER (PARTITION BY run) > 1 AS repeats FROM placed),
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the corpus."""
+    scores, _ = score_documents(read_table(spark, data_dir), ~_in_fold(2, 7), order=3)
+    return scores.select("doc_id", (~F.col("trained_on")).alias("held_out"), *scores.columns[2:])
+
+
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and give each document's place and checksum from them."""
     folder = new_work_folder(spark, "token-files")
@@ -30,21 +171,8 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
-    return piece_digests(pack_documents(read_table(spark, data_dir), tokenizer_file(TOKENIZER), 1))
-
-
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the checksum of the ids that stand there."""
-    ids = F.substring("token_ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
-    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32(ids).alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    sequences = pack_documents(read_table(spark, data_dir), tokenizer_file(TOKENIZER), end_id=1)
+    return pieces_of(sequences).drop("token_ids")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
