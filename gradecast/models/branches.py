@@ -12,6 +12,8 @@ import pandas as pd
 # The `split_on` of a node that is not split.
 LEAF = -1
 
+_PRIME = 2**31 - 1
+
 
 def split_gain(left_draws, left_total, draws, total):
     """The fall in squared error that a split brings. Takes NumPy arrays or Spark columns."""
@@ -20,19 +22,31 @@ def split_gain(left_draws, left_total, draws, total):
     return contrast * contrast * left_draws * right_draws / draws
 
 
+def tie_break(tree, node, split_on):
+    """Of inputs with equal gains, the one with the highest of these pseudo-random numbers wins.
+
+    Takes NumPy arrays or Spark columns, so a node is split alike wherever that is done. On one
+    input, the highest of equally good thresholds wins.
+    """
+    draw = ((node * 1_009 + tree) * 1_009 + split_on) % _PRIME
+    for _ in range(3):
+        draw = (draw * draw + 48_271) % _PRIME
+    return draw
+
+
 def grow(
-    root: int, points: np.ndarray, draws: np.ndarray, totals: np.ndarray, max_depth: int, seed: int
+    root: int, points: np.ndarray, draws: np.ndarray, totals: np.ndarray, max_depth: int, tree: int
 ) -> pd.DataFrame:
     """The nodes from `root` down, one level at a time, until no split helps.
 
     Each point was drawn `draws` times and its drawn grades add up to `totals`. The order of the
-    points doesn't matter, and `seed` chooses among equally good splits.
+    points doesn't matter, and `tree` takes part in `tie_break`.
     """
-    ties = np.random.default_rng([seed, root])
     values, codes = np.unique(points, return_inverse=True)
     codes, at, levels = codes.reshape(points.shape), np.full(len(points), root), []
     while len(at):
         nodes, owner = np.unique(at, return_inverse=True)
+        ties = tie_break(tree, nodes[:, None], np.arange(codes.shape[1]))
         split_on, below, above = _best_cuts(owner, codes, draws, totals, ties)
         split_on[nodes >= 2**max_depth] = LEAF
         means = np.bincount(owner, totals) / np.bincount(owner, draws)
@@ -50,7 +64,7 @@ def _best_cuts(
     codes: np.ndarray,
     draws: np.ndarray,
     totals: np.ndarray,
-    ties: np.random.Generator,
+    ties: np.ndarray,
 ) -> np.ndarray:
     """For each node of a level, the input to split on and the value codes on both sides of the cut.
 
@@ -72,7 +86,8 @@ def _best_cuts(
     gain = split_gain(left_draws, left_total, all_draws, total)
     best_gain = np.zeros(owner.max() + 1)
     np.maximum.at(best_gain, node, gain)
-    wins = ties.permutation(np.flatnonzero((gain > 0) & (gain == best_gain[node])))
+    wins = np.flatnonzero((gain > 0) & (gain == best_gain[node]))
+    wins = wins[np.argsort(ties[node[wins], column[wins]], kind="stable")[::-1]]
     wins = wins[np.unique(node[wins], return_index=True)[1]]
     best = np.full((3, len(best_gain)), LEAF)
     best[:, node[wins]] = column[wins], code[cuts[wins]], code[cuts[wins] + 1]

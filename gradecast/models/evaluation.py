@@ -70,16 +70,14 @@ def bootstrap_errors(table: DataFrame, saved_models: DataFrame, seed: int = SEED
 
     Rows are dealt at random into buckets and the buckets are resampled, which has the same variance
     as resampling rows (Chamandy et al., 2012). Every row counts, yet the cost of the replicates
-    doesn't grow with the table. In a small table each row is its own bucket.
+    doesn't grow with the table. Empty buckets are drawn too, which in a small table makes this the
+    Poisson bootstrap of its rows.
     """
-    rows = checkpoint(shuffle(table, seed=seed))
-    row_count, rank = rows.count(), F.col("shuffle_rank")
-    buckets = max(min(row_count, BOOTSTRAP_BUCKETS), 1)
-    dealt = rank if row_count == buckets else F.xxhash64(rank, F.lit(seed))
-    rows = rows.withColumn("bucket", F.pmod(dealt, buckets))
-    draws = table.sparkSession.range(BOOTSTRAP_REPLICATES * buckets).select(
-        F.floor(F.col("id") / buckets).alias("replicate"),
-        F.pmod(F.xxhash64(F.lit(seed), "id"), buckets).alias("bucket"),
+    bucket = F.pmod(F.xxhash64("shuffle_rank", F.lit(seed)), BOOTSTRAP_BUCKETS)
+    rows = checkpoint(shuffle(table, seed=seed).withColumn("bucket", bucket))
+    draws = table.sparkSession.range(BOOTSTRAP_REPLICATES * BOOTSTRAP_BUCKETS).select(
+        F.floor(F.col("id") / BOOTSTRAP_BUCKETS).alias("replicate"),
+        F.pmod(F.xxhash64(F.lit(seed), "id"), BOOTSTRAP_BUCKETS).alias("bucket"),
     )
     intervals = (_intervals(scored, draws) for scored in _predict_with_each(rows, saved_models))
     return _for_every_model(saved_models, union_all(intervals))

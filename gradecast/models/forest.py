@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradecast.models.branches import LEAF, Branch, grow, split_gain
+from gradecast.models.branches import LEAF, Branch, grow, split_gain, tie_break
 from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import spread, union_all
@@ -174,6 +174,7 @@ def _best_splits(points: DataFrame, inputs: Sequence[str], max_depth: int) -> Da
     gain = split_gain(F.col("left_draws"), F.col("left_total"), F.col("draws"), F.col("total"))
     candidate = F.struct(
         F.when(can_split, gain).otherwise(0.0).alias("gain"),
+        tie_break(F.col("tree"), F.col("node"), F.col("split_on")).alias("tie_break"),
         "split_on",
         "threshold",
         (F.col("total") / F.col("draws")).alias("value"),
@@ -192,7 +193,7 @@ def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> Data
         tree, root = key
         group = group.sort_values(inputs)
         columns = (group[name].to_numpy() for name in (inputs, "draws", "total"))
-        return grow(root, *columns, max_depth, seed=tree).assign(tree=tree, branch=root)
+        return grow(root, *columns, max_depth, tree).assign(tree=tree, branch=root)
 
     return points.groupBy("tree", "node").applyInPandas(grow_branch, _NODES)
 

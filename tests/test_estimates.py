@@ -2,11 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gradecast.models import evaluation
 from gradecast.operators import sketches
+from gradecast.operators.frames import summary_frame
 from gradecast.plans import activity, estimates, modelling, predictions
-from tests.helpers import run_sql
+from gradecast.sources.tables import SCHEMAS
+from tests.helpers import assert_same_rows, make_graded, run_sql
 
 
 def assert_near_rank(estimate, percent, values):
@@ -62,19 +65,25 @@ def test_heavy_accounts_among_more_learners_than_the_sketch_holds(spark):
     assert {row.total_actions for row in rows} == {1_000_000}
 
 
-@pytest.mark.parametrize("buckets", [1_024, 256], ids=["rows", "buckets of rows"])
-def test_bootstrap_intervals(spark, data_dir, monkeypatch, buckets):
-    monkeypatch.setattr(evaluation, "BOOTSTRAP_BUCKETS", buckets)
-    statement = f"""
-        SELECT model_id, list(pow({predictions.prediction_with()} - grade, 2))
-        FROM ({modelling.MODELLING_TABLE_SQL}), saved_models GROUP BY model_id
-    """
-    squares = dict(run_sql(statement, data_dir)[1])
-    rows = predictions.bootstrap_model_error(spark, data_dir).collect()
-    assert sorted(row.model_id for row in rows) == sorted(squares)
-    for row in rows:
-        errors = np.sort(squares[row.model_id])
-        replicates = np.random.default_rng(0).choice(errors, (20_000, len(errors))).mean(axis=1)
-        low, high = np.percentile(np.sqrt(replicates), [2.5, 97.5])
-        assert row.rmse == pytest.approx(np.sqrt(errors.mean()), abs=1e-12)
-        assert (row.rmse_low, row.rmse_high) == pytest.approx((low, high), abs=0.1 * (high - low))
+@pytest.mark.parametrize("size", [50, 1_000, 50_000])
+def test_bootstrap_intervals(spark, size):
+    """The model predicts 10 for everyone, and one learner has a third of the rows."""
+    draw = np.random.default_rng(size)
+    grades = np.rint(10 + 3 * draw.standard_t(5, size))
+    grades[: size // 3] = 14
+    table = make_graded(spark, np.zeros((size, 6)), grades)
+    table = table.withColumn("learner_id", F.greatest("learner_id", F.lit(size // 3)))
+    model = summary_frame(spark, [(1, "flat", 10.0, *[0.0, 1.0, 0.0] * 6)], SCHEMAS["saved_models"])
+    [found] = evaluation.bootstrap_errors(table, model).collect()
+    squares, rows = np.unique((grades - 10) ** 2, return_counts=True)
+    replicates = np.sqrt(draw.multinomial(size, rows / size, 50_000) @ squares / size)
+    low, high = np.percentile(replicates, [2.5, 97.5])
+    assert found.rmse == pytest.approx(np.sqrt(squares @ rows / size))
+    assert (found.rmse_low, found.rmse_high) == pytest.approx((low, high), abs=0.1 * (high - low))
+
+
+def test_every_saved_model_gets_an_interval_around_its_error(spark, awkward_tables):
+    _, exact = run_sql(f"SELECT model_id, rmse FROM ({predictions.EVALUATE_SAVED_MODELS_SQL})", awkward_tables)
+    rows = predictions.bootstrap_model_error(spark, awkward_tables).collect()
+    assert_same_rows([row[:2] for row in rows], exact)
+    assert all(row.rmse_low <= row.rmse <= row.rmse_high for row in rows)

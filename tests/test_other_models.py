@@ -63,7 +63,7 @@ def test_the_forest_is_as_accurate_as_an_exhaustive_one(spark, medium_tables, de
     assert found.between(y.min(), y.max()).all()
 
 
-def test_a_forest_too_large_for_tasks_and_broadcasts(training, design, monkeypatch):
+def test_a_forest_too_large_for_tasks_and_broadcasts(training, monkeypatch):
     in_tasks = predictions_of(training, forest.fit_forest(training, trees=20))
     monkeypatch.setattr(forest, "TASK_POINTS", 60)
     fitted = forest.fit_forest(training, trees=20)
@@ -71,7 +71,7 @@ def test_a_forest_too_large_for_tasks_and_broadcasts(training, design, monkeypat
     monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
     assert fitted.top_levels > 2
     assert predictions_of(training, fitted) == pytest.approx(by_broadcast, abs=1e-12)
-    assert design.errors(by_broadcast) == pytest.approx(design.errors(in_tasks), rel=0.05)
+    assert by_broadcast == pytest.approx(in_tasks, abs=1e-9)
 
 
 def test_spark_and_tasks_choose_the_same_splits(training, monkeypatch):
@@ -95,6 +95,6 @@ def test_a_grown_branch_is_an_exhaustive_tree(depth):
     draw = np.random.default_rng(depth)
     points, grades = draw.integers(0, 6, size=(300, 4)).astype(float), draw.normal(size=300)
     draws = draw.integers(1, 4, size=300)
-    nodes = branches.grow(1, points, draws, draws * grades, depth, seed=0)
+    nodes = branches.grow(1, points, draws, draws * grades, depth, tree=0)
     expected = brute_force.tree(points.repeat(draws, axis=0), grades.repeat(draws), points, depth)
     assert branches.Branch.of(nodes).predict(points) == pytest.approx(expected)
