@@ -36,11 +36,17 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    training: TrainingSet, trees: int = 100, max_depth: int = 6, learning_rate: float = 0.3
+    training: TrainingSet,
+    trees: int = 100,
+    max_depth: int = 6,
+    learning_rate: float = 0.3,
+    max_bins: int = 256,
 ) -> BoostedTrees:
     """Add to the mean grade `learning_rate` times each tree, fitted to the residuals so far.
 
     Under squared error, rows with equal inputs act like one weighted row with their mean grade.
+    Each input has at most `max_bins` candidate thresholds. On large tables MLlib takes them from
+    the quantiles of a sample; the trees are still fitted to all rows.
     """
     profiles = training.profiles().withColumn("decoy", F.lit(0.0))
     rows = training.arrange(profiles.unionByName(_decoys(training, max_depth)))
@@ -54,7 +60,7 @@ def fit_boosted_trees(
         maxDepth=max_depth,
         # MLlib fits each tree to the gradient, which is twice the residual.
         stepSize=learning_rate / 2,
-        maxBins=256,
+        maxBins=max_bins,
         checkpointInterval=5,
         seed=training.seed,
     )

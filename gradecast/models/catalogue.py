@@ -5,6 +5,7 @@ from collections.abc import Callable
 from gradecast.models import least_squares, tuning
 from gradecast.models.boosting import fit_boosted_trees
 from gradecast.models.forest import fit_forest
+from gradecast.models.linear import fit_linear
 from gradecast.models.logistic import fit_logistic
 from gradecast.models.model import GradeModel, LinearPredictor, Predictor
 from gradecast.models.svr import SvrProblem, fit_svr
@@ -27,7 +28,7 @@ def _support_vectors(training: TrainingSet) -> LinearPredictor:
 
 
 CATALOGUE: dict[str, Fit] = {
-    "linear": _solved(least_squares.ridge, alpha=0.0),
+    "linear": fit_linear,
     "ridge": _solved(least_squares.ridge, alpha=1.0),
     "lasso": _solved(least_squares.lasso, alpha=0.1),
     "elastic_net": _solved(least_squares.elastic_net, alpha=0.1, l1_ratio=0.5),

@@ -13,7 +13,10 @@ from gradecast.operators.moments import Moments
 
 # Relative to the largest value, anything below this is floating-point noise.
 _NOISE = 1e-13
-_MAX_SWEEPS = 200
+
+
+class UnfinishedFit(ArithmeticError):
+    """A solver could not reach its optimum. No fit is ever returned unfinished."""
 
 
 def input_scaling(train: Moments) -> tuple[np.ndarray, np.ndarray]:
@@ -24,11 +27,23 @@ def input_scaling(train: Moments) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ridge(moments: Moments, alpha: float) -> np.ndarray:
-    """Minimise SSE + alpha * sum(w^2). With alpha 0, the smallest of all best-fitting weights."""
+    """Minimise SSE + alpha * sum(w^2). With alpha 0, the smallest of all best-fitting weights.
+
+    Without a penalty, a direction whose variance drowns in rounding has to be taken for a collinear
+    one. If the grade shows that it is not, this raises; `linear.fit_linear` then goes on.
+    """
     spreads, axes = np.linalg.eigh(moments.scatter[..., :-1, :-1])
     along_axes = np.einsum("...ij,...i->...j", axes, moments.scatter[..., :-1, -1])
-    spanned = spreads > _NOISE * spreads[..., -1:]
-    shrunk = along_axes / np.where(spanned, spreads + alpha, np.inf)
+    largest = spreads[..., -1:]
+    resolved = spreads > _NOISE * largest
+    shrunk = along_axes / np.where(resolved, spreads + alpha, np.inf)
+    scale = largest * np.abs(shrunk).sum(axis=-1, keepdims=True)
+    scale += np.sqrt(largest * moments.scatter[..., -1, -1:])
+    faint = ~resolved & (np.abs(along_axes) > _NOISE * scale)
+    if faint.any():
+        if alpha == 0:
+            raise UnfinishedFit("The inputs are too nearly collinear to be fitted from their moments")
+        shrunk = np.where(faint, along_axes / (np.maximum(spreads, 0) + alpha), shrunk)
     weights = np.einsum("...ij,...j->...i", axes, shrunk)
     return _with_intercept(moments, np.where(moments.deviation[..., :-1] > 0, weights, 0.0))
 
@@ -38,7 +53,9 @@ def lasso(moments: Moments, alpha: float) -> np.ndarray:
     return elastic_net(moments, alpha, l1_ratio=1.0)
 
 
-def elastic_net(moments: Moments, alpha: float, l1_ratio: float) -> np.ndarray:
+def elastic_net(
+    moments: Moments, alpha: float, l1_ratio: float, max_sweeps: int = 10_000
+) -> np.ndarray:
     """Minimise SSE / 2n + alpha * (l1_ratio * sum(|w|) + (1 - l1_ratio) * sum(w^2) / 2).
 
     Coordinate descent (Friedman, Hastie and Tibshirani, 2010) decides which weights are nonzero.
@@ -48,14 +65,15 @@ def elastic_net(moments: Moments, alpha: float, l1_ratio: float) -> np.ndarray:
     target, threshold = covariance[:-1, -1], alpha * l1_ratio
     curvature = covariance[:-1, :-1] + (alpha - threshold) * np.eye(len(target))
     weights = np.zeros(len(target))
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(max_sweeps):
         for j in np.flatnonzero(np.diag(curvature)):
             pull = target[j] - curvature[j] @ weights + curvature[j, j] * weights[j]
             weights[j] = (pull - np.clip(pull, -threshold, threshold)) / curvature[j, j]
         weights = _best_with_same_signs(weights, curvature, target, threshold)
-        if np.abs(target - curvature @ weights).max() <= threshold + _NOISE * np.abs(target).max():
-            break
-    return _with_intercept(moments, weights)
+        rounding = _NOISE * np.abs(target).max() + 8 * np.spacing(np.abs(curvature) @ np.abs(weights))
+        if (np.abs(target - curvature @ weights) <= threshold + rounding).all():
+            return _with_intercept(moments, weights)
+    raise UnfinishedFit(f"The elastic net has not converged in {max_sweeps} sweeps")
 
 
 def mean_squared_error(moments: Moments, coefficients: np.ndarray) -> np.ndarray:

@@ -1,6 +1,5 @@
 """Logistic regression that treats each whole grade as a class."""
 
-import warnings
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -9,13 +8,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.models.least_squares import UnfinishedFit
 from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 
-# More distinct grades than this are not a grading scale, and the model grows with their number.
-MAX_CLASSES = 10_000
-MAX_ITERATIONS = 1_000
-
 
 @dataclass(frozen=True)
 class GradeClassifier:
@@ -48,15 +44,22 @@ class GradeClassifier:
         return cls(LogisticRegressionModel.load(f"{folder}/classifier"), saved["grades"])
 
 
-def fit_logistic(training: TrainingSet, penalty_c: float = 1.0) -> GradeClassifier:
+def fit_logistic(
+    training: TrainingSet,
+    penalty_c: float = 1.0,
+    max_classes: int = 10_000,
+    max_passes: int = 20_000,
+) -> GradeClassifier:
     """Minimise `penalty_c` times the summed log loss plus sum(w^2) / 2.
 
-    Two grades get the binary model and more get the multinomial one.
+    Two grades get the binary model and more get the multinomial one. The model grows with the
+    number of distinct grades, so more than `max_classes` are an error. So is a fit that is still
+    improving after `max_passes`.
     """
     profiles = training.arrange(training.profiles("grade"))
-    seen = profiles.select("grade").distinct().orderBy("grade").take(MAX_CLASSES + 1)
-    if len(seen) > MAX_CLASSES:
-        raise ValueError(f"Cannot classify more than {MAX_CLASSES} distinct grades")
+    seen = profiles.select("grade").distinct().orderBy("grade").take(max_classes + 1)
+    if len(seen) > max_classes:
+        raise ValueError(f"Cannot classify more than {max_classes} distinct grades")
     grades = [row.grade for row in seen]
     labelled = profiles.select(
         array_to_vector(F.array(*training.scaling.columns())).alias("features"),
@@ -69,11 +72,11 @@ def fit_logistic(training: TrainingSet, penalty_c: float = 1.0) -> GradeClassifi
         regParam=1 / (penalty_c * training.train_count),
         standardization=False,
         tol=1e-9,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_passes,
     )
     fitted = estimator.fit(labelled)
-    if fitted.summary.totalIterations >= MAX_ITERATIONS:
-        warnings.warn(f"The fit was still improving after {MAX_ITERATIONS} passes", stacklevel=2)
+    if fitted.summary.totalIterations >= max_passes:
+        raise UnfinishedFit(f"The classifier was still improving after {max_passes} passes")
     return GradeClassifier(fitted, grades)
 
 

@@ -7,7 +7,6 @@ so a whole cross-validated grid takes about twenty. A fit stops once a bound fro
 proves that its true objective is within `RELATIVE_GAP` of the minimum.
 """
 
-import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -23,7 +22,6 @@ from gradecast.operators.moments import Moments
 
 RELATIVE_GAP = 5e-4
 ABSOLUTE_GAP = 5e-7
-MAX_PASSES = 200
 
 # The fractions of a Newton step that one pass tries side by side.
 _STEP_FRACTIONS = np.array([1.0, 0.5, 0.2])
@@ -47,23 +45,23 @@ class SvrFit(NamedTuple):
     objective: float
 
 
-def fit_svr(training: TrainingSet, problems: Sequence[SvrProblem]) -> list[SvrFit]:
-    """Solve all problems in shared passes over the train rows."""
+def fit_svr(
+    training: TrainingSet, problems: Sequence[SvrProblem], max_passes: int = 1_000
+) -> list[SvrFit]:
+    """Solve all problems in shared passes over the train rows, or raise after `max_passes`."""
     searches = [_Search(problem, training.train(problem.held_out)) for problem in problems]
     profiles = training.arrange(training.profiles("grade", "fold"))
     scaled = training.scaling.apply(profiles).withColumn("one", F.lit(1.0))
     rows = scaled.select("fold", "copies", "one", *training.inputs, "grade").persist()
     try:
-        for _ in range(MAX_PASSES):
-            active = [search for search in searches if not search.is_settled()]
-            if not active:
-                break
+        passes = 0
+        while active := [search for search in searches if not search.is_settled()]:
+            if (passes := passes + 1) > max_passes:
+                raise least_squares.UnfinishedFit(f"Fits are unproven after {max_passes} passes")
             trials = np.vstack([search.trials() for search in active])
             sums = np.split(_sum_over_rows(rows, trials), len(active))
             for search, its_sums in zip(active, sums, strict=True):
                 search.advance(_Sums.unpack(its_sums, len(training.inputs) + 1))
-        else:
-            warnings.warn(f"Some fits are unproven after {MAX_PASSES} passes", stacklevel=2)
     finally:
         rows.unpersist()
     return [search.best for search in searches]

@@ -9,8 +9,7 @@ from itertools import product
 
 import numpy as np
 
-from gradecast.columns import MODEL_INPUTS
-from gradecast.sources.csv_files import NULL_WORDS
+from tests.known_values import INPUTS, NULL_WORDS
 
 
 @dataclass
@@ -22,7 +21,7 @@ class Design:
     fold: np.ndarray
 
     @classmethod
-    def of(cls, frame, inputs=MODEL_INPUTS):
+    def of(cls, frame, inputs=INPUTS):
         frame = frame.sort_values("shuffle_rank")
         fold = frame["fold"].astype(float).fillna(0).to_numpy()
         x = frame[list(inputs)].to_numpy(float)

@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from gradecast.models import least_squares
-from gradecast.models.tuning import ALPHAS, best_index
+from gradecast.models.tuning import best_index
 from gradecast.operators.moments import Moments, table_moments
 from tests import brute_force
+from tests.known_values import ALPHAS
 
 repeatable = settings(derandomize=True, deadline=None, database=None, max_examples=150)
 tables = arrays(float, st.tuples(st.integers(1, 12), st.just(7)), elements=st.integers(0, 4))

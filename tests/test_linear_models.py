@@ -14,6 +14,7 @@ from gradecast.plans import activity, fitting, modelling
 from tests import brute_force
 from tests.brute_force import Design
 from tests.helpers import assert_same_rows, make_graded, run_sql
+from tests.known_values import ALPHAS, L1_RATIOS, SVR_EPSILONS, SVR_PENALTIES
 
 FOLDS = range(1, 6)
 
@@ -49,7 +50,7 @@ def test_coefficients(spark, awkward_tables, awkward_design, query, fit):
 def test_fold_scores(spark, awkward_tables, awkward_design):
     expected = [
         (number, alpha, fold, sum(awkward_design.fold == fold), awkward_design.score(fit, fold))
-        for number, alpha in enumerate(tuning.ALPHAS, start=1)
+        for number, alpha in enumerate(ALPHAS, start=1)
         for fit, fold in product([partial(brute_force.ridge, alpha=alpha)], FOLDS)
     ]
     assert_same_rows(fitting.cross_validate_folds(spark, awkward_tables), expected)
@@ -58,9 +59,9 @@ def test_fold_scores(spark, awkward_tables, awkward_design):
 @pytest.mark.parametrize(
     ("query", "fit", "grid"),
     [
-        (fitting.tune_ridge, brute_force.ridge, [tuning.ALPHAS]),
-        (fitting.tune_lasso, partial(brute_force.elastic_net, l1_ratio=1), [tuning.ALPHAS]),
-        (fitting.tune_elastic_net, brute_force.elastic_net, [tuning.ALPHAS, tuning.L1_RATIOS]),
+        (fitting.tune_ridge, brute_force.ridge, [ALPHAS]),
+        (fitting.tune_lasso, partial(brute_force.elastic_net, l1_ratio=1), [ALPHAS]),
+        (fitting.tune_elastic_net, brute_force.elastic_net, [ALPHAS, L1_RATIOS]),
     ],
 )
 def test_tuning(spark, awkward_tables, awkward_design, query, fit, grid):
@@ -94,7 +95,7 @@ def test_support_vector_grid_is_optimal_on_odd_tables(spark, shape):
         inputs[::20, :4] *= 10**5
     training = TrainingSet.of(make_graded(spark, inputs, grades))
     x, y = Design.of(training.rows.toPandas()).train()
-    grid = list(product(tuning.SVR_PENALTIES, tuning.SVR_EPSILONS))
+    grid = list(product(SVR_PENALTIES, SVR_EPSILONS))
     fits = svr.fit_svr(training, [svr.SvrProblem(*values) for values in grid])
     for values, fit in zip(grid, fits, strict=True):
         minimum = brute_force.svr_objective(brute_force.svr(x, y, *values), x, y, *values)
