@@ -66,7 +66,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     training.add_argument("--output", metavar="PATH", help="folder for tables and reports")
     training.add_argument("--resume", action="store_true", help="keep and reuse finished models")
-    training.add_argument("--time-pattern", help="of the logs, such as 'dd/MM/yy, HH:mm'")
     command(
         "score",
         _score,
@@ -77,6 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, inbox="folder to watch", output="the job's own folder")
     streaming.add_argument("job", choices=["log-exports", *_STREAMS])
     streaming.add_argument("--interval", help='such as "1 minute"; by default, stop when caught up')
+    for reading in (training, streaming):
+        reading.add_argument("--time-pattern", help="of log exports, such as 'dd/MM/yy, HH:mm'")
+        reading.add_argument("--id-pattern", help=r"finds a log export's number, such as '_(\d+)'")
     querying = command("query", _query, data="folder of the platform's Parquet tables")
     querying.add_argument("name", choices=available_queries(), metavar="NAME")
     querying.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
@@ -104,7 +106,8 @@ def _stream(options: argparse.Namespace) -> None:
         job = job_type(spark, options.output)
         stream = watch_inbox(spark, options.inbox, SCHEMAS[table])
     else:
-        job = LogExportStream(spark, options.output, options.inbox)
+        patterns = options.time_pattern, options.id_pattern
+        job = LogExportStream(spark, options.output, options.inbox, *patterns)
         job.quarantine_empty_files()
         stream = job.watch()
     job.start(stream, interval=options.interval).awaitTermination()

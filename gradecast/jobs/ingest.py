@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.sources.csv_files import CsvFolder
+from gradecast.sources.csv_files import CsvFiles
 from gradecast.sources.exports import EXPORT_ORDER, read_grade_records, read_log_records
 from gradecast.sources.versioned import Table
 
@@ -23,16 +23,21 @@ class LoadedExports:
 
     def accepted(self) -> DataFrame:
         """The typed rows, each with the `file_id` and `record_no` that it came from."""
-        return self._read("accepted").drop("reason", "text", "status")
+        return self._read("accepted").drop("reason", "text", "file_name", "status")
 
     def quarantine(self) -> DataFrame:
         """What was set aside, with the `reason` and original `text`. Record 0 stands for a file."""
-        return self._read("quarantined").select(*EXPORT_ORDER, "reason", "text")
+        return self._read("quarantined").select(*EXPORT_ORDER, "reason", "text", "file_name")
 
     def rejected_files(self) -> DataFrame:
         """The files that were set aside as a whole, with the `reason` and their header's `text`."""
         return self.quarantine().where(F.col("record_no") == 0).drop("record_no")
 
+    def files(self) -> DataFrame:
+        """The `file_name` and `file_id` of every file taken in. No accepted row is read for it."""
+        others = self.table.read().where(F.col("status") != "accepted")
+        return others.where(F.col("record_no") == 0).select("file_name", "file_id")
+
     def replace(self, records: DataFrame) -> Self:
         self.table.replace(_with_status(records))
         return self
@@ -50,16 +55,25 @@ class LoadedExports:
 
 
 def load_logs(
-    spark: SparkSession, folder: str, table_path: str, time_pattern: str | None = None
+    spark: SparkSession,
+    folder: str,
+    table_path: str,
+    time_pattern: str | None = None,
+    id_pattern: str | None = None,
 ) -> LoadedExports:
-    """Load a folder of log exports, replacing any earlier load at `table_path`."""
-    records = read_log_records(CsvFolder(spark, folder), time_pattern)
+    """Load a folder of log exports, replacing any earlier load at `table_path`.
+
+    The files are taken in order of name, or of the number that `id_pattern` finds in it.
+    """
+    records = read_log_records(CsvFiles.at(spark, folder, id_pattern), time_pattern)
     return LoadedExports(spark, table_path).replace(records)
 
 
-def load_grades(spark: SparkSession, folder: str, table_path: str) -> LoadedExports:
+def load_grades(
+    spark: SparkSession, folder: str, table_path: str, id_pattern: str | None = None
+) -> LoadedExports:
     """Load a folder of grade exports, replacing any earlier load at `table_path`."""
-    records = read_grade_records(CsvFolder(spark, folder))
+    records = read_grade_records(CsvFiles.at(spark, folder, id_pattern))
     return LoadedExports(spark, table_path).replace(records)
 
 
@@ -67,5 +81,5 @@ def _with_status(records: DataFrame) -> DataFrame:
     """Usable headers get a partition too: filtering them out would parse every record twice."""
     rejected, is_header = F.col("reason").isNotNull(), F.col("record_no") == 0
     status = F.when(rejected, "quarantined").when(is_header, "header").otherwise("accepted")
-    text = F.when(rejected | is_header, F.col("text"))
-    return records.withColumns({"text": text, "status": status})
+    original = {name: F.when(rejected | is_header, F.col(name)) for name in ("text", "file_name")}
+    return records.withColumns({**original, "status": status})

@@ -1,7 +1,8 @@
 """Bringing stored tables up to date with a new delivery of the log or of grade corrections.
 
-Only the learners and days that a delivery touches are recomputed and written. Every write carries
-the delivery's number, so a job that is run again, whole or after a stop, skips what it has done.
+A refresh adds what a delivery brings to stored summaries, and writes only the learners and days that
+it touches. Deliveries may come in any order. Every write carries the delivery's number, so a job that
+is run again, whole or after a stop, skips what it has done. `create` starts a derived table afresh.
 """
 
 from dataclasses import dataclass
@@ -11,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.columns import LOG_COLUMNS, MODEL_INPUTS
+from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.models.model import GradeModel
 from gradecast.operators.events import attributed, timed
-from gradecast.operators.features import learner_features, learner_inputs
-from gradecast.operators.gaps import CLOCK_ORDER, LEARNER_DAY, daily_time
+from gradecast.operators.features import features_from_tallies, merge_tallies, tally_actions
+from gradecast.operators.gaps import (
+    CLOCK_ORDER,
+    LEARNER_DAY,
+    continue_days,
+    daily_time,
+    day_summaries,
+)
 from gradecast.operators.grades import clean_grades, latest_updates
-from gradecast.operators.joins import broadcast_if_few, matching, on_days_of, since_first_day
+from gradecast.operators.joins import broadcast_if_few, in_ranges_of, on_days_of
 from gradecast.sources.versioned import Table
 from gradecast.storage import checkpoint
 
@@ -26,7 +34,7 @@ _LEARNER_DAY = list(LEARNER_DAY)
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows that a delivery adds to the log, and the log with them. Numbers rise from 1."""
+    """The rows that a delivery adds to the log, and the log with them. Numbers start at 1."""
 
     number: int
     new_rows: DataFrame
@@ -46,10 +54,9 @@ class Delivery:
 def unseen_rows(sent: DataFrame, log: DataFrame) -> DataFrame:
     """One copy of each sent row whose `seq` the log lacks.
 
-    Only the stretch of the log that the sent rows span is compared, and Parquet skips the rest.
+    Only the stretches of the log in which sent rows fall are compared, and Parquet skips the rest.
     """
-    [(lowest, highest)] = sent.agg(F.min("seq"), F.max("seq")).collect()
-    known = log.where(F.col("seq").between(lowest, highest)).select("seq")
+    known = log.where(in_ranges_of(sent, "seq", "seq", "seq")).select("seq")
     return sent.dropDuplicates(["seq"]).join(known, "seq", "left_anti")
 
 
@@ -60,105 +67,190 @@ class StoredLog:
         self.table = Table(spark, path)
 
     def create(self, log: DataFrame) -> None:
-        self.table.replace(log.withColumn("delivery", F.lit(0)), batch=0)
+        """Store the first load. Like any delivery, it may be repeated but not changed."""
+        if self.table.exists():
+            self.merge(0, log)
+        else:
+            self.table.append(log.withColumn("delivery", F.lit(0)), 0)
 
     def merge(self, number: int, sent: DataFrame) -> Delivery:
-        """Append the unseen rows, and return the delivery for the tables derived from the log."""
+        """Append the unseen rows, and return the delivery for the tables derived from the log.
+
+        Those tables take each number once, so unseen rows under a used number are refused.
+        """
         new_rows = unseen_rows(sent, self.table.read())
+        if number in self.table.batches() and not new_rows.isEmpty():
+            raise ValueError(f"Delivery {number} had other rows before; give these a new number")
         merged = self.table.append(new_rows.withColumn("delivery", F.lit(number)), number).read()
         added = merged.where(F.col("delivery") == number)
         return Delivery(number, added.select(*LOG_COLUMNS), merged.select(*LOG_COLUMNS))
 
 
 class StoredFeatures:
-    """The feature table. Each row remembers the deliveries that inserted and last changed it."""
+    """The feature table, and the `tallies` and `days` from which a delivery continues it.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, key=_LEARNER)
+    Each row remembers the deliveries that inserted and last changed it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(spark, f"{folder}/features", key=_LEARNER)
+        self.tallies = Table(spark, f"{folder}/tallies", key=_LEARNER)
+        self.days = Table(spark, f"{folder}/days", _LEARNER_DAY, partition_by=["event_day"])
 
     def create(self, log: DataFrame) -> None:
-        history = {"inserted_by": F.lit(0), "changed_by": F.lit(0)}
-        self.table.replace(learner_features(log).withColumns(history), batch=0)
+        days = checkpoint(day_summaries(log))
+        self.days.replace(days.hint("rebalance", "event_day"))
+        gains = self._gains(log, days.withColumn("old_seconds", F.lit(None)))
+        features = features_from_tallies(self.tallies.replace(merge_tallies(gains)).read())
+        self.table.replace(features.withColumns({"inserted_by": F.lit(0), "changed_by": F.lit(0)}))
 
     def refresh(self, delivery: Delivery) -> DataFrame:
-        """Recompute the touched learners, and return all rows with their `change_kind`.
+        """Take in a delivery, and return all rows with their `change_kind`."""
+        if _still_needs(delivery, first=self.table, last=self.days):
+            self._apply(delivery)
+        change_kind = (
+            F.when(F.col("inserted_by") == delivery.number, "inserted")
+            .when(F.col("changed_by") == delivery.number, "updated")
+            .otherwise("unchanged")
+        )
+        stored = self.table.read().withColumn("change_kind", change_kind)
+        return stored.drop("inserted_by", "changed_by")
 
-        A late row can fall anywhere in a learner's history, so that history is read again.
-        """
+    def _apply(self, delivery: Delivery) -> None:
         number, touched = F.lit(delivery.number), delivery.touched_learners()
-        known = self.table.read(only=touched).select(*_LEARNER, "inserted_by")
-        fresh = (
-            learner_features(delivery.merged_log, only=touched)
-            .join(known, _LEARNER, "left")
+        days = self._touched_days(delivery)
+        gains = self._gains(delivery.new_rows, days)
+        tallies = checkpoint(merge_tallies(gains.unionByName(self.tallies.read(touched))))
+        features = (
+            features_from_tallies(tallies)
+            .join(self.table.read(touched).select(*_LEARNER, "inserted_by"), _LEARNER, "left")
             .withColumns({"inserted_by": F.coalesce("inserted_by", number), "changed_by": number})
         )
-        change_kind = (
-            F.when(F.col("inserted_by") == number, "inserted")
-            .when(F.col("changed_by") == number, "updated")
-            .otherwise("unchanged")
+        self.table.upsert(features, delivery.number)
+        self.tallies.upsert(tallies, delivery.number)
+        self.days.upsert(days.drop("old_seconds").hint("rebalance", "event_day"), delivery.number)
+
+    def _touched_days(self, delivery: Delivery) -> DataFrame:
+        """New rows continue their days. The log is read only where one precedes a stored row."""
+        new = checkpoint(day_summaries(delivery.new_rows))
+        days = checkpoint(continue_days(new, self.days.read(on_days_of(new))))
+        continued, disordered = days.where("in_order").drop("in_order"), days.where("NOT in_order")
+        if disordered.isEmpty():
+            return continued
+        rows = delivery.merged_log.where(in_ranges_of(disordered, "seq", "first_seq", "last_seq"))
+        redone = day_summaries(rows, only=broadcast_if_few(disordered.select(*_LEARNER_DAY)))
+        before = disordered.select(*_LEARNER_DAY, "old_seconds")
+        return continued.unionByName(checkpoint(redone.join(before, _LEARNER_DAY)))
+
+    @staticmethod
+    def _gains(rows: DataFrame, days: DataFrame) -> DataFrame:
+        """The tallies of new rows, and the `seconds` and `days` that they add."""
+        time = days.select(
+            *_LEARNER,
+            (F.col("day_seconds") - F.zeroifnull("old_seconds")).alias("seconds"),
+            F.isnull("old_seconds").cast("bigint").alias("days"),
         )
-        stored = self.table.upsert(fresh, delivery.number).read()
-        return stored.withColumn("change_kind", change_kind).drop("inserted_by", "changed_by")
+        return tally_actions(rows).unionByName(time, allowMissingColumns=True)
 
 
 class StoredDailyTime:
-    """Time per learner and day by the clock, stored by day, with the latest delivery's changes."""
+    """Time per learner and day by the clock, stored by day, and each delivery's changes to it.
+
+    `stretches` says between which `seq` each day's rows lie, so that only those are read again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/days", key=["event_day"], partition_by=["event_day"])
+        self.table = Table(spark, f"{folder}/days", partition_by=["event_day"])
         self.changes = Table(spark, f"{folder}/changes")
+        self.stretches = Table(spark, f"{folder}/stretches")
 
     def create(self, log: DataFrame) -> None:
-        self.table.replace(daily_time(log, CLOCK_ORDER).hint("rebalance", "event_day"), batch=0)
+        days = self.table.replace(daily_time(log, CLOCK_ORDER).hint("rebalance", "event_day")).read()
+        self.stretches.replace(self._stretches_of(log))
+        self.changes.replace(days.limit(0))
 
     def backfill(self, delivery: Delivery) -> DataFrame:
         """Rewrite the days on which a value is new or different, and return those values."""
-        changes = self.changes.replace(self._find_changes(delivery), delivery.number).read()
-        kept = self.table.read(only=on_days_of(changes)).join(changes, _LEARNER_DAY, "left_anti")
-        days = kept.unionByName(changes.drop("old_seconds"))
-        self.table.upsert(days.hint("rebalance", "event_day"), delivery.number)
-        return changes
+        if _still_needs(delivery, first=self.stretches, last=self.table):
+            self.stretches.append(self._stretches_of(delivery.new_rows), delivery.number)
+            changes = _record(self.changes, delivery, self._find_changes(delivery))
+            kept = self.table.read(on_days_of(changes)).join(changes, _LEARNER_DAY, "left_anti")
+            days = kept.unionByName(changes.drop("old_seconds"))
+            self.table.replace_partitions(days.hint("rebalance", "event_day"), delivery.number)
+        return _recorded(self.changes, delivery)
 
     def _find_changes(self, delivery: Delivery) -> DataFrame:
         day = F.to_date("event_time").alias("event_day")
         touched = checkpoint(timed(delivery.new_rows).select(*_LEARNER, day).distinct())
-        recent = delivery.merged_log.where(since_first_day(delivery.new_rows, "event_time"))
-        stored = self.table.read(only=on_days_of(touched))
+        on_touched_days = on_days_of(touched)
+        stretches = self.stretches.read(on_touched_days)
+        rows = delivery.merged_log.where(in_ranges_of(stretches, "seq", "first_seq", "last_seq"))
+        stored = self.table.read(on_touched_days).withColumnRenamed("day_seconds", "old_seconds")
         return (
-            daily_time(recent, CLOCK_ORDER, only=broadcast_if_few(touched))
-            .join(stored.withColumnRenamed("day_seconds", "old_seconds"), _LEARNER_DAY, "left")
+            daily_time(rows, CLOCK_ORDER, only=broadcast_if_few(touched))
+            .join(stored, _LEARNER_DAY, "left")
             .where(~F.col("day_seconds").eqNullSafe(F.col("old_seconds")))
             .select(*_LEARNER_DAY, "old_seconds", "day_seconds")
         )
 
+    @staticmethod
+    def _stretches_of(rows: DataFrame) -> DataFrame:
+        days = timed(rows).groupBy(F.to_date("event_time").alias("event_day"))
+        return days.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
 
 class StoredPredictions:
-    """Each learner's model inputs and predicted grade, with the latest delivery's changes."""
+    """Each learner's model inputs and predicted grade, and each delivery's changes to them.
+
+    `activity` holds what a delivery adds to: the counts, and the dates, which the calendar bounds.
+    """
+
+    _COUNTS = MODEL_INPUTS[1:]
 
     def __init__(self, spark: SparkSession, folder: str, model: GradeModel):
         self.table = Table(spark, f"{folder}/predictions", key=_LEARNER)
+        self.activity = Table(spark, f"{folder}/activity", key=_LEARNER)
         self.changes = Table(spark, f"{folder}/changes")
         self.model = model
 
     def create(self, log: DataFrame) -> None:
-        self.table.replace(self.model.predict(learner_inputs(log)), batch=0)
+        activity = self.activity.replace(self._activity_in(log)).read()
+        self.changes.replace(self.table.replace(self._predict(activity)).read().limit(0))
 
     def rescore(self, delivery: Delivery) -> DataFrame:
         """Predict again for learners whose inputs changed, and return old and new predictions."""
+        if _still_needs(delivery, first=self.changes, last=self.activity):
+            self._apply(delivery)
+        new_prediction = F.col("prediction").alias("new_prediction")
+        return _recorded(self.changes, delivery).select(*_LEARNER, "old_prediction", new_prediction)
+
+    def _apply(self, delivery: Delivery) -> None:
         inputs, touched = F.array(*MODEL_INPUTS), delivery.touched_learners()
-        stored = self.table.read(only=touched).select(
-            *_LEARNER, inputs.alias("old_inputs"), F.col("prediction").alias("old_prediction")
+        dates = F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")
+        activity = checkpoint(
+            self._activity_in(delivery.new_rows)
+            .unionByName(self.activity.read(touched))
+            .groupBy(*_LEARNER)
+            .agg(dates, *(F.sum(name).alias(name) for name in self._COUNTS))
         )
-        changed = (
-            learner_inputs(matching(delivery.merged_log, touched))
-            .join(stored, _LEARNER, "left")
-            .where(~inputs.eqNullSafe(F.col("old_inputs")))
-            .drop("old_inputs")
+        stored = self.table.read(touched).select(
+            *_LEARNER, inputs.alias("old_inputs"), F.col("prediction").alias("old_prediction")
         )
-        changes = self.changes.replace(self.model.predict(changed), delivery.number).read()
+        rescored = self._predict(activity).join(stored, _LEARNER, "left")
+        changed = rescored.where(~inputs.eqNullSafe(F.col("old_inputs"))).drop("old_inputs")
+        changes = _record(self.changes, delivery, changed)
         self.table.upsert(changes.drop("old_prediction"), delivery.number)
-        new_prediction = F.col("prediction").alias("new_prediction")
-        return changes.select(*_LEARNER, "old_prediction", new_prediction)
+        self.activity.upsert(activity, delivery.number)
+
+    def _activity_in(self, rows: DataFrame) -> DataFrame:
+        dates, counts = F.collect_set(F.to_date("event_time")), PLATFORM_LABELS.counts()
+        learners = attributed(rows).groupBy(*_LEARNER)
+        return learners.agg(dates.alias("dates"), *(counts[name] for name in self._COUNTS))
+
+    def _predict(self, activity: DataFrame) -> DataFrame:
+        days = F.array_size("dates").cast("bigint").alias("active_days")
+        inputs = activity.select(*_LEARNER, days, *self._COUNTS)
+        return self.model.predict(inputs.where(F.col("active_days") > 0))
 
 
 class StoredGrades:
@@ -169,7 +261,7 @@ class StoredGrades:
 
     def create(self, raw_grades: DataFrame) -> None:
         grades = clean_grades(raw_grades).withColumn("update_id", F.lit(None).cast("bigint"))
-        self.table.replace(grades, batch=0)
+        self.table.replace(grades)
 
     def correct(self, updates: DataFrame) -> DataFrame:
         """Let each learner's latest usable update replace their grades, and return the table.
@@ -185,3 +277,24 @@ class StoredGrades:
             .select(*_LEARNER, "grade", "update_id")
         )
         return self.table.upsert(newer).read()
+
+
+def _still_needs(delivery: Delivery, first: Table, last: Table) -> bool:
+    """Whether a job that writes from its `first` to its `last` table has yet to finish a delivery.
+
+    Summaries build on each other, so a delivery that stopped midway must be finished before others.
+    """
+    finished = last.batches()
+    if unfinished := first.batches() - finished - {delivery.number}:
+        raise RuntimeError(f"Delivery {min(unfinished)} stopped midway; run it again first")
+    return delivery.number not in finished
+
+
+def _record(history: Table, delivery: Delivery, changes: DataFrame) -> DataFrame:
+    """Keep a delivery's changes. A rerun gets those of the first run, made before any was applied."""
+    history.append(changes.withColumn("delivery", F.lit(delivery.number)), delivery.number)
+    return _recorded(history, delivery)
+
+
+def _recorded(history: Table, delivery: Delivery) -> DataFrame:
+    return history.read().where(F.col("delivery") == delivery.number).drop("delivery")

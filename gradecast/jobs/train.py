@@ -32,14 +32,16 @@ def prepare(
     grade_folder: str,
     output: str,
     time_pattern: str | None = None,
+    id_pattern: str | None = None,
 ) -> Prepared:
     """Load both folders and store `log`, `grades` and `modelling_table` under `output`."""
     for folder in (log_folder, grade_folder):
         storage.require_path(spark, folder)
+    patterns = time_pattern, id_pattern
     log, grades = run_together(
         spark,
         [
-            lambda: load_logs(spark, log_folder, f"{output}/log", time_pattern).accepted(),
+            lambda: load_logs(spark, log_folder, f"{output}/log", *patterns).accepted(),
             lambda: load_grades(spark, grade_folder, f"{output}/grades").accepted(),
         ],
     )
@@ -56,6 +58,7 @@ def train(
     catalogue: Mapping[str, Fit] = CATALOGUE,
     resume: bool = False,
     time_pattern: str | None = None,
+    id_pattern: str | None = None,
 ) -> DataFrame:
     """Compare the models, save the best at `model_path` and return the leaderboard.
 
@@ -63,10 +66,11 @@ def train(
     `feature_correlation`, `input_correlation`, `test_predictions` and `leaderboard` under `output`,
     by default `<model_path>/training`. With `resume` it also keeps every finished model there, so
     that running it again after a stop fits only the others. `time_pattern` is the Spark datetime
-    pattern of the logs, if their times are not written in ISO style.
+    pattern of the logs, if their times are not written in ISO style. `id_pattern` finds the number
+    that orders a log export in its name, if the names themselves are not in order.
     """
     output = output or f"{model_path}/training"
-    log, table = prepare(spark, log_folder, grade_folder, output, time_pattern)
+    log, table = prepare(spark, log_folder, grade_folder, output, time_pattern, id_pattern)
 
     def store(name: str, rows: DataFrame) -> Table:
         return Table(spark, f"{output}/{name}").replace(rows)

@@ -15,10 +15,10 @@ def time_by_resource(log: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> Data
 
     The time until a learner's next logged action that day is credited to the earlier action.
     """
-    backwards = with_previous_time(log.withColumn("countdown", F.bitwise_not("seq")), ["countdown"])
+    backwards = timed(log).withColumn("countdown", F.bitwise_not("seq"))
     gap = clock.wrapped_seconds_between(F.col("event_time"), F.col("next_time"))
     return (
-        timed(backwards)
+        with_previous_time(backwards, ["countdown"])
         .withColumnRenamed("previous_time", "next_time")
         .withColumn("gap", gap)
         .groupBy("component", "context")

@@ -23,13 +23,12 @@ def learner_features(
     order: Sequence[str] = LOG_ORDER,
     pause_seconds: int = PAUSE_SECONDS,
     vocabulary: Vocabulary = PLATFORM_LABELS,
-    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The sixteen features of every learner with a timed action, or of those listed in `only`.
+    """The sixteen features of every learner with a timed action.
 
     The log is shuffled once. `order` affects only the time on the platform, as in `daily_time`.
     """
-    rows = with_daily_gaps(log, order, only)
+    rows = with_daily_gaps(log, order)
     opens_day = F.col("event_time").isNotNull() & F.col("previous_time").isNull()
     tallies = tally_actions(
         rows,
@@ -54,15 +53,17 @@ def learner_inputs(log: DataFrame, vocabulary: Vocabulary = PLATFORM_LABELS) ->
 
 def tally_actions(log: DataFrame, *extra: Column) -> DataFrame:
     """Per learner and label, the totals that don't depend on row order, and any `extra` ones."""
-    labels = attributed(log).groupBy("learner_id", "event_name")
-    return labels.agg(
+    return attributed(log).groupBy("learner_id", "event_name").agg(*action_totals(), *extra)
+
+
+def action_totals() -> list[Column]:
+    return [
         F.count("*").alias("actions"),
         F.count("event_time").alias("timed_actions"),
         F.sum(F.hour("event_time")).alias("hour_sum"),
         F.min("event_time").alias("earliest"),
         F.max("event_time").alias("latest"),
-        *extra,
-    )
+    ]
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -79,6 +80,11 @@ def features_from_tallies(
         *vocabulary.counts(F.col("actions")).values(),
         F.count("event_name").alias("distinct_events"),
     )
+    return features_from_totals(learners)
+
+
+def features_from_totals(learners: DataFrame) -> DataFrame:
+    """Finish each learner's `action_totals`, label counts, `distinct_events`, `seconds` and `days`."""
     mean_gap = clock.mean_gap(F.col("earliest"), F.col("latest"), F.col("timed_actions"))
     derived = {
         "action_count": F.col("actions"),

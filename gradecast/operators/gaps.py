@@ -48,7 +48,7 @@ def daily_gaps(
     log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
 ) -> DataFrame:
     """The rows of `with_daily_gaps` that have a learner and a time."""
-    return timed(with_daily_gaps(log, order, only))
+    return with_daily_gaps(timed(log), order, only)
 
 
 def daily_time(
@@ -66,6 +66,41 @@ def daily_time(
     return days.agg(F.sum(worked).alias("day_seconds"))
 
 
+def day_summaries(log: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """`daily_time` in log order, with what `continue_days` needs of each day's first and last row."""
+    return (
+        daily_gaps(log, LOG_ORDER, only)
+        .groupBy(*LEARNER_DAY)
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.min_by("event_time", "seq").alias("first_time"),
+            F.max_by("event_time", "seq").alias("last_time"),
+            F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
+        )
+    )
+
+
+def continue_days(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Put the `day_summaries` of new rows behind the stored ones, without reading any old row.
+
+    Adds `old_seconds`, null for a new day, and `in_order`. Where that is false, a new row precedes
+    a stored one, and only the range of `seq` is right.
+    """
+    old = F.col("old")
+    earlier = stored.select(*LEARNER_DAY, F.struct(*new.columns[2:]).alias("old"))
+    bridge = clock.working_seconds(clock.wrapped_seconds_between(old.last_time, F.col("first_time")))
+    combined = {
+        "first_seq": F.least(old.first_seq, "first_seq"),
+        "last_seq": F.greatest(old.last_seq, "last_seq"),
+        "first_time": F.coalesce(old.first_time, "first_time"),
+        "day_seconds": F.zeroifnull(old.day_seconds) + bridge + F.col("day_seconds"),
+        "old_seconds": old.day_seconds,
+        "in_order": old.isNull() | (old.last_seq < F.col("first_seq")),
+    }
+    return new.join(earlier, list(LEARNER_DAY), "left").withColumns(combined).drop("old")
+
+
 def event_gaps(log: DataFrame, order: Sequence[str] = CLOCK_ORDER) -> DataFrame:
     """Each timed action but a learner's first, with the exact `gap_seconds` since the last one."""
     rows = with_previous(timed(log), ["learner_id"], order, "event_time", "previous_time")

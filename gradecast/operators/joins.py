@@ -55,3 +55,17 @@ def since_first_day(rows: DataFrame, column: str) -> Column:
     """The condition that a time is on or after its first day in `rows`, also for skipping files."""
     [(first_day,)] = rows.agg(F.to_date(F.min(column))).collect()
     return F.col(column) >= date_literal(first_day).cast("timestamp_ntz")
+
+
+def in_ranges_of(rows: DataFrame, column: str, first: str, last: str, ranges: int = 64) -> Column:
+    """A condition that holds wherever `column` lies between `first` and `last` of one of `rows`.
+
+    It has at most `ranges` ranges, so that a scan can skip the files between a few stray rows and
+    all the rest.
+    """
+    [(lowest, highest)] = rows.agg(F.min(first), F.max(first)).collect()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(first, ((highest - lowest) // (ranges - 1)).bit_length())
+    bounds = rows.groupBy(stretch).agg(F.min(first), F.max(last)).collect()
+    return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for _, low, high in bounds))

@@ -5,10 +5,13 @@ log. Here such a key is cut along its sort order into slices of similar size, th
 key and slice, and each slice is told what came before it. Ordinary keys stay in one piece.
 
 A sample chooses the cut points. It decides only how work is divided: every row is processed and
-any choice of cuts gives the same result. The input is read again for the sample, so it must be
-deterministic, and should be a scan or a checkpoint. `order` must be unique within a key.
+any choice of cuts gives the same result. It reads one in up to sixteen of the input's partitions
+again, so the input must be deterministic, and should be a scan or a checkpoint. `order` must be
+unique within a key.
 """
 
+import heapq
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from gradecast.operators.frames import summary_frame
 from gradecast.operators.joins import matching
 
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 32
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_PARTITION = 512
+_PARTITION_STRIDE = 16
 
 # Cut points travel as JSON, whose default time format would drop microseconds.
 _JSON_OPTIONS = {
@@ -61,8 +67,12 @@ def with_running_max(
 ) -> DataFrame:
     """Add `output`, the highest value of `column` in the key's earlier rows; null if none."""
     slicing = _plan_slices(rows, keys, order)
+    ends_hot_slice = F.call_function("lead", F.lit(False), F.lit(1), slicing.is_hot())
     within = slicing.sliced_rows.withColumn(output, F.max(column).over(slicing.earlier_rows()))
-    carried = slicing.with_other_slices(within, F.max, F.col(column))
+    # Taken from the sorted slices, the maxima share that shuffle and need no scan of their own.
+    last_rows = within.withColumn("_last", ends_hot_slice.over(slicing.window())).where("_last")
+    maxima = last_rows.withColumn("_value", F.greatest(output, column))
+    carried = slicing.with_other_slices(within, maxima, F.max)
     return carried.select(*rows.columns, F.greatest(output, "_earlier_slices").alias(output))
 
 
@@ -80,7 +90,9 @@ def with_running_total(
         F.sum(amount).over(slicing.earlier_rows()).alias("_earlier_rows"),
         F.sum(amount).over(whole_slice).alias("_this_slice"),
     )
-    return slicing.with_other_slices(within, F.sum, amount).select(
+    hot_slices = slicing.sliced_rows.where(slicing.is_hot()).groupBy(*keys, "_slice")
+    totals = hot_slices.agg(F.sum(amount).alias("_value"))
+    return slicing.with_other_slices(within, totals, F.sum).select(
         *rows.columns,
         (F.zeroifnull("_earlier_slices") + F.zeroifnull("_earlier_rows")).alias("total_before"),
         F.coalesce("_all_slices", "_this_slice").alias("group_total"),
@@ -127,25 +139,21 @@ class _Slicing:
         return rows.drop("_position")
 
     def with_other_slices(
-        self, sliced: DataFrame, aggregate: Callable[[Column], Column], value: Column
+        self, sliced: DataFrame, hot_slices: DataFrame, aggregate: Callable[[str], Column]
     ) -> DataFrame:
         """Add `_earlier_slices` and `_all_slices`, the aggregate over those slices of a hot key.
 
-        The broadcast has one row per slice of a hot key, so fewer than twice `MAX_SLICES`.
+        `hot_slices` has the `_value` of each, so fewer than twice `MAX_SLICES` rows are broadcast.
         """
+        if not self.cuts:
+            return sliced.withColumns({"_earlier_slices": F.lit(None), "_all_slices": F.lit(None)})
         part = F.struct(*self.keys, "_slice").alias("_part")
         of_key = Window.partitionBy(list(self.keys))
         earlier = of_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        parts = (
-            self.sliced_rows
-            .where(self.is_hot())
-            .groupBy(*self.keys, "_slice")
-            .agg(aggregate(value).alias("_value"))
-            .select(
-                part,
-                aggregate(F.col("_value")).over(earlier).alias("_earlier_slices"),
-                aggregate(F.col("_value")).over(of_key).alias("_all_slices"),
-            )
+        parts = hot_slices.select(
+            part,
+            aggregate("_value").over(earlier).alias("_earlier_slices"),
+            aggregate("_value").over(of_key).alias("_all_slices"),
         )
         return sliced.select("*", part).join(F.broadcast(parts), "_part", "left")
 
@@ -157,21 +165,48 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def _plan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
 ) -> _Slicing:
-    """Pick evenly spaced rows of the sorted table. A key that gets several of them is hot."""
+    """Pick evenly spaced rows of the sorted sample. A key that gets several of them is hot."""
     position = list(dict.fromkeys([*keys, *order, *carried]))
-    as_json = F.to_json(F.struct(*position), _JSON_OPTIONS)
-    total = rows.count()
+    positions = rows.select(*position)
+    sample, total = _sample(positions)
     slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
-    sample_size = slices * _SAMPLES_PER_SLICE
-    # The limit only makes the sample's size a certainty; the rows themselves are never limited.
-    sample = (
-        rows.sample(min(sample_size / max(total, 1), 1.0), seed=0)
-        .limit(2 * sample_size)
-        .orderBy(*keys, *order)
-        .select(_key_hash(keys).alias("key"), as_json.alias("cut"))
-        .collect()
-    )
+    if sample:
+        sample = (
+            summary_frame(rows.sparkSession, zip(sample), "_cut string")
+            .select("_cut", F.from_json("_cut", positions.schema, _JSON_OPTIONS).alias("row"))
+            .select("_cut", "row.*")
+            .coalesce(1)
+            .sortWithinPartitions(*keys, *order)
+            .select(_key_hash(keys).alias("key"), F.col("_cut").alias("cut"))
+            .collect()
+        )
     picks = sorted({step * len(sample) // slices for step in range(1, slices)}) if sample else []
     spaced = [sample[index] for index in picks]
     hot = frozenset(one.key for one, other in pairwise(spaced) if one.key == other.key)
     return _Slicing(rows, keys, order, position, hot, [row.cut for row in spaced if row.key in hot])
+
+
+def _sample(rows: DataFrame) -> tuple[list[str], int]:
+    """A bounded, uniform sample of evenly spaced partitions as JSON, and about how many rows exist.
+
+    The other partitions are not read. Whatever lies between two sampled ones may stay in one slice,
+    and so may all of an input that has just one or two partitions.
+    """
+    rows_before = F.monotonically_increasing_id() % 2**33
+    # Only a row that could still be among its partition's lowest draws is handed over.
+    candidates = (
+        rows.withColumns({"_draw": F.rand(seed=0), "_before": rows_before})
+        .where(F.col("_draw") * F.col("_before") < 2 * _SAMPLES_PER_PARTITION)
+        .select("_draw", F.to_json(F.struct(*rows.columns), _JSON_OPTIONS))
+        .rdd
+    )
+    partitions = candidates.getNumPartitions()
+    stride = max(min(math.isqrt(partitions) + 1, _PARTITION_STRIDE), partitions // MAX_SLICES)
+    chosen = list(range(stride, partitions, stride))
+    if not chosen:
+        return [], 0
+    size = min(_SAMPLES_PER_PARTITION, _SAMPLES_PER_SLICE * MAX_SLICES // len(chosen))
+    parts = candidates.context.runJob(candidates, lambda own: [heapq.nsmallest(size, own)], chosen)
+    share = min((part[-1][0] for part in parts if len(part) == size), default=1.0)
+    sample = [row for part in parts for draw, row in part if draw <= share]
+    return sample, int(len(sample) / share * partitions / len(chosen))

@@ -10,8 +10,8 @@ from gradecast.jobs.score import score
 from gradecast.jobs.train import prepare, train
 from gradecast.plans.common import stored
 from gradecast.sources import exports
-from gradecast.sources.archive import unpack_archive
-from gradecast.sources.csv_files import CsvFolder
+from gradecast.sources.archive import ARCHIVE_IDS, unpack_archive
+from gradecast.sources.csv_files import CsvFiles
 from gradecast.sources.tables import read_table
 from gradecast.storage import new_work_folder, staging_folder
 
@@ -19,26 +19,28 @@ from gradecast.storage import new_work_folder, staging_folder
 def load_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log exports as one typed table. What can't be read is quarantined with a reason."""
     with _restored(spark, data_dir, "log_files") as folder:
-        return ingest.load_logs(spark, folder, new_work_folder(spark, "log")).accepted()
+        table = new_work_folder(spark, "log")
+        return ingest.load_logs(spark, folder, table, id_pattern=ARCHIVE_IDS).accepted()
 
 
 def load_grade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grade exports as one table of whole grades. The rest is quarantined with a reason."""
     with _restored(spark, data_dir, "grade_files") as folder:
-        return ingest.load_grades(spark, folder, new_work_folder(spark, "grades")).accepted()
+        table = new_work_folder(spark, "grades")
+        return ingest.load_grades(spark, folder, table, id_pattern=ARCHIVE_IDS).accepted()
 
 
 def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every log export, how many records were loaded and why the others were not."""
     with _restored(spark, data_dir, "log_files") as folder:
-        records = exports.read_log_records(CsvFolder(spark, folder))
+        records = exports.read_log_records(CsvFiles.at(spark, folder, ARCHIVE_IDS))
         return stored(exports.file_report(records, exports.LOG_FAULTS), "log-file-report")
 
 
 def grade_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every grade export, how many records were loaded and why the others were not."""
     with _restored(spark, data_dir, "grade_files") as folder:
-        records = exports.read_grade_records(CsvFolder(spark, folder))
+        records = exports.read_grade_records(CsvFiles.at(spark, folder, ARCHIVE_IDS))
         return stored(exports.file_report(records, exports.GRADE_FAULTS), "grade-file-report")
 
 
@@ -48,7 +50,8 @@ def build_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
         _restored(spark, data_dir, "log_files") as logs,
         _restored(spark, data_dir, "grade_files") as grades,
     ):
-        return prepare(spark, logs, grades, new_work_folder(spark, "modelling")).modelling_table
+        output = new_work_folder(spark, "modelling")
+        return prepare(spark, logs, grades, output, id_pattern=ARCHIVE_IDS).modelling_table
 
 
 def train_and_save_best(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def _train(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
         _restored(spark, data_dir, "log_files") as logs,
         _restored(spark, data_dir, "grade_files") as grades,
     ):
-        return train(spark, logs, grades, model_path)
+        return train(spark, logs, grades, model_path, id_pattern=ARCHIVE_IDS)
 
 
 @contextmanager

@@ -2,48 +2,40 @@
 
 import uuid
 from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import unquote, urlparse
+from posixpath import dirname
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gradecast import storage
 
+# The `id_pattern` that gives restored files their ids back.
+ARCHIVE_IDS = r"^(-?\d+)\.csv$"
+
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Have the executors write each `content` to `<folder>/<file_id>.csv`, and return the folder.
 
-    A file appears only once it is complete, so tasks can be retried and a stream may watch the
-    folder. In a mounted folder the files are byte for byte. Other file systems are reached through
-    Spark's text writer, which adds a final line end where there is none; that changes no record.
+    The files are byte for byte, on any file system that `pyarrow.fs` reaches. A file appears only
+    once it is complete, so tasks can be retried and a stream may watch the folder. A local folder
+    that the executors don't share is an error.
     """
-    location = urlparse(storage.make_folder(archive.sparkSession, folder))
-    if location.scheme == "file":
-        _write_to_mount(archive, Path(unquote(location.path)))
-    else:
-        _write_through_spark(archive, folder)
+    spark = archive.sparkSession
+    with storage.staging_folder(spark, inside=folder) as staging:
+        address = storage.make_folder(spark, staging)
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, unfinished = FileSystem.from_uri(address)
+            if file_system.get_file_info(unfinished).type != FileType.Directory:
+                raise FileNotFoundError(f"The executors don't share the folder {folder}")
+            for batch in batches:
+                for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
+                    draft = f"{unfinished}/{uuid.uuid4().hex}"
+                    with file_system.open_output_stream(draft) as stream:
+                        stream.write(content.as_buffer())
+                    file_system.move(draft, f"{dirname(unfinished)}/{file_id.as_py()}.csv")
+                yield batch.select(["file_id"])
+
+        archive.select("file_id", "content").mapInArrow(write_files, "file_id bigint").count()
     return folder
-
-
-def _write_to_mount(archive: DataFrame, folder: Path) -> None:
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
-                hidden = folder / f".{uuid.uuid4().hex}"
-                hidden.write_bytes(content.as_buffer())
-                hidden.rename(folder / f"{file_id.as_py()}.csv")
-            yield batch.select(["file_id"])
-
-    archive.select("file_id", "content").mapInArrow(write_files, "file_id bigint").count()
-
-
-def _write_through_spark(archive: DataFrame, folder: str) -> None:
-    spark, hidden = archive.sparkSession, f"{folder}/.{uuid.uuid4().hex}"
-    without_line_end = F.regexp_replace("content", r"\n\z", "").alias("content")
-    archive.select("file_id", without_line_end).write.partitionBy("file_id").text(hidden)
-    for partition in storage.names_descending(spark, f"{hidden}/file_id=*"):
-        [part] = storage.names_descending(spark, f"{hidden}/{partition}/part-*")
-        file_id = partition.removeprefix("file_id=")
-        storage.move(spark, f"{hidden}/{partition}/{part}", f"{folder}/{file_id}.csv")

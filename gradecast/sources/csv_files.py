@@ -8,17 +8,18 @@ The dialect is RFC 4180 in UTF-8: quotes enclose commas, line breaks and doubled
 end in LF or CRLF. A leading byte-order mark and empty lines are ignored.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast import storage
-from gradecast.operators.frames import summary_frame, union_all
-from gradecast.operators.joins import broadcast_if_few
+from gradecast.operators.frames import union_all
+from gradecast.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from gradecast.operators.ordering import with_running_total
+from gradecast.sources.listing import decoded, identified, list_files, numbered_by_name
 
 # A file up to this size is read whole by one task. A larger one is read in blocks by many.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -29,64 +30,56 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "Non
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n|\z))++'
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
-_NOT_PART_OF_ID = r"(?!^-[0-9])[^0-9]"
 
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """The visible `.csv` files directly in a folder, or just those in `landed`.
+class CsvFiles:
+    """Where some exports lie, and a checkpointed `listing` of their names, sizes and ids."""
 
-    `landed` maps names to sizes in bytes, and `path` may also name a single file. The digits in a
-    file's name are its `file_id`, which must rise in export order.
-    """
+    paths: Sequence[str]
+    listing: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, id_pattern: str | None = None) -> Self:
+        """The exports in a folder, or a single one. Their `file_id` must rise in export order.
 
-    spark: SparkSession
-    path: str
-    landed: Mapping[str, int] | None = None
-
-    def sizes(self) -> dict[int, int]:
-        """Bytes by file id. A missing folder is an error, as are names that give no clear order."""
-        storage.require_path(self.spark, self.path)
-        files = storage.list_folder(self.spark, self.path) if self.landed is None else self.landed
-        sizes = {}
-        for name, size in files.items():
-            if name.endswith(".csv") and not name.startswith((".", "_")):
-                file_id = int(re.sub(_NOT_PART_OF_ID, "", name) or 0)
-                if file_id in sizes or not -(2**63) <= file_id < 2**63:
-                    raise ValueError(f"The digits in {name} must form a bigint no other file has")
-                sizes[file_id] = size
-        return sizes
+        Files are numbered in order of name, or take the number that `id_pattern` finds in it.
+        """
+        files = list_files(spark, path)
+        listing = identified(files, id_pattern) if id_pattern else numbered_by_name(files)
+        return cls([path], storage.checkpoint(listing))
 
     def text(self, large: bool) -> DataFrame:
         """The lines of the large files or the whole of the others. The rest are not opened."""
         options = {"lineSep": "\n"} if large else {"wholetext": True}
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        wanted = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) == large
-        if self.landed is not None:
-            wanted &= name.isin(list(self.landed))
-        file_id = F.zeroifnull(F.regexp_replace(name, _NOT_PART_OF_ID, "").try_cast("bigint"))
-        block = F.col("_metadata.file_block_start")
-        files = self.spark.read.text(self.path, pathGlobFilter="*.csv", **options)
-        return files.where(wanted).select(file_id.alias("file_id"), block.alias("block"), "value")
+        reader = self.listing.sparkSession.read
+        files = reader.text(list(self.paths), pathGlobFilter="*.csv", **options)
+        return files.where((F.col("_metadata.file_size") > WHOLE_FILE_BYTES) == large).select(
+            decoded("_metadata.file_name"), F.col("_metadata.file_block_start").alias("block"), "value"
+        )
 
 
-def read_records(folder: CsvFolder, columns: Sequence[str]) -> DataFrame:
+def read_records(files: CsvFiles, columns: Sequence[str]) -> DataFrame:
     """One row per record, with the text of the named columns bound by each file's header.
 
-    The result has `file_id`, `record_no`, the record's `text` and raw `fields`, the `header_width`,
-    the `positions` of the named columns in the header, and those columns. Every file, even an empty
-    one, has a row with `record_no` 0 for its header.
+    The result has `file_id`, `file_name`, `name_fault`, `record_no`, the record's `text` and raw
+    `fields`, the `header_width`, the `positions` of the named columns in the header, and those
+    columns. Every file has a row with `record_no` 0 for its header, even one that is empty or, for
+    its name, is not read.
     """
-    sizes = folder.sizes()
-    # A scan skips files of zero bytes, so those come from the listing.
-    empty = [(file_id, "") for file_id, size in sizes.items() if size == 0]
-    contents = folder.text(large=False).drop("block")
-    contents = contents.union(summary_frame(folder.spark, empty, "file_id bigint, value string"))
-    parts = [_records_from_contents(contents, columns)]
-    if large := [(file_id, 0) for file_id, size in sizes.items() if size > WHOLE_FILE_BYTES]:
-        header_keys = summary_frame(folder.spark, large, "file_id bigint, record_no bigint")
-        rebuilt = _records_from_lines(folder.text(large=True))
-        parts.append(_join_headers(rebuilt, header_keys, columns))
+    about = ["file_id", "file_name", "name_fault"]
+    is_read = (F.col("size") > 0) & F.isnull("name_fault")
+    is_large = is_read & (F.col("size") > WHOLE_FILE_BYTES)
+    [(count, large)] = files.listing.agg(F.count("*"), F.count_if(is_large)).collect()
+    readable = files.listing.where(is_read).select(*about)
+    readable = F.broadcast(readable) if count <= BROADCAST_ROWS else readable
+    contents = files.text(large=False).join(readable, "file_name").select(*about, "value")
+    unread = files.listing.where(~is_read).select(*about, F.lit(""))
+    parts = [_records_from_contents(contents.union(unread), columns)]
+    if large:
+        lines = files.text(large=True).join(readable, "file_name").select("file_id", "block", "value")
+        headers = files.listing.where(is_large).select(*about, F.lit(0).alias("record_no"))
+        parts.append(_join_headers(_records_from_lines(lines), headers, columns))
     records = union_all(parts).withColumn("fields", _split_fields(F.col("text")))
     raw = records.withColumns({name: F.get("fields", F.col("positions")[name]) for name in columns})
     return raw.withColumns({name: field_value(F.col(name)) for name in columns})
@@ -103,7 +96,8 @@ def _records_from_contents(contents: DataFrame, columns: Sequence[str]) -> DataF
     text = F.col("value")
     text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     return (
-        contents.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+        contents.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .drop("value")
         .transform(_bind_header, F.get("records", 0), columns)
         .select("*", F.posexplode_outer("records").alias("record_no", "text"))
         .withColumn("record_no", F.zeroifnull("record_no").cast("bigint"))
@@ -132,7 +126,7 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
 def _join_headers(records: DataFrame, header_keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the records of large files their header's layout. A blank file gets a null header."""
     is_header = F.col("record_no") == 0
-    headers = header_keys.join(records.where(is_header), header_keys.columns, "left")
+    headers = header_keys.join(records.where(is_header), ["file_id", "record_no"], "left")
     headers = storage.checkpoint(_bind_header(headers, F.col("text"), columns))
     layouts = broadcast_if_few(headers.drop("record_no", "text"))
     return records.where(~is_header).join(layouts, "file_id").unionByName(headers)

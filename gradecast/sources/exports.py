@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.clock import parse_time
 from gradecast.functions.grades import parse_grade
-from gradecast.sources.csv_files import CsvFolder, field_value, read_records
+from gradecast.sources.csv_files import CsvFiles, field_value, read_records
 
 # The header names of the exports, and what the library calls those columns.
 LOG_HEADER = {
@@ -30,22 +30,23 @@ GRADE_FAULTS = ("too_many_fields", "missing_value", "unreadable_grade")
 
 # The columns that put exported actions in log order.
 EXPORT_ORDER = ("file_id", "record_no")
+_ORIGINAL = ("text", "file_name")
 
 
-def read_log_records(folder: CsvFolder, time_pattern: str | None = None) -> DataFrame:
+def read_log_records(files: CsvFiles, time_pattern: str | None = None) -> DataFrame:
     """Log records. A missing time is allowed; one that `parse_time` can't read is not."""
-    records = read_records(folder, list(LOG_HEADER)).withColumnsRenamed(LOG_HEADER)
+    records = read_records(files, list(LOG_HEADER)).withColumnsRenamed(LOG_HEADER)
     written = F.col("event_time")
     time = {"has_time": written.isNotNull(), "event_time": parse_time(written, time_pattern)}
     records = records.withColumns(time)
     unreadable = F.col("has_time") & F.col("event_time").isNull()
     reason = _layout_fault(REQUIRED_IN_LOG).when(unreadable, "unreadable_time")
-    return records.select(*EXPORT_ORDER, *LOG_HEADER.values(), reason.alias("reason"), "text")
+    return records.select(*EXPORT_ORDER, *LOG_HEADER.values(), reason.alias("reason"), *_ORIGINAL)
 
 
-def read_grade_records(folder: CsvFolder) -> DataFrame:
+def read_grade_records(files: CsvFiles) -> DataFrame:
     """Grade records. A gap in any column of the file, even an unrelated one, rejects a record."""
-    records = read_records(folder, list(GRADE_HEADER)).withColumnsRenamed(GRADE_HEADER)
+    records = read_records(files, list(GRADE_HEADER)).withColumnsRenamed(GRADE_HEADER)
     records = records.withColumn("grade", parse_grade(F.col("grade")))
     has_gap = F.exists("fields", lambda field: field_value(field).isNull())
     reason = (
@@ -53,7 +54,7 @@ def read_grade_records(folder: CsvFolder) -> DataFrame:
         .when(has_gap | (F.size("fields") < F.col("header_width")), "missing_value")
         .when(F.col("grade").isNull(), "unreadable_grade")
     )
-    return records.select(*EXPORT_ORDER, *GRADE_HEADER.values(), reason.alias("reason"), "text")
+    return records.select(*EXPORT_ORDER, *GRADE_HEADER.values(), reason.alias("reason"), *_ORIGINAL)
 
 
 def file_report(records: DataFrame, faults: Sequence[str]) -> DataFrame:
@@ -71,7 +72,8 @@ def _layout_fault(required: Sequence[str]) -> Column:
     """The first branches of a record's `reason`, those that apply to any kind of export."""
     lacks_column = F.least(*(F.col("positions")[name] for name in required)) < 0
     return (
-        F.when(F.col("text").isNull(), "empty_file")
+        F.when(F.isnotnull("name_fault"), F.col("name_fault"))
+        .when(F.col("text").isNull(), "empty_file")
         .when(lacks_column, "missing_column")
         .when(F.col("record_no") == 0, None)
         .when(F.size("fields") > F.col("header_width"), "too_many_fields")

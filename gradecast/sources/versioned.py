@@ -8,6 +8,7 @@ or deleted. Each path expects one writer at a time.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,17 +21,22 @@ from gradecast.operators.joins import matching, skew_join
 _PREFIX = "version="
 _MARKER = "_committed.json"
 
-# Readers merge at most this many upserts; the next one is folded into a full copy.
-MAX_PENDING_UPSERTS = 10
+# So many appends or upserts are merged into one, so many of those into one again, and so on. A
+# reader thus opens a logarithmic number of folders, and the full copy under them is never rewritten.
+MERGE_WIDTH = 10
 
 
 class Version(NamedTuple):
     path: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{_PREFIX}{self.number:010d}"
+
     @property
     def folder(self) -> str:
-        return f"{self.path}/{_PREFIX}{self.number:010d}"
+        return f"{self.path}/{self.name}"
 
 
 def latest_commit(spark: SparkSession, path: str) -> tuple[Version, dict] | None:
@@ -55,21 +61,38 @@ def _newest_first(spark: SparkSession, path: str) -> Iterator[Version]:
 
 
 class _Contents(NamedTuple):
-    """A table's marker: the versions that hold its rows, and which of them override older ones."""
+    """A table's marker. Folders are named relative to the table."""
 
-    versions: Sequence[int] = ()
-    upserts: Sequence[int] = ()
+    base: Sequence[str] = ()
+    # The folders written since, oldest first, each with the number of writes merged in it.
+    changes: Sequence[tuple[str, int]] = ()
+    last_written: str | None = None
+    # The columns by which the changes override older rows; none if they are appended.
     key: Sequence[str] = ()
-    batch: int = -1
+    # The batches that have been applied, as ranges with both ends.
+    batches: Sequence[tuple[int, int]] = ()
     schema: dict | None = None
 
+    def has(self, batch: int | None) -> bool:
+        return batch is not None and any(first <= batch <= last for first, last in self.batches)
+
+    def with_batch(self, batch: int | None) -> Self:
+        if batch is None:
+            return self
+        ranges = []
+        for first, last in sorted([*map(tuple, self.batches), (batch, batch)]):
+            if ranges and ranges[-1][1] + 1 == first:
+                first, _ = ranges.pop()
+            ranges.append((first, last))
+        return self._replace(batches=ranges)
+
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that can be replaced, appended to and upserted. Reading needs only the path.
 
-    Every write takes an optional `batch`, a rising number such as a micro-batch id or a delivery
-    number. A batch that the table has seen is skipped, which makes a rerun harmless.
+    A change takes an optional `batch`, such as a micro-batch id or a delivery number. Batches may
+    come in any order. Only one that the table has applied is skipped, which makes a rerun harmless.
     """
 
     spark: SparkSession
@@ -78,72 +101,126 @@ class Table:
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(self._contents().versions)
+        return bool(self._contents().base)
+
+    def batches(self) -> set[int]:
+        """The batches applied since the table was last replaced."""
+        return {one for first, last in self._contents().batches for one in range(first, last + 1)}
 
-    def read(self, only: DataFrame | Column | None = None) -> DataFrame:
-        """The current rows, or just those whose key columns match the table or condition `only`."""
+    def read(self, *only: DataFrame | Column) -> DataFrame:
+        """The current rows, or just those whose key columns match the given tables and conditions."""
         contents = self._contents()
-        rows = matching(self._scan(contents, contents.versions), only)
-        if contents.upserts:
-            changed = matching(self._scan(contents, contents.upserts), only)
-            newest = changed.groupBy(*contents.key).agg(F.max("version").alias("_newest"))
-            rows = skew_join(rows, newest, contents.key, "left")
-            rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
-        return rows.drop("version", "_newest")
+        return self._newest(contents, only).where(F.isnull("_removed")).drop("_removed")
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write, which need no merging. A full copy holds all rows."""
+        """The rows that the latest write brought, which need no merging."""
         contents = self._contents()
-        return self._scan(contents, contents.versions[-1:]).drop("version")
+        rows = self._scan(contents, [contents.last_written])
+        return rows.where(F.isnull("_removed")).drop("version", "_removed")
+
+    def replace(self, rows: DataFrame) -> Self:
+        """Make `rows` the whole content of the table, and forget its batches."""
+        schema = rows.schema.jsonValue()
+        self._write(rows, lambda name: _Contents([name], last_written=name, schema=schema))
+        return self
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """Make `rows` the whole content of the table."""
-        return self._write(rows, batch, _Contents(batch=self._contents().batch))
+    def replace_partitions(self, rows: DataFrame, batch: int | None = None) -> Self:
+        """Replace the partitions in which `rows` fall. The others are neither read nor written."""
+        old = self._contents()
+        if old.changes or len(self.partition_by) != 1:
+            raise ValueError("This needs one partition column, and no appends or upserts before it")
+
+        def described(name: str) -> _Contents:
+            current = {}
+            for folder in [*old.base, name]:
+                version, _, partition = folder.partition("/")
+                listed = storage.names_descending(self.spark, f"{self.path}/{version}/*=*")
+                current |= {one: f"{version}/{one}" for one in ([partition] if partition else listed)}
+            base, schema = sorted(current.values()) or [name], rows.schema.jsonValue()
+            return old.with_batch(batch)._replace(base=base, last_written=name, schema=schema)
+
+        if not old.has(batch):
+            self._write(rows, described)
+        return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Self:
-        return self._write(rows, batch, self._contents())
+        return self._change(rows, batch, key=[])
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """For each key in `rows`, replace all its stored rows by the given ones."""
+    def upsert(
+        self, rows: DataFrame, batch: int | None = None, removed: DataFrame | None = None
+    ) -> Self:
+        """For each key in `rows`, replace all its stored rows. The keys in `removed` lose theirs."""
         if not self.key:
             raise ValueError("An upsert needs the table's key")
-        contents = self._contents()
-        if len(contents.upserts) < MAX_PENDING_UPSERTS:
-            return self._write(rows, batch, contents, overrides=bool(contents.versions))
-        kept = skew_join(self.read(), rows.select(*self.key).distinct(), self.key, "left_anti")
-        return self.replace(kept.unionByName(rows), batch)
+        if removed is not None:
+            marks = removed.select(*self.key, F.lit(True).alias("_removed"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        return self._change(rows, batch, list(self.key))
 
     def superseded_folders(self) -> list[str]:
         """The version folders that new readers no longer need, for a retention policy to expire."""
-        oldest_needed = min(self._contents().versions, default=0)
-        versions = _newest_first(self.spark, self.path)
-        return [version.folder for version in versions if version.number < oldest_needed]
+        contents = self._contents()
+        needed = {folder.partition("/")[0] for folder in [*contents.base, *dict(contents.changes)]}
+        return [
+            version.folder
+            for version in _newest_first(self.spark, self.path)
+            if version.name not in needed and version.name < (contents.last_written or "")
+        ]
 
     def _contents(self) -> _Contents:
         latest = latest_commit(self.spark, self.path)
         return _Contents(**latest[1]) if latest else _Contents()
 
-    def _scan(self, contents: _Contents, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
+        if not contents.base:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(contents.schema).add("version", "long")
-        folders = [Version(self.path, number).folder for number in numbers]
+        schema = StructType.fromJson(contents.schema).add("_removed", "boolean").add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+
+    def _newest(
+        self, contents: _Contents, only: Sequence[DataFrame | Column] = (), with_base: bool = True
+    ) -> DataFrame:
+        """The rows that no change overrides, including the marks of removed keys."""
+        changed = list(dict(contents.changes))
+        folders = [*contents.base, *changed] if with_base else changed
+        rows = reduce(matching, only, self._scan(contents, folders))
+        if contents.key and changed:
+            changes = reduce(matching, only, self._scan(contents, changed))
+            newest = changes.groupBy(*contents.key).agg(F.max("version").alias("_newest"))
+            rows = skew_join(rows, newest, contents.key, "left")
+            rows = rows.where(F.col("version") >= F.coalesce("_newest", "version"))
+        return rows.drop("version", "_newest")
 
-    def _write(
-        self, rows: DataFrame, batch: int | None, kept: _Contents, overrides: bool = False
-    ) -> Self:
+    def _change(self, rows: DataFrame, batch: int | None, key: list[str]) -> Self:
+        old = self._contents()
+        if old.changes and list(old.key) != key:
+            raise ValueError("A table takes either appends, or upserts by one key")
+
+        def described(name: str) -> _Contents:
+            added = {"changes": [*old.changes, (name, 1)]} if old.base else {"base": [name]}
+            schema = rows.drop("_removed").schema.jsonValue()
+            return old.with_batch(batch)._replace(last_written=name, key=key, schema=schema, **added)
+
+        if not old.has(batch):
+            self._write(rows, described)
+            self._merge_changes()
+        return self
+
+    def _merge_changes(self) -> None:
+        """Merge the newest changes for as long as `MERGE_WIDTH` of them are of one size."""
+        old = self._contents()
+        earlier, newest = old.changes[:-MERGE_WIDTH], old.changes[-MERGE_WIDTH:]
+        writes = [count for _, count in newest]
+        if len(writes) == MERGE_WIDTH and writes[0] <= writes[-1]:
+            rows = self._newest(old._replace(changes=newest), with_base=False)
+            rows = rows.hint("rebalance", *self.partition_by)
+            self._write(rows, lambda name: old._replace(changes=[*earlier, (name, sum(writes))]))
+            self._merge_changes()
+
+    def _write(self, rows: DataFrame, described: Callable[[str], _Contents]) -> None:
         def write(version: Version) -> dict:
             rows.write.partitionBy(list(self.partition_by)).parquet(version.folder)
-            return _Contents(
-                versions=[*kept.versions, version.number],
-                upserts=[*kept.upserts, version.number] if overrides else kept.upserts,
-                key=self.key or kept.key,
-                batch=kept.batch if batch is None else batch,
-                schema=rows.schema.jsonValue(),
-            )._asdict()
-
-        if batch is None or batch > kept.batch:
-            commit(self.spark, self.path, write)
-        return self
+            return described(version.name)._asdict()
+
+        commit(self.spark, self.path, write)

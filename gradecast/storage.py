@@ -38,9 +38,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new, empty folder in the shared folder, and remove it when the block ends."""
-    folder = new_work_folder(spark, "staging")
+def staging_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """Make a new, empty folder, and remove it when the block ends.
+
+    It lies in the shared folder, or hidden `inside` another one.
+    """
+    folder = f"{inside}/.staging-{uuid.uuid4().hex}" if inside else new_work_folder(spark, "staging")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:
@@ -62,12 +65,6 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such folder or file: {path}")
 
 
-def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each entry of `folder`, by name."""
-    file_system, location = _locate(spark, folder)
-    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
-
-
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob, last first. The first few are cheap however many there are."""
     file_system, location = _locate(spark, pattern)

@@ -1,9 +1,9 @@
 """Tables that follow the activity log as it streams in.
 
-These measures depend on row order or need exact distinct counts, which streaming aggregates can't
-express, and a stateful function would pass a shared account's rows through one task. So each batch
-is reduced by the batch operators to small summaries, which are merged with the stored summaries of
-the keys that it touches. Batches must arrive in rising `seq`.
+Totals that simply add up live in Spark's state store. Gaps and sessions depend on row order, which
+streaming aggregates can't express, and a stateful function would pass a shared account's rows
+through one task. So each batch is reduced to small summaries, which are merged with the stored ones.
+Those are partitioned by day, and a batch reads only the days that it can change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gradecast.functions import clock
 from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
-from gradecast.operators.features import features_from_tallies, merge_tallies, tally_actions
-from gradecast.operators.gaps import LEARNER_DAY, daily_gaps
+from gradecast.operators.features import action_totals, features_from_totals
+from gradecast.operators.gaps import LEARNER_DAY, continue_days, day_summaries
 from gradecast.operators.joins import broadcast_if_few, on_days_of, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
 from gradecast.storage import checkpoint
@@ -34,86 +34,102 @@ class LogStreamJob(StreamJob):
 
 
 class DailyTimeStream(LogStreamJob):
-    """Time per learner and day. A day keeps its last time, to measure the gap to the next batch."""
+    """Time per learner and day. A day keeps its last row, to measure the gap to the next batch.
+
+    Batches must arrive in rising `seq`. One that would put a row before a stored row of the same
+    learner and day stops the stream, and changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self.table("daily_time", *LEARNER_DAY)
+        self.output = self.table("daily_time", *LEARNER_DAY, partition_by=["event_day"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        by_day = daily_gaps(batch).groupBy(*LEARNER_DAY)
-        days = by_day.agg(
-            F.min_by("event_time", "seq").alias("first_time"),
-            F.max_by("event_time", "seq").alias("last_time"),
-            F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
-            F.lit(None).cast("bigint").alias("old_seconds"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        if self.output.exists():
-            days = self._continue_stored_days(checkpoint(days))
-        self.output.upsert(days.drop("first_time"), batch_id)
+        new = checkpoint(day_summaries(batch))
+        stored = self.output.read(on_days_of(new)) if self.output.exists() else new.limit(0)
+        complaint = F.format_string("seq must rise, but fell for learner %s", "learner_id")
+        checked = F.when(F.col("in_order"), F.col("day_seconds")).otherwise(F.raise_error(complaint))
+        days = continue_days(new, stored).withColumn("day_seconds", checked).drop("in_order")
+        self.output.upsert(days.hint("rebalance", "event_day"), batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read().select(*LEARNER_DAY, "day_seconds")
 
-    def gains(self, batch_id: int) -> DataFrame:
-        """The `seconds` and `days` that the latest batch added to each of its learners' days."""
-        changed = self.output.last_written().where(F.col("batch_id") == batch_id)
-        return changed.select(
-            "learner_id",
-            (F.col("day_seconds") - F.zeroifnull("old_seconds")).alias("seconds"),
-            F.col("old_seconds").isNull().cast("bigint").alias("days"),
-        )
-
-    def _continue_stored_days(self, days: DataFrame) -> DataFrame:
-        """Add a day's stored seconds, and the gap from its stored last row to the batch's first."""
-        stored = self.output.read(only=on_days_of(days)).select(
-            *LEARNER_DAY,
-            F.col("last_time").alias("old_time"),
-            F.col("day_seconds").alias("old_seconds"),
-        )
-        bridge = clock.wrapped_seconds_between(F.col("old_time"), F.col("first_time"))
-        total = F.zeroifnull("old_seconds") + clock.working_seconds(bridge) + F.col("day_seconds")
-        continued = days.drop("old_seconds").join(stored, list(LEARNER_DAY), "left")
-        return continued.withColumn("day_seconds", total).select(*days.columns)
+    def gains(self) -> DataFrame:
+        """The `seconds` that the latest batch added to each of its learners' days."""
+        gained = F.col("day_seconds") - F.zeroifnull("old_seconds")
+        return self.output.last_written().select("learner_id", gained.alias("seconds"))
 
 
 class FeatureStream(LogStreamJob):
-    """The sixteen features of every learner, from running tallies and daily times."""
+    """The sixteen features of every learner, from running totals and daily times."""
+
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = DailyTimeStream(spark, folder)
-        self.tallies = self.table("tallies", "learner_id")
         self.output = self.table("features", "learner_id")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.upsert(self.absorb(batch, batch_id, learners_in(batch)), batch_id)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The actions themselves, and beside them the new `totals` of each learner who has one.
+
+        A learner's state holds a set of dates and one of labels, which the calendar and the
+        platform's vocabulary bound.
+        """
+        actions = attributed(super().transform(stream))
+        totals = F.struct(
+            *action_totals(),
+            *PLATFORM_LABELS.counts().values(),
+            F.size(F.collect_set(F.to_date("event_time"))).cast("bigint").alias("days"),
+            F.size(F.collect_set("event_name")).cast("bigint").alias("distinct_events"),
+        )
+        learners = actions.groupBy("learner_id").agg(totals.alias("totals"))
+        return actions.unionByName(learners, allowMissingColumns=True)
 
-    def absorb(self, batch: DataFrame, batch_id: int, learners: DataFrame) -> DataFrame:
-        """Add a batch to the summaries, and return the features of the touched `learners`."""
-        self.days.apply_batch(batch, batch_id)
-        gains = self.days.gains(batch_id)
-        parts = tally_actions(batch).unionByName(gains, allowMissingColumns=True)
-        if self.tallies.exists():
-            parts = parts.unionByName(self.tallies.read(only=learners))
-        self.tallies.upsert(merge_tallies(parts), batch_id)
-        return features_from_tallies(self.tallies.last_written())
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.days.apply_batch(batch.where(F.isnull("totals")), batch_id)
+        totals = batch.where(F.isnotnull("totals")).select("learner_id", "totals.*")
+        seconds = self.days.gains()
+        if self.output.exists():
+            stored = self.output.read(broadcast_if_few(totals.select("learner_id")))
+            seconds = seconds.union(stored.select("learner_id", "total_seconds"))
+        seconds = seconds.groupBy("learner_id").agg(F.sum("seconds").alias("seconds"))
+        self.output.upsert(features_from_totals(totals.join(seconds, "learner_id")), batch_id)
 
 
 class SessionStream(LogStreamJob):
-    """Study sessions. A late action can extend one or join two, so a learner's are merged anew."""
+    """Study sessions, stored by the day on which they end.
+
+    A late action can extend a session or join two. Only those are written again.
+    """
+
+    _KEY = ["learner_id", "session_start", "end_day"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self.table("sessions", "learner_id")
+        self.output = self.table("sessions", *self._KEY, partition_by=["end_day"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spans = session_fragments(batch)
-        if self.output.exists():
-            stored = self.output.read(only=learners_in(batch))
-            spans = spans.unionByName(stored.select(*spans.columns))
-        self.output.upsert(merge_spans(spans), batch_id)
+        spans = checkpoint(session_fragments(batch))
+        if not self.output.exists():
+            self.output.upsert(self._merged(spans).hint("rebalance", "end_day"), batch_id)
+            return
+        reach = F.min("session_start") - F.make_dt_interval(secs=F.lit(clock.PAUSE_SECONDS))
+        [(first_day,)] = spans.agg(F.unix_date(F.to_date(reach))).collect()
+        recent = F.col("end_day") >= F.date_from_unix_date(F.lit(first_day))
+        stored = checkpoint(self.output.read(recent, learners_in(spans)))
+        merged = checkpoint(self._merged(spans.unionByName(stored.select(*spans.columns))))
+        changed = merged.join(stored, [*self._KEY, "action_count"], "left_anti")
+        superseded = stored.join(merged, self._KEY, "left_anti")
+        self.output.upsert(changed.select(*merged.columns), batch_id, removed=superseded)
+
+    def result(self) -> DataFrame:
+        return self.output.read().drop("end_day")
+
+    @staticmethod
+    def _merged(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans).withColumn("end_day", F.to_date("session_end"))
 
 
 class HourlyActivityStream(StreamJob):
@@ -133,7 +149,7 @@ class HourlyActivityStream(StreamJob):
         visits = checkpoint(self._visits_in(batch))
         parts = visits.drop("learner_id")
         if self.output.exists():
-            parts = parts.unionByName(self.output.read(only=visits.select("hour_start").distinct()))
+            parts = parts.unionByName(self.output.read(visits.select("hour_start").distinct()))
         totals = (F.sum(name).alias(name) for name in parts.columns if name != "hour_start")
         # Counts go first: with the visits stored and the counts not, a retry would find none new.
         self.output.upsert(parts.groupBy("hour_start").agg(*totals), batch_id)
@@ -149,7 +165,7 @@ class HourlyActivityStream(StreamJob):
         )
         is_new = F.col("learner_id").isNotNull()
         if self.visits.exists():
-            seen = self.visits.read(only=since_first_day(batch, "hour_start"))
+            seen = self.visits.read(since_first_day(batch, "hour_start"))
             visits = visits.join(seen.withColumn("seen", F.lit(1)), list(self.visits.key), "left")
             is_new &= F.col("seen").isNull()
         return visits.withColumn("learner_count", is_new.cast("int")).drop("seen")

@@ -1,28 +1,44 @@
 """Loading log exports as they land in a folder."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradecast import storage
 from gradecast.jobs.ingest import LoadedExports
-from gradecast.sources.csv_files import CsvFolder
+from gradecast.sources.csv_files import CsvFiles
 from gradecast.sources.exports import read_log_records
+from gradecast.sources.listing import identified, list_files
+from gradecast.storage import checkpoint
 from gradecast.streaming.job import ANY_FILE_AGE, StreamJob
 
+# The last number in a name. A dash is its sign only at the very start.
+LAST_NUMBER = r"(^-\d+|\d+)\D*$"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# This also bounds the list of names that a batch collects.
+# This also bounds the list of paths that a batch collects.
 FILES_PER_BATCH = 20_000
 
 
 class LogExportStream(StreamJob):
     """Appends the records of each CSV file in `inbox` once, by the rules of the batch load.
 
-    Files must appear whole, for example by a rename.
+    Files must appear whole, for example by a rename, and may land in any order. `id_pattern` finds
+    each one's id in its name. A file without one, or with one that is taken, is quarantined.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inbox: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        inbox: str,
+        time_pattern: str | None = None,
+        id_pattern: str | None = None,
+    ):
         super().__init__(spark, folder)
-        self.inbox = inbox
+        self.inbox, self.time_pattern = inbox, time_pattern
+        self.id_pattern = id_pattern or LAST_NUMBER
         self.loaded = LoadedExports(spark, f"{folder}/log")
         self.output = self.loaded.table
 
@@ -33,17 +49,21 @@ class LogExportStream(StreamJob):
         return reader.options(**options).load(self.inbox).select("path", "length")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed = {path.rpartition("/")[2]: size for path, size in batch.collect()}
-        self.loaded.append(read_log_records(CsvFolder(self.spark, self.inbox, landed)), batch_id)
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
+        name = F.substring_index("path", "/", -1).alias("file_name")
+        self._load(paths, batch.select(name, F.col("length").alias("size")), batch_id)
 
     def quarantine_empty_files(self) -> None:
         """Record the files of zero bytes, which a stream never sees. Call this between runs."""
-        sizes = storage.list_folder(self.spark, self.inbox)
-        empty = {name: size for name, size in sizes.items() if size == 0}
-        records = read_log_records(CsvFolder(self.spark, self.inbox, empty))
+        empty = list_files(self.spark, self.inbox).where(F.col("size") == 0)
         if self.output.exists():
-            records = records.join(self.loaded.rejected_files(), "file_id", "left_anti")
-        self.loaded.append(records)
+            empty = empty.join(self.loaded.files(), "file_name", "left_anti")
+        self._load([], empty)
 
     def result(self) -> DataFrame:
         return self.loaded.accepted()
+
+    def _load(self, paths: list[str], landed: DataFrame, batch_id: int | None = None) -> None:
+        taken = self.loaded.files() if self.output.exists() else None
+        files = CsvFiles(paths, checkpoint(identified(landed, self.id_pattern, taken)))
+        self.loaded.append(read_log_records(files, self.time_pattern), batch_id)

@@ -31,6 +31,8 @@ class ModellingTableStream(StreamJob):
     one query, and a learner's rows are rebuilt whenever either brings news of them.
     """
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.features = FeatureStream(spark, folder)
@@ -44,6 +46,7 @@ class ModellingTableStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_grade = F.col("grade").isNotNull()
         self.grades.append(batch.where(is_grade).select("learner_id", "grade"), batch_id)
+        self.features.apply_batch(batch.where(~is_grade), batch_id)
         learners = learners_in(batch)
-        features = self.features.absorb(batch.where(~is_grade), batch_id, learners)
-        self.output.upsert(attach_grades(features, self.grades.read(only=learners)), batch_id)
+        rows = attach_grades(self.features.output.read(learners), self.grades.read(learners))
+        self.output.upsert(rows, batch_id)

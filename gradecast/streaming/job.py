@@ -6,6 +6,7 @@ skipped by the tables that have it and completed by those that don't.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,12 +17,20 @@ from gradecast.storage import checkpoint
 
 # By default a stream passes over a file whose modification time is a week behind the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+BATCH_BYTES = 8 * 2**30
 
 
-def watch_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files, or folders of them, that are moved into `inbox`."""
+def watch_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files, or folders of them, that are moved into `inbox`.
+
+    A backlog is worked off `batch_bytes` at a time, oldest files first, so a failure repeats no
+    more than that. With None, a batch takes all files that have landed.
+    """
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
-    return reader.parquet(inbox)
+    return reader.options(**limit).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -59,8 +68,8 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of the transformed stream to the job's tables."""
 
-    def table(self, name: str, *key: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key)
+    def table(self, name: str, *key: str, partition_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", key, partition_by)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The state store advances only when a batch is read, which a skipped write wouldn't do."""

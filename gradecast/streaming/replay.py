@@ -61,7 +61,10 @@ def replay_archive(deliveries: list[DataFrame], folder: str) -> DataFrame:
 
 
 def _stage(deliveries: list[DataFrame], inbox: str) -> DataFrame:
-    """Write the deliveries beside `inbox`, and return the stream of what lands in it."""
+    """Write the deliveries beside `inbox`, and return the stream of what lands in it.
+
+    The files of a delivery are in no order, so it has to stay one batch.
+    """
     spark = deliveries[0].sparkSession
     writes = [
         partial(rows.write.parquet, f"{inbox}-waiting/{number}")
@@ -69,4 +72,4 @@ def _stage(deliveries: list[DataFrame], inbox: str) -> DataFrame:
     ]
     run_together(spark, writes)
     storage.make_folder(spark, inbox)
-    return watch_inbox(spark, inbox, deliveries[0].schema)
+    return watch_inbox(spark, inbox, deliveries[0].schema, batch_bytes=None)

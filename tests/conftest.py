@@ -8,9 +8,23 @@ from gradecast.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force import Design
 
+BULKY_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def event_log(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(event_log):
     """A zone with daylight saving shows up any dependence on the session's time zone."""
     session = build_session(
         {
@@ -20,6 +34,12 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Paris",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": event_log.as_uri(),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            # The tests need only finished stages and jobs, and the other events are bulky.
+            "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
         }
     )
     session.sparkContext.setLogLevel("ERROR")

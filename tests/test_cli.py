@@ -23,7 +23,7 @@ def test_a_query_is_stored(spark, small_tables, tmp_path):
 def test_sessions_follow_an_inbox(spark, small_tables, tmp_path):
     activity_log(spark, small_tables).write.parquet(f"{tmp_path}/inbox/first")
     cli.main(["stream", "sessions", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/job"])
-    sessions = Table(spark, f"{tmp_path}/job/sessions").read()
+    sessions = Table(spark, f"{tmp_path}/job/sessions").read().drop("end_day")
     assert_same_rows(sessions, activity.study_sessions(spark, small_tables))
 
 
@@ -42,4 +42,4 @@ def test_each_export_is_loaded_or_quarantined_once(spark, tmp_path):
     loaded = LoadedExports(spark, f"{tmp_path}/job/log")
     assert_same_rows(loaded.accepted().select("file_id", "learner_id"), [(8, "b"), (9, "a")])
     rejected = [(7, 0, "empty_file"), (9, 2, "unreadable_time")]
-    assert_same_rows(loaded.quarantine().drop("text"), rejected)
+    assert_same_rows(loaded.quarantine().drop("text", "file_name"), rejected)

@@ -8,7 +8,7 @@ import pytest
 from gradecast.jobs.ingest import load_grades, load_logs
 from gradecast.plans import files, modelling, streams
 from gradecast.sources import csv_files
-from gradecast.sources.archive import unpack_archive
+from gradecast.sources.archive import ARCHIVE_IDS, unpack_archive
 from gradecast.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_tables import write_tables
@@ -86,8 +86,9 @@ def test_loading_on_a_file_system_that_only_spark_can_reach(spark, awkward_table
     mount = "fs.viewfs.mounttable.tests.link./data"
     spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     archive = read_table(spark, awkward_tables, "log_files")
-    folder = unpack_archive(archive, "viewfs://tests/data/exports")
-    loaded = load_logs(spark, folder, "viewfs://tests/data/table")
+    unpack_archive(archive, f"{tmp_path}/exports")
+    paths = "viewfs://tests/data/exports", "viewfs://tests/data/table"
+    loaded = load_logs(spark, *paths, id_pattern=ARCHIVE_IDS)
     assert_same_rows(loaded.accepted(), expected_log(awkward_tables))
     assert loaded.rejected_files().count() == 4
 
@@ -101,7 +102,7 @@ def test_rejected_log_files_and_records_are_quarantined_with_their_text(spark, t
     loaded = load_logs(spark, str(tmp_path), str(tmp_path / "_table"))
     assert_same_rows(loaded.accepted(), [(1, 3, None, "a", None, None, "x")])
     assert_same_rows(
-        loaded.quarantine(),
+        loaded.quarantine().drop("file_name"),
         [
             (1, 1, "unreadable_time", "soon,a,x"),
             (1, 2, "too_many_fields", ",a,x,y"),
@@ -123,9 +124,9 @@ def test_a_single_file_with_its_own_time_pattern(spark, tmp_path):
 
 def test_rejected_grades_have_reasons(spark, awkward_tables, tmp_path):
     folder = unpack_archive(read_table(spark, awkward_tables, "grade_files"), f"{tmp_path}/in")
-    loaded = load_grades(spark, folder, f"{tmp_path}/table")
+    loaded = load_grades(spark, folder, f"{tmp_path}/table", ARCHIVE_IDS)
     rejected = [(0, "empty_file", None), (1, "missing_column", "pseudo,grade")]
-    assert_same_rows(loaded.rejected_files(), rejected)
+    assert_same_rows(loaded.rejected_files().drop("file_name"), rejected)
     assert Counter(row.reason for row in loaded.quarantine().collect()) == {
         "empty_file": 1,
         "missing_column": 2,
@@ -163,8 +164,15 @@ def test_a_missing_folder_is_an_error(spark, tmp_path, load):
         load(spark, f"{tmp_path}/nowhere", f"{tmp_path}/table")
 
 
-def test_files_without_a_clear_order_are_an_error(spark, tmp_path):
-    for name in ("north_1.csv", "south_1.csv"):
-        (tmp_path / name).write_text(HEADER)
-    with pytest.raises(ValueError, match="no other file"):
-        load_logs(spark, str(tmp_path), f"{tmp_path}/_table")
+@pytest.mark.parametrize(
+    ("names", "id_pattern"),
+    [
+        (["log_2024-1-9", "log_2024-1-10", "log_2024-2-1", "maths", "physics"], None),
+        (["week 9 part 1", "week 8 part 02", "day 7 part 3"], r"part (\d+)"),
+    ],
+)
+def test_files_go_by_name_or_by_the_given_pattern(spark, tmp_path, names, id_pattern):
+    for name in names:
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER},{name},x")
+    loaded = load_logs(spark, str(tmp_path), f"{tmp_path}/_table", id_pattern=id_pattern)
+    assert_same_rows(loaded.accepted().select("file_id", "learner_id"), enumerate(names, start=1))

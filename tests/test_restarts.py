@@ -7,16 +7,19 @@ from pyspark.errors import StreamingQueryException
 
 from gradecast import storage
 from gradecast.jobs import refresh
+from gradecast.operators.features import learner_features
 from gradecast.operators.frames import summary_frame
 from gradecast.operators.gaps import CLOCK_ORDER, daily_time
-from gradecast.plans import activity, incremental, modelling, streams
+from gradecast.plans import activity, incremental, modelling, predictions, streams
 from gradecast.plans.common import activity_log, current_model
 from gradecast.sources import versioned
 from gradecast.sources.tables import SCHEMAS, read_table
 from gradecast.sources.versioned import Table
 from gradecast.streaming.activity import FeatureStream, HourlyActivityStream, SessionStream
+from gradecast.streaming.exports import LogExportStream
 from gradecast.streaming.grades import LatestGradeStream, ModellingTableStream
 from gradecast.streaming.job import watch_inbox
+from gradecast.streaming.predictions import LearnerPredictionStream, RequestScoreStream
 from gradecast.streaming.replay import in_any_order, in_log_order, replay
 from tests.helpers import assert_same_rows, make_log, run_sql
 
@@ -50,7 +53,7 @@ def pairs(spark, *rows):
 
 
 def test_upserts_replace_a_keys_rows_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(versioned, "MERGE_WIDTH", 2)
     table = Table(spark, str(tmp_path), key=["id"])
     expected = []
     steps = [[(1, "a"), (1, "a"), (2, "a"), (None, "a")], [(1, "b"), (3, "b")], [], [(None, "d")]]
@@ -58,7 +61,7 @@ def test_upserts_replace_a_keys_rows_before_and_after_compaction(spark, tmp_path
         table.upsert(pairs(spark, *rows))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_same_rows(Table(spark, str(tmp_path)).read(), expected)
-    assert [folder[-1] for folder in table.superseded_folders()] == ["3", "2", "1"]
+    assert [folder[-1] for folder in table.superseded_folders()] == ["5", "4", "3", "2"]
 
 
 def test_unfinished_and_repeated_writes_do_not_count(spark, tmp_path, fail_commit):
@@ -72,6 +75,64 @@ def test_unfinished_and_repeated_writes_do_not_count(spark, tmp_path, fail_commi
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+def test_many_changes_leave_few_folders_and_the_first_load_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_WIDTH", 3)
+    table = Table(spark, str(tmp_path), key=["id"]).replace(pairs(spark, (0, "a"), (-1, "gone")))
+    for batch in range(1, 10):
+        removed = pairs(spark, (-batch, None))
+        table.upsert(pairs(spark, (batch % 4 + 1, str(batch))), batch, removed)
+    assert_same_rows(table.read(), [(0, "a"), (1, "8"), (2, "9"), (3, "6"), (4, "7")])
+    assert_same_rows(table.last_written(), [(2, "9")])
+    folders = sorted({path.split("/")[-2] for path in table.read().inputFiles()})
+    assert folders == ["version=0000000001", "version=0000000014"]
+
+
+def test_deliveries_may_come_in_any_order_but_not_change(spark, tmp_path):
+    times = ["10:00:00", "10:01:00", "10:04:30", "10:09:00"]
+    parts = [make_log(spark, [(1, f"2024-01-01 {time}", None)], seq) for seq, time in enumerate(times)]
+    log = refresh.StoredLog(spark, f"{tmp_path}/log")
+    features = refresh.StoredFeatures(spark, f"{tmp_path}/features")
+    log.create(parts[0])
+    features.create(parts[0])
+    for number in (2, 1, 2):
+        delivery = log.merge(number, parts[number])
+        refreshed = features.refresh(delivery)
+    assert_same_rows(delivery.merged_log.select("seq"), [(0,), (1,), (2,)])
+    assert_same_rows(refreshed.select("action_count", "total_seconds", "active_days"), [(3, 270, 1)])
+    for change in (lambda: log.merge(1, parts[3]), lambda: log.create(parts[3])):
+        with pytest.raises(ValueError, match="new number"):
+            change()
+
+
+def test_each_backfill_writes_only_its_own_day(spark, tmp_path):
+    days = [f"2024-01-{day:02d}" for day in range(1, 13)]
+    log = make_log(spark, [(1, f"{day} 10:00:00", None) for day in days])
+    late = make_log(spark, [(1, f"{day} 10:01:00", None) for day in days], first_seq=101)
+    stored = refresh.StoredDailyTime(spark, str(tmp_path))
+    stored.create(log)
+    for number, day in enumerate(days, start=1):
+        merged = log.union(late.where(late.seq <= 100 + number))
+        stored.backfill(refresh.Delivery(number, late.where(late.seq == 100 + number), merged))
+        newest = max(tmp_path.glob("days/version=*"))
+        assert [folder.name for folder in newest.glob("event*")] == [f"event_day={day}"]
+    assert [row.day_seconds for row in stored.table.read().collect()] == [60] * 12
+
+
+def test_a_refresh_survives_a_stop_and_never_reads_the_old_log(spark, tmp_path, fail_commit):
+    log = make_log(spark, [(1, "2024-01-01 10:00", "x"), (1, "2024-01-02 10:00", "x"), (2, None, "x")])
+    new = make_log(spark, [(1, "2024-01-02 10:02", "y"), (2, "2024-01-03 08:00", "x")], first_seq=9)
+    stored = refresh.StoredFeatures(spark, str(tmp_path))
+    stored.create(log)
+    fail_commit("days/")
+    with pytest.raises(InterruptedError):
+        stored.refresh(refresh.Delivery(1, new, merged_log=None))
+    with pytest.raises(RuntimeError, match="Delivery 1 stopped midway"):
+        stored.refresh(refresh.Delivery(2, new.limit(0), merged_log=None))
+    refreshed = stored.refresh(refresh.Delivery(1, new, merged_log=None))
+    assert_same_rows(refreshed.drop("change_kind"), learner_features(log.union(new)))
+    assert stored.days.last_written().count() == 2
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, awkward_tables, log, delivery, tmp_path):
     stored = refresh.StoredLog(spark, str(tmp_path))
     sent = read_table(spark, awkward_tables, "activity_log_delta")
@@ -132,10 +193,17 @@ def test_older_and_repeated_corrections_change_nothing(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job_type", "sources", "failing_tables", "statement"),
     [
-        (FeatureStream, ["activity_log"], ["tallies", "features"], activity.LEARNER_FEATURES_SQL),
+        (FeatureStream, ["activity_log"], ["daily_time", "features"], activity.LEARNER_FEATURES_SQL),
         (SessionStream, ["activity_log"], ["sessions"], activity.STUDY_SESSIONS_SQL),
         (HourlyActivityStream, ["activity_log"], ["visits"], streams.HOURLY_ACTIVITY_SQL),
         (LatestGradeStream, ["grade_updates"], ["latest_grades"], incremental.LATEST_GRADES_SQL),
+        (RequestScoreStream, ["scoring_requests"], ["predictions"], predictions.SCORE_REQUESTS_SQL),
+        (
+            LearnerPredictionStream,
+            ["activity_log"],
+            ["predictions"],
+            incremental.LEARNER_PREDICTIONS_SQL,
+        ),
         (
             ModellingTableStream,
             ["activity_log", "raw_grades"],
@@ -143,7 +211,7 @@ def test_older_and_repeated_corrections_change_nothing(spark, tmp_path):
             modelling.MODELLING_TABLE_SQL,
         ),
     ],
-    ids=["features", "sessions", "hourly activity", "latest grades", "modelling table"],
+    ids=["features", "sessions", "hours", "grades", "requests", "learners", "modelling table"],
 )
 def test_a_stream_that_fails_inside_a_batch(
     spark, awkward_tables, tmp_path, fail_commit, job_type, sources, failing_tables, statement
@@ -159,14 +227,15 @@ def test_a_stream_that_fails_inside_a_batch(
 
     def run():
         inputs = [watch_inbox(spark, f"{tmp_path}/{name}", SCHEMAS[name]) for name in sources]
-        job = Flaky(spark, f"{tmp_path}/job")
+        model = [current_model(spark, awkward_tables)] if "predictions" in failing_tables else []
+        job = Flaky(spark, f"{tmp_path}/job", *model)
         job.start(*inputs).awaitTermination()
         return job.result()
 
     for number in range(3):
         for name in sources:
             rows = read_table(spark, awkward_tables, name)
-            cut = in_log_order(rows) if "seq" in rows.columns else in_any_order(rows, rows.grade)
+            cut = in_log_order(rows) if "seq" in rows.columns else in_any_order(rows, rows[-1])
             cut[number].write.mode("append").parquet(f"{tmp_path}/{name}")
         for table in [*failing_tables, "none"] if number == 1 else []:
             fail_commit(f"job/{table}/")
@@ -179,7 +248,7 @@ def test_a_stream_that_fails_inside_a_batch(
 def test_features_over_many_batches_and_compactions(
     spark, awkward_tables, log, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr(versioned, "MERGE_WIDTH", 2)
     features = replay(FeatureStream(spark, str(tmp_path)), in_log_order(log, deliveries=6))
     assert_same_rows(features, run_sql(activity.LEARNER_FEATURES_SQL, awkward_tables)[1])
 
@@ -189,3 +258,43 @@ def test_a_late_action_joins_two_streamed_sessions(spark, tmp_path):
     late = make_log(spark, [(1, "2024-01-02 00:00:00", "Fichier déposé")], first_seq=3)
     sessions = replay(SessionStream(spark, str(tmp_path)), [early, early.limit(0), late])
     assert_same_rows(sessions.drop("session_start", "session_end"), [(1, 480.0, 3, 1)])
+
+
+def test_an_action_rewrites_only_the_sessions_next_to_it(spark, tmp_path):
+    times = itertools.product(range(1, 6), range(10, 20))
+    history = make_log(spark, [(1, f"2024-01-0{day} {hour}:00:00", None) for day, hour in times])
+    late = make_log(spark, [(1, "2024-01-03 11:58:00", None)], first_seq=100)
+    job = SessionStream(spark, str(tmp_path))
+    assert replay(job, [history, late]).count() == 50
+    assert_same_rows(job.output.last_written().select("duration_seconds"), [(120.0,)])
+
+
+def test_batches_in_falling_seq_are_an_error(spark, tmp_path):
+    log = make_log(spark, [(1, "2024-01-01 10:00:00", None), (1, "2024-01-01 10:01:00", None)])
+    with pytest.raises(StreamingQueryException, match="seq must rise"):
+        replay(FeatureStream(spark, str(tmp_path)), [log.where("seq = 2"), log.where("seq = 1")])
+
+
+def test_the_export_stream_survives_a_stop_and_clashing_names(spark, tmp_path, fail_commit):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = LogExportStream(spark, f"{tmp_path}/job", str(inbox), time_pattern="dd/MM/yy HH:mm")
+
+    def land(*names):
+        # Exports made up for the test.
+        for name in names:
+            (inbox / f"{name}.csv").write_text(f"heure,pseudo,evenement\n31/01/24 09:30,{name},x")
+        job.start(job.watch()).awaitTermination()
+
+    land("north_1", "south_1", "unnumbered")
+    fail_commit("job/log/")
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        land("east_1", "west [2]")
+    land()
+    loaded = job.result().selectExpr("file_id", "learner_id", "hour(event_time)")
+    assert_same_rows(loaded, [(1, "north_1", 9), (2, "west [2]", 9)])
+    assert dict(job.loaded.rejected_files().select("file_name", "reason").collect()) == {
+        "south_1.csv": "repeated_file_id",
+        "east_1.csv": "repeated_file_id",
+        "unnumbered.csv": "no_file_id",
+    }

@@ -1,5 +1,6 @@
 """Hot keys are split, plans have the intended shape, and working data stays on shared storage."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -10,14 +11,15 @@ from gradecast import storage
 from gradecast.operators import joins, ordering
 from gradecast.operators.grades import attach_grades
 from gradecast.operators.split import split_rows
-from gradecast.plans import activity, predictions
-from tests.helpers import assert_same_rows, physical_plan
+from gradecast.plans import activity, audits, predictions
+from gradecast.plans.common import activity_log
+from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have one key, another third a null key, and values have gaps."""
-    return spark.range(6_000).selectExpr(
+    return spark.range(6_000, numPartitions=8).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'gu\"est é' WHEN 1 THEN string(id % 400) END AS key",
         "xxhash64(id) AS position",
         "if(id % 7 = 0, NULL, xxhash64(id, 1) % 1000) AS value",
@@ -102,6 +104,41 @@ def test_features_take_one_narrow_scan_and_one_window(spark, small_tables):
     assert "context" not in plan
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, awkward_tables, tmp_path_factory):
+    """The awkward log, whose shared account is hot, in 64 files."""
+    folder = tmp_path_factory.mktemp("many files")
+    log = activity_log(spark, awkward_tables).repartitionByRange(64, "seq")
+    log.write.parquet(f"{folder}/activity_log.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement", "scans"),
+    [
+        (activity.learner_features, activity.LEARNER_FEATURES_SQL, 1),
+        (activity.daily_time, activity.DAILY_TIME_SQL, 1),
+        (activity.event_gaps, activity.EVENT_GAPS_SQL, 1),
+        (audits.log_quality_by_day, audits.LOG_QUALITY_BY_DAY_SQL, 2),
+    ],
+    ids=["features", "daily time", "event gaps", "quality"],
+)
+def test_beyond_its_scans_a_query_reads_only_a_few_files(
+    spark, event_log, awkward_tables, many_files, settings, query, statement, scans
+):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    with next(event_log.glob("local*")).open() as log:
+        log.seek(0, 2)
+        assert_same_rows(query(spark, many_files), run_sql(statement, awkward_tables)[1])
+        listeners.waitUntilEmpty()
+        stages = [json.loads(line) for line in log if "SparkListenerStageCompleted" in line]
+    counters = [counter for stage in stages for counter in stage["Stage Info"]["Accumulables"]]
+    read = sum(one["Value"] for one in counters if one["Name"].endswith("input.recordsRead"))
+    assert scans < read / activity_log(spark, many_files).count() < scans + 0.15
+
+
 def test_the_label_filter_reaches_the_scan(spark, small_tables):
     plan = physical_plan(activity.assignment_submissions(spark, small_tables))
     assert "EqualTo(event_name," in plan
