@@ -1,5 +1,7 @@
 """Comparing, saving and applying models, and the jobs that do so from raw exports."""
 
+from hashlib import md5
+
 import numpy as np
 import pytest
 
@@ -166,7 +168,7 @@ def test_training_and_scoring_from_raw_exports(spark, medium_tables, tmp_path):
         for name in ("log_files", "grade_files")
     )
     model_path, output = f"{tmp_path}/model", f"{tmp_path}/output"
-    [best] = train(spark, logs, grades, model_path, output, QUICK).where("is_best").collect()
+    [best] = train(spark, logs, grades, model_path, output).where("is_best").collect()
     requests = f"{medium_tables}/scoring_requests.parquet"
     cli.main(["score", "--requests", requests, "--model", model_path, "--output", output])
 
@@ -174,6 +176,10 @@ def test_training_and_scoring_from_raw_exports(spark, medium_tables, tmp_path):
         return Table(spark, f"{output}/{name}").read()
 
     rows = TrainingSet.of(stored("modelling_table")).rows
+    graded = stored("modelling_table").select("learner_id", "grade").collect()
+    graded.sort(key=lambda row: (md5(f"42:{row.learner_id}".encode()).hexdigest(), row.grade))
+    tested = stored("test_predictions").where("model = 'boosted_trees'")
+    assert_same_rows(tested.select("learner_id", "grade"), graded[: -(-3 * len(graded) // 10)])
     assert score_model(load_model(spark, model_path), rows).rmse == pytest.approx(best.rmse)
     scored = stored("predictions").collect()
     assert {row.model for row in scored} == {best.model}
@@ -183,8 +189,8 @@ def test_training_and_scoring_from_raw_exports(spark, medium_tables, tmp_path):
         "preview": 5,
         "feature_correlation": 289,
         "input_correlation": 49,
-        "test_predictions": len(QUICK) * best.test_rows,
-        "leaderboard": len(QUICK),
+        "test_predictions": 12 * best.test_rows,
+        "leaderboard": 12,
         "predictions": spark.read.parquet(requests).count(),
         "surfaces": 900 * sum(row.is_valid for row in scored),
     }
