@@ -1,7 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Sets are compared in tiles that each hold one band of sizes. Bitmap signatures rule out most pairs of
-a tile by bit counts, and only the remaining texts are fetched to intersect their sorted shingles.
+Sets are compared in tiles that each hold one band of sizes. Bitmap signatures rule out most pairs
+of a tile by bit counts, and only the remaining texts are fetched to intersect their sorted
+shingles.
 
 Tiling a whole band would be quadratic, so a tile takes only sets that share a key. Two rounds run:
 
@@ -14,8 +15,7 @@ Tiling a whole band would be quadratic, so a tile takes only sets that share a k
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,9 @@ from gradecast.operators.joins import broadcast_if_few, skew_join
 from gradecast.storage import checkpoint
 
 BLOCK_BYTES = 2 << 20
-BLOCK_SETS = 500
+BLOCK_SETS = 256
 MIN_HASHES = 3
 _FREQUENCY_SLOTS = 1 << 21
-_MEMBER = ["node", "label", "limit"]
 
 
 def jaccard_components(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -76,10 +75,12 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
                 F.col("digest").alias(digest), F.struct("represents", "lowest_id").alias(keeper)
             )
         )
-    rows = documents.withColumn(digest, _digest()).join(broadcast_if_few(in_groups), digest, "left")
+    rows = documents.withColumn(digest, _digest())
+    in_groups = broadcast_if_few(in_groups)
     chosen = F.col(keeper)["represents"] & F.col(keeper)["lowest_id"].eqNullSafe(F.col("doc_id"))
-    kept = rows.where(F.col(keeper).isNull() | chosen)
-    return kept.dropDuplicates(["doc_id", digest]).drop(digest, keeper)
+    one_each = skew_join(rows, in_groups, [digest]).where(chosen).dropDuplicates([digest])
+    alone = rows.join(in_groups, digest, "left_anti")
+    return alone.drop(digest).union(one_each.drop(digest, keeper))
 
 
 def _digest() -> Column:
@@ -94,35 +95,26 @@ def _group_texts(documents: DataFrame, width: int, threshold: float, store: Stor
     texts = documents.withColumn("digest", _digest())
     sketches = store(_sketch(texts, width, exact))
 
-    def links_among(members: DataFrame, complete: bool) -> DataFrame:
-        tiles = _tiles(_in_bands(members, exact), complete)
-        return _verify(store(_screen(tiles, sketches, exact)), texts, width, exact)
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return _verify(store(_screen(tiles, exact)), texts, width, exact)
 
-    by_min_hash = sketches.withColumns(
-        {"label": F.col("node"), "limit": F.col("size"), "key": F.explode("min_hashes")}
-    )
-    labels = components(links_among(by_min_hash, complete=False), store)
-    by_prefix = _contested_prefixes(_with_labels(sketches, labels), store)
-    missing = links_among(by_prefix, complete=True)
+    labels = components(links_in(_min_hash_tiles(sketches, exact)), store)
+    missing = links_in(_prefix_tiles(sketches, labels, exact))
     labels = components(missing.unionByName(labels.withColumnRenamed("label", "other")), store)
 
-    labelled = _with_labels(sketches, labels)
-    first = F.struct(F.isnull("first_id"), "first_id", "digest")
-    lowest = labelled.groupBy("label").agg(F.min(first).alias("lowest"))
-    return skew_join(labelled, lowest, ["label"]).select(
+    labelled = sketches.join(broadcast_if_few(labels), "node", "left")
+    own = F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest")
+    firsts = store(labelled.dropna(subset="label").groupBy("label").agg(F.min(own).alias("first")))
+    first = F.coalesce("first", own)
+    return labelled.join(broadcast_if_few(firsts), "label", "left").select(
         "digest",
         "size",
         "copies",
-        F.col("lowest.first_id").alias("lowest_id"),
-        (F.col("lowest.digest") == F.col("digest")).alias("represents"),
+        first["first_id"].alias("lowest_id"),
+        (first["digest"] == F.col("digest")).alias("represents"),
     )
 
 
-def _with_labels(sketches: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = sketches.join(broadcast_if_few(labels), "node", "left")
-    return labelled.withColumn("label", F.coalesce("label", "node"))
-
-
 def _sketch(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One `node` per distinct text with words: its `size`, `bitmap`, `min_hashes` and `prefix`."""
     frequency = Shared(texts.sparkSession, _frequency_classes(texts, width))
@@ -193,115 +185,119 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(array) for array in arrays]), values)
 
 
-def _contested_prefixes(labelled: DataFrame, store: Store) -> DataFrame:
-    """Each set under those keys of its prefix that a set with another label has too.
-
-    Sets whose first common shingle is this key share at most the `limit` shingles from there on.
-    """
-    postings = labelled.select("*", F.posexplode("prefix").alias("position", "key")).select(
-        "key", "node", "label", "size", "bytes", (F.col("size") - F.col("position")).alias("limit")
+def _min_hash_tiles(sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each block of a key is a tile. The salt differs between keys, so the blocks still connect."""
+    members = sketches.withColumns(
+        {"label": F.col("node"), "limit": F.col("size"), "key": F.explode("min_hashes")}
     )
-    contested = postings.groupBy("key").agg((F.min("label") < F.max("label")).alias("contested"))
-    keys = store(contested.where("contested").select("key"))
-    return store(postings.join(broadcast_if_few(keys), "key", "left_semi"))
+    keys = members.groupBy("key").agg(F.count("*").alias("sets"), _blocks(F.sum(_weight())))
+    shared = skew_join(members, keys.where("sets > 1"), ["key"])
+    return _in_bands(shared, threshold, F.pmod(F.xxhash64("node", "key"), "blocks"))
 
 
-def _in_bands(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Place the members of each key in bands of sizes, and say how many blocks each band needs.
+def _prefix_tiles(sketches: DataFrame, labels: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tiles that unite all sets of similar size that share a prefix key and differ in label.
 
-    Similar sets lie in the same band or in adjacent ones, so each set also visits the band above its
-    own. Sets with the band's `main_label` fill `main_blocks` of their own, and the rest `blocks`.
+    A crowded key is salted into blocks, and a tile is a pair of blocks. If one label holds most of
+    the key, its sets get blocks of their own, with negative numbers, which need not meet each
+    other. Sets whose first common shingle is the key share at most the `limit` shingles from there
+    on.
     """
-    own_band = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
-    weight = F.greatest(F.least(F.col("bytes") / BLOCK_BYTES, F.lit(1)), F.lit(1 / BLOCK_SETS))
-    banded = members.select(
-        "key",
-        "node",
-        "label",
-        "limit",
-        weight.cast("decimal(8, 6)").alias("weight"),
-        F.posexplode(F.array(own_band, own_band + 1)).alias("visiting", "band"),
+    members = (
+        sketches.join(broadcast_if_few(labels), "node", "left")
+        .withColumn("linked", F.isnotnull("label"))
+        .select("*", F.posexplode("prefix").alias("at", "key"))
+        .withColumns({"label": F.coalesce("label", "node"), "limit": F.col("size") - F.col("at")})
     )
-    main = F.max(F.struct("weight", "label"))
-    bands = (
-        banded.groupBy("key", "band", "label")
-        .agg(F.sum("weight").alias("weight"), F.min("visiting").alias("visiting"))
-        .groupBy("key", "band")
+    groups = members.where("linked").groupBy("key", "label").agg(F.sum(_weight()).alias("weight"))
+    majority = F.when(2 * F.max("weight") > F.sum("weight"), F.max("weight")).otherwise(0)
+    contested = (
+        groups.union(members.where("NOT linked").select("key", "label", _weight()))
+        .groupBy("key")
         .agg(
-            ((F.count("*") > 1) & (F.min("visiting") == 0)).alias("needed"),
-            main["label"].alias("main_label"),
-            F.ceil(main["weight"]).cast("long").alias("main_blocks"),
-            F.ceil(F.sum("weight") - main["weight"]).cast("long").alias("blocks"),
+            (F.min("label") < F.max("label")).alias("contested"),
+            F.when(majority > BLOCK_BYTES, F.max_by("label", "weight")).alias("main_label"),
+            F.sum("weight").alias("weight"),
+            F.when(majority > BLOCK_BYTES, majority).otherwise(0).alias("main_weight"),
         )
-        .where("needed")
+        .where("contested")
+    )
+    main_blocks, blocks = _blocks(F.col("main_weight")), _blocks(F.expr("weight - main_weight"))
+    is_main, salt = F.col("label") == F.col("main_label"), F.xxhash64("node")
+    own = F.when(is_main, -1 - F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, blocks))
+    partners = F.sequence(F.when(is_main, 0).otherwise(-main_blocks), blocks - 1)
+    placed = skew_join(members, contested, ["key"]).withColumn("pair", F.explode(partners))
+    tiles = _in_bands(placed, threshold, F.sort_array(F.array(own, "pair")))
+
+    # Sets that share many keys form the same tile under each, and one of those is enough.
+    return (
+        tiles.groupBy("tile")
+        .agg(F.collect_list(F.struct("node", "label", "limit")).alias("sets"))
+        .where(F.array_min("sets.label") < F.array_max("sets.label"))
+        .withColumn("tile", F.xxhash64(F.sort_array("sets.node")))
+        .select("tile", F.inline("sets"))
+        .repartition("node")
+        .groupBy("node", "tile", "label")
+        .agg(F.max("limit").alias("limit"))
+        .join(sketches, "node")
     )
-    return skew_join(banded, bands, ["key", "band"])
 
 
-def _tiles(banded: DataFrame, complete: bool) -> DataFrame:
-    """Salt each band into its blocks and pair these up. Main blocks need not meet each other.
-
-    Unless `complete`, a block meets only itself and one main block. The salt differs between keys
-    and bands, so a large group of near copies is still connected.
-    """
-    salt, blocks = F.xxhash64("node", "key", "band"), F.col("blocks")
-    is_main = F.col("label") == F.col("main_label")
-    if complete:
-        own = F.when(is_main, -1 - F.pmod(salt, "main_blocks")).otherwise(F.pmod(salt, blocks))
-        partners = F.sequence(F.when(is_main, 0).otherwise(-F.col("main_blocks")), blocks - 1)
-    else:
-        own = F.pmod(salt, blocks)
-        partners = F.array(own)
-    return _without_repeats(
-        banded.withColumns({"own": own, "partner": F.explode(partners)})
-        .groupBy("key", "band", F.least("own", "partner"), F.greatest("own", "partner"))
-        .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
-        .where(F.array_min("members.label") < F.array_max("members.label"))
-    )
+def _weight() -> Column:
+    """What a set takes of a block: its text's bytes, within limits that bound a block's members."""
+    return F.greatest(F.least("bytes", F.lit(BLOCK_BYTES)), F.lit(BLOCK_BYTES // BLOCK_SETS))
 
 
-def _without_repeats(tiles: DataFrame) -> DataFrame:
-    """One row per `tile` and member. Many keys give the same `members`; these make one tile."""
-    return (
-        tiles.select(F.xxhash64(F.sort_array("members.node")).alias("tile"), "members")
-        .select("tile", F.inline("members"))
-        .groupBy("tile", "node", "label")
-        .agg(F.max("limit").alias("limit"))
-    )
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_BYTES).alias("blocks")
 
 
-def _screen(tiles: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """Reduce every tile to the sets for which the bitmaps leave a link possible."""
+def _in_bands(members: DataFrame, threshold: Fraction, blocks: Column) -> DataFrame:
+    """Add a `tile` for each key, band of sizes and `blocks`.
 
-    def screen(rows: pa.Table, bounds: list[tuple[int, int]]) -> pa.Table:
-        marks = [tile.contenders() for tile in _open_tiles(rows, bounds, threshold)]
-        members = rows.select(_MEMBER).to_struct_array().combine_chunks()
-        offsets = offsets_of([marked.sum() for marked in marks if marked.any()])
-        remaining = pa.ListArray.from_arrays(offsets, members.filter(np.concatenate(marks)))
-        return pa.table({"members": remaining})
+    Similar sets lie in the same band or in adjacent ones, so each also visits the band above its
+    own.
+    """
+    own = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
+    banded = members.withColumn("band", F.explode(F.array(own, own + 1)))
+    return banded.withColumn("tile", F.xxhash64("key", "band", blocks))
 
-    schema = f"members array<struct<{', '.join(f'{name}: long' for name in _MEMBER)}>>"
-    signatures = sketches.select("node", "size", "bitmap", "digest")
-    contenders = map_tiles(skew_join(tiles, signatures.drop("digest"), ["node"]), screen, schema)
-    return skew_join(_without_repeats(contenders), signatures, ["node"])
 
+def _screen(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Keep the sets for which the bitmaps leave a link possible, and name each tile after them."""
 
-def _verify(tiles: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Fetch the texts of each tile and give its links as `node` and `other`."""
+    def screen(rows: pa.Table, bounds: list[tuple[int, int]]) -> pa.Table:
+        columns = [rows[name].to_numpy() for name in ("label", "size", "limit", "bitmap")]
+        names, kept = mix(rows["node"].to_numpy().view(np.uint64) + 1), np.zeros(len(rows), bool)
+        for own in (slice(start, end) for start, end in bounds if end - start > 1):
+            kept[own] = Tile(threshold, *(column[own] for column in columns)).contenders()
+            names[own] = names[own][kept[own]].sum()
+        return rows.select(described).append_column("tile", [names.view(np.int64)]).filter(kept)
 
-    def verify(rows: pa.Table, bounds: list[tuple[int, int]]) -> pa.Table:
-        nodes, sets, links = rows["node"].to_numpy(), shingle_sets(rows["text"], width), []
-        for (start, end), tile in zip(bounds, _open_tiles(rows, bounds, threshold)):
-            found = tile.links(list(islice(sets, end - start)))
-            links += [(nodes[start + row], nodes[start + other]) for row, other in found]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+    described = ["digest", "node", "label"]
+    schema = "digest binary, node long, label long, tile long"
+    return map_tiles(tiles.select(*described, "tile", "size", "limit", "bitmap"), screen, schema)
 
-    wanted = texts.join(broadcast_if_few(tiles.select("digest").distinct()), "digest", "left_semi")
-    once_each = wanted.groupBy("digest").agg(F.any_value("text").alias("text"))
-    return map_tiles(tiles.join(once_each, "digest"), verify, "node long, other long")
 
+def _verify(tiles: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Gather one copy of each text of a tile, and give the tile's links as `node` and `other`."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, labels, contents = batch["members"].flatten().flatten()
+            nodes, labels = nodes.to_numpy(), labels.to_numpy()
+            remaining, links = shingle_sets(contents, width), []
+            for start, end in pairwise(offsets_of(batch["members"].value_lengths())):
+                sets = list(islice(remaining, end - start))
+                sizes, bitmaps = np.array([len(own) for own in sets]), [bitmap(own) for own in sets]
+                tile = Tile(threshold, labels[start:end], sizes, sizes, bitmaps)
+                links += [(start + row, start + other) for row, other in tile.links(sets)]
+            ends = nodes[np.array(links, np.int64).reshape(-1, 2)]
+            yield pa.record_batch({"node": ends[:, 0], "other": ends[:, 1]})
 
-def _open_tiles(rows: pa.Table, bounds: list[tuple[int, int]], threshold: Fraction) -> Iterator[Tile]:
-    columns = [rows[name].to_numpy() for name in ("label", "size", "limit", "bitmap")]
-    for start, end in bounds:
-        yield Tile(threshold, *(column[start:end] for column in columns))
+    return (
+        texts.join(broadcast_if_few(tiles), "digest")
+        .groupBy("tile")
+        .agg(F.collect_set(F.struct("node", "label", "text")).alias("members"))
+        .mapInArrow(verify, "node long, other long")
+    )

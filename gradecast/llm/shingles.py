@@ -32,13 +32,14 @@ def _codes(hashes: np.ndarray, bytes_before: np.ndarray, width: int) -> np.ndarr
     """Hashes whose top bits make long shingles, which seldom meet by chance, sort first."""
     longest = (1 << _LENGTH_BITS) - 1
     shortness = longest - np.minimum(bytes_before[width:] - bytes_before[:-width], longest)
-    return shortness.view(np.uint64) << 64 - _LENGTH_BITS | mix(slide(hashes, width)) >> _LENGTH_BITS
+    top_bits = shortness.view(np.uint64) << (64 - _LENGTH_BITS)
+    return top_bits | (mix(slide(hashes, width)) >> _LENGTH_BITS)
 
 
 def bitmap(codes: np.ndarray) -> bytes:
     """Two to four bits per shingle, in which each shingle flips the bit that its hash names."""
     bits = max(64, 2 << len(codes).bit_length())
-    return np.packbits(np.bincount(codes.view(np.int64) & bits - 1, minlength=bits) & 1).tobytes()
+    return np.packbits(np.bincount(codes.view(np.int64) % bits, minlength=bits) & 1).tobytes()
 
 
 def overlap(one: np.ndarray, other: np.ndarray) -> int:

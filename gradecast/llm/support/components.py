@@ -21,18 +21,19 @@ def components(links: DataFrame, store: Store, depth: int = 0) -> DataFrame:
     shrinks the graph by a constant factor (Łącki et al., "Connected Components at Scale via Local
     Contractions", 2018). What is then left is small enough to be finished in memory.
     """
-    links = store(links.select("node", "other").where("node != other").distinct())
+    links = store(links.select("node", "other").where("node != other"))
     if links.count() <= TASK_LINKS:
         return store(links.coalesce(1).mapInArrow(_finish, "node long, label long"))
     draw = {name: F.xxhash64(name, F.lit(depth)) for name in ("node", "other", "lower")}
     lower = F.when(draw["node"] < draw["other"], F.col("node")).otherwise(F.col("other"))
-    offers = links.withColumn("lower", lower).withColumn("node", F.explode(F.array("node", "other")))
+    both_ends = F.explode(F.array("node", "other"))
+    offers = links.withColumn("lower", lower).withColumn("node", both_ends)
     leaders = store(offers.groupBy("node").agg(F.min_by("lower", draw["lower"]).alias("leader")))
     contracted = links
     for _ in range(2):
         moved = skew_join(contracted, leaders, ["node"])
         contracted = moved.select(F.col("other").alias("node"), F.col("leader").alias("other"))
-    labels = components(contracted, store, depth + 1).withColumnRenamed("node", "leader")
+    labels = components(contracted.distinct(), store, depth + 1).withColumnRenamed("node", "leader")
     labelled = skew_join(leaders, labels, ["leader"], "left")
     return store(labelled.select("node", F.coalesce("label", "leader").alias("label")))
 
@@ -52,4 +53,5 @@ def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if links := [np.column_stack(batch.columns) for batch in batches]:
         nodes, ends = np.unique(np.concatenate(links), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "label": nodes[lowest_reachable(len(nodes), *ends.T)]})
+        lowest = lowest_reachable(len(nodes), *ends.T)
+        yield pa.record_batch({"node": nodes, "label": nodes[lowest]})
