@@ -9,10 +9,17 @@ it ends a sequence and stays out of the array.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradecast.llm.suffix_array import SuffixArray, suffix_array
-from gradecast.llm.support.documents import KEY, attach, id_and_text, keyed, unused_name
-from gradecast.llm.support.workspace import Store, workspace
-from gradecast.operators.joins import BROADCAST_ROWS, skew_join
+from gradecast.llm.suffix_array import suffix_array
+from gradecast.llm.support.documents import (
+    KEY,
+    attach,
+    broadcast_if_few_items,
+    id_and_text,
+    keyed,
+    unused_name,
+)
+from gradecast.llm.support.workspace import workspace
+from gradecast.operators.joins import skew_join
 from gradecast.storage import checkpoint
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -22,8 +29,9 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     """`doc_id`, `text_hash` and the `runs` (`first_line`, `last_line`) that a document should lose.
 
     A line goes if it is part of `min_lines` or more consecutive lines that also start earlier: in a
-    document with a lower id, or higher up in the same one. Lines are numbered from 0 and compared by
-    64-bit hashes, without surrounding white space. Blank lines neither count nor interrupt a run.
+    document with a lower id, or higher up in the same one. Lines are numbered from 0 and compared
+    by 64-bit hashes, without surrounding white space. Blank lines neither count nor interrupt a
+    run, and they go if the lines on both sides of them do.
 
     Null and empty texts have no runs, and long texts are taken whole. Null ids come first, and a
     hash of the text orders rows that share an id. Rows equal in id and text are one document, so
@@ -33,8 +41,8 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
         raise ValueError("min_lines must be at least 1")
     with workspace(documents.sparkSession) as store:
         lines = store(_in_sequences(_recurring(store(_line_ids(documents)))))
-        copies = _later_copies(suffix_array(lines, store), min_lines, store)
-        return checkpoint(_merge_runs(lines.join(copies, "place", "left")))
+        intervals = suffix_array(lines, store).intervals(min_lines)
+        return checkpoint(_merge_runs(_mark_copies(lines, intervals, min_lines)))
 
 
 def dedup_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -42,39 +50,44 @@ def dedup_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
 
     A null text has no lines and stays null. A text that loses all its lines becomes empty.
     """
-    rows = _with_kept_lines(id_and_text(documents), min_lines, "lines", "kept")
-    n_lines = F.zeroifnull(F.array_size("lines")).cast("long")
-    return rows.select(
+    line_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return _with_removed_lines(id_and_text(documents), min_lines, "removed").select(
         "doc_id",
-        n_lines.alias("n_lines"),
-        F.zeroifnull(n_lines - F.array_size("kept")).alias("n_removed"),
-        "text",
+        F.zeroifnull(line_breaks + 1).cast("long").alias("n_lines"),
+        F.zeroifnull(F.array_size("removed")).cast("long").alias("n_removed"),
+        _text_without("removed").alias("text"),
     )
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     """All columns, with `repeated_runs` deleted from `text`. A row that this leaves blank goes."""
-    lines, kept = unused_name(documents, "lines"), unused_name(documents, "kept")
-    rows = _with_kept_lines(documents, min_lines, lines, kept)
-    has_content = F.btrim("text", F.lit(_WHITE_SPACE)) != ""
-    return rows.where(F.col(kept).isNull() | has_content).drop(lines, kept)
-
-
-def _with_kept_lines(documents: DataFrame, min_lines: int, lines: str, kept: str) -> DataFrame:
-    """Rewrite `text`. Add its former `lines`, and the numbers of those `kept` if any were not."""
-    runs = repeated_runs(documents, min_lines).withColumnRenamed("runs", kept)
-    if runs.agg(F.zeroifnull(F.sum(F.array_size(kept)))).first()[0] <= BROADCAST_ROWS:
-        runs = F.broadcast(runs)
-    removed = F.flatten(F.transform(kept, lambda run: F.sequence(run.first_line, run.last_line)))
-    remaining = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    removed = unused_name(documents, "removed")
     return (
-        attach(documents, runs)
-        .withColumn(lines, F.split("text", "\n"))
-        .withColumn(kept, F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed))
-        .withColumn("text", F.coalesce(remaining, "text"))
+        _with_removed_lines(documents, min_lines, removed)
+        .withColumn("text", _text_without(removed))
+        .where(F.isnull(removed) | (F.btrim("text", F.lit(_WHITE_SPACE)) != ""))
+        .drop(removed)
     )
 
 
+def _with_removed_lines(documents: DataFrame, min_lines: int, removed: str) -> DataFrame:
+    """Add the numbers of the lines that a document loses, or null if it loses none."""
+    runs = repeated_runs(documents, min_lines).withColumnRenamed("runs", removed)
+    numbers = F.transform(removed, lambda run: F.sequence(run.first_line, run.last_line))
+    rows = attach(documents, broadcast_if_few_items(runs, removed))
+    return rows.withColumn(removed, F.flatten(numbers))
+
+
+def _text_without(removed: str) -> Column:
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # As a lambda's argument the text is split once. A plain column could be inlined for every line.
+    rejoined = F.get(F.transform(F.array(F.split("text", "\n")), rejoin), 0)
+    return F.when(F.isnull(removed), F.col("text")).otherwise(rejoined)
+
+
 def _line_ids(documents: DataFrame) -> DataFrame:
     """Each non-blank line's id as `symbol`, its `number`, and its `index` among such lines."""
 
@@ -94,39 +107,35 @@ def _recurring(lines: DataFrame) -> DataFrame:
 
 
 def _in_sequences(lines: DataFrame) -> DataFrame:
-    """Give each line a `place` in corpus order, and the `start` and `end` of its unbroken stretch."""
+    """Give each line a `place` in corpus order, and the `start` and `end` of its sequence."""
     stretch = Window.partitionBy(*KEY, F.col("place") - F.col("index"))
+    bounds = {"start": F.min("place").over(stretch), "end": F.max("place").over(stretch) + 1}
     return (
         lines.repartitionByRange(*KEY)
         .sortWithinPartitions(*KEY, "index")
         .withColumn("place", F.monotonically_increasing_id())
-        .withColumns({"start": F.min("place").over(stretch), "end": F.max("place").over(stretch) + 1})
+        .withColumns(bounds)
     )
 
 
-def _later_copies(array: SuffixArray, min_lines: int, store: Store) -> DataFrame:
-    """Each `place` at which an earlier run starts again, and the place that the copy `reaches`."""
-    entries = store(array.intervals(min_lines))
-    intervals = entries.groupBy("interval").agg(
-        F.min("first_place").alias("original"),
-        F.min(F.when(F.col("lcp") >= min_lines, F.col("lcp"))).alias("common"),
-    )
-    described = skew_join(entries, intervals, ["interval"])
-    place = F.col("place")
-    copied = F.when(place > F.col("first_place"), F.col("length")).otherwise(F.col("common"))
-    suffixes = skew_join(array.suffixes, described, ["rank"]).where(place > F.col("original"))
-    return suffixes.select("place", (place + copied).alias("reaches"))
+def _mark_copies(lines: DataFrame, intervals: DataFrame, min_lines: int) -> DataFrame:
+    """Where a copy starts, add the place that it `reaches` at least.
+
+    Every suffix of `min_lines` lines lies in one interval, and is a copy unless it is its first.
+    """
+    reaches = F.col("place") + min_lines
+    is_copy = (reaches <= F.col("end")) & F.isnull("first_place")
+    marked = lines.join(intervals, F.col("place") == F.col("first_place"), "left")
+    return marked.withColumn("reaches", F.when(is_copy, reaches))
 
 
 def _merge_runs(lines: DataFrame) -> DataFrame:
-    """Join overlapping copies into maximal runs."""
+    """Join copies that overlap or touch into maximal runs."""
     in_order = Window.partitionBy(*KEY).orderBy("place")
-    covered = F.max("reaches").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.coalesce(covered > F.col("place"), F.lit(False))
     return (
-        lines.withColumn("continues", continues)
-        .where(F.col("continues") | F.col("reaches").isNotNull())
-        .withColumn("run", F.count_if(~F.col("continues")).over(in_order))
+        lines.withColumn("covered", F.max("reaches").over(in_order) > F.col("place"))
+        .where("covered")
+        .withColumn("run", F.col("index") - F.row_number().over(in_order))
         .groupBy(*KEY, "run")
         .agg(F.min("number").alias("first_line"), F.max("number").alias("last_line"))
         .groupBy(*KEY)

@@ -96,11 +96,18 @@ copies AS (
     SELECT * FROM pairs WHERE next_content IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, number) > 1
 ),
+copied AS (
+    SELECT *, if(content = '', NULL, EXISTS (
+        FROM copies c WHERE c.doc_id = t.doc_id AND t.number IN (c.number, c.next_number)
+    )) AS is_copy
+    FROM trimmed t
+),
 marked AS (
-    SELECT *, EXISTS (
-        FROM copies c WHERE c.doc_id = l.doc_id AND l.number BETWEEN c.number AND c.next_number
-    ) AS removed
-    FROM lines l
+    SELECT *, (
+        last_value(is_copy IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY number)
+        AND last_value(is_copy IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY number DESC)
+    ) IS TRUE AS removed
+    FROM copied
 )
 SELECT doc_id, count(number) AS n_lines, count(*) FILTER (removed) AS n_removed,
     coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), min(text[:0])) AS text

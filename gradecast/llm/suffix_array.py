@@ -1,11 +1,12 @@
 """A suffix array with longest common prefixes over many sequences, in DataFrame operations alone.
 
 Prefix doubling (Manber and Myers, "Suffix Arrays", 1993): suffixes ranked by their first h symbols
-are ranked by 2h symbols through the rank that stands h places on. A rank is the suffix's slot in the
-array, so it stays valid when others are refined, and a sequence leaves once h exceeds its length.
+are ranked by 2h symbols through the rank that stands h places on. A rank is the suffix's slot in
+the array, so it stays valid when others are refined, and a sequence leaves once h exceeds its
+length.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.support.workspace import Store
 from gradecast.operators.frames import union_all
-from gradecast.operators.joins import skew_join
+from gradecast.operators.joins import BROADCAST_ROWS, skew_join
 
 PART_ROWS = 1 << 20
-_PART_BITS = 14
+# The array is laid out in buckets by the top bits of the first symbol, with room between them.
+_BUCKET_BITS = 14
+_SLOT_BITS = 48
 _STRIDE_BITS = 5
+_NOTHING = -(2**63)
+_ENTRY = ("rank", "copies", "length", "first_place")
 
 
 class SuffixArray(NamedTuple):
@@ -32,15 +37,19 @@ class SuffixArray(NamedTuple):
     size: int
 
     def intervals(self, depth: int) -> DataFrame:
-        """The entries of at least `depth` symbols, each with the first rank of its `interval`.
+        """The longest stretches of the array whose suffixes share at least `depth` symbols.
 
-        An interval is a longest stretch of the array whose suffixes share `depth` symbols.
+        Each has its first `rank`, its number of `copies` and the `first_place` among them.
         """
         opening = F.when(F.col("lcp") < depth, F.col("rank"))
-        part = F.shiftright("rank", max(self.size.bit_length() - _PART_BITS, 0))
         deep = self.entries.where(F.col("length") >= depth)
-        rows = _with_earlier(deep, [], "rank", part, F.max, opening)
-        return rows.select(*deep.columns, F.greatest(opening, "within", "across").alias("interval"))
+        deep = deep.withColumn("bucket", F.shiftright("rank", _SLOT_BITS))
+        return (
+            _with_earlier(deep, "bucket", "rank", F.max, opening, split=self.size > PART_ROWS)
+            .groupBy("bucket", F.greatest(opening, "within", "across").alias("rank"))
+            .agg(F.sum("copies").alias("copies"), F.min("first_place").alias("first_place"))
+            .drop("bucket")
+        )
 
 
 def suffix_array(symbols: DataFrame, store: Store) -> SuffixArray:
@@ -49,62 +58,64 @@ def suffix_array(symbols: DataFrame, store: Store) -> SuffixArray:
     A sequence takes the consecutive places from `start` up to `end`. Symbols are 64-bit hashes.
     """
     span = F.col("end") - F.col("start")
-    size, longest = symbols.agg(F.count("*"), F.zeroifnull(F.max(span))).first()
-    unsorted = symbols.select("place", "start", "end", F.col("symbol").alias("next"))
-    rows = _refine(unsorted.withColumn("rank", F.lit(0)), [], F.shiftright("next", 64 - _PART_BITS))
-    rows = store(rows.withColumn("names", F.array("rank")))
+    leaving = dict(symbols.groupBy(F.length(F.bin(span))).count().collect())
+    size, doublings = sum(leaving.values()), max(leaving, default=0)
+    bucket = F.shiftleft(F.shiftright("symbol", 64 - _BUCKET_BITS), _SLOT_BITS)
+    unsorted = {"rank": bucket, "next": F.col("symbol"), "names": F.array("symbol")}
+    rows = symbols.withColumns(unsorted).select("place", "start", "end", *unsorted)
 
     in_sequence = Window.partitionBy("start").orderBy("place")
-    part = F.floor(F.col("next") / PART_ROWS) if size > PART_ROWS else None
-    finished = []
-    for doubling in range(longest.bit_length()):
+    finished, active = [], size
+    for doubling in range(doublings + 1):
         compared = 1 << doubling
-        finished.append(rows.where(span < compared))
-        following = F.lead("rank", compared, -1).over(in_sequence)
-        rows = _refine(rows.where(span >= compared).withColumn("next", following), ["rank"], part)
-        if (doubling + 1) % _STRIDE_BITS == 0:
+        rows = _refine(rows, active, split=doubling > 0 and active > PART_ROWS)
+        if doubling and doubling % _STRIDE_BITS == 0:
             rows = rows.withColumn("names", F.array_append("names", F.col("rank")))
-        rows = store(rows)
-    suffixes = store(union_all([*finished, rows]).hint("rebalance"))
-    return SuffixArray(suffixes.select("place", "rank"), _entries(suffixes, longest, store), size)
+        rows = store(rows.withColumn("next", F.lead("rank", compared, _NOTHING).over(in_sequence)))
+        finished.append(rows.where(span < compared))
+        rows, active = rows.where(span >= compared), active - leaving.get(doubling, 0)
+    suffixes = store(union_all(finished).drop("start", "next"))
+    return SuffixArray(suffixes.select("place", "rank"), _entries(suffixes, doublings, store), size)
 
 
-def _refine(rows: DataFrame, keys: list[str], part: Column | None) -> DataFrame:
-    """Move each suffix past those of the same rank that have a lower `next`."""
-    groups = rows.groupBy(*keys, "next").count()
-    passed = F.zeroifnull("within") + F.zeroifnull("across")
-    moves = _with_earlier(groups, keys, "next", part, F.sum, F.col("count"))
-    moved = skew_join(rows, moves.select(*keys, "next", passed.alias("passed")), [*keys, "next"])
-    return moved.withColumn("rank", F.col("rank") + F.col("passed")).drop("next", "passed")
+def _refine(rows: DataFrame, count: int, split: bool) -> DataFrame:
+    """Move each of `count` suffixes past those of the same rank that have a lower `next`."""
+    groups = rows.groupBy("rank", "next").count()
+    passed = (F.zeroifnull("within") + F.zeroifnull("across")).alias("passed")
+    moves = _with_earlier(groups, "rank", "next", F.sum, F.col("count"), split)
+    moves = moves.select("rank", "next", passed).where("passed > 0")
+    moves = F.broadcast(moves) if count <= BROADCAST_ROWS else moves
+    moved = skew_join(rows, moves, ["rank", "next"], "left")
+    return moved.withColumn("rank", F.col("rank") + F.zeroifnull("passed")).drop("passed")
 
 
 def _with_earlier(
     rows: DataFrame,
-    keys: Sequence[str],
+    key: str,
     order: str,
-    part: Column | None,
     aggregate: Callable[[Column], Column],
     value: Column,
+    split: bool,
 ) -> DataFrame:
     """Aggregate a key's earlier rows `within` the row's part and `across` earlier parts.
 
-    `part` rises with `order` and divides keys that could be too large for a task.
+    With `split`, a key is divided along the ranks in `order` into parts of at most `PART_ROWS`.
     """
 
-    def earlier(partition: Sequence[str], by: str):
+    def earlier(by: str, *partition: str):
         return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
-    if part is None:
-        within = aggregate(value).over(earlier(keys, order))
+    if not split:
+        within = aggregate(value).over(earlier(order, key))
         return rows.withColumns({"within": within, "across": F.lit(None).cast("long")})
-    rows, parted = rows.withColumn("part", part), [*keys, "part"]
-    parts = rows.groupBy(*parted).agg(aggregate(value).alias("whole"))
-    across = aggregate(F.col("whole")).over(earlier(keys, "part")).alias("across")
-    rows = rows.withColumn("within", aggregate(value).over(earlier(parted, order)))
-    return rows.join(parts.select(*parted, across), parted)
+    rows = rows.withColumn("part", F.shiftright(order, PART_ROWS.bit_length() - 1))
+    parts = rows.groupBy(key, "part").agg(aggregate(value).alias("whole"))
+    across = aggregate(F.col("whole")).over(earlier("part", key)).alias("across")
+    rows = rows.withColumn("within", aggregate(value).over(earlier(order, key, "part")))
+    return rows.join(parts.select(key, "part", across), [key, "part"])
 
 
-def _entries(suffixes: DataFrame, longest: int, store: Store) -> DataFrame:
+def _entries(suffixes: DataFrame, doublings: int, store: Store) -> DataFrame:
     entries = store(
         suffixes.groupBy("rank").agg(
             F.count("*").alias("copies"),
@@ -119,13 +130,15 @@ def _entries(suffixes: DataFrame, longest: int, store: Store) -> DataFrame:
         F.col("first_place").alias("other_place"),
         F.col("length").alias("other_length"),
     )
-    neighbours = entries.join(before, ["rank", "symbol"]).withColumns(
-        {"limit": F.least("length", "other_length"), "lcp": F.lit(1)}
+    neighbours = entries.join(before, ["rank", "symbol"], "left").select(
+        *_ENTRY,
+        F.array("first_place", F.coalesce("other_place", "first_place")).alias("places"),
+        F.least("length", F.zeroifnull("other_length")).alias("limit"),
+        F.lit(0).alias("lcp"),
     )
-    for level in reversed(range(-(-longest.bit_length() // _STRIDE_BITS))):
+    for level in reversed(range(-(-doublings // _STRIDE_BITS))):
         neighbours = _extend_prefixes(neighbours, suffixes, level)
-    joined = entries.drop("symbol").join(neighbours.select("rank", "lcp"), "rank", "left")
-    return store(joined.withColumn("lcp", F.zeroifnull("lcp")))
+    return store(neighbours.select(*_ENTRY, "lcp"))
 
 
 def _extend_prefixes(neighbours: DataFrame, suffixes: DataFrame, level: int) -> DataFrame:
@@ -136,13 +149,18 @@ def _extend_prefixes(neighbours: DataFrame, suffixes: DataFrame, level: int) ->
     """
     stride = 1 << _STRIDE_BITS * level
     room = F.floor((F.col("limit") - F.col("lcp")) / stride)
-    probes = neighbours.withColumn("last", F.least(room, F.lit((1 << _STRIDE_BITS) - 1)))
-    probes = probes.withColumn("step", F.explode(F.sequence(F.lit(0), "last")))
-    probes = probes.withColumn("lcp", F.col("lcp") + F.col("step") * stride)
-    for side in ("first", "other"):
-        names = suffixes.select("place", F.get("names", level).alias(f"{side}_name"))
-        probes = probes.withColumn("place", F.col(f"{side}_place") + F.col("lcp"))
-        probes = probes.join(names, "place", "left")
-    stops = (F.col("step") == F.col("last")) | (F.col("first_name") != F.col("other_name"))
-    pairs = probes.groupBy("rank", "first_place", "other_place", "limit")
-    return pairs.agg(F.min(F.when(stops, F.col("lcp"))).alias("lcp"))
+    furthest = F.col("lcp") + stride * F.least(room, F.lit((1 << _STRIDE_BITS) - 1))
+    pair = [*_ENTRY, "places", "limit"]
+    return (
+        neighbours.withColumn("furthest", furthest)
+        .withColumn("lcp", F.explode(F.sequence("lcp", "furthest", F.lit(stride))))
+        .withColumn("place", F.explode("places"))
+        .withColumn("place", F.col("place") + F.col("lcp"))
+        .join(suffixes.select("place", F.get("names", level).alias("name")), "place", "left")
+        .repartition("rank")
+        .groupBy(*pair, "furthest", "lcp")
+        .agg((F.min("name") < F.max("name")).alias("differs"))
+        .where("differs OR lcp = furthest")
+        .groupBy(*pair)
+        .agg(F.min("lcp").alias("lcp"))
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.operators.joins import BROADCAST_ROWS
+
 KEY = ("doc_id", "text_hash")
 
 
@@ -30,5 +32,11 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> Data
     return documents.join(renamed, same, how).drop(doc_id, text_hash)
 
 
+def broadcast_if_few_items(findings: DataFrame, column: str) -> DataFrame:
+    """Mark checkpointed rows for broadcast if their arrays hold few enough items in all."""
+    items = findings.agg(F.zeroifnull(F.sum(F.array_size(column)))).first()[0]
+    return F.broadcast(findings) if items <= BROADCAST_ROWS else findings
+
+
 def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

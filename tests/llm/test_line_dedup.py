@@ -1,5 +1,6 @@
 import os
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -19,8 +20,11 @@ def brute_force(rows, min_lines):
         for start in range(len(visible) - min_lines + 1):
             numbers, run = zip(*visible[start : start + min_lines])
             if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
+                removed.update(numbers)
             seen.add(run)
+        for (above, _), (below, _) in pairwise(visible):
+            if {above, below} <= removed:
+                removed.update(range(above, below))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, len(lines), len(removed), text and kept)
     return [results[row] for row in rows]
@@ -28,6 +32,7 @@ def brute_force(rows, min_lines):
 
 def test_suffix_array_and_common_prefixes_match_a_plain_sort(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "PART_ROWS", 16)
+    monkeypatch.setattr(suffix_array, "BROADCAST_ROWS", 200)
     draw = random.Random(0)
     alphabet = [-(2**62), 5, 6, 2**62]
     sequences = [draw.choices(alphabet, k=draw.randint(1, 12)) for _ in range(25)]
@@ -39,13 +44,18 @@ def test_suffix_array_and_common_prefixes_match_a_plain_sort(spark, monkeypatch)
             rows.append((start + offset, symbol, start, start + len(sequence)))
             suffixes[start + offset] = tuple(sequence[offset:])
     with workspace(spark) as store:
-        symbols = store(spark.createDataFrame(rows, "place long, symbol long, start long, end long"))
+        symbols = store(
+            spark.createDataFrame(rows, "place long, symbol long, start long, end long")
+        )
         array = suffix_array.suffix_array(symbols, store)
-        ranks, entries = dict(array.suffixes.collect()), tuples(array.entries, "rank", "copies", "lcp")
+        ranks, entries = dict(array.suffixes.collect()), tuples(
+            array.entries, "rank", "copies", "lcp"
+        )
     ordered, distinct = sorted(suffixes.values()), sorted(set(suffixes.values()))
-    assert ranks == {place: ordered.index(suffix) for place, suffix in suffixes.items()}
-    assert entries == [
-        (ordered.index(suffix), ordered.count(suffix), len(os.path.commonprefix([before, suffix])))
+    rank_of = {suffix: entry[0] for suffix, entry in zip(distinct, entries, strict=True)}
+    assert ranks == {place: rank_of[suffix] for place, suffix in suffixes.items()}
+    assert [entry[1:] for entry in entries] == [
+        (ordered.count(suffix), len(os.path.commonprefix([before, suffix])))
         for before, suffix in zip([(), *distinct], distinct)
     ]
 
