@@ -1,8 +1,9 @@
 """Bringing stored tables up to date with a new delivery of the log or of grade corrections.
 
-A refresh adds what a delivery brings to stored summaries, and writes only the learners and days that
-it touches. Deliveries may come in any order. Every write carries the delivery's number, so a job that
-is run again, whole or after a stop, skips what it has done. `create` starts a derived table afresh.
+A refresh adds what a delivery brings to stored summaries, and writes only the learners and days
+that it touches. Deliveries may come in any order. Every write carries the delivery's number, so a
+job that is run again, whole or after a stop, skips what it has done. `create` starts a derived
+table afresh.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.models.model import GradeModel
 from gradecast.operators.events import attributed, timed
 from gradecast.operators.features import features_from_tallies, merge_tallies, tally_actions
+from gradecast.operators.frames import by_day
 from gradecast.operators.gaps import (
     CLOCK_ORDER,
     LEARNER_DAY,
@@ -25,6 +27,7 @@ from gradecast.operators.gaps import (
 )
 from gradecast.operators.grades import clean_grades, latest_updates
 from gradecast.operators.joins import broadcast_if_few, in_ranges_of, on_days_of
+from gradecast.session import run_together
 from gradecast.sources.versioned import Table
 from gradecast.storage import checkpoint
 
@@ -99,10 +102,14 @@ class StoredFeatures:
 
     def create(self, log: DataFrame) -> None:
         days = checkpoint(day_summaries(log))
-        self.days.replace(days.hint("rebalance", "event_day"))
         gains = self._gains(log, days.withColumn("old_seconds", F.lit(None)))
-        features = features_from_tallies(self.tallies.replace(merge_tallies(gains)).read())
-        self.table.replace(features.withColumns({"inserted_by": F.lit(0), "changed_by": F.lit(0)}))
+
+        def store_features() -> None:
+            tallies = self.tallies.replace(merge_tallies(gains)).read()
+            history = {"inserted_by": F.lit(0), "changed_by": F.lit(0)}
+            self.table.replace(features_from_tallies(tallies).withColumns(history))
+
+        run_together(log.sparkSession, [store_features, lambda: self.days.replace(by_day(days))])
 
     def refresh(self, delivery: Delivery) -> DataFrame:
         """Take in a delivery, and return all rows with their `change_kind`."""
@@ -128,7 +135,7 @@ class StoredFeatures:
         )
         self.table.upsert(features, delivery.number)
         self.tallies.upsert(tallies, delivery.number)
-        self.days.upsert(days.drop("old_seconds").hint("rebalance", "event_day"), delivery.number)
+        self.days.upsert(by_day(days.drop("old_seconds")), delivery.number)
 
     def _touched_days(self, delivery: Delivery) -> DataFrame:
         """New rows continue their days. The log is read only where one precedes a stored row."""
@@ -165,9 +172,9 @@ class StoredDailyTime:
         self.stretches = Table(spark, f"{folder}/stretches")
 
     def create(self, log: DataFrame) -> None:
-        days = self.table.replace(daily_time(log, CLOCK_ORDER).hint("rebalance", "event_day")).read()
+        self.table.replace(by_day(daily_time(log, CLOCK_ORDER)))
         self.stretches.replace(self._stretches_of(log))
-        self.changes.replace(days.limit(0))
+        self.changes.replace(self.table.read().limit(0))
 
     def backfill(self, delivery: Delivery) -> DataFrame:
         """Rewrite the days on which a value is new or different, and return those values."""
@@ -176,7 +183,7 @@ class StoredDailyTime:
             changes = _record(self.changes, delivery, self._find_changes(delivery))
             kept = self.table.read(on_days_of(changes)).join(changes, _LEARNER_DAY, "left_anti")
             days = kept.unionByName(changes.drop("old_seconds"))
-            self.table.replace_partitions(days.hint("rebalance", "event_day"), delivery.number)
+            self.table.replace_partitions(by_day(days), delivery.number)
         return _recorded(self.changes, delivery)
 
     def _find_changes(self, delivery: Delivery) -> DataFrame:
@@ -291,7 +298,7 @@ def _still_needs(delivery: Delivery, first: Table, last: Table) -> bool:
 
 
 def _record(history: Table, delivery: Delivery, changes: DataFrame) -> DataFrame:
-    """Keep a delivery's changes. A rerun gets those of the first run, made before any was applied."""
+    """Keep a delivery's changes. A rerun gets those found before any was applied."""
     history.append(changes.withColumn("delivery", F.lit(delivery.number)), delivery.number)
     return _recorded(history, delivery)
 

@@ -42,7 +42,7 @@ def ridge(moments: Moments, alpha: float) -> np.ndarray:
     faint = ~resolved & (np.abs(along_axes) > _NOISE * scale)
     if faint.any():
         if alpha == 0:
-            raise UnfinishedFit("The inputs are too nearly collinear to be fitted from their moments")
+            raise UnfinishedFit("The inputs are too nearly collinear for their moments")
         shrunk = np.where(faint, along_axes / (np.maximum(spreads, 0) + alpha), shrunk)
     weights = np.einsum("...ij,...j->...i", axes, shrunk)
     return _with_intercept(moments, np.where(moments.deviation[..., :-1] > 0, weights, 0.0))
@@ -70,7 +70,8 @@ def elastic_net(
             pull = target[j] - curvature[j] @ weights + curvature[j, j] * weights[j]
             weights[j] = (pull - np.clip(pull, -threshold, threshold)) / curvature[j, j]
         weights = _best_with_same_signs(weights, curvature, target, threshold)
-        rounding = _NOISE * np.abs(target).max() + 8 * np.spacing(np.abs(curvature) @ np.abs(weights))
+        rounding = 8 * np.spacing(np.abs(curvature) @ np.abs(weights))
+        rounding += _NOISE * np.abs(target).max()
         if (np.abs(target - curvature @ weights) <= threshold + rounding).all():
             return _with_intercept(moments, weights)
     raise UnfinishedFit(f"The elastic net has not converged in {max_sweeps} sweeps")

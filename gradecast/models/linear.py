@@ -30,8 +30,8 @@ def _fit_on_principal_axes(training: TrainingSet) -> np.ndarray:
     """
     _, axes = np.linalg.eigh(training.train().scatter[:-1, :-1])
     turned = [
-        sum(F.col(name) * share for name, share in zip(training.inputs, axis)).alias(f"axis_{index}")
-        for index, axis in enumerate(axes.T.tolist())
+        sum(F.col(name) * share for name, share in zip(training.inputs, axis)).alias(f"axis_{at}")
+        for at, axis in enumerate(axes.T.tolist())
     ]
     rows = training.scaling.apply(training.train_rows()).select(*turned, "grade")
     moments = table_moments(rows, rows.columns)

@@ -84,7 +84,7 @@ def features_from_tallies(
 
 
 def features_from_totals(learners: DataFrame) -> DataFrame:
-    """Finish each learner's `action_totals`, label counts, `distinct_events`, `seconds` and `days`."""
+    """Finish rows of `action_totals`, label counts, `distinct_events`, `seconds` and `days`."""
     mean_gap = clock.mean_gap(F.col("earliest"), F.col("latest"), F.col("timed_actions"))
     derived = {
         "action_count": F.col("actions"),

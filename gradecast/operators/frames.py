@@ -29,6 +29,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark sizes tasks by their input, so it would leave a large expansion to a few of them.
     """
-    spark = rows.sparkSession
+    return rows.repartition(_task_count(rows.sparkSession))
+
+
+def by_day(rows: DataFrame, day: str = "event_day") -> DataFrame:
+    """Arrange rows to be stored by day: each task gets few days, and a busy day several tasks."""
+    return rows.repartitionByRange(_task_count(rows.sparkSession), day, "learner_id")
+
+
+def _task_count(spark: SparkSession) -> int:
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

@@ -67,7 +67,7 @@ def daily_time(
 
 
 def day_summaries(log: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """`daily_time` in log order, with what `continue_days` needs of each day's first and last row."""
+    """`daily_time` in log order, with what `continue_days` needs of the first and last row."""
     return (
         daily_gaps(log, LOG_ORDER, only)
         .groupBy(*LEARNER_DAY)
@@ -89,7 +89,8 @@ def continue_days(new: DataFrame, stored: DataFrame) -> DataFrame:
     """
     old = F.col("old")
     earlier = stored.select(*LEARNER_DAY, F.struct(*new.columns[2:]).alias("old"))
-    bridge = clock.working_seconds(clock.wrapped_seconds_between(old.last_time, F.col("first_time")))
+    gap = clock.wrapped_seconds_between(old.last_time, F.col("first_time"))
+    bridge = clock.working_seconds(gap)
     combined = {
         "first_seq": F.least(old.first_seq, "first_seq"),
         "last_seq": F.greatest(old.last_seq, "last_seq"),

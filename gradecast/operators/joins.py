@@ -68,4 +68,5 @@ def in_ranges_of(rows: DataFrame, column: str, first: str, last: str, ranges: in
         return F.lit(False)
     stretch = F.shiftright(first, ((highest - lowest) // (ranges - 1)).bit_length())
     bounds = rows.groupBy(stretch).agg(F.min(first), F.max(last)).collect()
-    return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for _, low, high in bounds))
+    within = (f"{column} >= {low} AND {column} <= {high}" for _, low, high in bounds)
+    return F.expr(" OR ".join(within))

@@ -55,7 +55,9 @@ class CsvFiles:
         reader = self.listing.sparkSession.read
         files = reader.text(list(self.paths), pathGlobFilter="*.csv", **options)
         return files.where((F.col("_metadata.file_size") > WHOLE_FILE_BYTES) == large).select(
-            decoded("_metadata.file_name"), F.col("_metadata.file_block_start").alias("block"), "value"
+            decoded("_metadata.file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            "value",
         )
 
 
@@ -77,7 +79,7 @@ def read_records(files: CsvFiles, columns: Sequence[str]) -> DataFrame:
     unread = files.listing.where(~is_read).select(*about, F.lit(""))
     parts = [_records_from_contents(contents.union(unread), columns)]
     if large:
-        lines = files.text(large=True).join(readable, "file_name").select("file_id", "block", "value")
+        lines = files.text(large=True).join(readable, "file_name").drop("file_name", "name_fault")
         headers = files.listing.where(is_large).select(*about, F.lit(0).alias("record_no"))
         parts.append(_join_headers(_records_from_lines(lines), headers, columns))
     records = union_all(parts).withColumn("fields", _split_fields(F.col("text")))

@@ -31,7 +31,7 @@ def decoded(name: Column | str) -> Column:
 
 
 def numbered_by_name(files: DataFrame) -> DataFrame:
-    """Add `file_id`, from 1 in order of name with numbers compared by value, and no `name_fault`."""
+    """Add `file_id`, from 1 by name with numbers compared by value, and no `name_fault`."""
     padded = F.regexp_replace("file_name", r"(\d+)", "0" * 20 + "$1")
     natural = F.regexp_replace(padded, r"(?<!\d)0*(\d{20,})", "$1")
     keyed = storage.checkpoint(files.withColumn("natural", natural))
@@ -46,7 +46,8 @@ def identified(files: DataFrame, id_pattern: str, taken: DataFrame | None = None
     A file gets a `name_fault` instead if there is no such number, if it is among the `taken` ids,
     or if a file with an earlier name has it too.
     """
-    files = files.withColumn("file_id", F.regexp_extract("file_name", id_pattern, 1).try_cast("long"))
+    number = F.regexp_extract("file_name", id_pattern, 1).try_cast("long")
+    files = files.withColumn("file_id", number)
     claims = files.select("file_id", "file_name")
     if taken is not None:
         claims = claims.union(taken.select("file_id", F.lit("")))

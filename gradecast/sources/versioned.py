@@ -22,7 +22,7 @@ _PREFIX = "version="
 _MARKER = "_committed.json"
 
 # So many appends or upserts are merged into one, so many of those into one again, and so on. A
-# reader thus opens a logarithmic number of folders, and the full copy under them is never rewritten.
+# reader thus opens a logarithmic number of folders, and the first load is never rewritten.
 MERGE_WIDTH = 10
 
 
@@ -108,7 +108,7 @@ class Table:
         return {one for first, last in self._contents().batches for one in range(first, last + 1)}
 
     def read(self, *only: DataFrame | Column) -> DataFrame:
-        """The current rows, or just those whose key columns match the given tables and conditions."""
+        """The current rows, or those whose key columns match the given tables and conditions."""
         contents = self._contents()
         return self._newest(contents, only).where(F.isnull("_removed")).drop("_removed")
 
@@ -135,7 +135,8 @@ class Table:
             for folder in [*old.base, name]:
                 version, _, partition = folder.partition("/")
                 listed = storage.names_descending(self.spark, f"{self.path}/{version}/*=*")
-                current |= {one: f"{version}/{one}" for one in ([partition] if partition else listed)}
+                partitions = [partition] if partition else listed
+                current |= {one: f"{version}/{one}" for one in partitions}
             base, schema = sorted(current.values()) or [name], rows.schema.jsonValue()
             return old.with_batch(batch)._replace(base=base, last_written=name, schema=schema)
 
@@ -149,7 +150,7 @@ class Table:
     def upsert(
         self, rows: DataFrame, batch: int | None = None, removed: DataFrame | None = None
     ) -> Self:
-        """For each key in `rows`, replace all its stored rows. The keys in `removed` lose theirs."""
+        """For each key in `rows`, replace all its stored rows. Keys in `removed` lose theirs."""
         if not self.key:
             raise ValueError("An upsert needs the table's key")
         if removed is not None:
@@ -174,7 +175,8 @@ class Table:
     def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
         if not contents.base:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(contents.schema).add("_removed", "boolean").add("version", "long")
+        schema = StructType.fromJson(contents.schema)
+        schema = schema.add("_removed", "boolean").add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
@@ -200,7 +202,9 @@ class Table:
         def described(name: str) -> _Contents:
             added = {"changes": [*old.changes, (name, 1)]} if old.base else {"base": [name]}
             schema = rows.drop("_removed").schema.jsonValue()
-            return old.with_batch(batch)._replace(last_written=name, key=key, schema=schema, **added)
+            return old.with_batch(batch)._replace(
+                last_written=name, key=key, schema=schema, **added
+            )
 
         if not old.has(batch):
             self._write(rows, described)

@@ -43,7 +43,7 @@ def staging_folder(spark: SparkSession, inside: str | None = None) -> Iterator[s
 
     It lies in the shared folder, or hidden `inside` another one.
     """
-    folder = f"{inside}/.staging-{uuid.uuid4().hex}" if inside else new_work_folder(spark, "staging")
+    folder = f"{inside}/.{uuid.uuid4().hex}" if inside else new_work_folder(spark, "staging")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:

@@ -2,8 +2,8 @@
 
 Totals that simply add up live in Spark's state store. Gaps and sessions depend on row order, which
 streaming aggregates can't express, and a stateful function would pass a shared account's rows
-through one task. So each batch is reduced to small summaries, which are merged with the stored ones.
-Those are partitioned by day, and a batch reads only the days that it can change.
+through one task. So each batch is reduced to small summaries, which are merged with the stored
+ones. Those are partitioned by day, and a batch reads only the days that it can change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from gradecast.functions import clock
 from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
 from gradecast.operators.features import action_totals, features_from_totals
+from gradecast.operators.frames import by_day
 from gradecast.operators.gaps import LEARNER_DAY, continue_days, day_summaries
 from gradecast.operators.joins import broadcast_if_few, on_days_of, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
@@ -47,10 +48,10 @@ class DailyTimeStream(LogStreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = checkpoint(day_summaries(batch))
         stored = self.output.read(on_days_of(new)) if self.output.exists() else new.limit(0)
-        complaint = F.format_string("seq must rise, but fell for learner %s", "learner_id")
-        checked = F.when(F.col("in_order"), F.col("day_seconds")).otherwise(F.raise_error(complaint))
+        fault = F.format_string("seq must rise, but fell for learner %s", "learner_id")
+        checked = F.when(F.col("in_order"), F.col("day_seconds")).otherwise(F.raise_error(fault))
         days = continue_days(new, stored).withColumn("day_seconds", checked).drop("in_order")
-        self.output.upsert(days.hint("rebalance", "event_day"), batch_id)
+        self.output.upsert(by_day(days), batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read().select(*LEARNER_DAY, "day_seconds")
@@ -113,7 +114,7 @@ class SessionStream(LogStreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spans = checkpoint(session_fragments(batch))
         if not self.output.exists():
-            self.output.upsert(self._merged(spans).hint("rebalance", "end_day"), batch_id)
+            self.output.upsert(by_day(self._merged(spans), "end_day"), batch_id)
             return
         reach = F.min("session_start") - F.make_dt_interval(secs=F.lit(clock.PAUSE_SECONDS))
         [(first_day,)] = spans.agg(F.unix_date(F.to_date(reach))).collect()
@@ -122,7 +123,8 @@ class SessionStream(LogStreamJob):
         merged = checkpoint(self._merged(spans.unionByName(stored.select(*spans.columns))))
         changed = merged.join(stored, [*self._KEY, "action_count"], "left_anti")
         superseded = stored.join(merged, self._KEY, "left_anti")
-        self.output.upsert(changed.select(*merged.columns), batch_id, removed=superseded)
+        rows = by_day(changed.select(*merged.columns), "end_day")
+        self.output.upsert(rows, batch_id, removed=superseded)
 
     def result(self) -> DataFrame:
         return self.output.read().drop("end_day")

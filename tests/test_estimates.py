@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gradecast.models import evaluation
 from gradecast.operators import sketches
 from gradecast.operators.frames import summary_frame
-from gradecast.plans import activity, estimates, modelling, predictions
+from gradecast.plans import activity, estimates, predictions
 from gradecast.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, make_graded, run_sql
 
@@ -83,7 +83,9 @@ def test_bootstrap_intervals(spark, size):
 
 
 def test_every_saved_model_gets_an_interval_around_its_error(spark, awkward_tables):
-    _, exact = run_sql(f"SELECT model_id, rmse FROM ({predictions.EVALUATE_SAVED_MODELS_SQL})", awkward_tables)
+    _, exact = run_sql(
+        f"SELECT model_id, rmse FROM ({predictions.EVALUATE_SAVED_MODELS_SQL})", awkward_tables
+    )
     rows = predictions.bootstrap_model_error(spark, awkward_tables).collect()
     assert_same_rows([row[:2] for row in rows], exact)
     assert all(row.rmse_low <= row.rmse <= row.rmse_high for row in rows)

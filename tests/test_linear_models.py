@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from gradecast.columns import FEATURES, MODEL_INPUTS
-from gradecast.models import svr, tuning
+from gradecast.models import svr
 from gradecast.models.training import TrainingSet
 from gradecast.plans import activity, fitting, modelling
 from tests import brute_force

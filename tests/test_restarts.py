@@ -89,7 +89,9 @@ def test_many_changes_leave_few_folders_and_the_first_load_alone(spark, tmp_path
 
 def test_deliveries_may_come_in_any_order_but_not_change(spark, tmp_path):
     times = ["10:00:00", "10:01:00", "10:04:30", "10:09:00"]
-    parts = [make_log(spark, [(1, f"2024-01-01 {time}", None)], seq) for seq, time in enumerate(times)]
+    parts = [
+        make_log(spark, [(1, f"2024-01-01 {time}", None)], seq) for seq, time in enumerate(times)
+    ]
     log = refresh.StoredLog(spark, f"{tmp_path}/log")
     features = refresh.StoredFeatures(spark, f"{tmp_path}/features")
     log.create(parts[0])
@@ -98,7 +100,9 @@ def test_deliveries_may_come_in_any_order_but_not_change(spark, tmp_path):
         delivery = log.merge(number, parts[number])
         refreshed = features.refresh(delivery)
     assert_same_rows(delivery.merged_log.select("seq"), [(0,), (1,), (2,)])
-    assert_same_rows(refreshed.select("action_count", "total_seconds", "active_days"), [(3, 270, 1)])
+    assert_same_rows(
+        refreshed.select("action_count", "total_seconds", "active_days"), [(3, 270, 1)]
+    )
     for change in (lambda: log.merge(1, parts[3]), lambda: log.create(parts[3])):
         with pytest.raises(ValueError, match="new number"):
             change()
@@ -119,7 +123,9 @@ def test_each_backfill_writes_only_its_own_day(spark, tmp_path):
 
 
 def test_a_refresh_survives_a_stop_and_never_reads_the_old_log(spark, tmp_path, fail_commit):
-    log = make_log(spark, [(1, "2024-01-01 10:00", "x"), (1, "2024-01-02 10:00", "x"), (2, None, "x")])
+    log = make_log(
+        spark, [(1, "2024-01-01 10:00", "x"), (1, "2024-01-02 10:00", "x"), (2, None, "x")]
+    )
     new = make_log(spark, [(1, "2024-01-02 10:02", "y"), (2, "2024-01-03 08:00", "x")], first_seq=9)
     stored = refresh.StoredFeatures(spark, str(tmp_path))
     stored.create(log)
@@ -193,7 +199,12 @@ def test_older_and_repeated_corrections_change_nothing(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job_type", "sources", "failing_tables", "statement"),
     [
-        (FeatureStream, ["activity_log"], ["daily_time", "features"], activity.LEARNER_FEATURES_SQL),
+        (
+            FeatureStream,
+            ["activity_log"],
+            ["daily_time", "features"],
+            activity.LEARNER_FEATURES_SQL,
+        ),
         (SessionStream, ["activity_log"], ["sessions"], activity.STUDY_SESSIONS_SQL),
         (HourlyActivityStream, ["activity_log"], ["visits"], streams.HOURLY_ACTIVITY_SQL),
         (LatestGradeStream, ["grade_updates"], ["latest_grades"], incremental.LATEST_GRADES_SQL),
