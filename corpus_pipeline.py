@@ -32,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop documents with nothing left, and recount `n_chars`.
+    """Delete later copies of runs of lines, drop emptied documents, and recount `n_chars`.
 
     Null and empty texts pass unchanged. Rows equal in id and text are treated as one document.
     """

@@ -76,9 +76,11 @@ def fit_chain_model(
         scores, transitions = features @ parameters[4:], parameters[:4].reshape(2, 2)
         free = forward_backward(scores, transitions, offsets)
         guided = forward_backward(scores + evidence, transitions, offsets)
-        slope = [(free.transitions - guided.transitions).ravel(), (free.good - guided.good) @ features]
+        slope = np.append(
+            free.transitions - guided.transitions, (free.good - guided.good) @ features
+        )
         value = free.log_partition - guided.log_partition + penalty * parameters @ parameters / 2
-        return value, np.concatenate(slope) + penalty * parameters
+        return value, slope + penalty * parameters
 
     tolerance = 1e-5 * len(offsets)
     best = _minimise(loss, np.zeros(4 + features.shape[1]), tolerance)

@@ -5,7 +5,8 @@ passage that a seed points to is aligned with its item by Smith-Waterman. Words
 and digits, in lower case, so case, punctuation and line breaks make no difference.
 
 A seed is rare if its words, at their frequencies in the whole corpus, would seldom line up by
-chance. The n-gram's own count would not do: an item that leaked a million times would lose its seeds.
+chance. The n-gram's own count would not do: an item that leaked a million times would lose its
+seeds.
 """
 
 from collections.abc import Iterator
@@ -60,9 +61,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Search = Sear
     Gives `doc_id`, `text_hash`, `item_id`, the alignment's `points`, `score` (the share of the
     item's full points), and the passage as `first_word` up to but not including `end_word`.
 
-    Null, empty and very short texts match nothing, on either side, and long ones are searched whole.
-    Null ids are reported as they are. Repeated items count once; repeated documents repeat their
-    rows. If either table is empty, so is the result.
+    Null, empty and very short texts match nothing, on either side, and long ones are searched
+    whole. Null ids are reported as they are. Repeated items count once; repeated documents repeat
+    their rows. If either table is empty, so is the result.
     """
     spark = documents.sparkSession
     valid_text = F.make_valid_utf8("text").alias("text")

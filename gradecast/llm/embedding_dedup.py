@@ -3,7 +3,8 @@
 Unit vectors with a high cosine are close in Euclidean distance. Each table cuts space into cells by
 quantising a few Gaussian projections (Datar et al., "Locality-Sensitive Hashing Scheme Based on
 p-Stable Distributions", 2004), and vectors that share a cell get an exact cosine. A pair is counted
-in the first table where it meets, so pairs never leave a task: only counts and a spanning forest do.
+in the first table where it meets, so pairs never leave a task: only counts and a spanning forest
+do.
 """
 
 import math
@@ -54,7 +55,9 @@ class HashFamily:
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Each vector's cell in every table. Tables and dimensions never share a cell."""
         random = np.random.default_rng(units.shape[1])
-        cells = np.tile(random.integers(1 << 63, size=self.tables, dtype=np.uint64), (len(units), 1))
+        cells = np.tile(
+            random.integers(1 << 63, size=self.tables, dtype=np.uint64), (len(units), 1)
+        )
         for _ in range(self.projections):
             projected = units @ random.standard_normal((units.shape[1], self.tables))
             steps = np.floor(projected / self.width + random.random(self.tables))

@@ -7,9 +7,9 @@ bucket of the context's count. It is learned by expectation-maximisation on docu
 deleted from the counts in turn (Jelinek and Mercer, "Interpolated Estimation of Markov Source
 Parameters from Sparse Data", 1980).
 
-Counts are exact and unpruned, so they are never broadcast. Each block of documents sends its distinct
-n-grams, as 64-bit fingerprints, to buckets that add them up and answer with the totals. A frequent
-n-gram thus travels once per block, however often it occurs.
+Counts are exact and unpruned, so they are never broadcast. Each block of documents sends its
+distinct n-grams, as 64-bit fingerprints, to buckets that add them up and answer with the totals. A
+frequent n-gram thus travels once per block, however often it occurs.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.support.documents import id_and_text
-from gradecast.llm.support.parcels import PARCEL_SCHEMA, bucket_count, deal, pack, unpack, unpack_all
+from gradecast.llm.support.parcels import (
+    PARCEL_SCHEMA,
+    bucket_count,
+    deal,
+    pack,
+    unpack,
+    unpack_all,
+)
 from gradecast.llm.support.tasks import offsets_of, text_slices
 from gradecast.llm.support.words import Texts, chain, mix
 from gradecast.llm.support.workspace import workspace
@@ -65,23 +72,26 @@ def score_documents(
     """Learn from the rows where `is_training` holds, and score every row.
 
     The tokens of a text are its words, with A-Z in lower case, and then one end token. Of the
-    training texts, those whose CRC-32 is divisible by `folds` serve as held-out data for the weights.
+    training texts, those whose CRC-32 is divisible by `folds` serve as held-out data for the
+    weights.
 
     The scores have one row per input row: `doc_id`, `trained_on`, `n_tokens`, `n_known` (seen in
     training), `train_tokens`, and the text's log10 probability by an add-one unigram model
     (`base_score`) and by this one (`score`).
 
-    A null or empty text is just the end token, and long texts are scored whole. A null `is_training`
-    means no. Ids play no part, and repeated rows count as often as they occur. Without training
-    rows every token is the one unknown, so all scores are 0. An empty table gives no rows.
+    A null or empty text is just the end token, and long texts are scored whole. A null
+    `is_training` means no. Ids play no part, and repeated rows count as often as they occur.
+    Without training rows every token is the one unknown, so all scores are 0. An empty table gives
+    no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = documents.sparkSession
     held_out = F.crc32(F.coalesce("text", F.lit(""))) % folds == 0
     role = F.when(is_training, F.when(held_out, _DELETED_IN_TURN).otherwise(_COUNTED))
+    with_roles = id_and_text(documents, role.otherwise(_ONLY_SCORED).alias("role"))
     with workspace(spark) as store:
-        blocks = checkpoint(_blocks(id_and_text(documents, role.otherwise(_ONLY_SCORED).alias("role"))))
+        blocks = checkpoint(_blocks(with_roles))
         counted = (F.col("role") != _ONLY_SCORED).cast("long")
         sums = (counted * F.array_size("lengths"), counted * F.col("n_tokens"), F.col("n_tokens"))
         *training, all_tokens = blocks.agg(*(F.zeroifnull(F.sum(term)) for term in sums)).first()
@@ -195,12 +205,16 @@ def _count(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, function: Callable, schema: str) -> DataFrame:
+def _with_answers(
+    blocks: DataFrame, answers: DataFrame, function: Callable, schema: str
+) -> DataFrame:
     asker = answers.select(F.col("block").alias("asker"), "length", "bucket", "parcel")
     return blocks.groupBy("block").cogroup(asker.groupBy("asker")).applyInArrow(function, schema)
 
 
-def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order: int) -> np.ndarray:
+def _learn_weights(
+    blocks: DataFrame, answers: DataFrame, totals: _Totals, order: int
+) -> np.ndarray:
     """Learn each order's weights on top of the orders below it."""
 
     def deleted_estimates(row: pa.Table, own_answers: pa.Table) -> pa.Table:
@@ -229,7 +243,9 @@ def _ratio_counts(events: DataFrame, weights: list[np.ndarray], totals: _Totals)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in (row for batch in batches for row in batch["estimates"].to_pylist()):
-            *lower, estimates = (unpack(parcel, _ESTIMATE) for parcel in parcels[: len(weights) + 1])
+            *lower, estimates = (
+                unpack(parcel, _ESTIMATE) for parcel in parcels[: len(weights) + 1]
+            )
             mixture = np.float64(1 / (totals.vocabulary + 1))
             for by_bucket, known in zip(weights, lower):
                 mixture = mixture + by_bucket[known["bucket"]] * (known["share"] - mixture)
@@ -261,7 +277,9 @@ def _expectation_maximisation(tokens: np.ndarray) -> np.ndarray:
     return (np.interp(buckets, seen, learned) if len(seen) else 0.5) * (buckets > 0)
 
 
-def _score(blocks: DataFrame, answers: DataFrame, totals: _Totals, weights: np.ndarray) -> DataFrame:
+def _score(
+    blocks: DataFrame, answers: DataFrame, totals: _Totals, weights: np.ndarray
+) -> DataFrame:
     def score(row: pa.Table, own_answers: pa.Table) -> pa.Table:
         block = _Block.of(row)
         word_counts = block.counts(own_answers, 1)

@@ -1,9 +1,9 @@
 """Packing tokenised documents into training sequences by the sum-of-squares rule.
 
-Let N(h) be the number of open windows filled to level h. Each document goes to the level that leaves
-the sum of N(h)² smallest, which keeps gaps of every size in stock for the documents still to come
-(Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006). The rule is online, so
-every partition packs its own documents as it reads them and nothing is shuffled.
+Let N(h) be the number of open windows filled to level h. Each document goes to the level that
+leaves the sum of N(h)² smallest, which keeps gaps of every size in stock for the documents still to
+come (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006). The rule is online,
+so every partition packs its own documents as it reads them and nothing is shuffled.
 """
 
 from collections.abc import Iterator

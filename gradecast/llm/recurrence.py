@@ -1,7 +1,8 @@
 """Narrowing a corpus down to the stretches whose windows of words may occur again, by fingerprint.
 
 Equal fingerprints are settled first among a task's neighbouring rows, and only one of them travels
-on. So however common a passage is, no task receives more than one copy of it per slice of the corpus.
+on. So however common a passage is, no task receives more than one copy of it per slice of the
+corpus.
 """
 
 from collections.abc import Callable, Iterator

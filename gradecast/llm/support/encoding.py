@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer first splits a text into pre-tokens and never merges across them. So a
 text can be cut wherever that split is certain to fall, and the ids of each piece can be remembered.
-Any other tokenizer gets whole texts as its pieces. The ids always come from the tokenizer's library.
+Any other tokenizer gets whole texts as its pieces. The ids always come from the tokenizer's
+library.
 """
 
 import json

@@ -26,8 +26,8 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` (UTF-8) and `n_tokens`.
 
-    The broadcast table holds at most `table_size` pre-tokens, at 18 bytes each. They are chosen from
-    about `surveyed` documents; that choice affects only speed, never a count.
+    The broadcast table holds at most `table_size` pre-tokens, at 18 bytes each. They are chosen
+    from about `surveyed` documents; that choice affects only speed, never a count.
 
     A null or empty text has no bytes and no tokens, and a text of any length is counted whole. Null
     ids and repeated rows pass through, and an empty table gives an empty result.
@@ -66,8 +66,8 @@ def _frequent_pieces(documents: DataFrame, encoder: Shared, size: int, surveyed:
 
     share = min(surveyed / max(documents.count(), 1), 1.0)
     sample = documents.select("text").sample(share, seed=0).repartition(_SURVEY_TASKS)
-    handed_in = b"".join(row.tallies for row in sample.mapInArrow(survey, "tallies binary").collect())
-    best = _most_used(np.frombuffer(handed_in, _TALLY), size)
+    handed_in = sample.mapInArrow(survey, "tallies binary").collect()
+    best = _most_used(np.frombuffer(b"".join(row.tallies for row in handed_in), _TALLY), size)
     table = HashTable(size, np.int8)
     table.add(best["hash"].copy(), best["n_tokens"])
     return table

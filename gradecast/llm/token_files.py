@@ -136,7 +136,8 @@ def _documents(
     positions = np.arange(len(index))
     if wanted is not None:
         positions = positions[index["has_id"] & np.isin(index["doc_id"], wanted)]
-    for first, last in run_bounds(offsets_of(index["n_tokens"][positions])[:-1] // _TOKENS_PER_BATCH):
+    tokens_before = offsets_of(index["n_tokens"][positions])[:-1]
+    for first, last in run_bounds(tokens_before // _TOKENS_PER_BATCH):
         some = positions[first:last]
         yield pa.record_batch({
             "doc_id": pa.array(index["doc_id"][some], mask=~index["has_id"][some]),

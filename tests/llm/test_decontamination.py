@@ -7,11 +7,15 @@ from gradecast.llm.decontamination import Search, drop_leaks, flag_leaks, smith_
 from tests.llm.corpus import frame, odd_rows, prose, tuples
 
 ITEMS = [(item_id, prose(f"item {item_id}", 40)) for item_id in range(6)]
-ODD_ITEMS = [(None, prose("unnamed", 20)), (7, None), (8, ""), (9, "One"), ITEMS[0], (10, ITEMS[0][1])]
+ODD_ITEMS = [
+    (None, prose("unnamed", 20)), (7, None), (8, ""), (9, "One"), ITEMS[0], (10, ITEMS[0][1])
+]
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame([(*item, "extra") for item in items], "item_id long, text string, doc_id string")
+    return spark.createDataFrame(
+        [(*item, "extra") for item in items], "item_id long, text string, doc_id string"
+    )
 
 
 def best_alignment(item, passage):
@@ -51,7 +55,8 @@ def leaks():
 @pytest.fixture(scope="module")
 def clean():
     words = ITEMS[5][1].split()
-    return [*odd_rows(), (30, " ".join(words[:8])), (31, " ".join(words[8:16])), (32, " ".join(words[::-1]))]
+    fragments = [words[:8], words[8:16], words[::-1]]
+    return odd_rows() + list(enumerate(map(" ".join, fragments), 30))
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 900])

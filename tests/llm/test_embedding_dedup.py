@@ -30,7 +30,9 @@ def test_links_match_brute_force_across_small_blocks(spark, monkeypatch):
     close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
     lowest = [lowest_id(rows, group) for group in groups_of(len(rows), lambda a, b: close[a, b])]
     assert tuples(embedding_duplicates(frame(spark, rows), recall=1 - 1e-9)) == [
-        (vec_id, close[vec_id].sum() - 1, first, first == vec_id) for vec_id, first in enumerate(lowest)
+        (vec_id, close[vec_id].sum() - 1, first, first == vec_id) for vec_id, first in enumerate(
+            lowest
+        )
     ]
 
 
@@ -68,7 +70,9 @@ def test_a_graph_too_large_for_one_task_is_contracted(spark, monkeypatch):
     links = {(node, node + 1) for node in range(100)} | {(150, node) for node in range(120, 200)}
     links |= {tuple(draw.sample(range(200, 300), 2)) for _ in range(50)}
     with workspace(spark) as store:
-        found = components.components(spark.createDataFrame([*links], "node long, other long"), store)
+        found = components.components(
+            spark.createDataFrame([*links], "node long, other long"), store
+        )
         labels = dict(found.collect())
     groups = groups_of(300, lambda a, b: (a, b) in links or (b, a) in links)
     assert set(labels) == {node for node in range(300) if len(groups[node]) > 1}

@@ -29,7 +29,9 @@ def brute_force(rows, width, threshold):
         return 0 < shared >= threshold * (len(sets[one]) + len(sets[other]) - shared)
 
     groups = groups_of(len(rows), linked)
-    return [(row[0], len(own), lowest_id(rows, group)) for row, own, group in zip(rows, sets, groups)]
+    return [
+        (row[0], len(own), lowest_id(rows, group)) for row, own, group in zip(rows, sets, groups)
+    ]
 
 
 def numbered(name, first, last):

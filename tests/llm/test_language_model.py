@@ -77,7 +77,10 @@ def test_scores_match_brute_force(rows, scored, counts, vocabulary):
     for doc_id, text in rows:
         uses = [counts[event[0]] for event in events(text)]
         base = sum(math.log10((count + 1) / (total + vocabulary + 1)) for count in uses)
-        mixed = ([*mixtures(event, counts.__getitem__, vocabulary, scored.weights)] for event in events(text))
+        mixed = (
+            [*mixtures(event, counts.__getitem__, vocabulary, scored.weights)]
+            for event in events(text)
+        )
         score = sum(math.log10(orders[-1][1]) for orders in mixed)
         known = np.count_nonzero(uses)
         expected.append((doc_id, is_training(doc_id), len(uses), known, total, base, score))
@@ -97,14 +100,20 @@ def test_weights_maximise_the_likelihood_of_deleted_documents(rows, scored, coun
         by_bucket = Counter()
         for own_events, own in deleted:
             for event in own_events:
-                *_, (bucket, chance) = mixtures(event, lambda key: counts[key] - own[key], vocabulary, weights)
+                *_, (bucket, chance) = mixtures(
+                    event, lambda key: counts[key] - own[key], vocabulary, weights
+                )
                 by_bucket[bucket] += math.log(chance)
         prior = weights[-1] * (1 - weights[-1])
-        return np.array([value + math.log(prior[bucket]) for bucket, value in by_bucket.items() if bucket])
+        return np.array(
+            [value + math.log(prior[bucket]) for bucket, value in by_bucket.items() if bucket]
+        )
 
     assert not scored.weights[:, 0].any()
     for order in (1, 2, 3):
-        assert all((likelihoods(order, 0) > likelihoods(order, shift)).all() for shift in (-0.05, 0.05))
+        assert all(
+            (likelihoods(order, 0) > likelihoods(order, shift)).all() for shift in (-0.05, 0.05)
+        )
 
 
 def test_unseen_documents_score_better_than_by_unigrams(scored):

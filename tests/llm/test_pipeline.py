@@ -10,7 +10,9 @@ from tests.llm.corpus import edited, frame, odd_rows, prose
 
 FOOTER = f"\n{prose('footer', 18)}\n{prose('notice', 9)}"
 ITEM = prose("test item", 27)
-CLEAN = [(doc_id, prose(doc_id, 90) + "\n" + prose(f"more {doc_id}", 45)) for doc_id in range(100, 160)]
+CLEAN = [
+    (doc_id, prose(doc_id, 90) + "\n" + prose(f"more {doc_id}", 45)) for doc_id in range(100, 160)
+]
 # These texts are spoilt on purpose.
 JUNK = [(doc_id, prose(doc_id, 80).upper().replace(" ", "!! ")) for doc_id in range(200, 220)]
 
@@ -28,8 +30,10 @@ def tables(spark, tmp_path_factory):
     documents = frame(spark, odd_rows() + CLEAN + JUNK + planted)
     documents.withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in CLEAN + JUNK]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(0, ITEM)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    benchmark = spark.createDataFrame([(0, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 

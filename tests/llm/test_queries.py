@@ -27,7 +27,9 @@ def encoded(small_tables, library_ids):
     return {doc_id: library_ids(text) for doc_id, text in rows}
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "deduplicated_lines", "repeated_span_digests"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "deduplicated_lines", "repeated_span_digests"]
+)
 def test_query_matches_its_sql(spark, medium_tables, name):
     result = getattr(queries, name)(spark, medium_tables)
     columns, expected = run_sql(getattr(queries, f"{name.upper()}_SQL"), medium_tables)
@@ -41,7 +43,9 @@ def test_embedding_groups_lose_no_link(spark, medium_tables):
         "ON list_cosine_similarity(a.embedding, b.embedding) >= 0.9 GROUP BY a.vec_id",
         medium_tables,
     )
-    assert_same_rows(queries.embedding_groups(spark, medium_tables).select("vec_id", "n_links"), expected)
+    assert_same_rows(
+        queries.embedding_groups(spark, medium_tables).select("vec_id", "n_links"), expected
+    )
 
 
 def test_quality_of_held_out_documents(spark, medium_tables):
@@ -53,7 +57,8 @@ def test_quality_of_held_out_documents(spark, medium_tables):
 
 def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, medium_tables):
     _, expected = run_sql(
-        r"""WITH d AS (SELECT doc_id, lower(regexp_replace(text, '[^\pL\pN]+', ' ', 'g')) t FROM documents),
+        r"""WITH
+        d AS (SELECT doc_id, lower(regexp_replace(text, '[^\pL\pN]+', ' ', 'g')) t FROM documents),
         b AS (SELECT trim(lower(regexp_replace(text, '[^\pL\pN]+', ' ', 'g'))) t FROM benchmark)
         SELECT DISTINCT doc_id FROM d JOIN b ON contains(d.t, b.t)""",
         medium_tables,

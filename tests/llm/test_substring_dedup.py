@@ -37,7 +37,9 @@ def assert_as_by_brute_force(spark, rows, width):
 
 @given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abcd", max_size=15))
 def test_matching_statistics_match_a_count_of_all_runs(passages, text):
-    counts = Counter(run for one in passages for width in range(1, 13) for run in windows(one, width))
+    counts = Counter(
+        run for one in passages for width in range(1, 13) for run in windows(one, width)
+    )
     expected = [
         max((end - start for start in range(end) if counts[tuple(text[start:end])] > 1), default=0)
         for end in range(1, len(text) + 1)
@@ -49,8 +51,13 @@ def test_matching_statistics_match_a_count_of_all_runs(passages, text):
 def rows():
     """Near copies, passages on both sides of the threshold, and texts that repeat themselves."""
     texts = [edited(prose("crowd", 200), seed, seed % 5) for seed in range(60)]
-    texts += [f"{prose(seed, 20)} x{seed}\n{prose(seed % 7, 32 + seed % 7)}  y{seed}" for seed in range(10, 38)]
-    texts += ["ho " * 35, "ha " * 36, "tick tock " * 40, prose("self", 40) + "\t" + prose("self", 40)]
+    texts += [
+        f"{prose(seed, 20)} x{seed}\n{prose(seed % 7, 32 + seed % 7)}  y{seed}"
+        for seed in range(10, 38)
+    ]
+    texts += [
+        "ho " * 35, "ha " * 36, "tick tock " * 40, prose("self", 40) + "\t" + prose("self", 40)
+    ]
     texts += [prose("case", 50), prose("case", 50).upper(), prose("book", 900), prose("book", 900)]
     return odd_rows() + list(enumerate(texts, 100))
 

@@ -39,7 +39,9 @@ def test_hash_table_resolves_keys_that_want_the_same_slot():
 
 
 @pytest.mark.parametrize("table_size", [0, 16, 1 << 17])
-def test_counts_match_the_library_whatever_the_table_holds(spark, tokenizer, library_ids, table_size):
+def test_counts_match_the_library_whatever_the_table_holds(
+    spark, tokenizer, library_ids, table_size
+):
     counts = count_tokens(frame(spark, odd_rows()), tokenizer, table_size)
     assert tuples(counts) == tuples([
         (doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in odd_rows()
