@@ -54,13 +54,17 @@ def fit_quality_model(
     labels: DataFrame,
     max_documents: int = 4_000,
     max_lines: int = 100_000,
+    max_lines_each: int = 2_000,
     penalty: float = 0.1,
 ) -> ChainModel:
     """Fit on a bounded sample of the documents that `labels` (`doc_id`, `quality` 0 or 1) names.
 
     The sample is the `max_documents` ids with the lowest hashes, or as many of them as fit whole in
-    `max_lines` lines. Labels with a null id or quality are ignored, and conflicting labels of one
-    id are averaged. Repeated rows count once. Without any usable label, every line scores 0.5.
+    `max_lines` lines. A document of over `max_lines_each` would crowd out the others, so it is left
+    out of the sample, though it is scored like any other.
+
+    Labels with a null id or quality are ignored, and conflicting labels of one id are averaged.
+    Repeated rows count once. Without any usable label, every line scores 0.5.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -74,6 +78,8 @@ def fit_quality_model(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             lines = describe_lines(rows["text"])
+            short_enough = np.bincount(lines.texts)[lines.texts] <= max_lines_each
+            lines = Lines(*(column[short_enough] for column in lines))
             columns = {name: rows[name].take(lines.texts) for name in ("document", "quality")}
             columns |= {"number": lines.numbers, "size": lines.sizes}
             yield from pa.table(columns | dict(zip(FEATURES, lines.features.T))).to_batches()
@@ -108,7 +114,8 @@ def quality_score(model: ChainModel, text: Column | str = "text") -> Column:
         scores = np.zeros(len(texts))
         for start, end in slice_bounds(texts):
             lines = describe_lines(texts[start:end])
-            good_bytes = np.bincount(lines.texts, lines.sizes * _marginals(model, lines), end - start)
+            good_sizes = lines.sizes * _marginals(model, lines)
+            good_bytes = np.bincount(lines.texts, good_sizes, end - start)
             all_bytes = np.bincount(lines.texts, lines.sizes, end - start)
             scores[start:end] = good_bytes / np.maximum(all_bytes, 1)
         return pa.array(scores)
@@ -117,7 +124,7 @@ def quality_score(model: ChainModel, text: Column | str = "text") -> Column:
 
 
 def label_lines(documents: DataFrame, model: ChainModel) -> DataFrame:
-    """One row per non-blank line: `doc_id`, `line_number` from 0, and its chance of being `good`."""
+    """One row per non-blank line: `doc_id`, `line_number` from 0 and its chance to be `good`."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):

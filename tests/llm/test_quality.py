@@ -25,7 +25,8 @@ def model(spark):
     rows = [(seed, junk(seed) if seed % 4 == 0 else good(seed)) for seed in range(100, 400)]
     labels = [(seed, int(seed % 4 > 0)) for seed, _ in rows]
     labels += [(1, 1), (2, 0), (None, 1), (4, 1), (4, 0), (5, None), (999, 1)]
-    return fit_quality_model(frame(spark, rows + odd_rows()), spark.createDataFrame(labels, LABELS))
+    rows += [*odd_rows(), (999, "one line of many\n" * 120_000)]
+    return fit_quality_model(frame(spark, rows), spark.createDataFrame(labels, LABELS))
 
 
 def scores(spark, model, texts):
@@ -35,7 +36,9 @@ def scores(spark, model, texts):
 
 def test_forward_backward_matches_enumeration():
     draw = np.random.default_rng(0)
-    offsets, emissions, transitions = [0, 1, 6, 8], 2 * draw.normal(size=8), draw.normal(size=(2, 2))
+    offsets, emissions, transitions = [0, 1, 6, 8], 2 * draw.normal(size=8), draw.normal(
+        size=(2, 2)
+    )
     total, marginals, pairs = 0.0, np.zeros(8), np.zeros((2, 2))
     for states in product([0, 1], repeat=8):
         steps = np.zeros((2, 2))
