@@ -19,12 +19,7 @@ BULKY_EVENTS = (
 
 
 @pytest.fixture(scope="session")
-def event_log(tmp_path_factory):
-    return tmp_path_factory.mktemp("events")
-
-
-@pytest.fixture(scope="session")
-def spark(event_log):
+def spark(tmp_path_factory):
     """A zone with daylight saving shows up any dependence on the session's time zone."""
     session = build_session(
         {
@@ -35,7 +30,7 @@ def spark(event_log):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": event_log.as_uri(),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             # The tests need only finished stages and jobs, and the other events are bulky.

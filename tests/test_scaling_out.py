@@ -1,6 +1,7 @@
 """Hot keys are split, plans have the intended shape, and working data stays on shared storage."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -124,11 +125,12 @@ def many_files(spark, awkward_tables, tmp_path_factory):
     ids=["features", "daily time", "event gaps", "quality"],
 )
 def test_beyond_its_scans_a_query_reads_only_a_few_files(
-    spark, event_log, awkward_tables, many_files, settings, query, statement, scans
+    spark, awkward_tables, many_files, settings, query, statement, scans
 ):
     settings({"spark.sql.files.maxPartitionBytes": "1m"})
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
+    event_log = Path(spark.sparkContext.getConf().get("spark.eventLog.dir"))
     with next(event_log.glob("local*")).open() as log:
         log.seek(0, 2)
         assert_same_rows(query(spark, many_files), run_sql(statement, awkward_tables)[1])
