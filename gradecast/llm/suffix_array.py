@@ -17,6 +17,7 @@ from gradecast.operators.frames import union_all
 from gradecast.operators.joins import BROADCAST_ROWS, skew_join
 
 PART_ROWS = 1 << 20
+MIN_FILE_ROWS = 100_000
 # The array is laid out in buckets by the top bits of the first symbol, with room between them.
 _BUCKET_BITS = 14
 _SLOT_BITS = 48
@@ -71,11 +72,18 @@ def suffix_array(symbols: DataFrame, store: Store) -> SuffixArray:
         rows = _refine(rows, active, split=doubling > 0 and active > PART_ROWS)
         if doubling and doubling % _STRIDE_BITS == 0:
             rows = rows.withColumn("names", F.array_append("names", F.col("rank")))
-        rows = store(rows.withColumn("next", F.lead("rank", compared, _NOTHING).over(in_sequence)))
+        rows = rows.withColumn("next", F.lead("rank", compared, _NOTHING).over(in_sequence))
+        rows = store(_in_few_files(rows, active))
         finished.append(rows.where(span < compared))
         rows, active = rows.where(span >= compared), active - leaving.get(doubling, 0)
-    suffixes = store(union_all(finished).drop("start", "next"))
-    return SuffixArray(suffixes.select("place", "rank"), _entries(suffixes, doublings, store), size)
+    suffixes = union_all(finished)
+    entries = _entries(suffixes, doublings, lambda table: store(_in_few_files(table, size)))
+    return SuffixArray(suffixes.select("place", "rank"), entries, size)
+
+
+def _in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """Late rounds hold few rows, and should not leave a tiny file per shuffle partition."""
+    return rows.coalesce(count // MIN_FILE_ROWS + 1)
 
 
 def _refine(rows: DataFrame, count: int, split: bool) -> DataFrame:
