@@ -45,7 +45,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     included, and `component_id` is the lowest id that links lead to. Texts are taken whole, and
     shingles are compared by 64-bit codes.
 
-    A null, empty or blank text links with nothing. Rows that share an id are judged each by its own
+    A null, empty or blank text links with nothing. Rows that share an id are placed each by its own
     text. A null id links like any other but never names a component. No rows give no rows.
     """
     documents = id_and_text(documents)

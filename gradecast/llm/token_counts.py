@@ -17,17 +17,17 @@ from gradecast.llm.support.lookup import MISSING, HashTable
 from gradecast.llm.support.tasks import Shared, offsets_of, text_slices
 from gradecast.llm.support.words import Texts
 
-_SURVEY_TASKS = 4
+_SAMPLE_TASKS = 4
 _TALLY = np.dtype([("hash", np.uint64), ("n_tokens", np.int8), ("uses", np.int64)])
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer: str, table_size: int = 1 << 17, surveyed: int = 5_000
+    documents: DataFrame, tokenizer: str, table_size: int = 1 << 17, sampled: int = 5_000
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` (UTF-8) and `n_tokens`.
 
     The broadcast table holds at most `table_size` pre-tokens, at 18 bytes each. They are chosen
-    from about `surveyed` documents; that choice affects only speed, never a count.
+    from about `sampled` documents; that choice affects only speed, never a count.
 
     A null or empty text has no bytes and no tokens, and a text of any length is counted whole. Null
     ids and repeated rows pass through, and an empty table gives an empty result.
@@ -35,7 +35,7 @@ def count_tokens(
     spark = documents.sparkSession
     documents = id_and_text(documents)
     encoder = Shared(spark, Encoder(tokenizer))
-    frequent = Shared(spark, _frequent_pieces(documents, encoder, table_size, surveyed))
+    frequent = Shared(spark, _frequent_pieces(documents, encoder, table_size, sampled))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -54,19 +54,19 @@ def count_tokens(
     return documents.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def _frequent_pieces(documents: DataFrame, encoder: Shared, size: int, surveyed: int) -> HashTable:
+def _frequent_pieces(documents: DataFrame, encoder: Shared, size: int, sampled: int) -> HashTable:
     """Each of a few tasks hands in its `size` most used pre-tokens, and the best of those stay."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.empty(0, _TALLY)
         for rows in text_slices(batches):
             recurring = _recurring_pieces(Texts.of(rows["text"]), encoder.value)
             best = _most_used(np.concatenate([best, recurring]), size)
         yield pa.record_batch({"tallies": [best.tobytes()]})
 
-    share = min(surveyed / max(documents.count(), 1), 1.0)
-    sample = documents.select("text").sample(share, seed=0).repartition(_SURVEY_TASKS)
-    handed_in = sample.mapInArrow(survey, "tallies binary").collect()
+    share = min(sampled / max(documents.count(), 1), 1.0)
+    sample = documents.select("text").sample(share, seed=0).repartition(_SAMPLE_TASKS)
+    handed_in = sample.mapInArrow(tally, "tallies binary").collect()
     best = _most_used(np.frombuffer(b"".join(row.tallies for row in handed_in), _TALLY), size)
     table = HashTable(size, np.int8)
     table.add(best["hash"].copy(), best["n_tokens"])
