@@ -26,7 +26,7 @@ from gradecast.storage import new_work_folder
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null, empty and blank texts.
 
-    Each row is judged by its whole text alone, so repeated rows stay or go together.
+    Each row is scored by its whole text alone, so repeated rows stay or go together.
     """
     return docs.where(quality_score(quality_model(spark, docs, sf_dir)) >= MIN_QUALITY)
 
@@ -61,7 +61,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end id, and a long one spans several sequences.
     """
-    return pieces_of(pack_documents(docs, tokenizer_file(TOKENIZER), end_id=1))
+    # The earlier stages have filled the executors' heaps, which leaves room for a small cache only.
+    sequences = pack_documents(docs, tokenizer_file(TOKENIZER), end_id=1, cached_pieces=1 << 19)
+    return pieces_of(sequences)
 
 
 STAGES = [

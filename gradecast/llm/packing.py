@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.support.documents import id_and_text
-from gradecast.llm.support.encoding import Encoder
+from gradecast.llm.support.encoding import CACHED_PIECES, Encoder
 from gradecast.llm.support.tasks import Shared, text_slices
 from gradecast.llm.support.words import Texts
 
@@ -106,6 +106,7 @@ def pack_documents(
     capacity: int = 2048,
     pad_id: int = 0,
     top_up: bool = True,
+    cached_pieces: int = CACHED_PIECES,
 ) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, `token_ids` and the `pieces` it holds.
 
@@ -116,16 +117,18 @@ def pack_documents(
 
     `token_ids` holds little-endian unsigned 32-bit ids, padded to `capacity` unless `n_tokens` is a
     power of two. Sequence ids are unique but not consecutive. The same partitions give the same
-    sequences, also when a task is run again.
+    sequences, also when a task is run again. `cached_pieces`, the pre-tokens that each worker
+    remembers, trades memory against speed and changes no result.
 
     A null or empty text is just `end_id`. Rows with null or repeated ids are packed like any other,
     each on its own. An empty table gives no sequences.
     """
-    encoder = Shared(documents.sparkSession, Encoder(tokenizer))
+    encoder = Shared(documents.sparkSession, Encoder(tokenizer, cached_pieces))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         packer = Packer(capacity)
-        for rows in text_slices(batches):
+        # A slice has fewer pre-tokens than bytes, so the cache has room for several slices.
+        for rows in text_slices(batches, cached_pieces):
             ids, offsets = encoder.value.encode(Texts.of(rows["text"]), end_id)
             for doc_id, own in zip(rows["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 yield from packer.add(Piece(doc_id, len(own), 0, own))

@@ -19,6 +19,7 @@ from gradecast.llm.packing import pack_documents, pieces_of
 from gradecast.llm.quality import fit_quality_model, quality_score
 from gradecast.llm.substring_dedup import remove_repeated_spans
 from gradecast.llm.support.encoding import tokenizer_file
+from gradecast.llm.support.workspace import SMALL_BATCHES
 from gradecast.llm.token_counts import count_tokens
 from gradecast.llm.token_files import read_token_files, write_token_files
 from gradecast.storage import new_work_folder
@@ -31,6 +32,8 @@ _LOWER_TEXT_SQL = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table of the corpus, and set the session to small Arrow batches for its texts."""
+    spark.conf.set(*SMALL_BATCHES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -45,7 +48,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE split AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_TEXT_SQL)} AS words FROM documents),
+WITH RECURSIVE
+split AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_TEXT_SQL)} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' ')
@@ -117,7 +121,8 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ChainModel:
     """The line model, fitted without the labels of the fifth of the documents that is held out."""
-    return fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+    labels = read_table(spark, data_dir, "labels")
+    return fit_quality_model(documents, labels.where(~_in_fold(0, 5)))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +158,8 @@ placed AS (
 ),
 counted AS (SELECT *, count(run) OVER (PARTITION BY run) > 1 AS repeats FROM placed),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -20,7 +20,7 @@ from gradecast.llm.support.tasks import offsets_of, spread_ranges
 from gradecast.llm.support.words import Texts, in_range, is_space
 
 CACHED_PIECES = 1 << 21
-CACHED_IDS = 1 << 23
+_IDS_PER_PIECE = 4
 _PIECES_PER_CALL = 256
 
 
@@ -89,7 +89,7 @@ class Encoder:
         if (
             self._entries is None
             or len(self._id_offsets) + pieces > self._entries.capacity
-            or len(self._ids) > CACHED_IDS
+            or len(self._ids) > _IDS_PER_PIECE * self._cached_pieces
         ):
             self._entries = None
             self._ids, self._id_offsets = array("I"), array("q", [0])

@@ -11,7 +11,8 @@ from gradecast.storage import staging_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# By default an Arrow batch of whole texts is so large that it crowds a worker's memory.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 @contextmanager
@@ -21,7 +22,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     The tables are removed when the block ends, so whatever leaves it must be checkpointed. Inside
     the block, Arrow batches are kept small enough for rows that hold whole texts.
     """
-    with staging_folder(spark) as folder, _setting(spark, _BATCH_BYTES, "4m"):
+    with staging_folder(spark) as folder, _setting(spark, *SMALL_BATCHES):
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
