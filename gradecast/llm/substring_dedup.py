@@ -5,8 +5,8 @@ through the automata for its matching statistics, and the maximal spans that rea
 threshold are removed. The automata compare the words themselves, and they alone decide what goes.
 
 With the whole corpus as its own reference, every document would have to pass every shard. So
-fingerprints first rule out the text that cannot recur, keep two copies of the rest as the reference,
-and tell each passage which shard it needs.
+fingerprints first rule out the text that cannot recur, keep two copies of the rest as the
+reference, and tell each passage which shard it needs.
 """
 
 import math
@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.recurrence import anchors, every_window, recurring_ranges
 from gradecast.llm.suffix_automaton import SuffixAutomaton
-from gradecast.llm.support.documents import KEY, attach, id_and_text, keyed, text_bytes
+from gradecast.llm.support.documents import (
+    KEY,
+    attach,
+    broadcast_if_few_items,
+    id_and_text,
+    keyed,
+    text_bytes,
+)
 from gradecast.llm.support.tasks import Shared, run_bounds, text_slices
 from gradecast.llm.support.words import Texts
 from gradecast.llm.support.workspace import Store, workspace
-from gradecast.operators.joins import BROADCAST_ROWS, broadcast_if_few
+from gradecast.operators.joins import broadcast_if_few
 from gradecast.storage import checkpoint
 
 SHARD_WORDS = 200_000
@@ -42,8 +49,8 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
 
     A word goes if it lies in `min_words` consecutive words that also start anywhere else in the
     input, the same document included. So all copies go, the first too. Words are split at ASCII
-    white space and compared unchanged. `spans` are the removed ranges of words (`start`, `end`), and
-    the rest of the text keeps its spacing.
+    white space and compared unchanged. `spans` are the removed ranges of words (`start`, `end`),
+    and the rest of the text keeps its spacing.
 
     A null text counts as empty, and long texts are taken whole. Ids play no part, so they may be
     null or repeated; repeated rows are copies of each other. An empty table gives no rows.
@@ -57,8 +64,7 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
             .groupBy(*KEY)
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         )
-    if spans.agg(F.zeroifnull(F.sum(F.array_size("spans")))).first()[0] <= BROADCAST_ROWS:
-        spans = F.broadcast(spans)
+    spans = broadcast_if_few_items(spans, "spans")
     schema = (
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<start: long, end: long>>, text string"
@@ -67,7 +73,10 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
 
 
 def _suspects(documents: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Of each document, the text from its first to its last window whose anchor recurs."""
+    """Of each document, the text from its first to its last window whose anchor recurs.
+
+    Here a document is known by its text's hash alone. A collision only widens an excerpt.
+    """
     expected = text_bytes(documents) // _BYTES_PER_WORD * 4 // (min_words + 3)
     texts = documents.withColumn("doc", F.col("text_hash"))
     hull = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -95,7 +104,7 @@ def _passages(suspects: DataFrame, min_words: int, store: Store) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
-    """One row per range of windows in `ranges`, with its words and their `origin` in the document."""
+    """One row per item of `ranges`, with its windows' words and their `origin` in the document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -103,8 +112,10 @@ def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
             starts, ends, offsets = whole.word_bounds()
             lists = rows["ranges"].combine_chunks()
             ranges, row = lists.flatten(), np.repeat(np.arange(len(rows)), lists.value_lengths())
-            start = ranges.field("start").to_numpy().astype(np.int64)
-            n_words = ranges.field("end").to_numpy() - start + min_words - 1
+            start, end = (ranges.field(name).to_numpy() for name in ("start", "end"))
+            n_words = np.minimum(end + min_words - 1, np.diff(offsets)[row]) - start
+            fits = n_words >= min_words
+            ranges, row, start, n_words = ranges.filter(fits), row[fits], start[fits], n_words[fits]
             first, content = offsets[row] + start, whole.data.tobytes()
             excerpts = [content[a:b] for a, b in zip(starts[first], ends[first + n_words - 1])]
             yield from pa.table({
@@ -116,7 +127,9 @@ def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
             }).to_batches()
 
     range_type = texts.schema["ranges"].dataType.elementType.simpleString()
-    schema = f"doc_id long, text_hash long, origin long, n_words long, range {range_type}, text binary"
+    schema = (
+        f"doc_id long, text_hash long, origin long, n_words long, range {range_type}, text binary"
+    )
     nullable = F.col("ranges").cast(f"array<{range_type}>")
     return texts.select(*KEY, "origin", "text", nullable).mapInArrow(cut, schema)
 
@@ -138,7 +151,9 @@ def _match(passages: DataFrame, min_words: int, store: Store) -> DataFrame:
     def build_and_stream(rows: pa.Table) -> pa.Table:
         return _stream(_build(rows.filter(rows["witness"])), rows, min_words)
 
-    replicas = passages.groupBy("shard").agg(F.ceil(F.sum("n_words") / TASK_WORDS).alias("replicas"))
+    replicas = passages.groupBy("shard").agg(
+        F.ceil(F.sum("n_words") / TASK_WORDS).alias("replicas")
+    )
     every_replica = F.sequence(F.lit(0), F.col("replicas") - 1)
     one_replica = F.array(F.pmod(F.xxhash64("number"), "replicas"))
     replica = F.explode(F.when(F.col("witness"), every_replica).otherwise(one_replica))
@@ -152,7 +167,8 @@ def _match(passages: DataFrame, min_words: int, store: Store) -> DataFrame:
 
 def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     def build(rows: pa.Table) -> pa.Table:
-        return pa.table({"shard": rows["shard"][:1], "automaton": [cloudpickle.dumps(_build(rows))]})
+        packed = cloudpickle.dumps(_build(rows))
+        return pa.table({"shard": rows["shard"][:1], "automaton": [packed]})
 
     reference = passages.where("witness").groupBy("shard")
     built = reference.applyInArrow(build, "shard long, automaton binary")

@@ -20,7 +20,7 @@ class SuffixAutomaton:
         self._repeated_lengths = np.where(twice, lengths, lengths[self._links]).tolist()
 
     def matching_statistics(self, words: Iterable[Hashable]) -> np.ndarray:
-        """For each word, the length of the longest run ending there that the passages have twice."""
+        """Per word, the length of the longest run ending there that the passages have twice."""
         moves, links, lengths = self._moves, self._links, self._lengths
         state, matched, statistics = 0, 0, []
         for word in words:
@@ -33,10 +33,12 @@ class SuffixAutomaton:
         return np.array(statistics, np.int64)
 
     def repeated_spans(self, words: Iterable[Hashable], min_words: int) -> list[tuple[int, int]]:
-        """The maximal ranges of at least `min_words` words that the passages have twice."""
+        """The maximal ranges covered by runs of `min_words` words that the passages have twice."""
         lengths = self.matching_statistics(words)
-        ends = np.flatnonzero((lengths >= min_words) & (np.diff(lengths, append=0) <= 0))
-        return list(zip((ends + 1 - lengths[ends]).tolist(), (ends + 1).tolist()))
+        ends = np.flatnonzero(lengths >= min_words) + 1
+        starts = ends - lengths[ends - 1]
+        opens = starts > np.append(-1, ends)[:-1]
+        return list(zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()))
 
     def _add(self, passage: Sequence[Hashable]) -> list[int]:
         """Extend the automaton by a passage, and give the state of each of its prefixes."""
