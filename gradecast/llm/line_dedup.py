@@ -22,16 +22,21 @@ from gradecast.llm.support.workspace import workspace
 from gradecast.operators.joins import skew_join
 from gradecast.storage import checkpoint
 
+# Headings and greetings recur by chance, but a line this long has been copied.
+LONG_LINE_BYTES = 100
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_runs(
+    documents: DataFrame, min_lines: int = 2, long_line_bytes: int = LONG_LINE_BYTES
+) -> DataFrame:
     """`doc_id`, `text_hash` and the `runs` (`first_line`, `last_line`) that a document should lose.
 
     A line goes if it is part of `min_lines` or more consecutive lines that also start earlier: in a
-    document with a lower id, or higher up in the same one. Lines are numbered from 0 and compared
-    by 64-bit hashes, without surrounding white space. Blank lines neither count nor interrupt a
-    run, and they go if the lines on both sides of them do.
+    document with a lower id, or higher up in the same one. A line of `long_line_bytes` or more in
+    UTF-8, such as a paragraph, is a run by itself. Lines are numbered from 0, and are measured and
+    compared (by 64-bit hashes) without surrounding white space. Blank lines neither count nor
+    interrupt a run, and they go if the lines on both sides of them do.
 
     Null and empty texts have no runs, and long texts are taken whole. Null ids come first, and a
     hash of the text orders rows that share an id. Rows equal in id and text are one document, so
@@ -40,18 +45,21 @@ def repeated_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     with workspace(documents.sparkSession) as store:
-        lines = store(_in_sequences(_recurring(store(_line_ids(documents)))))
-        intervals = suffix_array(lines, store).intervals(min_lines)
+        lines = store(_in_sequences(_recurring(store(_line_ids(documents, long_line_bytes)))))
+        intervals = suffix_array(lines, store).intervals(1, min_lines)
         return checkpoint(_merge_runs(_mark_copies(lines, intervals, min_lines)))
 
 
-def dedup_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, min_lines: int = 2, long_line_bytes: int = LONG_LINE_BYTES
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_lines`, `n_removed`, and `text` without `repeated_runs`.
 
     A null text has no lines and stays null. A text that loses all its lines becomes empty.
     """
     line_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    return _with_removed_lines(id_and_text(documents), min_lines, "removed").select(
+    runs = repeated_runs(documents, min_lines, long_line_bytes)
+    return _with_removed_lines(id_and_text(documents), runs, "removed").select(
         "doc_id",
         F.zeroifnull(line_breaks + 1).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("removed")).cast("long").alias("n_removed"),
@@ -59,20 +67,23 @@ def dedup_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 2, long_line_bytes: int = LONG_LINE_BYTES
+) -> DataFrame:
     """All columns, with `repeated_runs` deleted from `text`. A row that this leaves blank goes."""
     removed = unused_name(documents, "removed")
+    runs = repeated_runs(documents, min_lines, long_line_bytes)
     return (
-        _with_removed_lines(documents, min_lines, removed)
+        _with_removed_lines(documents, runs, removed)
         .withColumn("text", _text_without(removed))
         .where(F.isnull(removed) | (F.btrim("text", F.lit(_WHITE_SPACE)) != ""))
         .drop(removed)
     )
 
 
-def _with_removed_lines(documents: DataFrame, min_lines: int, removed: str) -> DataFrame:
+def _with_removed_lines(documents: DataFrame, runs: DataFrame, removed: str) -> DataFrame:
     """Add the numbers of the lines that a document loses, or null if it loses none."""
-    runs = repeated_runs(documents, min_lines).withColumnRenamed("runs", removed)
+    runs = runs.withColumnRenamed("runs", removed)
     numbers = F.transform(removed, lambda run: F.sequence(run.first_line, run.last_line))
     rows = attach(documents, broadcast_if_few_items(runs, removed))
     return rows.withColumn(removed, F.flatten(numbers))
@@ -88,14 +99,15 @@ def _text_without(removed: str) -> Column:
     return F.when(F.isnull(removed), F.col("text")).otherwise(rejoined)
 
 
-def _line_ids(documents: DataFrame) -> DataFrame:
-    """Each non-blank line's id as `symbol`, its `number`, and its `index` among such lines."""
+def _line_ids(documents: DataFrame, long_line_bytes: int) -> DataFrame:
+    """Each non-blank line's id as `symbol`, `number`, `index` among such lines, and `is_long`."""
 
-    def identify(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(_WHITE_SPACE))
-        return F.struct(number.alias("number"), F.xxhash64(content).alias("symbol"))
+    def identify(content: Column, number: Column) -> Column:
+        is_long = (F.octet_length(content) >= long_line_bytes).alias("is_long")
+        return F.struct(number.alias("number"), F.xxhash64(content).alias("symbol"), is_long)
 
-    lines = F.transform(F.split("text", "\n"), identify)
+    contents = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    lines = F.transform(contents, identify)
     visible = F.filter(lines, lambda line: line.symbol != F.xxhash64(F.lit("")))
     rows = keyed(documents).select(*KEY, F.posexplode(visible).alias("index", "line"))
     return rows.select(*KEY, "index", "line.*")
@@ -121,12 +133,15 @@ def _in_sequences(lines: DataFrame) -> DataFrame:
 def _mark_copies(lines: DataFrame, intervals: DataFrame, min_lines: int) -> DataFrame:
     """Where a copy starts, add the place that it `reaches` at least.
 
-    Every suffix of `min_lines` lines lies in one interval, and is a copy unless it is its first.
+    A suffix lies in one interval of each depth up to its length. It is a copy to that depth unless
+    it is the first there, and once it is the first, it is so at all greater depths.
     """
-    reaches = F.col("place") + min_lines
-    is_copy = (reaches <= F.col("end")) & F.isnull("first_place")
-    marked = lines.join(intervals, F.col("place") == F.col("first_place"), "left")
-    return marked.withColumn("reaches", F.when(is_copy, reaches))
+    firsts = intervals.groupBy(F.col("first_place").alias("place"))
+    marked = lines.join(firsts.agg(F.min("depth").alias("first_from")), "place", "left")
+    place, first_from = F.col("place"), F.col("first_from")
+    copies_run = (place + min_lines <= F.col("end")) & first_from.isNull()
+    copies_line = F.col("is_long") & ~first_from.eqNullSafe(1)
+    return marked.withColumn("reaches", place + F.when(copies_run, min_lines).when(copies_line, 1))
 
 
 def _merge_runs(lines: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of two or more lines that came earlier in the corpus."""
-    return dedup_lines(read_table(spark, data_dir), min_lines=2)
+    """Each text without the long lines, and runs of two or more lines, that came earlier."""
+    return dedup_lines(read_table(spark, data_dir), min_lines=2, long_line_bytes=100)
 
 
 DEDUPLICATED_LINES_SQL = r"""
@@ -97,8 +97,11 @@ pairs AS (
     FROM trimmed WHERE content <> '' WINDOW down AS (PARTITION BY doc_id ORDER BY number)
 ),
 copies AS (
-    SELECT * FROM pairs WHERE next_content IS NOT NULL
+    SELECT doc_id, number, next_number FROM pairs WHERE next_content IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, number) > 1
+    UNION ALL
+    SELECT doc_id, number, number FROM trimmed WHERE strlen(content) >= 100
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
 ),
 copied AS (
     SELECT *, if(content = '', NULL, EXISTS (

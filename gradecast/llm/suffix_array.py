@@ -37,17 +37,20 @@ class SuffixArray(NamedTuple):
     entries: DataFrame
     size: int
 
-    def intervals(self, depth: int) -> DataFrame:
-        """The longest stretches of the array whose suffixes share at least `depth` symbols.
+    def intervals(self, *depths: int) -> DataFrame:
+        """For each `depth`, the longest stretches whose suffixes share at least that many symbols.
 
         Each has its first `rank`, its number of `copies` and the `first_place` among them.
         """
-        opening = F.when(F.col("lcp") < depth, F.col("rank"))
-        deep = self.entries.where(F.col("length") >= depth)
-        deep = deep.withColumn("bucket", F.shiftright("rank", _SLOT_BITS))
+        keys, opening = ["depth", "bucket"], F.when(F.col("lcp") < F.col("depth"), F.col("rank"))
+        deep = (
+            self.entries.withColumn("depth", F.explode(F.lit(sorted(set(depths)))))
+            .where("length >= depth")
+            .withColumn("bucket", F.shiftright("rank", _SLOT_BITS))
+        )
         return (
-            _with_earlier(deep, "bucket", "rank", F.max, opening, split=self.size > PART_ROWS)
-            .groupBy("bucket", F.greatest(opening, "within", "across").alias("rank"))
+            _with_earlier(deep, keys, "rank", F.max, opening, split=self.size > PART_ROWS)
+            .groupBy(*keys, F.greatest(opening, "within", "across").alias("rank"))
             .agg(F.sum("copies").alias("copies"), F.min("first_place").alias("first_place"))
             .drop("bucket")
         )
@@ -90,7 +93,7 @@ def _refine(rows: DataFrame, count: int, split: bool) -> DataFrame:
     """Move each of `count` suffixes past those of the same rank that have a lower `next`."""
     groups = rows.groupBy("rank", "next").count()
     passed = (F.zeroifnull("within") + F.zeroifnull("across")).alias("passed")
-    moves = _with_earlier(groups, "rank", "next", F.sum, F.col("count"), split)
+    moves = _with_earlier(groups, ["rank"], "next", F.sum, F.col("count"), split)
     moves = moves.select("rank", "next", passed).where("passed > 0")
     moves = F.broadcast(moves) if count <= BROADCAST_ROWS else moves
     moved = skew_join(rows, moves, ["rank", "next"], "left")
@@ -99,7 +102,7 @@ def _refine(rows: DataFrame, count: int, split: bool) -> DataFrame:
 
 def _with_earlier(
     rows: DataFrame,
-    key: str,
+    keys: list[str],
     order: str,
     aggregate: Callable[[Column], Column],
     value: Column,
@@ -114,13 +117,13 @@ def _with_earlier(
         return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
     if not split:
-        within = aggregate(value).over(earlier(order, key))
+        within = aggregate(value).over(earlier(order, *keys))
         return rows.withColumns({"within": within, "across": F.lit(None).cast("long")})
     rows = rows.withColumn("part", F.shiftright(order, PART_ROWS.bit_length() - 1))
-    parts = rows.groupBy(key, "part").agg(aggregate(value).alias("whole"))
-    across = aggregate(F.col("whole")).over(earlier("part", key)).alias("across")
-    rows = rows.withColumn("within", aggregate(value).over(earlier(order, key, "part")))
-    return rows.join(parts.select(key, "part", across), [key, "part"])
+    parts = rows.groupBy(*keys, "part").agg(aggregate(value).alias("whole"))
+    across = aggregate(F.col("whole")).over(earlier("part", *keys)).alias("across")
+    rows = rows.withColumn("within", aggregate(value).over(earlier(order, *keys, "part")))
+    return rows.join(parts.select(*keys, "part", across), [*keys, "part"])
 
 
 def _entries(suffixes: DataFrame, doublings: int, store: Store) -> DataFrame:

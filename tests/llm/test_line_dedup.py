@@ -1,6 +1,7 @@
 import os
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import pairwise, product
 
 import pytest
 
@@ -8,7 +9,7 @@ from gradecast.llm import suffix_array
 from gradecast.llm.line_dedup import dedup_lines, remove_repeated_lines
 from gradecast.llm.support.workspace import workspace
 from tests.helpers import physical_plan
-from tests.llm.corpus import frame, odd_rows, tuples
+from tests.llm.corpus import frame, odd_rows, prose, tuples
 
 
 def brute_force(rows, min_lines):
@@ -22,6 +23,10 @@ def brute_force(rows, min_lines):
             if run in seen:
                 removed.update(numbers)
             seen.add(run)
+        for number, line in visible:
+            if line in seen and len(line.encode()) >= 100:
+                removed.add(number)
+            seen.add(line)
         for (above, _), (below, _) in pairwise(visible):
             if {above, below} <= removed:
                 removed.update(range(above, below))
@@ -48,9 +53,9 @@ def test_suffix_array_and_common_prefixes_match_a_plain_sort(spark, monkeypatch)
             spark.createDataFrame(rows, "place long, symbol long, start long, end long")
         )
         array = suffix_array.suffix_array(symbols, store)
-        ranks, entries = dict(array.suffixes.collect()), tuples(
-            array.entries, "rank", "copies", "lcp"
-        )
+        ranks = dict(array.suffixes.collect())
+        entries = tuples(array.entries, "rank", "copies", "lcp")
+        intervals = tuples(array.intervals(1, 4), "depth", "first_place", "copies")
     ordered, distinct = sorted(suffixes.values()), sorted(set(suffixes.values()))
     rank_of = {suffix: entry[0] for suffix, entry in zip(distinct, entries, strict=True)}
     assert ranks == {place: rank_of[suffix] for place, suffix in suffixes.items()}
@@ -58,12 +63,17 @@ def test_suffix_array_and_common_prefixes_match_a_plain_sort(spark, monkeypatch)
         (ordered.count(suffix), len(os.path.commonprefix([before, suffix])))
         for before, suffix in zip([(), *distinct], distinct)
     ]
+    places = defaultdict(list)
+    for (place, suffix), depth in product(suffixes.items(), (1, 4)):
+        if len(suffix) >= depth:
+            places[suffix[:depth]].append(place)
+    assert intervals == sorted((len(run), min(own), len(own)) for run, own in places.items())
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_later_copies_go_as_by_brute_force(spark, min_lines):
     draw = random.Random(min_lines)
-    common = ["alpha", " alpha\r", "beta", "gamma", "", "  ", "delta"]
+    common = ["alpha", " alpha\r", "beta", "gamma", "", "  ", "delta", "é" * 50, "e" * 99 + " "]
     rows = odd_rows() + [(50, "again\n" * 14)]
     for doc_id in range(100, 180):
         choices = draw.choices([*common, None], k=draw.randint(1, 14))
@@ -82,5 +92,12 @@ def test_rows_keep_their_columns_and_emptied_ones_go(spark):
     assert tuples(kept, "doc_id", "text") == [(1, "a\nb\nc"), (2, "x\na"), *rows[3:]]
 
 
+def test_a_copied_paragraph_goes_but_a_shared_heading_stays(spark):
+    paragraph = prose("paragraph", 51)
+    rows = [(1, f"Summary\none\n{paragraph}"), (2, f"Summary\ntwo\n{paragraph}\nthe end")]
+    kept = remove_repeated_lines(frame(spark, rows))
+    assert tuples(kept, "doc_id", "text") == [rows[0], (2, "Summary\ntwo\nthe end")]
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, [])).count() == 0
