@@ -36,7 +36,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts pass unchanged. Rows equal in id and text are treated as one document.
     """
-    cleaned = remove_repeated_lines(docs)
+    # A short near copy that lost a lone paragraph would no longer be recognised by the next stage.
+    cleaned = remove_repeated_lines(docs, long_line_bytes=None)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -28,15 +28,15 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def repeated_runs(
-    documents: DataFrame, min_lines: int = 2, long_line_bytes: int = LONG_LINE_BYTES
+    documents: DataFrame, min_lines: int = 2, long_line_bytes: int | None = LONG_LINE_BYTES
 ) -> DataFrame:
     """`doc_id`, `text_hash` and the `runs` (`first_line`, `last_line`) that a document should lose.
 
     A line goes if it is part of `min_lines` or more consecutive lines that also start earlier: in a
     document with a lower id, or higher up in the same one. A line of `long_line_bytes` or more in
-    UTF-8, such as a paragraph, is a run by itself. Lines are numbered from 0, and are measured and
-    compared (by 64-bit hashes) without surrounding white space. Blank lines neither count nor
-    interrupt a run, and they go if the lines on both sides of them do.
+    UTF-8, such as a paragraph, is a run by itself; with None, no line is. Lines are numbered from
+    0, and are measured and compared (by 64-bit hashes) without surrounding white space. Blank lines
+    neither count nor interrupt a run, and they go if the lines on both sides of them do.
 
     Null and empty texts have no runs, and long texts are taken whole. Null ids come first, and a
     hash of the text orders rows that share an id. Rows equal in id and text are one document, so
@@ -46,12 +46,13 @@ def repeated_runs(
         raise ValueError("min_lines must be at least 1")
     with workspace(documents.sparkSession) as store:
         lines = store(_in_sequences(_recurring(store(_line_ids(documents, long_line_bytes)))))
-        intervals = suffix_array(lines, store).intervals(1, min_lines)
+        depths = [min_lines] if long_line_bytes is None else [1, min_lines]
+        intervals = suffix_array(lines, store).intervals(*depths)
         return checkpoint(_merge_runs(_mark_copies(lines, intervals, min_lines)))
 
 
 def dedup_lines(
-    documents: DataFrame, min_lines: int = 2, long_line_bytes: int = LONG_LINE_BYTES
+    documents: DataFrame, min_lines: int = 2, long_line_bytes: int | None = LONG_LINE_BYTES
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_lines`, `n_removed`, and `text` without `repeated_runs`.
 
@@ -68,7 +69,7 @@ def dedup_lines(
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 2, long_line_bytes: int = LONG_LINE_BYTES
+    documents: DataFrame, min_lines: int = 2, long_line_bytes: int | None = LONG_LINE_BYTES
 ) -> DataFrame:
     """All columns, with `repeated_runs` deleted from `text`. A row that this leaves blank goes."""
     removed = unused_name(documents, "removed")
@@ -99,7 +100,7 @@ def _text_without(removed: str) -> Column:
     return F.when(F.isnull(removed), F.col("text")).otherwise(rejoined)
 
 
-def _line_ids(documents: DataFrame, long_line_bytes: int) -> DataFrame:
+def _line_ids(documents: DataFrame, long_line_bytes: int | None) -> DataFrame:
     """Each non-blank line's id as `symbol`, `number`, `index` among such lines, and `is_long`."""
 
     def identify(content: Column, number: Column) -> Column:
