@@ -28,6 +28,7 @@ from gradecast.operators.gaps import (
 from gradecast.operators.grades import clean_grades, latest_updates
 from gradecast.operators.joins import broadcast_if_few, in_ranges_of, on_days_of
 from gradecast.session import run_together
+from gradecast.sources.learner_days import learner_day_table, read_days_of, with_month
 from gradecast.sources.versioned import Table
 from gradecast.storage import checkpoint
 
@@ -98,7 +99,7 @@ class StoredFeatures:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/features", key=_LEARNER)
         self.tallies = Table(spark, f"{folder}/tallies", key=_LEARNER)
-        self.days = Table(spark, f"{folder}/days", _LEARNER_DAY, partition_by=["event_day"])
+        self.days = learner_day_table(spark, f"{folder}/days")
 
     def create(self, log: DataFrame) -> None:
         days = checkpoint(day_summaries(log))
@@ -109,7 +110,8 @@ class StoredFeatures:
             history = {"inserted_by": F.lit(0), "changed_by": F.lit(0)}
             self.table.replace(features_from_tallies(tallies).withColumns(history))
 
-        run_together(log.sparkSession, [store_features, lambda: self.days.replace(by_day(days))])
+        steps = [store_features, lambda: self.days.replace(with_month(days))]
+        run_together(log.sparkSession, steps)
 
     def refresh(self, delivery: Delivery) -> DataFrame:
         """Take in a delivery, and return all rows with their `change_kind`."""
@@ -135,12 +137,12 @@ class StoredFeatures:
         )
         self.table.upsert(features, delivery.number)
         self.tallies.upsert(tallies, delivery.number)
-        self.days.upsert(by_day(days.drop("old_seconds")), delivery.number)
+        self.days.upsert(with_month(days.drop("old_seconds")), delivery.number)
 
     def _touched_days(self, delivery: Delivery) -> DataFrame:
         """New rows continue their days. The log is read only where one precedes a stored row."""
         new = checkpoint(day_summaries(delivery.new_rows))
-        days = checkpoint(continue_days(new, self.days.read(on_days_of(new))))
+        days = checkpoint(continue_days(new, read_days_of(self.days, new)))
         continued, disordered = days.where("in_order").drop("in_order"), days.where("NOT in_order")
         if disordered.isEmpty():
             return continued

@@ -42,13 +42,14 @@ def matching(rows: DataFrame, only: DataFrame | Column | None) -> DataFrame:
     return skew_join(rows, only, only.columns, "left_semi")
 
 
-def on_days_of(rows: DataFrame) -> Column:
-    """The condition that `event_day` takes one of its values in `rows`.
+def days_of(rows: DataFrame) -> list[Column]:
+    """The distinct values of `event_day` as literals. The calendar bounds their number."""
+    return [date_literal(row.event_day) for row in rows.select("event_day").distinct().collect()]
 
-    The calendar bounds the list of dates, and unlike a join it lets a scan skip files.
-    """
-    days = rows.select("event_day").distinct().collect()
-    return F.col("event_day").isin([date_literal(row.event_day) for row in days])
+
+def on_days_of(rows: DataFrame) -> Column:
+    """The condition that `event_day` is a day of `rows`. Unlike a join, it lets scans skip."""
+    return F.col("event_day").isin(days_of(rows))
 
 
 def since_first_day(rows: DataFrame, column: str) -> Column:

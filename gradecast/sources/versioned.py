@@ -93,12 +93,16 @@ class Table:
 
     A change takes an optional `batch`, such as a micro-batch id or a delivery number. Batches may
     come in any order. Only one that the table has applied is skipped, which makes a rerun harmless.
+
+    Each value of `partition_by` gets a folder. Inside it, rows are grouped and sorted by
+    `cluster_by`, so that Parquet's statistics let a read skip the values that it doesn't want.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(self._contents().base)
@@ -223,6 +227,10 @@ class Table:
             self._merge_changes()
 
     def _write(self, rows: DataFrame, described: Callable[[str], _Contents]) -> None:
+        if self.cluster_by:
+            layout = [*self.partition_by, *self.cluster_by]
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
+
         def write(version: Version) -> dict:
             rows.write.partitionBy(list(self.partition_by)).parquet(version.folder)
             return described(version.name)._asdict()

@@ -3,7 +3,7 @@
 Totals that simply add up live in Spark's state store. Gaps and sessions depend on row order, which
 streaming aggregates can't express, and a stateful function would pass a shared account's rows
 through one task. So each batch is reduced to small summaries, which are merged with the stored
-ones. Those are partitioned by day, and a batch reads only the days that it can change.
+ones. Those are laid out by date, and a batch reads only the days that it can change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,9 @@ from gradecast.operators.events import attributed
 from gradecast.operators.features import action_totals, features_from_totals
 from gradecast.operators.frames import by_day
 from gradecast.operators.gaps import LEARNER_DAY, continue_days, day_summaries
-from gradecast.operators.joins import broadcast_if_few, on_days_of, since_first_day
+from gradecast.operators.joins import broadcast_if_few, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
+from gradecast.sources.learner_days import learner_day_table, read_days_of, with_month
 from gradecast.storage import checkpoint
 from gradecast.streaming.job import StreamJob
 
@@ -43,15 +44,15 @@ class DailyTimeStream(LogStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self.table("daily_time", *LEARNER_DAY, partition_by=["event_day"])
+        self.output = learner_day_table(spark, f"{folder}/daily_time")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = checkpoint(day_summaries(batch))
-        stored = self.output.read(on_days_of(new)) if self.output.exists() else new.limit(0)
+        stored = read_days_of(self.output, new) if self.output.exists() else new.limit(0)
         fault = F.format_string("seq must rise, but fell for learner %s", "learner_id")
         checked = F.when(F.col("in_order"), F.col("day_seconds")).otherwise(F.raise_error(fault))
         days = continue_days(new, stored).withColumn("day_seconds", checked).drop("in_order")
-        self.output.upsert(by_day(days), batch_id)
+        self.output.upsert(with_month(days), batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read().select(*LEARNER_DAY, "day_seconds")

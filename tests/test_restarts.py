@@ -1,6 +1,7 @@
 """Tables end up the same when a job is repeated, or stopped at a write and started again."""
 
 import itertools
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from gradecast.operators.gaps import CLOCK_ORDER, daily_time
 from gradecast.plans import activity, incremental, modelling, predictions, streams
 from gradecast.plans.common import activity_log, current_model
 from gradecast.sources import versioned
+from gradecast.sources.learner_days import learner_day_table, read_days_of, with_month
 from gradecast.sources.tables import SCHEMAS, read_table
 from gradecast.sources.versioned import Table
 from gradecast.streaming.activity import FeatureStream, HourlyActivityStream, SessionStream
@@ -21,7 +23,7 @@ from gradecast.streaming.grades import LatestGradeStream, ModellingTableStream
 from gradecast.streaming.job import watch_inbox
 from gradecast.streaming.predictions import LearnerPredictionStream, RequestScoreStream
 from gradecast.streaming.replay import in_any_order, in_log_order, replay
-from tests.helpers import assert_same_rows, make_log, run_sql
+from tests.helpers import assert_same_rows, make_log, physical_plan, run_sql
 
 
 @pytest.fixture
@@ -122,6 +124,19 @@ def test_each_backfill_writes_only_its_own_day(spark, tmp_path):
     assert [row.day_seconds for row in stored.table.read().collect()] == [60] * 12
 
 
+def test_reading_a_day_skips_other_months_and_days(spark, tmp_path):
+    dates = ["2024-01-30", "2024-01-31", "2024-02-01", "2024-02-02"]
+    days = daily_time(make_log(spark, [(1, f"{day} 10:00:00", None) for day in dates]))
+    table = learner_day_table(spark, str(tmp_path)).replace(with_month(days))
+    [january] = tmp_path.glob("version=*/event_month=2024-01-01/*.parquet")
+    # Spoilt on purpose for the test, so that opening it would fail the read.
+    january.write_text("not Parquet")
+    wanted = days.where("event_day = DATE '2024-02-02'")
+    found = read_days_of(table, wanted)
+    assert_same_rows(found, wanted)
+    assert re.search(r"PushedFilters: \[[^\]]*event_day", physical_plan(found))
+
+
 def test_a_refresh_survives_a_stop_and_never_reads_the_old_log(spark, tmp_path, fail_commit):
     log = make_log(
         spark, [(1, "2024-01-01 10:00", "x"), (1, "2024-01-02 10:00", "x"), (2, None, "x")]
