@@ -1,12 +1,12 @@
 """Finding test items in training documents, also where they have been edited.
 
-Seed and extend: the rare word n-grams of the benchmark are joined to the corpus map-side, and each
+Seed and extend: all word n-grams of the benchmark are joined to the corpus map-side, and each
 passage that a seed points to is aligned with its item by Smith-Waterman. Words are runs of letters
 and digits, in lower case, so case, punctuation and line breaks make no difference.
 
-A seed is rare if its words, at their frequencies in the whole corpus, would seldom line up by
-chance. The n-gram's own count would not do: an item that leaked a million times would lose its
-seeds.
+Every n-gram is a seed, however common. Leaked copies make their own words frequent, so a choice by
+rarity would miss most where an item has leaked most. A passage is thus aligned whenever it shares
+one n-gram with an item, and a document's result doesn't depend on the rest of the corpus.
 """
 
 from collections.abc import Iterator
@@ -38,17 +38,14 @@ class Search:
 
     An alignment earns `MATCH` points per equal word. It is a leak if it earns `min_score` of the
     item's full points, or the points of `sure_words` words, but never with less than those of
-    `min_words`. Seeds have `seed_words` words and a chance of at most `seed_chance` per position;
-    every item keeps its `min_seeds` rarest in any case. The benchmark is broadcast in blocks of
-    `block_bytes`, each with its own passes over the corpus.
+    `min_words`. A passage is aligned if it has `seed_words` consecutive words of the item. The
+    benchmark is broadcast in blocks of `block_bytes`, each with its own pass over the corpus.
     """
 
     min_score: float = 0.5
     sure_words: int = 13
     min_words: int = 6
     seed_words: int = 3
-    seed_chance: float = 1e-9
-    min_seeds: int = 4
     block_bytes: int = 4 << 20
 
     def points_needed(self, item_words: int) -> float:
@@ -129,18 +126,28 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best >> 32, best & 0xFFFFFFFF, best_end
 
 
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """A cheap upper bound on `smith_waterman`: the points if gaps and mismatches were free.
+
+    That is the longest common subsequence, with a row held as one bit per word of the item (Hyyrö,
+    "Bit-Parallel LCS-length Computation Revisited", 2004).
+    """
+    places = {}
+    for place, word in enumerate(item.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    row = full = (1 << len(item)) - 1
+    for equal in filter(None, map(places.get, passage.tolist())):
+        matched = row & equal
+        row = ((row + matched) | (row - matched)) & full
+    return MATCH * (len(item) - row.bit_count())
+
+
 class _SeedIndex:
-    """The rare n-grams of a block of items, each with the items and offsets where it stands."""
+    """The n-grams of a block of items, each with the items and offsets where it stands."""
 
-    def __init__(self, items: Words, log_frequencies: np.ndarray, search: Search):
+    def __init__(self, items: Words, search: Search):
         self.search, self.words, self.offsets = search, items.hashes, items.offsets
         places, item_of_word = items.window_starts(search.seed_words), items.text_numbers()
-        chances = sum(log_frequencies[places + step] for step in range(search.seed_words))
-        rarest_first = np.lexsort((chances, item_of_word[places]))
-        places, chances = places[rarest_first], chances[rarest_first]
-        owners = item_of_word[places]
-        rank = np.arange(len(places)) - np.searchsorted(owners, owners)
-        places = places[(chances <= np.log(search.seed_chance)) | (rank < search.min_seeds)]
         grams = slide(items.hashes, search.seed_words)[places]
         places = places[np.argsort(grams)]
         seeds, uses = np.unique(grams, return_counts=True)
@@ -159,8 +166,11 @@ class _SeedIndex:
             document = words.hashes[words.offsets[text] : words.offsets[text + 1]]
             for item, start, end in self._passages(places[hits] - words.offsets[text], seeds[hits]):
                 wanted = self.words[self.offsets[item] : self.offsets[item + 1]]
-                points, first, last = smith_waterman(wanted, document[start:end])
-                if points >= self.search.points_needed(len(wanted)):
+                passage, needed = document[start:end], self.search.points_needed(len(wanted))
+                if most_points(wanted, passage) < needed:
+                    continue
+                points, first, last = smith_waterman(wanted, passage)
+                if points >= needed:
                     yield text, item, points, len(wanted), start + first, start + last
 
     def _passages(self, places: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -177,8 +187,7 @@ class _SeedIndex:
 
 
 def _search_block(corpus: DataFrame, items: pa.Table, search: Search) -> DataFrame:
-    words = _plain_words(items["text"])
-    index = _SeedIndex(words, _log_frequencies(corpus, words.hashes), search)
+    index = _SeedIndex(_plain_words(items["text"]), search)
     shared = Shared(corpus.sparkSession, (index, items["item_id"]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,24 +201,6 @@ def _search_block(corpus: DataFrame, items: pa.Table, search: Search) -> DataFra
     return corpus.mapInArrow(find, ", ".join(f"{name} long" for name in (*KEY, *_MATCH_COLUMNS)))
 
 
-def _log_frequencies(corpus: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The log of each word's share of the corpus. All other words are counted in one last slot."""
-    vocabulary, which = np.unique(words, return_inverse=True)
-    shared, slots = Shared(corpus.sparkSession, index_of(vocabulary)), len(vocabulary) + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(slots, np.int64)
-        for rows in text_slices(batches):
-            np.add.at(uses, shared.value.get(_plain_words(rows["text"]).hashes), 1)
-        yield pa.record_batch({"slot": np.flatnonzero(uses), "uses": uses[uses > 0]})
-
-    partial = corpus.select("text").mapInArrow(count, "slot long, uses long")
-    counted = partial.groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.ones(slots)
-    uses[counted["slot"].to_numpy()] += counted["uses"].to_numpy()
-    return np.log(uses / uses.sum())[which]
-
-
 def _plain_words(column: pa.ChunkedArray) -> Words:
     texts = Texts.of(pc.utf8_lower(column))
     data = texts.data

@@ -3,7 +3,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gradecast.llm.decontamination import Search, drop_leaks, flag_leaks, smith_waterman
+from gradecast.llm.decontamination import (
+    Search,
+    drop_leaks,
+    flag_leaks,
+    most_points,
+    smith_waterman,
+)
 from tests.llm.corpus import frame, odd_rows, prose, tuples
 
 ITEMS = [(item_id, prose(f"item {item_id}", 40)) for item_id in range(6)]
@@ -34,6 +40,11 @@ def test_alignment_matches_the_plain_recurrence(item, passage):
     assert points == best_alignment(item, passage) == best_alignment(item, passage[start:end])
 
 
+@given(*[st.lists(st.integers(0, 3), max_size=80)] * 2)
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert most_points(np.array(item), np.array(passage)) >= best_alignment(item, passage)
+
+
 def reworded(text):
     """Every fourth word is in turn replaced, dropped or followed by two more."""
     changes = {3: lambda word: "swapped", 7: lambda word: "", 11: lambda word: f"{word} so called"}
@@ -73,6 +84,21 @@ def test_copies_are_found_and_located(spark, leaks, clean, block_bytes):
     assert found[None] == (1, None, 1.0, 0, 20)
 
 
+def test_partial_and_edited_copies_of_a_widely_leaked_item_are_found(spark):
+    item = ITEMS[0][1]
+    words = item.split()
+    quotes = [words[start : start + 13] for start in range(len(words) - 12)]
+    # These copies are made up for the test, with every fifth word spoilt on purpose.
+    spoilt = [
+        ["swapped" if place % 5 == shift else word for place, word in enumerate(words)]
+        for shift in range(5)
+    ]
+    passages = [item] * 50 + [" ".join(copy) for copy in quotes + spoilt] + [""] * 67
+    rows = [(doc_id, f"{prose(doc_id, 20)} {passage}") for doc_id, passage in enumerate(passages)]
+    flagged = flag_leaks(frame(spark, rows), benchmark(spark, ITEMS))
+    assert tuples(flagged, "doc_id", "contaminated") == list(enumerate(map(bool, passages)))
+
+
 def test_clean_rows_stay_with_all_their_columns(spark, leaks, clean):
     documents = frame(spark, leaks + clean)
     kept = drop_leaks(documents, benchmark(spark, ITEMS + ODD_ITEMS))
