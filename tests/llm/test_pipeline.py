@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import edited, frame, odd_rows, prose
+from tests.llm.corpus import edited, frame, odd_rows, prose, tuples
 
 FOOTER = f"\n{prose('footer', 18)}\n{prose('notice', 9)}"
 ITEM = prose("test item", 27)
@@ -55,6 +55,18 @@ def test_line_dedup_recounts_characters(spark, tables):
     assert dict(cleaned.select("doc_id", "n_chars").collect()) == {1: 1 + len(FOOTER), 2: 1}
 
 
+def test_a_lone_copied_paragraph_goes_and_leaves_no_fragment_of_a_near_copy(spark, tables):
+    paragraph, ending = prose("paragraph", 120), prose("ending", 30)
+    above, below = prose("above", 20), prose("below", 20)
+    rows = [
+        (1, f"{paragraph}\n{ending}"),
+        (2, f"{above}\n{paragraph}\n{below}"),
+        (3, f"{paragraph}\n{edited(ending, 0, 1)}"),
+    ]
+    cleaned = corpus_pipeline.delete_repeated_lines(spark, frame(spark, rows), tables)
+    assert tuples(cleaned, "doc_id", "text") == [rows[0], (2, f"{above}\n{below}")]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_keeps_its_columns(spark, tables, name, stage):
     empty = spark.read.parquet(f"{tables}/documents.parquet").where(F.lit(False))
