@@ -36,7 +36,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of long lines and of runs of lines, and recount `n_chars`.
+    """Delete every later copy of a line, and recount `n_chars`.
 
     Emptied documents go. So does the fragment of a near copy that loses lines here, which the next
     stage would no longer recognise. A rest shorter than one shingle repeats none, so it stays.
@@ -49,7 +49,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     marked = attach(docs, broadcast_if_few(checkpoint(copies)))
     has_shingle = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{SHINGLE_WORDS - 1}}}\S")
     is_fragment = F.isnotnull(copy_hash) & (F.col(copy_hash) != F.xxhash64("text")) & has_shingle
-    cleaned = remove_repeated_lines(marked).where(~is_fragment).drop(copy_hash)
+    cleaned = remove_repeated_lines(marked, min_lines=1).where(~is_fragment).drop(copy_hash)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -78,8 +78,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the long lines, and runs of two or more lines, that came earlier."""
-    return dedup_lines(read_table(spark, data_dir), min_lines=2, long_line_bytes=100)
+    """Each text without the lines that came earlier, whatever their length or neighbours."""
+    return dedup_lines(read_table(spark, data_dir), min_lines=1)
 
 
 DEDUPLICATED_LINES_SQL = r"""
@@ -92,22 +92,11 @@ trimmed AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM lines
 ),
-pairs AS (
-    SELECT *, lead(content) OVER down AS next_content, lead(number) OVER down AS next_number
-    FROM trimmed WHERE content <> '' WINDOW down AS (PARTITION BY doc_id ORDER BY number)
-),
-copies AS (
-    SELECT doc_id, number, next_number FROM pairs WHERE next_content IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, number) > 1
-    UNION ALL
-    SELECT doc_id, number, number FROM trimmed WHERE strlen(content) >= 100
-    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
-),
 copied AS (
-    SELECT *, if(content = '', NULL, EXISTS (
-        FROM copies c WHERE c.doc_id = t.doc_id AND t.number IN (c.number, c.next_number)
-    )) AS is_copy
-    FROM trimmed t
+    SELECT *, if(
+        content = '', NULL, row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+    ) AS is_copy
+    FROM trimmed
 ),
 marked AS (
     SELECT *, (

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 
 import pytest
 
-from gradecast.llm import suffix_array
+from gradecast.llm import queries, suffix_array
 from gradecast.llm.line_dedup import dedup_lines, remove_repeated_lines
 from gradecast.llm.support.workspace import workspace
 from tests.helpers import physical_plan
@@ -99,5 +99,12 @@ def test_a_copied_paragraph_goes_but_a_shared_heading_stays(spark):
     assert tuples(kept, "doc_id", "text") == [rows[0], (2, "Summary\ntwo\nthe end")]
 
 
+def test_the_query_deletes_a_short_line_between_unrelated_ones(spark, tmp_path):
+    rows = [(1, "a\nShare this\nb"), (2, "c\nShare this\nd")]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert tuples(result) == [(1, 3, 0, rows[0][1]), (2, 3, 1, "c\nd")]
+
+
 def test_empty_table(spark):
     assert dedup_lines(frame(spark, [])).count() == 0

@@ -67,6 +67,12 @@ def test_a_lone_copied_paragraph_goes_and_leaves_no_fragment_of_a_near_copy(spar
     assert tuples(cleaned, "doc_id", "text") == [rows[0], (2, f"{above}\n{below}")]
 
 
+def test_a_short_line_between_unrelated_ones_goes(spark, tables):
+    rows = [(1, "a\nShare this\nb"), (2, "c\nShare this\nd")]
+    cleaned = corpus_pipeline.delete_repeated_lines(spark, frame(spark, rows), tables)
+    assert tuples(cleaned, "doc_id", "text") == [rows[0], (2, "c\nd")]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_keeps_its_columns(spark, tables, name, stage):
     empty = spark.read.parquet(f"{tables}/documents.parquet").where(F.lit(False))
