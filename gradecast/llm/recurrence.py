@@ -6,6 +6,7 @@ corpus.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,14 +97,22 @@ def _settle(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     marks = marks.take(np.argsort(marks["key"]))
     opens = run_starts(marks["key"])
     shared = np.flatnonzero(~(opens & np.roll(opens, -1)))
-    again = marks.take(shared)
-    again = again.take(np.lexsort((again["start"], again["doc"], again["key"])))
-    marks.put(shared, again)
-    position = np.arange(len(again))
-    first = np.maximum.accumulate(position * opens[shared])
-    part = (again["start"][first] // SECTION_WORDS).astype(np.uint64)
-    section = mix(chain(again["doc"][first].view(np.uint64), part)).view(np.int64)
-    witness = position - first < 2
+    again, heads = marks.take(shared), np.flatnonzero(opens[shared])
+    sizes, witness = np.diff(heads, append=len(again)), np.zeros(len(again), bool)
+
+    def next_witnesses() -> np.ndarray:
+        earliest = ~witness
+        for values in (again["doc"], again["start"], np.arange(len(again))):
+            left = np.where(earliest, values, np.iinfo(values.dtype).max)
+            earliest &= left == np.minimum.reduceat(left, heads).repeat(sizes)
+        witness[earliest] = True
+        return earliest
+
+    firsts = again.compress(next_witnesses())
+    next_witnesses()
+    marks.put(shared[heads], firsts)
+    part = (firsts["start"] // SECTION_WORDS).astype(np.uint64)
+    section = mix(chain(firsts["doc"].view(np.uint64), part)).view(np.int64).repeat(sizes)
     claims = _records(_CLAIM, again["doc"], section, witness, again["start"], again["end"])
     return marks.compress(opens), claims
 
@@ -111,7 +120,9 @@ def _settle(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _merged(claims: np.ndarray) -> np.ndarray:
     """Join claims of the same kind whose ranges touch."""
     kind = ("doc", "section", "witness")
-    claims = claims.take(np.lexsort([claims[name] for name in ("start", *kind)]))
+    # One sort key is several times faster than four. Kinds whose hashes meet are only merged less.
+    hashes = mix(reduce(chain, (claims[name].astype(np.uint64) for name in kind)))
+    claims = claims.take(np.argsort((hashes >> 1) + claims["start"].astype(np.uint64)))
     group = np.cumsum(run_starts(*(claims[name] for name in kind))) << 32
     reach = np.maximum.accumulate(group + claims["end"])
     opens = run_starts(group) | (group + claims["start"] > np.roll(reach, 1))

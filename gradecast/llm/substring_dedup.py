@@ -6,11 +6,13 @@ threshold are removed. The automata compare the words themselves, and they alone
 
 With the whole corpus as its own reference, every document would have to pass every shard. So
 fingerprints first rule out the text that cannot recur, keep two copies of the rest as the
-reference, and tell each passage which shard it needs.
+reference, and tell each passage which shard it needs. Equal texts take all these steps together,
+as one text that the automata count twice.
 """
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.recurrence import anchors, every_window, recurring_ranges
+from gradecast.llm.recurrence import SECTION_WORDS, anchors, every_window, recurring_ranges
 from gradecast.llm.suffix_automaton import SuffixAutomaton
-from gradecast.llm.support.documents import (
-    KEY,
-    attach,
-    broadcast_if_few_items,
-    id_and_text,
-    keyed,
-    text_bytes,
-)
+from gradecast.llm.support.documents import broadcast_if_few_items, id_and_text, text_bytes
 from gradecast.llm.support.tasks import Shared, run_bounds, text_slices
 from gradecast.llm.support.words import Texts
 from gradecast.llm.support.workspace import Store, workspace
-from gradecast.operators.joins import broadcast_if_few
+from gradecast.operators.joins import broadcast_if_few, skew_join
 from gradecast.storage import checkpoint
 
 SHARD_WORDS = 200_000
@@ -40,7 +35,8 @@ BROADCAST_TEXT_BYTES = 16 << 20
 TASK_WORDS = 2_000_000
 
 _BYTES_PER_WORD = 4
-_SPAN_COLUMNS = (*KEY, "start", "end")
+_KEY = ("text_hash", "second_hash")
+_SPAN_COLUMNS = (*_KEY, "start", "end")
 _SPAN_SCHEMA = ", ".join(f"{name} long" for name in _SPAN_COLUMNS)
 
 
@@ -57,11 +53,13 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
+    documents = id_and_text(documents)
     with workspace(documents.sparkSession) as store:
-        passages = _passages(_suspects(keyed(documents), min_words, store), min_words, store)
+        texts = store(_with_key(documents.groupBy("text").agg(F.count("*").alias("copies"))))
+        passages = _passages(_suspects(texts, min_words, store), min_words, store)
         spans = checkpoint(
             _match(passages, min_words, store)
-            .groupBy(*KEY)
+            .groupBy(*_KEY)
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         )
     spans = broadcast_if_few_items(spans, "spans")
@@ -69,32 +67,52 @@ def remove_repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFram
         "doc_id long, n_words long, n_removed long, "
         "spans array<struct<start: long, end: long>>, text string"
     )
-    return attach(id_and_text(documents), spans).mapInArrow(_cut_out, schema)
+    found = skew_join(_with_key(documents), spans, _KEY, "left")
+    return found.drop(*_KEY).mapInArrow(_cut_out, schema)
 
 
-def _suspects(documents: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Of each document, the text from its first to its last window whose anchor recurs.
+def _with_key(texts: DataFrame) -> DataFrame:
+    """Name each text by 128 bits of hash."""
+    return texts.withColumns({name: F.xxhash64(F.lit(name), "text") for name in _KEY})
 
-    Here a document is known by its text's hash alone. A collision only widens an excerpt.
+
+def _suspects(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+    """Of each distinct text, the part from its first to its last window whose anchor recurs.
+
+    That is all of a text with several `copies`. Here a text is known by one hash alone. A collision
+    only widens an excerpt.
     """
-    expected = text_bytes(documents) // _BYTES_PER_WORD * 4 // (min_words + 3)
-    texts = documents.withColumn("doc", F.col("text_hash"))
+    expected = text_bytes(texts) // _BYTES_PER_WORD * 4 // (min_words + 3)
     hull = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     hulls = store(
-        recurring_ranges(texts, anchors, min_words, expected)
+        recurring_ranges(texts.withColumn("doc", F.col("text_hash")), anchors, min_words, expected)
         .groupBy(F.col("doc").alias("text_hash"))
         .agg(F.array(hull).alias("ranges"))
     )
-    chosen = documents.join(broadcast_if_few(hulls), "text_hash")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
+    copied = texts.where("copies > 1 AND text IS NOT NULL").withColumn("ranges", whole)
+    single = texts.where("copies = 1").join(broadcast_if_few(hulls), "text_hash")
+    chosen = single.unionByName(copied)
     suspects = _excerpts(chosen.withColumn("origin", F.lit(0).cast("long")), min_words)
     return store(suspects.drop("range").withColumn("doc", F.monotonically_increasing_id()))
 
 
 def _passages(suspects: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """The passages to stream, each with its `section`. The `witness` ones make up the reference."""
+    """The passages to stream, each with its `section`. The `witness` ones make up the reference.
+
+    A text with several copies is its own witness from end to end.
+    """
     expected = suspects.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
+    starts = F.sequence(F.lit(0), F.col("n_words").cast("int") - min_words, F.lit(SECTION_WORDS))
+    own = {
+        "end": F.col("start") + SECTION_WORDS,
+        "section": F.xxhash64("doc", "start"),
+        "witness": F.lit(True),
+    }
+    copied = suspects.where("copies > 1").select("doc", F.explode(starts).alias("start"))
     ranges = (
         store(recurring_ranges(suspects, every_window, min_words, expected))
+        .unionByName(copied.withColumns(own))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("start", "end", "section", "witness")).alias("ranges"))
     )
@@ -119,7 +137,7 @@ def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
             first, content = offsets[row] + start, whole.data.tobytes()
             excerpts = [content[a:b] for a, b in zip(starts[first], ends[first + n_words - 1])]
             yield from pa.table({
-                **{name: rows[name].take(row) for name in KEY},
+                **{name: rows[name].take(row) for name in (*_KEY, "copies")},
                 "origin": rows["origin"].to_numpy()[row] + start,
                 "n_words": n_words,
                 "range": ranges,
@@ -128,10 +146,11 @@ def _excerpts(texts: DataFrame, min_words: int) -> DataFrame:
 
     range_type = texts.schema["ranges"].dataType.elementType.simpleString()
     schema = (
-        f"doc_id long, text_hash long, origin long, n_words long, range {range_type}, text binary"
+        "text_hash long, second_hash long, copies long, origin long, n_words long, "
+        f"range {range_type}, text binary"
     )
     nullable = F.col("ranges").cast(f"array<{range_type}>")
-    return texts.select(*KEY, "origin", "text", nullable).mapInArrow(cut, schema)
+    return texts.select(*_KEY, "copies", "origin", "text", nullable).mapInArrow(cut, schema)
 
 
 def _match(passages: DataFrame, min_words: int, store: Store) -> DataFrame:
@@ -188,15 +207,20 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
 
 
 def _build(reference: pa.Table) -> SuffixAutomaton:
-    return SuffixAutomaton(text.split() for text in reference["text"].to_pylist())
+    counted = zip(reference["text"].to_pylist(), reference["copies"].to_pylist())
+    return SuffixAutomaton(text.split() for text, copies in counted for _ in range(min(copies, 2)))
 
 
 def _stream(automaton: SuffixAutomaton, passages: pa.Table, min_words: int) -> pa.Table:
-    columns = (passages[name].to_pylist() for name in (*KEY, "origin", "text"))
+    @cache
+    def spans_in(text: bytes) -> list[tuple[int, int]]:
+        return automaton.repeated_spans(text.split(), min_words)
+
+    columns = (passages[name].to_pylist() for name in (*_KEY, "origin", "text"))
     spans = [
         dict(zip(_SPAN_COLUMNS, (*key, origin + start, origin + end)))
         for *key, origin, text in zip(*columns)
-        for start, end in automaton.repeated_spans(text.split(), min_words)
+        for start, end in spans_in(text)
     ]
     return pa.Table.from_pylist(spans, pa.schema(dict.fromkeys(_SPAN_COLUMNS, pa.int64())))
 

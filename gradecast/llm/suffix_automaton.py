@@ -4,6 +4,7 @@ The construction is that of Blumer et al., "Complete Inverted Files for Efficien
 Analysis", 1987. It has fewer than two states per word.
 """
 
+from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 
 import numpy as np
@@ -13,7 +14,9 @@ class SuffixAutomaton:
     def __init__(self, passages: Iterable[Sequence[Hashable]]):
         self._moves: list[dict] = [{}]
         self._links, self._lengths = [-1], [0]
-        visited = [state for passage in passages for state in self._add(passage)]
+        visited = []
+        for passage, copies in Counter(map(tuple, passages)).items():
+            visited += self._add(passage) * min(copies, 2)
         # A state occurs once for each prefix that ends in it, and at least once per link to it.
         twice = np.bincount([0, *visited, *self._links[1:]], minlength=len(self._links)) > 1
         lengths = np.array(self._lengths)
@@ -22,14 +25,14 @@ class SuffixAutomaton:
     def matching_statistics(self, words: Iterable[Hashable]) -> np.ndarray:
         """Per word, the length of the longest run ending there that the passages have twice."""
         moves, links, lengths = self._moves, self._links, self._lengths
-        state, matched, statistics = 0, 0, []
+        repeated, state, matched, statistics = self._repeated_lengths, 0, 0, []
         for word in words:
-            while state and word not in moves[state]:
+            while not (following := moves[state].get(word, 0)) and state:
                 state = links[state]
                 matched = lengths[state]
-            state = moves[state].get(word, 0)
+            state = following
             matched = matched + 1 if state else 0
-            statistics.append(min(matched, self._repeated_lengths[state]))
+            statistics.append(matched if matched < repeated[state] else repeated[state])
         return np.array(statistics, np.int64)
 
     def repeated_spans(self, words: Iterable[Hashable], min_words: int) -> list[tuple[int, int]]:

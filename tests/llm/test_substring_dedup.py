@@ -81,6 +81,26 @@ def test_chance_repeats_over_many_shards(spark, monkeypatch):
     assert_as_by_brute_force(spark, rows, 8)
 
 
+def test_copies_of_a_text_are_matched_once(spark, monkeypatch):
+    match, streamed = substring_dedup._match, []
+
+    def counting(passages, *rest):
+        streamed.extend(row.n_words for row in passages.collect())
+        return match(passages, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_match", counting)
+    assert_as_by_brute_force(spark, [(doc_id, prose(doc_id % 3, 90)) for doc_id in range(60)], 35)
+    assert streamed == [90, 90, 90]
+
+
+def test_a_copied_text_of_many_sections_that_another_quotes(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SECTION_WORDS", 16)
+    book = prose("book", 99)
+    quote = " ".join(["as", *words_of(book)[10:50], "says"])
+    rows = [(1, book), (2, book), (3, quote), (4, None), (5, None), (6, "short"), (7, "short")]
+    assert_as_by_brute_force(spark, rows, 35)
+
+
 def test_the_rest_keeps_its_spacing(spark):
     rows = [(1, " a\tb one two\n\nc  d\n"), (2, "one  two")]
     kept = remove_repeated_spans(frame(spark, rows), 2)
