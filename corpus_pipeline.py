@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.decontamination import drop_leaks
 from gradecast.llm.jaccard_join import drop_near_duplicates
+from gradecast.llm.line_copies import near_copies_of_sources
 from gradecast.llm.line_dedup import remove_repeated_lines
 from gradecast.llm.packing import pack_documents, pieces_of
 from gradecast.llm.quality import quality_score
 from gradecast.llm.queries import MIN_QUALITY, TOKENIZER, quality_model, read_table
-from gradecast.llm.support.documents import KEY, attach, keyed, unused_name
+from gradecast.llm.support.documents import attach, unused_name
 from gradecast.llm.support.encoding import tokenizer_file
 from gradecast.operators.joins import broadcast_if_few
 from gradecast.session import build_session
-from gradecast.storage import checkpoint, new_work_folder
+from gradecast.storage import new_work_folder
 
 SHINGLE_WORDS = 5
+MIN_SIMILARITY = 0.8
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,15 +40,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete every later copy of a line, and recount `n_chars`.
 
-    Emptied documents go. So does the fragment of a near copy that loses lines here, which the next
-    stage would no longer recognise. A rest shorter than one shingle repeats none, so it stays.
+    Emptied documents go. So does one that loses lines to a near copy of itself, as the next stage
+    would no longer recognise its fragment. A rest shorter than one shingle repeats none, so it
+    stays. No Python runs on the executors.
 
     Null and empty texts pass unchanged. Rows equal in id and text are treated as one document.
     """
     copy_hash = unused_name(docs, "copy_hash")
-    originals = keyed(keep_one_of_each_group(spark, docs, sf_dir)).select(*KEY)
-    copies = keyed(docs).select(*KEY).subtract(originals).withColumn(copy_hash, F.col("text_hash"))
-    marked = attach(docs, broadcast_if_few(checkpoint(copies)))
+    copies = near_copies_of_sources(docs, SHINGLE_WORDS, MIN_SIMILARITY)
+    marked = attach(docs, broadcast_if_few(copies.withColumn(copy_hash, F.col("text_hash"))))
     has_shingle = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{SHINGLE_WORDS - 1}}}\S")
     is_fragment = F.isnotnull(copy_hash) & (F.col(copy_hash) != F.xxhash64("text")) & has_shingle
     cleaned = remove_repeated_lines(marked, min_lines=1).where(~is_fragment).drop(copy_hash)
@@ -61,7 +63,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of repeated rows one stays, and a null id only if its group has no other. Texts without words
     are in no group.
     """
-    return drop_near_duplicates(docs, width=SHINGLE_WORDS, threshold=0.8)
+    return drop_near_duplicates(docs, width=SHINGLE_WORDS, threshold=MIN_SIMILARITY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from gradecast.llm.support.documents import (
     keyed,
     unused_name,
 )
-from gradecast.llm.support.workspace import workspace
+from gradecast.llm.support.workspace import Store, workspace
 from gradecast.operators.joins import skew_join
 from gradecast.storage import checkpoint
 
@@ -82,6 +82,19 @@ def remove_repeated_lines(
     )
 
 
+def line_sources(documents: DataFrame, store: Store) -> DataFrame:
+    """The distinct pairs of a `document` and an earlier `source` where one of its lines is first.
+
+    Both are structs of `doc_id` and `text_hash`. Lines and order are those of `repeated_runs`.
+    """
+    lines = store(_line_ids(documents, None).select(F.struct(*KEY).alias("document"), "symbol"))
+    holders = lines.groupBy("symbol").agg(
+        F.min("document").alias("source"), F.max("document").alias("last")
+    )
+    shared = skew_join(lines, holders.where("source < last"), ["symbol"])
+    return shared.where("source < document").select("document", "source").distinct()
+
+
 def _with_removed_lines(documents: DataFrame, runs: DataFrame, removed: str) -> DataFrame:
     """Add the numbers of the lines that a document loses, or null if it loses none."""
     runs = runs.withColumnRenamed("runs", removed)

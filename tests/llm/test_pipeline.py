@@ -67,6 +67,22 @@ def test_a_lone_copied_paragraph_goes_and_leaves_no_fragment_of_a_near_copy(spar
     assert tuples(cleaned, "doc_id", "text") == [rows[0], (2, f"{above}\n{below}")]
 
 
+def test_the_line_stage_finds_near_copies_without_python_tasks(spark, tables, monkeypatch):
+    shared = " ".join(f"w{number}" for number in range(44))
+    rows = [
+        (None, f"{shared}\na b c d e"),
+        (2, f"{shared}\nf g h i j"),
+        (2, f"{shared}\nf g h i j"),
+        (3, f"{shared}\nk l m n o p"),
+        (4, f"{shared}\nA\tB  C D E q r s t u v"),
+    ]
+    documents = frame(spark, rows)
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(documents), name, None)
+    cleaned = corpus_pipeline.delete_repeated_lines(spark, documents, tables)
+    assert dict(cleaned.select("doc_id", "text").collect()) == {None: rows[0][1], 3: "k l m n o p"}
+
+
 def test_a_short_line_between_unrelated_ones_goes(spark, tables):
     rows = [(1, "a\nShare this\nb"), (2, "c\nShare this\nd")]
     cleaned = corpus_pipeline.delete_repeated_lines(spark, frame(spark, rows), tables)
