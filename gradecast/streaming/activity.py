@@ -1,11 +1,14 @@
 """Tables that follow the activity log as it streams in.
 
-Totals that simply add up live in Spark's state store. Gaps and sessions depend on row order, which
-streaming aggregates can't express, and a stateful function would pass a shared account's rows
-through one task. So each batch is reduced to small summaries, which are merged with the stored
-ones. Those are laid out by date, and a batch reads only the days that it can change.
+Gaps and sessions depend on row order, which streaming aggregates can't express, and a stateful
+function would pass a shared account's rows through one task. So each batch is reduced to small
+summaries, which are merged with the stored ones. A batch takes only those of the days or learners
+that it can change.
 """
 
+from functools import partial
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from gradecast.operators.frames import by_day
 from gradecast.operators.gaps import LEARNER_DAY, continue_days, day_summaries
 from gradecast.operators.joins import broadcast_if_few, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
+from gradecast.session import run_together
 from gradecast.sources.learner_days import learner_day_table, read_days_of, with_month
 from gradecast.storage import checkpoint
 from gradecast.streaming.job import StreamJob
@@ -58,46 +62,51 @@ class DailyTimeStream(LogStreamJob):
         return self.output.read().select(*LEARNER_DAY, "day_seconds")
 
     def gains(self) -> DataFrame:
-        """The `seconds` that the latest batch added to each of its learners' days."""
-        gained = F.col("day_seconds") - F.zeroifnull("old_seconds")
-        return self.output.last_written().select("learner_id", gained.alias("seconds"))
+        """The `seconds` and the new `days` that the latest batch brought each of its learners."""
+        seconds = F.sum(F.col("day_seconds") - F.zeroifnull("old_seconds")).alias("seconds")
+        days = F.count_if(F.isnull("old_seconds")).alias("days")
+        return self.output.last_written().groupBy("learner_id").agg(seconds, days)
 
 
 class FeatureStream(LogStreamJob):
-    """The sixteen features of every learner, from running totals and daily times."""
+    """The sixteen features of every learner, from running totals and daily times.
 
-    stateful = True
+    A learner's row of `totals` holds the hashes of their labels, which the vocabulary bounds.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = DailyTimeStream(spark, folder)
+        self.totals = self.table("totals", "learner_id")
         self.output = self.table("features", "learner_id")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The actions themselves, and beside them the new `totals` of each learner who has one.
-
-        A learner's state holds a set of dates and one of labels, which the calendar and the
-        platform's vocabulary bound.
-        """
-        actions = attributed(super().transform(stream))
-        totals = F.struct(
-            *action_totals(),
-            *PLATFORM_LABELS.counts().values(),
-            F.size(F.collect_set(F.to_date("event_time"))).cast("bigint").alias("days"),
-            F.size(F.collect_set("event_name")).cast("bigint").alias("distinct_events"),
-        )
-        learners = actions.groupBy("learner_id").agg(totals.alias("totals"))
-        return actions.unionByName(learners, allowMissingColumns=True)
+        if self.output.exists() and not self.totals.exists():
+            raise ValueError(f"The features in {folder} have no totals; start in a new folder")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.apply_batch(batch.where(F.isnull("totals")), batch_id)
-        totals = batch.where(F.isnotnull("totals")).select("learner_id", "totals.*")
-        seconds = self.days.gains()
-        if self.output.exists():
-            stored = self.output.read(broadcast_if_few(totals.select("learner_id")))
-            seconds = seconds.union(stored.select("learner_id", "total_seconds"))
-        seconds = seconds.groupBy("learner_id").agg(F.sum("seconds").alias("seconds"))
-        self.output.upsert(features_from_totals(totals.join(seconds, "learner_id")), batch_id)
+        label = F.when(F.isnotnull("event_name"), F.xxhash64("event_name"))
+        tallies = [*action_totals(), *PLATFORM_LABELS.counts().values()]
+        learners = attributed(batch).groupBy("learner_id")
+        counted = learners.agg(*tallies, F.collect_set(label).alias("labels"))
+        steps = [partial(checkpoint, counted), partial(self.days.apply_batch, batch, batch_id)]
+        new, _ = run_together(self.spark, steps)
+        totals = new.join(self.days.gains(), "learner_id", "left").fillna(0, ["seconds", "days"])
+        if self.totals.exists():
+            stored = self.totals.read(broadcast_if_few(new.select("learner_id")))
+            totals = self._continued(totals, stored)
+        totals = self.totals.upsert(totals, batch_id).last_written()
+        totals = totals.withColumn("distinct_events", F.array_size("labels").cast("bigint"))
+        self.output.upsert(features_from_totals(totals), batch_id)
+
+    @staticmethod
+    def _continued(new: DataFrame, stored: DataFrame) -> DataFrame:
+        names, old = new.drop("learner_id").columns, F.col("old")
+        rules = {"earliest": F.least, "latest": F.greatest, "labels": F.array_union}
+        combined = {
+            name: F.coalesce(rules.get(name, add)(old[name], F.col(name)), old[name], name)
+            for name in names
+        }
+        earlier = stored.select("learner_id", F.struct(*names).alias("old"))
+        return new.join(earlier, "learner_id", "left").withColumns(combined).drop("old")
 
 
 class SessionStream(LogStreamJob):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.operators.frames import union_all
 from gradecast.operators.grades import attach_grades, clean_grades, latest_updates
 from gradecast.streaming.activity import FeatureStream, learners_in
 from gradecast.streaming.job import StreamJob
@@ -31,8 +32,6 @@ class ModellingTableStream(StreamJob):
     one query, and a learner's rows are rebuilt whenever either brings news of them.
     """
 
-    stateful = True
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.features = FeatureStream(spark, folder)
@@ -47,6 +46,7 @@ class ModellingTableStream(StreamJob):
         is_grade = F.col("grade").isNotNull()
         self.grades.append(batch.where(is_grade).select("learner_id", "grade"), batch_id)
         self.features.apply_batch(batch.where(~is_grade), batch_id)
-        learners = learners_in(batch)
+        news = (self.features.output.last_written(), self.grades.last_written())
+        learners = learners_in(union_all(rows.select("learner_id") for rows in news))
         rows = attach_grades(self.features.output.read(learners), self.grades.read(learners))
         self.output.upsert(rows, batch_id)
