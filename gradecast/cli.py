@@ -105,12 +105,12 @@ def _stream(options: argparse.Namespace) -> None:
         job_type, table = _STREAMS[options.job]
         job = job_type(spark, options.output)
         stream = watch_inbox(spark, options.inbox, SCHEMAS[table])
+        job.start(stream, interval=options.interval).awaitTermination()
     else:
         patterns = options.time_pattern, options.id_pattern
         job = LogExportStream(spark, options.output, options.inbox, *patterns)
         job.quarantine_empty_files()
-        stream = job.watch()
-    job.start(stream, interval=options.interval).awaitTermination()
+        job.run(options.interval)
 
 
 def _query(options: argparse.Namespace) -> None:

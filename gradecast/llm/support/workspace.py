@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast.session import setting
 from gradecast.storage import staging_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -22,22 +23,12 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     The tables are removed when the block ends, so whatever leaves it must be checkpointed. Inside
     the block, Arrow batches are kept small enough for rows that hold whole texts.
     """
-    with staging_folder(spark) as folder, _setting(spark, *SMALL_BATCHES):
+    with staging_folder(spark) as folder, setting(spark, *SMALL_BATCHES):
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            with _setting(spark, _FREE_SHUFFLES, "true"):
+            with setting(spark, _FREE_SHUFFLES, "true"):
                 rows.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

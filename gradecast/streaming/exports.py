@@ -1,11 +1,14 @@
 """Loading log exports as they land in a folder."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.jobs.ingest import LoadedExports
+from gradecast.session import setting
 from gradecast.sources.csv_files import CsvFiles
 from gradecast.sources.exports import read_log_records
 from gradecast.sources.listing import identified, list_files
@@ -20,6 +23,20 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 # This also bounds the list of paths that a batch collects.
 FILES_PER_BATCH = 20_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_CHEAP_OPENING = ("spark.sql.files.openCostInBytes", "64k")
+
+
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """By default Spark lists each file in a task of its own, and scans as if each had 4 MB more.
+
+    Every task reports to the process that runs the job, which many small exports would flood.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    with setting(spark, _LISTING_TASKS, cores), setting(spark, *_CHEAP_OPENING):
+        yield
+
 
 class LogExportStream(StreamJob):
     """Appends the records of each CSV file in `inbox` once, by the rules of the batch load.
@@ -48,14 +65,21 @@ class LogExportStream(StreamJob):
         options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": FILES_PER_BATCH, **ANY_FILE_AGE}
         return reader.options(**options).load(self.inbox).select("path", "length")
 
+    def run(self, interval: str | None = None) -> None:
+        """Watch the inbox, with many files to a task, and wait until the stream stops."""
+        with _many_files_per_task(self.spark):
+            self.start(self.watch(), interval=interval).awaitTermination()
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
         name = F.substring_index("path", "/", -1).alias("file_name")
         self._load(paths, batch.select(name, F.col("length").alias("size")), batch_id)
 
     def quarantine_empty_files(self) -> None:
         """Record the files of zero bytes, which a stream never sees. Call this between runs."""
-        empty = list_files(self.spark, self.inbox).where(F.col("size") == 0)
+        with _many_files_per_task(self.spark):
+            empty = checkpoint(list_files(self.spark, self.inbox).where(F.col("size") == 0))
         if self.output.exists():
             empty = empty.join(self.loaded.files(), "file_name", "left_anti")
         self._load([], empty)

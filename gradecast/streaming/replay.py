@@ -55,7 +55,7 @@ def replay_archive(deliveries: list[DataFrame], folder: str) -> DataFrame:
         job = LogExportStream(spark, folder, inbox)
         for archive in deliveries:
             unpack_archive(archive, inbox)
-            job.start(job.watch()).awaitTermination()
+            job.run()
         job.quarantine_empty_files()
     return job.result()
 

@@ -14,6 +14,7 @@ from gradecast.operators.grades import attach_grades
 from gradecast.operators.split import split_rows
 from gradecast.plans import activity, audits, predictions
 from gradecast.plans.common import activity_log
+from gradecast.streaming.replay import replay_archive
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
@@ -141,6 +142,24 @@ def test_beyond_its_scans_a_query_reads_only_a_few_files(
     assert scans < read / activity_log(spark, many_files).count() < scans + 0.15
 
 
+def test_small_exports_share_the_tasks_that_list_and_read_them(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8m"})
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    # An export made up for the test.
+    content = F.lit("heure,pseudo,evenement\n2024-01-31 09:30:00,a,x").alias("content")
+    archive = spark.range(20 * cores).select(F.col("id").alias("file_id"), content)
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    event_log = Path(spark.sparkContext.getConf().get("spark.eventLog.dir"))
+    with next(event_log.glob("local*")).open() as log:
+        log.seek(0, 2)
+        loaded = replay_archive([archive], str(tmp_path))
+        listeners.waitUntilEmpty()
+        stages = [json.loads(line) for line in log if "SparkListenerStageCompleted" in line]
+    assert max(stage["Stage Info"]["Number of Tasks"] for stage in stages) <= 4 * cores
+    assert loaded.count() == 20 * cores
+
+
 def test_the_label_filter_reaches_the_scan(spark, small_tables):
     plan = physical_plan(activity.assignment_submissions(spark, small_tables))
     assert "EqualTo(event_name," in plan
