@@ -111,9 +111,13 @@ class Branch(NamedTuple):
 
     def predict(self, points: np.ndarray) -> np.ndarray:
         """The value of the leaf that each point reaches."""
+        return self.value[self.leaves(points)]
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The position of the leaf that each point reaches."""
         at, moving = np.zeros(len(points), dtype=np.int32), np.arange(len(points))
         while len(moving := moving[self.split_on[at[moving]] != LEAF]):
             here = at[moving]
             goes_right = points[moving, self.split_on[here]] > self.threshold[here]
             at[moving] = self.first_child[here] + goes_right
-        return self.value[at]
+        return at

@@ -8,31 +8,38 @@ that finishes its branch.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 from typing import ClassVar, Self
 
+import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradecast.models.branches import LEAF, Branch, grow, split_gain, tie_break
 from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
-from gradecast.operators.frames import spread, union_all
+from gradecast.operators.frames import in_tasks_of, union_all
 from gradecast.operators.joins import broadcast_if_few, skew_join
 from gradecast.storage import checkpoint
 
 # The most distinct points that one task grows a branch from, or predicts at once.
 TASK_POINTS = 200_000
+# Spark holds a task's rows in memory to sort or sum them, so the number of tasks follows the rows.
+TASK_ROWS = 500_000
+# The points that travel to the branches together, and whose leaf values one task adds up.
+BLOCK_POINTS = 10_000
 # A forest of up to this many nodes (about 100 MB) is broadcast. A larger one is joined.
 BROADCAST_NODES = 5_000_000
 
 # `branch` is the highest node that one task handles along with this one; null above those.
 _NODES = "tree int, branch bigint, node bigint, split_on tinyint, threshold double, value double"
+# Of one block, the `rows` that reach a branch and their `points`, as the bytes of arrays.
+_VISITS = "tree int, branch bigint, block bigint, visitors int, rows binary, points binary"
 
 # How often a bootstrap draws a row follows a Poisson distribution with mean 1.
 _POISSON_CDF = list(accumulate(1 / math.e / math.factorial(draws) for draws in range(12)))
@@ -79,23 +86,41 @@ class Forest:
 
         return rows.withColumn("prediction", mean_over_trees(F.struct(*inputs)))
 
+    @cached_property
+    def _shared_tops(self) -> Broadcast:
+        """Each tree's splits above its branches, and the numbers of their nodes.
+
+        A tree has one such split for each of its nodes with more than `TASK_POINTS` points.
+        """
+        top = self.nodes.where(F.isnull("branch") | (F.col("branch") == F.col("node")))
+        top = top.withColumn("split_on", F.when(F.isnull("branch"), top.split_on).otherwise(LEAF))
+        trees = top.drop("branch").toArrow().to_pandas().groupby("tree")
+        tops = {tree: (tuple(Branch.of(nodes)), np.sort(nodes["node"])) for tree, nodes in trees}
+        return self.nodes.sparkSession.sparkContext.broadcast(tops)
+
     def _predict_by_join(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
         """Route each distinct point to one branch per tree, and meet the branch's nodes there."""
         names = [f"_input_{index}" for index in range(len(inputs))]
         located = rows.withColumns(dict(zip(names, inputs, strict=True)))
-        top = checkpoint(self.nodes.where(F.col("branch").isNull() | (F.col("node") == 1)))
-        trees = [row.tree for row in top.where(F.col("node") == 1).collect()]
-        splits = broadcast_if_few(top.where(F.col("branch").isNull()))
+        points = checkpoint(located.select(*names).distinct())
+        count, tops = points.count(), self._shared_tops
+        points = points.withColumn("block", F.pmod(F.xxhash64(*names), count // BLOCK_POINTS + 1))
+        visit_count = count * len(tops.value)
+
+        def by_block(rows: DataFrame) -> GroupedData:
+            return in_tasks_of(rows, TASK_ROWS, visit_count, "block").groupBy("block")
 
-        points = _at_roots(located.select(*names).distinct(), trees)
-        for _ in range(self.top_levels):
-            moved = F.coalesce(_child(names), "node").alias("node")
-            points = points.join(splits, ["tree", "node"], "left").select("tree", moved, *names)
-        values = _leaf_values(points.withColumnRenamed("node", "branch"), self.nodes, names)
-        # Decimals add up alike in any order, so the mean doesn't depend on the partitioning.
-        mean = F.sum(F.col("value").cast("decimal(38,15)")).cast("double") / len(trees)
-        predictions = values.groupBy(*names).agg(mean.alias("prediction"))
-        return skew_join(located, predictions, names).drop(*names)
+        def mean_over_trees(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            total = np.zeros(len(block))
+            for leaves in found.sort_values("tree").itertuples():
+                total[np.frombuffer(leaves.rows, np.int32)] += np.frombuffer(leaves.value)
+            return block[names].sort_values(names).assign(prediction=total / len(tops.value))
+
+        visits = checkpoint(_visits(by_block(points), tops, names))
+        values = _leaf_values(visits, self.nodes, max(visit_count, self.node_count))
+        blocks = by_block(points.toDF(*points.columns)).cogroup(by_block(values))
+        schema = ", ".join(f"{name} double" for name in [*names, "prediction"])
+        return skew_join(located, blocks.applyInPandas(mean_over_trees, schema), names).drop(*names)
 
 
 def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 30) -> Forest:
@@ -117,19 +142,15 @@ def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 30) ->
             break
         crowded = checkpoint(moved.where(~F.col("fits_task")).select(*crowded.columns))
 
-    branches = _grow_branches(union_all(settled), inputs, max_depth)
+    drawn = training.train_count * trees
+    points = in_tasks_of(union_all(settled), TASK_ROWS, drawn, "tree", "node")
+    branches = _grow_branches(points, inputs, max_depth)
     own_branch = F.when(F.col("split_on") == LEAF, F.col("node"))
     top_nodes = union_all(top).withColumn("branch", own_branch).to(branches.schema)
     nodes = checkpoint(top_nodes.unionByName(branches))
     return Forest(nodes, nodes.count(), len(top))
 
 
-def _at_roots(rows: DataFrame, trees: list[int]) -> DataFrame:
-    """Each row once per tree, standing at its root."""
-    tree, root = F.explode(F.lit(trees)).alias("tree"), F.lit(1).cast("bigint").alias("node")
-    return spread(rows).select("*", tree, root)
-
-
 def _child(inputs: Sequence[str]) -> Column:
     """The node that a point reaches from the split it has been joined to."""
     goes_right = F.get(F.array(*inputs), F.col("split_on").cast("int")) > F.col("threshold")
@@ -137,15 +158,26 @@ def _child(inputs: Sequence[str]) -> Column:
 
 
 def _bootstrap(training: TrainingSet, trees: int) -> DataFrame:
-    """Per tree and distinct point, how often it was drawn and the total of the drawn grades."""
+    """Per tree and distinct point, how often it was drawn and the total of the drawn grades.
+
+    Equal points meet before they are repeated for each tree, so these sums take no shuffle. A point
+    with too many rows for one task is cut into lots, which no split can separate.
+    """
+    rows, inputs = training.train_rows(), list(training.inputs)
+    lots = rows.groupBy(*inputs).agg(F.ceil(F.count("*") * trees / TASK_ROWS).alias("lots"))
+    lot = F.zeroifnull(F.col("shuffle_rank") % F.col("lots"))
+    rows = skew_join(rows, lots.where("lots > 1"), inputs, "left").withColumn("lot", lot)
+    tree, root = F.explode(F.lit(list(range(trees)))), F.lit(1).cast("bigint")
     chance = F.pmod(F.xxhash64(F.lit(training.seed), "tree", "shuffle_rank"), 2**32) / 2**32
     draws = sum((F.col("chance") > edge).cast("double") for edge in _POISSON_CDF)
     return (
-        _at_roots(training.train_rows(), list(range(trees)))
+        in_tasks_of(rows, TASK_ROWS, training.train_count * trees, *inputs, "lot")
+        .select("*", tree.alias("tree"), root.alias("node"))
         .withColumn("chance", chance)
         .where(F.col("chance") > _POISSON_CDF[0])
-        .groupBy("tree", "node", *training.inputs)
+        .groupBy("tree", "node", *inputs, "lot")
         .agg(F.sum(draws).alias("draws"), F.sum(draws * F.col("grade")).alias("total"))
+        .drop("lot")
     )
 
 
@@ -198,18 +230,40 @@ def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> Data
     return points.groupBy("tree", "node").applyInPandas(grow_branch, _NODES)
 
 
-def _leaf_values(points: DataFrame, nodes: DataFrame, inputs: list[str]) -> DataFrame:
-    """The inputs and leaf `value` of each point. Copies of a much-visited branch share the work."""
+def _visits(blocks: GroupedData, tops: Broadcast, inputs: list[str]) -> DataFrame:
+    """One row per block and branch that it reaches. A row per point would cost far more."""
+
+    def route(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        points = pd.concat(batches)[inputs].sort_values(inputs).to_numpy()
+        for tree, (arrays, numbers) in tops.value.items():
+            reached, visits = numbers[Branch(*arrays).leaves(points)], []
+            for branch in np.unique(reached):
+                rows = np.flatnonzero(reached == branch).astype(np.int32)
+                packed = rows.tobytes(), points[rows].tobytes()
+                visits.append((tree, branch, *key, len(rows), *packed))
+            yield pd.DataFrame(visits)
+
+    return blocks.applyInPandas(route, _VISITS)
+
+
+def _leaf_values(visits: DataFrame, nodes: DataFrame, expected: int) -> DataFrame:
+    """The leaf `value` of each visit's `rows`. Copies of a much-visited branch share the work."""
+
+    def descend(visits: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        branch, found = Branch.of(nodes), []
+        for visit in visits.itertuples():
+            points = np.frombuffer(visit.points).reshape(visit.visitors, -1)
+            found.append((visit.tree, visit.block, visit.rows, branch.predict(points).tobytes()))
+        return pd.DataFrame(found)
 
-    def descend(visitors: pd.DataFrame, branch: pd.DataFrame) -> pd.DataFrame:
-        return visitors[inputs].assign(value=Branch.of(branch).predict(visitors[inputs].to_numpy()))
+    def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
+        copied = rows.join(copies, key).withColumn("copy", copy)
+        return in_tasks_of(copied, TASK_ROWS, expected, *key, "copy").groupBy(*key, "copy")
 
     key = ["tree", "branch"]
-    needed = F.ceil(F.count("*") / TASK_POINTS).alias("copies")
-    copies = broadcast_if_few(checkpoint(points.groupBy(*key).agg(needed)))
-    copy_of_point = F.pmod(F.xxhash64(*inputs), F.col("copies"))
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    visitors = points.join(copies, key).withColumn("copy", copy_of_point).groupBy(*key, "copy")
-    branches = nodes.join(copies, key).withColumn("copy", every_copy).groupBy(*key, "copy")
-    schema = ", ".join(f"{name} double" for name in [*inputs, "value"])
+    needed = F.ceil(F.sum("visitors") / TASK_POINTS).alias("copies")
+    copies = broadcast_if_few(checkpoint(visits.groupBy(*key).agg(needed)))
+    visitors = by_copy(visits, F.col("block") % F.col("copies"))
+    branches = by_copy(nodes, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    schema = "tree int, block bigint, rows binary, value binary"
     return visitors.cogroup(branches).applyInPandas(descend, schema)

@@ -32,6 +32,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(_task_count(rows.sparkSession))
 
 
+def in_tasks_of(rows: DataFrame, task_rows: int, expected: int, *keys: str) -> DataFrame:
+    """Deal rows out by `keys`, to so many tasks that each works on about `task_rows` at most."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(-(-expected // task_rows), cores), *keys)
+
+
 def by_day(rows: DataFrame, day: str = "event_day") -> DataFrame:
     """Arrange rows to be stored by day: each task gets few days, and a busy day several tasks."""
     return rows.repartitionByRange(_task_count(rows.sparkSession), day, "learner_id")

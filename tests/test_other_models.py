@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gradecast.models import branches, forest
 from gradecast.models.boosting import fit_boosted_trees
@@ -74,6 +75,19 @@ def test_a_forest_too_large_for_tasks_and_broadcasts(training, monkeypatch):
     assert by_broadcast == pytest.approx(in_tasks, abs=1e-9)
 
 
+def test_the_forest_sizes_its_tasks_by_their_rows(spark, monkeypatch):
+    inputs = np.random.default_rng(0).integers(0, 9, size=(600, 6))
+    inputs[:200] = 1
+    training = TrainingSet.of(make_graded(spark, inputs, np.arange(600) % 21))
+    expected = predictions_of(training, forest.fit_forest(training, trees=10))
+    monkeypatch.setattr(forest, "TASK_ROWS", 150, raising=False)
+    tasks = forest._bootstrap(training, 10).select(F.spark_partition_id().alias("task"))
+    assert tasks.toPandas()["task"].value_counts().max() <= 150
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(forest, "BLOCK_POINTS", 50)
+    assert np.array_equal(predictions_of(training, forest.fit_forest(training, trees=10)), expected)
+
+
 def test_spark_and_tasks_choose_the_same_splits(training, monkeypatch):
     in_tasks = predictions_of(training, forest.fit_forest(training, trees=5, max_depth=2))
     monkeypatch.setattr(forest, "TASK_POINTS", 1)
