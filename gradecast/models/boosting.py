@@ -1,17 +1,23 @@
 """Gradient-boosted regression trees with squared error, starting from the mean grade."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, Self
 
 import numpy as np
+import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.models.branches import LEAF, Branch
+from gradecast.models.grids import Grid, sum_over_trees
 from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import summary_frame
+from gradecast.storage import staging_folder
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,9 @@ class BoostedTrees:
         features = array_to_vector(F.array(*scaling.unscaled(), F.lit(0.0).alias("decoy")))
         return self.fitted.transform(rows.withColumn("features", features)).drop("features")
 
+    def predict_grid(self, rows: DataFrame, scaling: Scaling, grid: Grid) -> DataFrame:
+        return rows.withColumn("prediction", sum_over_trees(self._shared_trees, scaling, grid))
+
     def save(self, folder: str) -> dict:
         self.fitted.save(f"{folder}/trees")
         return {}
@@ -34,6 +43,33 @@ class BoostedTrees:
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
         return cls(GBTRegressionModel.load(f"{folder}/trees"))
 
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        """The weighted trees as arrays. MLlib shows their nodes to Python only in a saved model."""
+        spark, weights = SparkSession.active(), self.fitted.treeWeights
+        trees = [{} for _ in weights]
+        with staging_folder(spark) as folder:
+            self.save(folder)
+            for row in spark.read.parquet(f"{folder}/trees/data").collect():
+                trees[row.treeID][row.nodeData.id] = row.nodeData
+        return spark.sparkContext.broadcast([tuple(one) for one in map(_as_branch, trees, weights)])
+
+
+def _as_branch(nodes: dict[int, Row], weight: float) -> Branch:
+    """A saved tree as real rows meet it. At a split on the decoy, they all take the side of 0."""
+    found, waiting = [], [(1, nodes[0])]
+    while waiting:
+        number, node = waiting.pop()
+        bounds = node.split.leftCategoriesOrThreshold
+        if node.leftChild < 0:
+            found.append((number, LEAF, 0.0, weight * node.prediction))
+        elif node.split.numCategories > 0:
+            waiting.append((number, nodes[node.leftChild if 0 in bounds else node.rightChild]))
+        else:
+            found.append((number, node.split.featureIndex, bounds[0], 0.0))
+            waiting += enumerate([nodes[node.leftChild], nodes[node.rightChild]], 2 * number)
+    return Branch.of(pd.DataFrame(found, columns=["node", "split_on", "threshold", "value"]))
+
 
 def fit_boosted_trees(
     training: TrainingSet,

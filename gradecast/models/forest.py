@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradecast.models.branches import LEAF, Branch, grow, split_gain, tie_break
+from gradecast.models.grids import Grid, sum_over_trees
 from gradecast.models.model import Scaling
 from gradecast.models.training import TrainingSet
 from gradecast.operators.frames import in_tasks_of, union_all
@@ -33,13 +34,14 @@ TASK_POINTS = 200_000
 TASK_ROWS = 500_000
 # The points that travel to the branches together, and whose leaf values one task adds up.
 BLOCK_POINTS = 10_000
+BLOCK_CELLS = 100_000
 # A forest of up to this many nodes (about 100 MB) is broadcast. A larger one is joined.
 BROADCAST_NODES = 5_000_000
 
 # `branch` is the highest node that one task handles along with this one; null above those.
 _NODES = "tree int, branch bigint, node bigint, split_on tinyint, threshold double, value double"
-# Of one block, the `rows` that reach a branch and their `points`, as the bytes of arrays.
-_VISITS = "tree int, branch bigint, block bigint, visitors int, rows binary, points binary"
+# Of one block, the `patches` that reach a branch and their `points`, as the bytes of arrays.
+_VISITS = "tree int, branch bigint, block bigint, visitors int, patches binary, points binary"
 
 # How often a bootstrap draws a row follows a Poisson distribution with mean 1.
 _POISSON_CDF = list(accumulate(1 / math.e / math.factorial(draws) for draws in range(12)))
@@ -56,9 +58,13 @@ class Forest:
     top_levels: int
 
     def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
-        if self.node_count <= BROADCAST_NODES:
-            return self._predict_by_broadcast(rows, scaling.unscaled())
-        return self._predict_by_join(rows, scaling.unscaled())
+        return self.predict_grid(rows, scaling, Grid())
+
+    def predict_grid(self, rows: DataFrame, scaling: Scaling, grid: Grid) -> DataFrame:
+        if self.node_count > BROADCAST_NODES:
+            return self._predict_by_join(rows, scaling.unscaled(), grid)
+        trees = self._shared_trees
+        return rows.withColumn("prediction", sum_over_trees(trees, scaling, grid, len(trees.value)))
 
     def save(self, folder: str) -> dict:
         self.nodes.write.parquet(f"{folder}/nodes")
@@ -75,17 +81,6 @@ class Forest:
         context = self.nodes.sparkSession.sparkContext
         return context.broadcast([tuple(Branch.of(nodes)) for _, nodes in trees])
 
-    def _predict_by_broadcast(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-        trees = self._shared_trees
-
-        @F.pandas_udf("double")
-        def mean_over_trees(points: pd.DataFrame) -> pd.Series:
-            matrix = points.to_numpy()
-            total = sum(Branch(*arrays).predict(matrix) for arrays in trees.value)
-            return pd.Series(total / len(trees.value))
-
-        return rows.withColumn("prediction", mean_over_trees(F.struct(*inputs)))
-
     @cached_property
     def _shared_tops(self) -> Broadcast:
         """Each tree's splits above its branches, and the numbers of their nodes.
@@ -98,28 +93,32 @@ class Forest:
         tops = {tree: (tuple(Branch.of(nodes)), np.sort(nodes["node"])) for tree, nodes in trees}
         return self.nodes.sparkSession.sparkContext.broadcast(tops)
 
-    def _predict_by_join(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    def _predict_by_join(self, rows: DataFrame, inputs: Sequence[Column], grid: Grid) -> DataFrame:
         """Route each distinct point to one branch per tree, and meet the branch's nodes there."""
         names = [f"_input_{index}" for index in range(len(inputs))]
         located = rows.withColumns(dict(zip(names, inputs, strict=True)))
         points = checkpoint(located.select(*names).distinct())
         count, tops = points.count(), self._shared_tops
-        points = points.withColumn("block", F.pmod(F.xxhash64(*names), count // BLOCK_POINTS + 1))
-        visit_count = count * len(tops.value)
+        block_count = max(count // BLOCK_POINTS, count * grid.cells // BLOCK_CELLS) + 1
+        points = points.withColumn("block", F.pmod(F.xxhash64(*names), block_count))
+        # A tree cuts a grid into far fewer patches than it has cells.
+        visit_count = count * len(tops.value) * math.isqrt(grid.cells)
 
         def by_block(rows: DataFrame) -> GroupedData:
             return in_tasks_of(rows, TASK_ROWS, visit_count, "block").groupBy("block")
 
         def mean_over_trees(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-            total = np.zeros(len(block))
-            for leaves in found.sort_values("tree").itertuples():
-                total[np.frombuffer(leaves.rows, np.int32)] += np.frombuffer(leaves.value)
-            return block[names].sort_values(names).assign(prediction=total / len(tops.value))
-
-        visits = checkpoint(_visits(by_block(points), tops, names))
-        values = _leaf_values(visits, self.nodes, max(visit_count, self.node_count))
+            total = np.zeros((len(block), grid.cells))
+            for _, own in found.groupby("tree"):
+                patches, values = b"".join(own["patches"]), b"".join(own["value"])
+                total += grid.paint(grid.unpack(patches), np.frombuffer(values))
+            means = grid.results(total / len(tops.value))
+            return block[names].sort_values(names).assign(prediction=means)
+
+        visits = checkpoint(_visits(by_block(points), tops, names, grid))
+        values = _leaf_values(visits, self.nodes, max(visit_count, self.node_count), grid)
         blocks = by_block(points.toDF(*points.columns)).cogroup(by_block(values))
-        schema = ", ".join(f"{name} double" for name in [*names, "prediction"])
+        schema = "".join(f"{name} double, " for name in names) + f"prediction {grid.result_type}"
         return skew_join(located, blocks.applyInPandas(mean_over_trees, schema), names).drop(*names)
 
 
@@ -230,30 +229,33 @@ def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> Data
     return points.groupBy("tree", "node").applyInPandas(grow_branch, _NODES)
 
 
-def _visits(blocks: GroupedData, tops: Broadcast, inputs: list[str]) -> DataFrame:
+def _visits(blocks: GroupedData, tops: Broadcast, inputs: list[str], grid: Grid) -> DataFrame:
     """One row per block and branch that it reaches. A row per point would cost far more."""
 
     def route(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         points = pd.concat(batches)[inputs].sort_values(inputs).to_numpy()
         for tree, (arrays, numbers) in tops.value.items():
-            reached, visits = numbers[Branch(*arrays).leaves(points)], []
-            for branch in np.unique(reached):
-                rows = np.flatnonzero(reached == branch).astype(np.int32)
-                packed = rows.tobytes(), points[rows].tobytes()
-                visits.append((tree, branch, *key, len(rows), *packed))
+            patches, leaves = grid.descend(Branch(*arrays), points, grid.whole(len(points)))
+            visits = []
+            for leaf in np.unique(leaves):
+                own = patches[leaves == leaf]
+                packed = own.tobytes(), points[own[:, 0]].tobytes()
+                visits.append((tree, numbers[leaf], *key, len(own), *packed))
             yield pd.DataFrame(visits)
 
     return blocks.applyInPandas(route, _VISITS)
 
 
-def _leaf_values(visits: DataFrame, nodes: DataFrame, expected: int) -> DataFrame:
-    """The leaf `value` of each visit's `rows`. Copies of a much-visited branch share the work."""
+def _leaf_values(visits: DataFrame, nodes: DataFrame, expected: int, grid: Grid) -> DataFrame:
+    """Each visit's `patches` with their `value`. Copies of a much-visited branch share the work."""
 
     def descend(visits: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         branch, found = Branch.of(nodes), []
         for visit in visits.itertuples():
             points = np.frombuffer(visit.points).reshape(visit.visitors, -1)
-            found.append((visit.tree, visit.block, visit.rows, branch.predict(points).tobytes()))
+            patches, leaves = grid.descend(branch, points, grid.unpack(visit.patches))
+            packed = patches.tobytes(), branch.value[leaves].tobytes()
+            found.append((visit.tree, visit.block, *packed))
         return pd.DataFrame(found)
 
     def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
@@ -265,5 +267,5 @@ def _leaf_values(visits: DataFrame, nodes: DataFrame, expected: int) -> DataFram
     copies = broadcast_if_few(checkpoint(visits.groupBy(*key).agg(needed)))
     visitors = by_copy(visits, F.col("block") % F.col("copies"))
     branches = by_copy(nodes, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    schema = "tree int, block bigint, rows binary, value binary"
+    schema = "tree int, block bigint, patches binary, value binary"
     return visitors.cogroup(branches).applyInPandas(descend, schema)

@@ -1,6 +1,7 @@
 """What-if predictions: how the predicted grade moves when one or two inputs change.
 
-Grid points are generated from each row and scored in the same stage, so nothing is joined.
+Grid points are generated from each row and scored in the same stage, so nothing is joined. Tree
+models score all the grid points of a row at once.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.models.grids import Grid, GridPredictor
 from gradecast.models.model import GradeModel
 from gradecast.models.scoring import valid_requests
 from gradecast.operators.frames import spread
@@ -26,7 +28,7 @@ class Axis:
     def step_numbers(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.steps - 1))
 
-    def value(self, step: Column) -> Column:
+    def value(self, step: Column | int) -> Column | float:
         return self.low + float(self.high - self.low) * step / (self.steps - 1)
 
 
@@ -38,6 +40,8 @@ def surface(
     rows: DataFrame, model: GradeModel, x: Axis = DAYS, y: Axis = INTERACTIONS
 ) -> DataFrame:
     """Predict each row at every grid point. Step `i` moves along `y` and step `j` along `x`."""
+    if isinstance(model.predictor, GridPredictor) and {x.name, y.name} <= {*model.scaling.inputs}:
+        return _tree_surface(rows, model, x, y)
     grid = (
         spread(rows)
         .withColumn("i", F.explode(y.step_numbers()))
@@ -47,6 +51,22 @@ def surface(
     return model.predict(grid)
 
 
+def _tree_surface(rows: DataFrame, model: GradeModel, x: Axis, y: Axis) -> DataFrame:
+    def step(axis: Axis, rank: Column) -> Column:
+        return rank if axis.low <= axis.high else axis.steps - 1 - rank
+
+    values = {axis.name: [*map(axis.value, range(axis.steps))] for axis in (y, x)}
+    rows = spread(rows).withColumns({x.name: F.lit(0.0), y.name: F.lit(0.0)})
+    grids = model.predictor.predict_grid(rows, model.scaling, Grid.over(model.scaling, values))
+    cell = F.col("_cell")
+    return (
+        grids.select(*rows.columns, F.posexplode_outer("prediction").alias("_cell", "prediction"))
+        .withColumns({"i": step(y, (cell / x.steps).cast("int")), "j": step(x, cell % x.steps)})
+        .withColumns({x.name: x.value(F.col("j")), y.name: y.value(F.col("i"))})
+        .drop("_cell")
+    )
+
+
 def request_surfaces(
     requests: DataFrame, model: GradeModel, x: Axis = DAYS, y: Axis = INTERACTIONS
 ) -> DataFrame:
