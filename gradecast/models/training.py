@@ -20,6 +20,10 @@ from gradecast.storage import checkpoint
 ROWS_PER_PARTITION = 20_000
 MIN_PARTITIONS = 2
 MAX_PARTITIONS = 1_024
+# In each of hundreds of passes a partition costs a task and a full set of sums, however few rows it
+# has. So once there are this many, they fill up before more are added.
+SMALL_PARTITIONS = 8
+FULL_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -100,7 +104,8 @@ class TrainingSet:
 
     def arrange(self, profiles: DataFrame) -> DataFrame:
         """Checkpoint profiles for many passes, with repeatable partitions and row order."""
-        wanted = self.train_count // ROWS_PER_PARTITION
+        small = min(self.train_count // ROWS_PER_PARTITION, SMALL_PARTITIONS)
+        wanted = max(small, -(-self.train_count // FULL_PARTITION_ROWS))
         partitions = min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS)
         spread = profiles.repartition(partitions, *profiles.columns)
         return checkpoint(spread.sortWithinPartitions(*profiles.columns))

@@ -28,6 +28,12 @@ def test_a_fit_that_runs_out_of_passes_is_an_error(training, fit):
         fit(training)
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(400, 2), (99_000, 4), (430_000, 8), (2_600_000, 11)])
+def test_a_pass_over_many_rows_takes_few_tasks(training, monkeypatch, rows, tasks):
+    monkeypatch.setattr(TrainingSet, "train_count", rows)
+    assert training.arrange(training.profiles()).rdd.getNumPartitions() == tasks
+
+
 def test_too_many_grades_to_classify_are_an_error(training):
     with pytest.raises(ValueError, match="more than 3 distinct grades"):
         fit_logistic(training, max_classes=3)
