@@ -4,6 +4,7 @@ Nodes are numbered like a heap: the root is 1 and the children of node n are 2n
 goes to the second child if its input `split_on` exceeds the node's `threshold`.
 """
 
+from collections.abc import Mapping
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -95,7 +96,7 @@ def _best_cuts(
 
 
 class Branch(NamedTuple):
-    """A node and all nodes below it, as arrays in order of node number."""
+    """A node and all nodes below it, as arrays with the root first and siblings side by side."""
 
     split_on: np.ndarray
     threshold: np.ndarray
@@ -109,6 +110,31 @@ class Branch(NamedTuple):
         columns = (nodes[name].to_numpy() for name in ("split_on", "threshold", "value"))
         return cls(*columns, first_child)
 
+    def pack(self) -> tuple[bytes, bytes, bytes]:
+        """The inputs, thresholds and values of nodes in order of number, as `of` leaves them."""
+        thresholds = self.threshold[self.split_on != LEAF]
+        parts = self.split_on.astype("i1"), thresholds.astype("<f8"), self.value.astype("<f8")
+        return tuple(part.tobytes() for part in parts)
+
+    @classmethod
+    def unpack(cls, inputs: bytes, thresholds: bytes, values: bytes) -> Self:
+        split_on = np.frombuffer(inputs, "i1")
+        inner, threshold = split_on != LEAF, np.zeros(len(split_on))
+        threshold[inner] = np.frombuffer(thresholds, "<f8")
+        first_child = 2 * inner.cumsum(dtype=np.int32) - 1
+        return cls(split_on, threshold, np.frombuffer(values, "<f8"), first_child)
+
+    def graft(self, branches: Mapping[int, Self]) -> Self:
+        """Replace the leaves at some positions by whole branches."""
+        whole = self._make(map(np.concatenate, zip(self, *branches.values(), strict=True)))
+        start = len(self.value)
+        for leaf, branch in branches.items():
+            whole.first_child[start : start + len(branch.value)] += start
+            for column in whole:
+                column[leaf] = column[start]
+            start += len(branch.value)
+        return whole
+
     def predict(self, points: np.ndarray) -> np.ndarray:
         """The value of the leaf that each point reaches."""
         return self.value[self.leaves(points)]

@@ -1,10 +1,10 @@
-"""A random forest of fully grown regression trees, kept as a table of nodes.
+"""A random forest of fully grown regression trees, kept as a table of branches.
 
 Such a forest has about one node per tree and train row, so it grows with the data. MLlib keeps its
 forest in one process and ships it to the tasks at every level, which takes a minute or so for just
 a few thousand rows. Here it is a DataFrame, built as in PLANET (Panda et al., 2009): aggregates and
 joins split the nodes that hold many points, and a node that is small enough is shuffled to a task
-that finishes its branch.
+that finishes its branch. A branch stays one row, so no task has to sort single nodes.
 """
 
 import math
@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gradecast.models import bundles
 from gradecast.models.branches import LEAF, Branch, grow, split_gain, tie_break
 from gradecast.models.grids import Grid, sum_over_trees
 from gradecast.models.model import Scaling
@@ -40,6 +42,8 @@ BROADCAST_NODES = 5_000_000
 
 # `branch` is the highest node that one task handles along with this one; null above those.
 _NODES = "tree int, branch bigint, node bigint, split_on tinyint, threshold double, value double"
+# All nodes of one branch, as `Branch.pack` gives them.
+_BRANCHES = "tree int, branch bigint, inputs binary, thresholds binary, means binary"
 # Of one block, the `patches` that reach a branch and their `points`, as the bytes of arrays.
 _VISITS = "tree int, branch bigint, block bigint, visitors int, patches binary, points binary"
 
@@ -49,11 +53,12 @@ _POISSON_CDF = list(accumulate(1 / math.e / math.factorial(draws) for draws in r
 
 @dataclass(frozen=True)
 class Forest:
-    """Predicts the mean over the trees. Nodes outside any branch lie in the `top_levels`."""
+    """Predicts the mean over the trees. `top` has the nodes of the `top_levels`, one to a row."""
 
     kind: ClassVar[str] = "random_forest"
 
-    nodes: DataFrame
+    top: DataFrame
+    branches: DataFrame
     node_count: int
     top_levels: int
 
@@ -67,31 +72,49 @@ class Forest:
         return rows.withColumn("prediction", sum_over_trees(trees, scaling, grid, len(trees.value)))
 
     def save(self, folder: str) -> dict:
-        self.nodes.write.parquet(f"{folder}/nodes")
-        return {"node_count": self.node_count, "top_levels": self.top_levels}
+        self.top.write.parquet(f"{folder}/top")
+        self.branches.write.parquet(f"{folder}/branches")
+        return {"node_count": self.node_count, "top_levels": self.top_levels, "packed": True}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
-        return cls(spark.read.schema(_NODES).parquet(f"{folder}/nodes"), **saved)
+        """Also reads a forest that was saved with a row for every node."""
+        if saved.get("packed"):
+            top = spark.read.schema(_NODES).parquet(f"{folder}/top")
+            branches = spark.read.schema(_BRANCHES).parquet(f"{folder}/branches")
+        else:
+            nodes = spark.read.schema(_NODES).parquet(f"{folder}/nodes")
+            top = nodes.where("branch IS NULL OR node = 1")
+            branches = _pack_branches(nodes, saved["node_count"])
+        return cls(top, branches, saved["node_count"], saved["top_levels"])
 
     @cached_property
     def _shared_trees(self) -> Broadcast:
         """The trees as plain tuples of arrays, which executors can load without this package."""
-        trees = self.nodes.drop("branch").toArrow().to_pandas().groupby("tree")
-        context = self.nodes.sparkSession.sparkContext
-        return context.broadcast([tuple(Branch.of(nodes)) for _, nodes in trees])
+        below = {tree: {} for tree in self._tops}
+        for tree, root, *packed in self.branches.toArrow().to_pandas().itertuples(index=False):
+            _, numbers = self._tops[tree]
+            below[tree][numbers.searchsorted(root)] = Branch.unpack(*packed)
+        trees = [Branch(*top).graft(below.pop(tree)) for tree, (top, _) in self._tops.items()]
+        return self.top.sparkSession.sparkContext.broadcast([*map(tuple, trees)])
 
     @cached_property
     def _shared_tops(self) -> Broadcast:
-        """Each tree's splits above its branches, and the numbers of their nodes.
+        return self.top.sparkSession.sparkContext.broadcast(self._tops)
 
-        A tree has one such split for each of its nodes with more than `TASK_POINTS` points.
+    @cached_property
+    def _tops(self) -> dict[int, tuple[tuple, np.ndarray]]:
+        """Each tree with a leaf in place of every branch, and the numbers of those nodes.
+
+        Besides its root, it has one split for each node with more than `TASK_POINTS` points.
         """
-        top = self.nodes.where(F.isnull("branch") | (F.col("branch") == F.col("node")))
-        top = top.withColumn("split_on", F.when(F.isnull("branch"), top.split_on).otherwise(LEAF))
-        trees = top.drop("branch").toArrow().to_pandas().groupby("tree")
-        tops = {tree: (tuple(Branch.of(nodes)), np.sort(nodes["node"])) for tree, nodes in trees}
-        return self.nodes.sparkSession.sparkContext.broadcast(tops)
+        tops = {}
+        for tree, nodes in self.top.toArrow().to_pandas().groupby("tree"):
+            splits = nodes[nodes["split_on"] != LEAF].set_index("node")
+            numbers = np.sort(np.concatenate([[1], 2 * splits.index, 2 * splits.index + 1]))
+            top = splits.reindex(numbers, fill_value=LEAF).reset_index()
+            tops[tree] = tuple(Branch.of(top)), numbers
+        return tops
 
     def _predict_by_join(self, rows: DataFrame, inputs: Sequence[Column], grid: Grid) -> DataFrame:
         """Route each distinct point to one branch per tree, and meet the branch's nodes there."""
@@ -116,7 +139,7 @@ class Forest:
             return block[names].sort_values(names).assign(prediction=means)
 
         visits = checkpoint(_visits(by_block(points), tops, names, grid))
-        values = _leaf_values(visits, self.nodes, max(visit_count, self.node_count), grid)
+        values = _leaf_values(visits, self.branches, max(visit_count, self.node_count), grid)
         blocks = by_block(points.toDF(*points.columns)).cogroup(by_block(values))
         schema = "".join(f"{name} double, " for name in names) + f"prediction {grid.result_type}"
         return skew_join(located, blocks.applyInPandas(mean_over_trees, schema), names).drop(*names)
@@ -143,11 +166,15 @@ def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 30) ->
 
     drawn = training.train_count * trees
     points = in_tasks_of(union_all(settled), TASK_ROWS, drawn, "tree", "node")
-    branches = _grow_branches(points, inputs, max_depth)
     own_branch = F.when(F.col("split_on") == LEAF, F.col("node"))
-    top_nodes = union_all(top).withColumn("branch", own_branch).to(branches.schema)
-    nodes = checkpoint(top_nodes.unionByName(branches))
-    return Forest(nodes, nodes.count(), len(top))
+    top_nodes = union_all(top).withColumn("branch", own_branch).to(StructType.fromDDL(_NODES))
+    above, leaves = top_nodes.agg(F.count_if(F.isnull("branch")), F.count("branch")).first()
+    branches = _grow_branches(points, inputs, max_depth)
+    if leaves:
+        branches = branches.unionByName(_pack_branches(top_nodes, leaves))
+    branches = checkpoint(branches)
+    [below] = branches.agg(F.zeroifnull(F.sum(F.length("inputs")))).first()
+    return Forest(top_nodes, branches, above + below, len(top))
 
 
 def _child(inputs: Sequence[str]) -> Column:
@@ -224,9 +251,19 @@ def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> Data
         tree, root = key
         group = group.sort_values(inputs)
         columns = (group[name].to_numpy() for name in (inputs, "draws", "total"))
-        return grow(root, *columns, max_depth, tree).assign(tree=tree, branch=root)
+        return pd.DataFrame([(*key, *Branch.of(grow(root, *columns, max_depth, tree)).pack())])
+
+    return points.groupBy("tree", "node").applyInPandas(grow_branch, _BRANCHES)
+
+
+def _pack_branches(nodes: DataFrame, expected: int) -> DataFrame:
+    """One row per branch, from one per node."""
+
+    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *Branch.of(group).pack())])
 
-    return points.groupBy("tree", "node").applyInPandas(grow_branch, _NODES)
+    owned = in_tasks_of(nodes.dropna(subset="branch"), TASK_ROWS, expected, "tree", "branch")
+    return owned.groupBy("tree", "branch").applyInPandas(pack, _BRANCHES)
 
 
 def _visits(blocks: GroupedData, tops: Broadcast, inputs: list[str], grid: Grid) -> DataFrame:
@@ -239,20 +276,20 @@ def _visits(blocks: GroupedData, tops: Broadcast, inputs: list[str], grid: Grid)
             visits = []
             for leaf in np.unique(leaves):
                 own = patches[leaves == leaf]
-                packed = own.tobytes(), points[own[:, 0]].tobytes()
+                packed = own.tobytes(), bundles.pack(points[own[:, 0]])
                 visits.append((tree, numbers[leaf], *key, len(own), *packed))
             yield pd.DataFrame(visits)
 
     return blocks.applyInPandas(route, _VISITS)
 
 
-def _leaf_values(visits: DataFrame, nodes: DataFrame, expected: int, grid: Grid) -> DataFrame:
+def _leaf_values(visits: DataFrame, branches: DataFrame, expected: int, grid: Grid) -> DataFrame:
     """Each visit's `patches` with their `value`. Copies of a much-visited branch share the work."""
 
-    def descend(visits: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        branch, found = Branch.of(nodes), []
+    def descend(visits: pd.DataFrame, copy: pd.DataFrame) -> pd.DataFrame:
+        branch, found = Branch.unpack(*copy[["inputs", "thresholds", "means"]].iloc[0]), []
         for visit in visits.itertuples():
-            points = np.frombuffer(visit.points).reshape(visit.visitors, -1)
+            points = bundles.unpack([visit.points], 1).reshape(visit.visitors, -1)
             patches, leaves = grid.descend(branch, points, grid.unpack(visit.patches))
             packed = patches.tobytes(), branch.value[leaves].tobytes()
             found.append((visit.tree, visit.block, *packed))
@@ -266,6 +303,6 @@ def _leaf_values(visits: DataFrame, nodes: DataFrame, expected: int, grid: Grid)
     needed = F.ceil(F.sum("visitors") / TASK_POINTS).alias("copies")
     copies = broadcast_if_few(checkpoint(visits.groupBy(*key).agg(needed)))
     visitors = by_copy(visits, F.col("block") % F.col("copies"))
-    branches = by_copy(nodes, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    visited = by_copy(branches, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     schema = "tree int, block bigint, patches binary, value binary"
-    return visitors.cogroup(branches).applyInPandas(descend, schema)
+    return visitors.cogroup(visited).applyInPandas(descend, schema)

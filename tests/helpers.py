@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -53,6 +56,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def finished_stages(spark):
+    """A list that gets the metrics of each stage of the block by name, once the block has ended."""
+    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events, stages = spark.sparkContext._jsc.sc().listenerBus(), []
+    events.waitUntilEmpty()
+    with path.open("rb") as log:
+        log.seek(path.stat().st_size)
+        yield stages
+        events.waitUntilEmpty()
+        for line in log:
+            if line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
+                metrics = json.loads(line)["Stage Info"]["Accumulables"]
+                stages.append({metric.get("Name"): metric.get("Value") for metric in metrics})
+
+
 def _close(a, b, tolerance):
     if a is None or b is None or not (isinstance(a, float) or isinstance(b, float)):
         return a == b
