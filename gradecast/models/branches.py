@@ -4,7 +4,7 @@ Nodes are numbered like a heap: the root is 1 and the children of node n are 2n
 goes to the second child if its input `split_on` exceeds the node's `threshold`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,6 +15,8 @@ LEAF = -1
 
 _PRIME = 2**31 - 1
 
+_Pair = Sequence[np.ndarray]
+
 
 def split_gain(left_draws, left_total, draws, total):
     """The fall in squared error that a split brings. Takes NumPy arrays or Spark columns."""
@@ -43,56 +45,83 @@ def grow(
     Each point was drawn `draws` times and its drawn grades add up to `totals`. The order of the
     points doesn't matter, and `tree` takes part in `tie_break`.
     """
-    values, codes = np.unique(points, return_inverse=True)
-    codes, at, levels = codes.reshape(points.shape), np.full(len(points), root), []
-    while len(at):
-        nodes, owner = np.unique(at, return_inverse=True)
-        ties = tie_break(tree, nodes[:, None], np.arange(codes.shape[1]))
-        split_on, below, above = _best_cuts(owner, codes, draws, totals, ties)
+    inputs, levels = np.ascontiguousarray(points.T), []
+    histograms = [_Histograms(values) for values in inputs]
+    nodes, owner, rows = np.array([root]), np.zeros(len(points), int), np.arange(len(points))
+    while len(rows):
+        sums = np.bincount(owner, draws), np.bincount(owner, totals)
+        earlier = [whole.cumsum() - whole for whole in sums]
+        cuts = np.array([each.best_cuts((draws, totals), sums, earlier) for each in histograms])
+        split_on = _best_inputs(cuts[:, 0], nodes, tree)
         split_on[nodes >= 2**max_depth] = LEAF
-        means = np.bincount(owner, totals) / np.bincount(owner, draws)
-        levels.append((nodes, split_on, (values[below] + values[above]) / 2, means))
-        moving = np.flatnonzero(split_on[owner] != LEAF)
-        parent = owner[moving]
-        at = 2 * at[moving] + (codes[moving, split_on[parent]] > below[parent])
-        codes, draws, totals = codes[moving], draws[moving], totals[moving]
+        _, below, above = cuts[split_on, :, np.arange(len(nodes))].T
+        levels.append((nodes, split_on, (below + above) / 2, sums[1] / sums[0]))
+
+        inner = split_on != LEAF
+        moving = slice(None) if inner.all() else np.flatnonzero(inner[owner])
+        owner, rows, draws, totals = owner[moving], rows[moving], draws[moving], totals[moving]
+        side = (inputs.take(split_on[owner] * len(points) + rows) > below[owner]).astype(int)
+        owner, reached, children = _halve(owner, side, len(nodes))
+        nodes = np.concatenate([2 * nodes, 2 * nodes + 1])[reached]
+        for each in histograms:
+            each.descend(moving, side, children.reshape(2, -1))
     columns = map(np.concatenate, zip(*levels, strict=True))
     return pd.DataFrame(dict(zip(["node", "split_on", "threshold", "value"], columns, strict=True)))
 
 
-def _best_cuts(
-    owner: np.ndarray,
-    codes: np.ndarray,
-    draws: np.ndarray,
-    totals: np.ndarray,
-    ties: np.ndarray,
-) -> np.ndarray:
-    """For each node of a level, the input to split on and the value codes on both sides of the cut.
+class _Histograms:
+    """One input's histograms for all nodes of a level, laid end to end and scanned together.
+
+    A bin has a `node` and a `value`, and `bin_of` places the points. Splitting the nodes keeps each
+    one's bins together and ascending, so the values are sorted just once, at the root.
+    """
 
-    The histograms of all nodes and inputs are laid end to end and scanned together.
+    def __init__(self, values: np.ndarray):
+        self.value, self.bin_of = np.unique(values, return_inverse=True)
+        self.node = np.zeros(len(self.value), int)
+
+    def best_cuts(self, amounts: _Pair, sums: _Pair, earlier: _Pair) -> tuple[np.ndarray, ...]:
+        """Each node's highest gain, and the values on both sides of the highest cut that has it.
+
+        Takes the draws and totals of each point, of each node, and of all nodes before each node.
+        """
+        cuts = np.flatnonzero(self.node[:-1] == self.node[1:])
+        node = self.node[cuts]
+        left = (
+            np.bincount(self.bin_of, own).cumsum()[cuts] - before[node]
+            for own, before in zip(amounts, earlier, strict=True)
+        )
+        gain = split_gain(*left, *(whole[node] for whole in sums))
+        best_gain, best_cut = np.zeros(len(sums[0])), np.zeros(len(sums[0]), int)
+        np.maximum.at(best_gain, node, gain)
+        np.maximum.at(best_cut, node, cuts * (gain == best_gain[node]))
+        return best_gain, self.value[best_cut], self.value.take(best_cut + 1, mode="clip")
+
+    def descend(self, moving: np.ndarray | slice, side: np.ndarray, children: np.ndarray) -> None:
+        """Go one level down. `children` has the new position of each node's child on each side."""
+        self.bin_of, reached, _ = _halve(self.bin_of[moving], side, len(self.node))
+        self.node = children.take(self.node, axis=1).ravel()[reached]
+        self.value = np.concatenate([self.value, self.value])[reached]
+
+
+def _halve(group: np.ndarray, side: np.ndarray, groups: int) -> tuple[np.ndarray, ...]:
+    """Cut groups of points in two, put all first halves before all second ones and drop empty ones.
+
+    Gives each point's new group, the halves that are left, and the new position of each half.
     """
-    width, span = codes.shape[1], codes.max() + 1
-    keys = (owner[:, None] * width + np.arange(width)) * span + codes
-    cells, cell_of = np.unique(keys.ravel(), return_inverse=True)
-    histogram, code = np.divmod(cells, span)
-    cuts = np.flatnonzero(histogram[:-1] == histogram[1:])
-    node, column = np.divmod(histogram[cuts], width)
-
-    def left_and_whole(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        whole = np.bincount(owner, amounts).repeat(width)
-        running = np.bincount(cell_of, amounts.repeat(width)).cumsum()
-        return running[cuts] - (whole.cumsum() - whole)[histogram[cuts]], whole[histogram[cuts]]
-
-    (left_draws, all_draws), (left_total, total) = left_and_whole(draws), left_and_whole(totals)
-    gain = split_gain(left_draws, left_total, all_draws, total)
-    best_gain = np.zeros(owner.max() + 1)
-    np.maximum.at(best_gain, node, gain)
-    wins = np.flatnonzero((gain > 0) & (gain == best_gain[node]))
-    wins = wins[np.argsort(ties[node[wins], column[wins]], kind="stable")[::-1]]
-    wins = wins[np.unique(node[wins], return_index=True)[1]]
-    best = np.full((3, len(best_gain)), LEAF)
-    best[:, node[wins]] = column[wins], code[cuts[wins]], code[cuts[wins] + 1]
-    return best
+    half, filled = group + side * groups, np.zeros(2 * groups, bool)
+    filled[half] = True
+    reached, position = np.flatnonzero(filled), np.zeros(2 * groups, int)
+    position[reached] = np.arange(len(reached))
+    return position[half], reached, position
+
+
+def _best_inputs(gains: np.ndarray, nodes: np.ndarray, tree: int) -> np.ndarray:
+    """What each node splits on, given the gains of each input at each node."""
+    split_on, node = np.nonzero((gains > 0) & (gains == gains.max(axis=0)))
+    ranks = np.full(len(nodes), -1)
+    np.maximum.at(ranks, node, tie_break(tree, nodes[node], split_on) * len(gains) + split_on)
+    return np.where(ranks < 0, LEAF, ranks % len(gains))
 
 
 class Branch(NamedTuple):
@@ -141,9 +170,13 @@ class Branch(NamedTuple):
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """The position of the leaf that each point reaches."""
-        at, moving = np.zeros(len(points), dtype=np.int32), np.arange(len(points))
-        while len(moving := moving[self.split_on[at[moving]] != LEAF]):
-            here = at[moving]
-            goes_right = points[moving, self.split_on[here]] > self.threshold[here]
-            at[moving] = self.first_child[here] + goes_right
+        (count, width), inputs = points.shape, points.ravel()
+        at, here, moving = np.zeros(count, int), np.zeros(count, int), np.arange(count)
+        while len(moving):
+            split_on = self.split_on[here]
+            if len(inner := np.flatnonzero(split_on != LEAF)) < len(moving):
+                at[moving] = here
+                moving, here, split_on = moving[inner], here[inner], split_on[inner]
+            goes_right = inputs[moving * width + split_on] > self.threshold[here]
+            here = np.add(self.first_child[here], goes_right, dtype=int)
         return at

@@ -1,8 +1,21 @@
-"""The points of a forest, many to a row."""
+"""The drawn points of a forest's nodes, many to a row.
 
-from collections.abc import Iterable
+A forest has a point per tree and train row, and a row for each would cost more to store, shuffle
+and sort than the trees take to grow. A bundle holds points of one node as a matrix: their inputs,
+how often each was drawn, and the total of its drawn grades.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+_BUNDLES = "tree int, node bigint, bundle binary"
+_TALLIES = (
+    "tree int, node bigint, split_on int, level double, points bigint, draws double, total double"
+)
 
 
 def pack(matrix: np.ndarray) -> bytes:
@@ -18,3 +31,56 @@ def unpack(packed: Iterable[bytes], width: int) -> np.ndarray:
     """The rows of several packed matrices, as doubles."""
     parts = [np.frombuffer(part[1:], chr(part[0])) for part in packed]
     return np.concatenate(parts, dtype=float).reshape(-1, width)
+
+
+def bundle(points: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """One bundle per tree and partition of the roots' points. A partition has to fit in memory."""
+    columns = [*inputs, "draws", "total"]
+
+    def by_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            matrix = np.column_stack([rows[name].to_numpy() for name in columns])
+            trees = rows.select(["tree"]).to_pandas().groupby("tree").indices
+            packed = [pack(matrix[own]) for own in trees.values()]
+            numbers = pa.array(list(trees), pa.int32())
+            yield pa.record_batch({"tree": numbers, "node": [1] * len(trees), "bundle": packed})
+
+    return points.select("tree", *columns).mapInArrow(by_tree, _BUNDLES)
+
+
+def tally(bundles: DataFrame, width: int) -> DataFrame:
+    """For each bundle, input and `level` of that input: the `points`, `draws` and `total` there."""
+
+    def histograms(tree: int, node: int, packed: bytes) -> Iterator[list[np.ndarray]]:
+        *inputs, draws, totals = unpack([packed], width + 2).T.copy()
+        for split_on, values in enumerate(inputs):
+            at, levels = pd.factorize(values, use_na_sentinel=False)
+            keys = (np.full(len(levels), key) for key in (tree, node, split_on))
+            yield [*keys, levels, *(np.bincount(at, amounts) for amounts in (None, draws, totals))]
+
+    def tally_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = (one for row in batch.itertuples(index=False) for one in histograms(*row))
+            yield pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found, strict=True)))))
+
+    return bundles.select("tree", "node", "bundle").mapInPandas(tally_batches, _TALLIES)
+
+
+def divide(lots: GroupedData, width: int) -> DataFrame:
+    """Merge each group's bundles, which carry their node's split, into one for each child.
+
+    `node_points` counts the child's points in all of its bundles.
+    """
+
+    def divide_lot(lot: pd.DataFrame) -> pd.DataFrame:
+        split, matrix = next(lot.itertuples()), unpack(lot["bundle"], width + 2)
+        right = matrix[:, split.split_on] > split.threshold
+        sides = (matrix[~right], split.left_points), (matrix[right], split.right_points)
+        return pd.DataFrame(
+            (split.tree, child, pack(own), node_points)
+            for child, (own, node_points) in enumerate(sides, 2 * split.node)
+            if len(own)
+        )
+
+    return lots.applyInPandas(divide_lot, f"{_BUNDLES}, node_points bigint")

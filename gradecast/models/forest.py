@@ -147,29 +147,24 @@ class Forest:
 
 def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 30) -> Forest:
     """Grow each tree on its own bootstrap sample, trying every input and threshold at each node."""
-    inputs = list(training.inputs)
-    crowded = checkpoint(_bootstrap(training, trees))
+    width, drawn = len(training.inputs), training.train_count * trees
+    crowded = checkpoint(bundles.bundle(_bootstrap(training, trees), training.inputs))
     top, settled = [], []
     while True:
-        splits = checkpoint(_best_splits(crowded, inputs, max_depth))
+        splits = checkpoint(_best_splits(crowded, width, max_depth))
         top.append(splits)
         inner = splits.where(F.col("split_on") != LEAF)
-        child = _child(inputs)
-        size = F.when(child % 2 == 0, F.col("left_points")).otherwise(F.col("right_points"))
-        moved = crowded.join(broadcast_if_few(inner), ["tree", "node"]).withColumns(
-            {"node": child, "fits_task": size <= TASK_POINTS}
-        )
-        settled.append(moved.where("fits_task").select(*crowded.columns))
+        moved = checkpoint(_move_to_children(crowded, inner, width))
+        settled.append(moved.where(F.col("node_points") <= TASK_POINTS))
         if inner.where(F.greatest("left_points", "right_points") > TASK_POINTS).isEmpty():
             break
-        crowded = checkpoint(moved.where(~F.col("fits_task")).select(*crowded.columns))
+        crowded = moved.where(F.col("node_points") > TASK_POINTS)
 
-    drawn = training.train_count * trees
     points = in_tasks_of(union_all(settled), TASK_ROWS, drawn, "tree", "node")
     own_branch = F.when(F.col("split_on") == LEAF, F.col("node"))
     top_nodes = union_all(top).withColumn("branch", own_branch).to(StructType.fromDDL(_NODES))
     above, leaves = top_nodes.agg(F.count_if(F.isnull("branch")), F.count("branch")).first()
-    branches = _grow_branches(points, inputs, max_depth)
+    branches = _grow_branches(points, width, max_depth)
     if leaves:
         branches = branches.unionByName(_pack_branches(top_nodes, leaves))
     branches = checkpoint(branches)
@@ -177,10 +172,14 @@ def fit_forest(training: TrainingSet, trees: int = 100, max_depth: int = 30) ->
     return Forest(top_nodes, branches, above + below, len(top))
 
 
-def _child(inputs: Sequence[str]) -> Column:
-    """The node that a point reaches from the split it has been joined to."""
-    goes_right = F.get(F.array(*inputs), F.col("split_on").cast("int")) > F.col("threshold")
-    return 2 * F.col("node") + goes_right.cast("int")
+def _move_to_children(points: DataFrame, splits: DataFrame, width: int) -> DataFrame:
+    """Pass bundles through their nodes' splits, in lots of about `TASK_POINTS` points at most."""
+    size = F.col("left_points") + F.col("right_points")
+    [moving] = splits.agg(F.zeroifnull(F.sum(size))).first()
+    lot = F.pmod(F.xxhash64("bundle"), F.ceil(size / TASK_POINTS))
+    lots = points.join(broadcast_if_few(splits), ["tree", "node"]).withColumn("lot", lot)
+    key = ["tree", "node", "lot"]
+    return bundles.divide(in_tasks_of(lots, TASK_ROWS, moving, *key).groupBy(*key), width)
 
 
 def _bootstrap(training: TrainingSet, trees: int) -> DataFrame:
@@ -193,30 +192,31 @@ def _bootstrap(training: TrainingSet, trees: int) -> DataFrame:
     lots = rows.groupBy(*inputs).agg(F.ceil(F.count("*") * trees / TASK_ROWS).alias("lots"))
     lot = F.zeroifnull(F.col("shuffle_rank") % F.col("lots"))
     rows = skew_join(rows, lots.where("lots > 1"), inputs, "left").withColumn("lot", lot)
-    tree, root = F.explode(F.lit(list(range(trees)))), F.lit(1).cast("bigint")
+    tree = F.explode(F.lit(list(range(trees))))
     chance = F.pmod(F.xxhash64(F.lit(training.seed), "tree", "shuffle_rank"), 2**32) / 2**32
     draws = sum((F.col("chance") > edge).cast("double") for edge in _POISSON_CDF)
     return (
         in_tasks_of(rows, TASK_ROWS, training.train_count * trees, *inputs, "lot")
-        .select("*", tree.alias("tree"), root.alias("node"))
+        .select("*", tree.alias("tree"))
         .withColumn("chance", chance)
         .where(F.col("chance") > _POISSON_CDF[0])
-        .groupBy("tree", "node", *inputs, "lot")
-        .agg(F.sum(draws).alias("draws"), F.sum(draws * F.col("grade")).alias("total"))
+        .withColumn("draws", draws)
+        .groupBy("tree", *inputs, "lot")
+        .agg(F.sum("draws").alias("draws"), F.sum(F.col("draws") * F.col("grade")).alias("total"))
         .drop("lot")
     )
 
 
-def _best_splits(points: DataFrame, inputs: Sequence[str], max_depth: int) -> DataFrame:
+def _best_splits(points: DataFrame, width: int, max_depth: int) -> DataFrame:
     """One row per node with its best split, found from a histogram of each input.
 
     A histogram has one row per distinct value of a count, so the window over it stays small.
     """
     sums = ("points", "draws", "total")
     histogram = (
-        points.select("*", F.posexplode(F.array(*inputs)).alias("split_on", "level"))
+        bundles.tally(points, width)
         .groupBy("tree", "node", "split_on", "level")
-        .agg(F.count("*").alias("points"), *(F.sum(name).alias(name) for name in sums[1:]))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
     so_far = Window.partitionBy("tree", "node", "split_on").orderBy("level")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -244,14 +244,14 @@ def _best_splits(points: DataFrame, inputs: Sequence[str], max_depth: int) -> Da
     return best.select("tree", "node", "best.*").withColumn("split_on", split_on)
 
 
-def _grow_branches(points: DataFrame, inputs: list[str], max_depth: int) -> DataFrame:
-    """Finish the trees. No group has more than `TASK_POINTS` rows."""
+def _grow_branches(points: DataFrame, width: int, max_depth: int) -> DataFrame:
+    """Finish the trees. No group's bundles hold more than `TASK_POINTS` points."""
 
     def grow_branch(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        tree, root = key
-        group = group.sort_values(inputs)
-        columns = (group[name].to_numpy() for name in (inputs, "draws", "total"))
-        return pd.DataFrame([(*key, *Branch.of(grow(root, *columns, max_depth, tree)).pack())])
+        (tree, root), drawn = key, bundles.unpack(group["bundle"], width + 2)
+        drawn = drawn[np.lexsort(drawn.T[::-1])]
+        nodes = grow(root, drawn[:, :width], *drawn[:, width:].T, max_depth, tree)
+        return pd.DataFrame([(*key, *Branch.of(nodes).pack())])
 
     return points.groupBy("tree", "node").applyInPandas(grow_branch, _BRANCHES)
 

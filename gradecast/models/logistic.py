@@ -1,8 +1,10 @@
 """Logistic regression that treats each whole grade as a class."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,12 @@ from pyspark.sql import functions as F
 
 from gradecast.models.least_squares import UnfinishedFit
 from gradecast.models.model import Scaling
+from gradecast.models.softmax import fit_softmax, log_probabilities
 from gradecast.models.training import TrainingSet
 
+# Newton steps sum the square of the number of coefficients per partition: at most 2 MB.
+NEWTON_COEFFICIENTS = 512
+
 
 @dataclass(frozen=True)
 class GradeClassifier:
@@ -44,26 +50,74 @@ class GradeClassifier:
         return cls(LogisticRegressionModel.load(f"{folder}/classifier"), saved["grades"])
 
 
+@dataclass(frozen=True)
+class SoftmaxClassifier:
+    """Like `GradeClassifier`, from each grade's `coefficients`, which start with the intercept."""
+
+    kind: ClassVar[str] = "softmax"
+
+    coefficients: list[list[float]]
+    grades: list[int]
+
+    def classify(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
+        """Add the whole-number `prediction` and its `probability`."""
+        (intercepts, *weights), grades = np.transpose(self.coefficients), np.array(self.grades)
+
+        @F.pandas_udf("prediction bigint, probability double")
+        def most_probable(inputs: pd.DataFrame) -> pd.DataFrame:
+            # A matrix product could round equal rows differently.
+            logs = log_probabilities(sum(map(np.outer, inputs.to_numpy().T, weights), intercepts))
+            best, probability = grades[logs.argmax(axis=1)], np.exp(logs.max(axis=1))
+            return pd.DataFrame({"prediction": best, "probability": probability})
+
+        found = rows.withColumn("_found", most_probable(F.struct(*scaling.columns())))
+        return found.select(*rows.columns, "_found.*")
+
+    def predict(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
+        grade = F.col("prediction").cast("double")
+        return self.classify(rows, scaling).select(*rows.columns, grade)
+
+    def save(self, folder: str) -> dict:
+        return asdict(self)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> Self:
+        return cls(**saved)
+
+
 def fit_logistic(
     training: TrainingSet,
     penalty_c: float = 1.0,
     max_classes: int = 10_000,
     max_passes: int = 20_000,
-) -> GradeClassifier:
+) -> GradeClassifier | SoftmaxClassifier:
     """Minimise `penalty_c` times the summed log loss plus sum(w^2) / 2.
 
     Two grades get the binary model and more get the multinomial one. The model grows with the
     number of distinct grades, so more than `max_classes` are an error. So is a fit that is still
     improving after `max_passes`.
+
+    Where the train rows outnumber the entries of a multinomial model's curvature, passes over them
+    are the main cost, and Newton steps save most of those. MLlib fits all other models.
     """
     profiles = training.arrange(training.profiles("grade"))
     seen = profiles.select("grade").distinct().orderBy("grade").take(max_classes + 1)
     if len(seen) > max_classes:
         raise ValueError(f"Cannot classify more than {max_classes} distinct grades")
     grades = [row.grade for row in seen]
+    label = (F.array_position(_as_array(grades), F.col("grade")) - 1).alias("label")
+    size = len(grades) * (len(training.inputs) + 1)
+    if len(grades) > 2 and size <= NEWTON_COEFFICIENTS and size**2 < training.train_count:
+        scaled = training.scaling.apply(profiles).withColumn("one", F.lit(1.0))
+        rows = scaled.select(label, "copies", "one", *training.inputs).persist()
+        try:
+            coefficients = fit_softmax(rows, len(grades), 1 / penalty_c, max_passes)
+        finally:
+            rows.unpersist()
+        return SoftmaxClassifier(coefficients.tolist(), grades)
     labelled = profiles.select(
         array_to_vector(F.array(*training.scaling.columns())).alias("features"),
-        (F.array_position(_as_array(grades), F.col("grade")) - 1).alias("label"),
+        label,
         "copies",
     )
     estimator = LogisticRegression(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from gradecast.columns import MODEL_INPUTS
 from gradecast.models.boosting import BoostedTrees
 from gradecast.models.forest import Forest
-from gradecast.models.logistic import GradeClassifier
+from gradecast.models.logistic import GradeClassifier, SoftmaxClassifier
 from gradecast.models.model import GradeModel, LinearPredictor, Scaling
 from gradecast.sources.versioned import Version, commit, latest_commit
 
-_PREDICTORS = {cls.kind: cls for cls in (LinearPredictor, GradeClassifier, Forest, BoostedTrees)}
+_PREDICTORS = {
+    cls.kind: cls
+    for cls in (LinearPredictor, GradeClassifier, SoftmaxClassifier, Forest, BoostedTrees)
+}
 
 
 def save_model(

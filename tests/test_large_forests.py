@@ -32,6 +32,27 @@ def test_a_joined_forest_shuffles_no_row_per_node(spark, varied, monkeypatch, tm
     assert 0 < shuffled_rows(stages) < fitted.node_count / 10
 
 
+def test_growing_shuffles_no_row_per_point_and_tree(spark, varied, monkeypatch):
+    expected = forest.fit_forest(varied, trees=20).predict(varied.rows, varied.scaling)
+    monkeypatch.setattr(forest, "TASK_POINTS", 700)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with finished_stages(spark) as stages:
+        fitted = forest.fit_forest(varied, trees=20)
+    assert fitted.top_levels > 1
+    assert_same_rows(fitted.predict(varied.rows, varied.scaling), expected, tolerance=0)
+    assert 0 < shuffled_rows(stages) <= 2 * varied.train_count
+
+
+@pytest.mark.parametrize("broadcast_nodes", [0, 100])
+def test_trees_that_are_a_single_leaf(spark, monkeypatch, broadcast_nodes):
+    training = TrainingSet.of(make_graded(spark, np.arange(120).reshape(20, 6), [11] * 20))
+    monkeypatch.setattr(forest, "BROADCAST_NODES", broadcast_nodes)
+    fitted = forest.fit_forest(training, trees=3)
+    assert fitted.node_count == 3
+    found = fitted.predict(training.rows, training.scaling).select("prediction")
+    assert_same_rows(found, [(11.0,)] * 20)
+
+
 @pytest.mark.parametrize("broadcast_nodes", [0, 100])
 def test_a_forest_saved_with_a_row_per_node(spark, varied, monkeypatch, tmp_path, broadcast_nodes):
     nodes = [
