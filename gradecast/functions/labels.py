@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +16,20 @@ class Vocabulary:
     platform's vocabulary keeps the column names of `PLATFORM_LABELS` and changes the labels.
     """
 
-    active: Mapping[str, str]
-    passive: tuple[str, ...]
+    active: Mapping[str, str | Column]
+    passive: tuple[str | Column, ...]
 
     @property
     def labels(self) -> tuple[str, ...]:
         return (*self.active.values(), *self.passive)
 
+    def hashed(self) -> Self:
+        """The same classes, for rows whose `event_name` has been replaced by its `xxhash64`."""
+        return type(self)(
+            {name: F.xxhash64(F.lit(label)) for name, label in self.active.items()},
+            tuple(F.xxhash64(F.lit(label)) for label in self.passive),
+        )
+
     def is_active(self) -> Column:
         return F.col("event_name").isin(*self.active.values())
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions import clock
@@ -18,7 +18,7 @@ LEARNER_DAY = ("learner_id", "event_day")
 
 
 def with_previous_time(
-    log: DataFrame, order: Sequence[str], only: DataFrame | None = None
+    log: DataFrame, order: Sequence[str], only: DataFrame | None = None, keep_slice: bool = False
 ) -> DataFrame:
     """Add `event_day`, and `previous_time` from the learner's previous row on that day.
 
@@ -27,13 +27,18 @@ def with_previous_time(
     """
     dated = log.withColumn("event_day", F.to_date("event_time"))
     by_day = ["event_day", *order]
-    rows = with_previous(dated, ["learner_id"], by_day, "event_time", "previous_time", only)
+    rows = with_previous(
+        dated, ["learner_id"], by_day, "event_time", "previous_time", only, keep_slice
+    )
     same_day = F.to_date("previous_time") == F.col("event_day")
     return rows.withColumn("previous_time", F.when(same_day, F.col("previous_time")))
 
 
 def with_daily_gaps(
-    log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
+    log: DataFrame,
+    order: Sequence[str] = LOG_ORDER,
+    only: DataFrame | None = None,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Add the columns of `with_previous_time`, and the whole `gap_seconds` since that time.
 
@@ -41,14 +46,19 @@ def with_daily_gaps(
     a time, has no previous time and a gap of 0.
     """
     gap = clock.wrapped_seconds_between(F.col("previous_time"), F.col("event_time"))
-    return with_previous_time(log, order, only).withColumn("gap_seconds", F.zeroifnull(gap))
+    rows = with_previous_time(log, order, only, keep_slice)
+    return rows.withColumn("gap_seconds", F.zeroifnull(gap))
 
 
 def daily_gaps(
-    log: DataFrame, order: Sequence[str] = LOG_ORDER, only: DataFrame | None = None
+    log: DataFrame,
+    order: Sequence[str] = LOG_ORDER,
+    only: DataFrame | None = None,
+    keep_slice: bool = False,
+    keep_untimed: bool = False,
 ) -> DataFrame:
-    """The rows of `with_daily_gaps` that have a learner and a time."""
-    return with_daily_gaps(timed(log), order, only)
+    """The rows of `with_daily_gaps` that have a learner and, unless `keep_untimed`, a time."""
+    return with_daily_gaps(attributed(log) if keep_untimed else timed(log), order, only, keep_slice)
 
 
 def daily_time(
@@ -66,17 +76,42 @@ def daily_time(
     return days.agg(F.sum(worked).alias("day_seconds"))
 
 
-def day_summaries(log: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """`daily_time` in log order, with what `continue_days` needs of the first and last row."""
+def day_summaries(
+    log: DataFrame, only: DataFrame | None = None, tallies: Sequence[Column] = ()
+) -> DataFrame:
+    """`daily_time` in log order, with what `continue_days` needs of the first and last row.
+
+    `tallies` are further aggregates for the same pass over the log. With them, actions without a
+    time count under a null day, and the wider summaries stay in the task that sorted their rows.
+    A busy learner's day may then come in several parts, which `whole_days` puts together.
+    """
+    keys = ("learner_id", "_slice", "event_day") if tallies else LEARNER_DAY
     return (
-        daily_gaps(log, LOG_ORDER, only)
-        .groupBy(*LEARNER_DAY)
+        daily_gaps(log, LOG_ORDER, only, keep_slice=bool(tallies), keep_untimed=bool(tallies))
+        .groupBy(*keys)
         .agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
             F.min_by("event_time", "seq").alias("first_time"),
             F.max_by("event_time", "seq").alias("last_time"),
             F.sum(clock.working_seconds(F.col("gap_seconds"))).alias("day_seconds"),
+            *tallies,
+        )
+        .drop("_slice")
+    )
+
+
+def whole_days(parts: DataFrame) -> DataFrame:
+    """Reduce `day_summaries` with tallies to plain ones: a row per learner and day with a time."""
+    return (
+        timed(parts.withColumnRenamed("first_time", "event_time"))
+        .groupBy(*LEARNER_DAY)
+        .agg(
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
+            F.min_by("event_time", "first_seq").alias("first_time"),
+            F.max_by("last_time", "last_seq").alias("last_time"),
+            F.sum("day_seconds").alias("day_seconds"),
         )
     )
 

@@ -45,6 +45,7 @@ def with_previous(
     column: str,
     output: str,
     only: DataFrame | None = None,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Add `output`, the value of `column` in the key's previous row; null in its first row.
 
@@ -53,13 +54,16 @@ def with_previous(
 
     `only` keeps just the rows that match it, and is joined after the sample so that the join runs
     once. If it drops part of a key, a row that follows a dropped one gets some earlier row's value.
+
+    `keep_slice` also adds `_slice`. Grouping by the keys and that column needs no further shuffle.
     """
     slicing = _plan_slices(rows, keys, order, carried=[column])
     opening = F.get(slicing.literal(slicing.cuts), F.col("_slice") - 1)
     same_key = F.struct(*(opening[key].alias(key) for key in keys)) == F.struct(*keys)
     previous = F.call_function("lag", F.col(column), F.lit(1), F.when(same_key, opening[column]))
     sliced = matching(slicing.sliced_rows, only)
-    return sliced.select(*rows.columns, previous.over(slicing.window()).alias(output))
+    kept = [*rows.columns, "_slice"] if keep_slice else rows.columns
+    return sliced.select(*kept, previous.over(slicing.window()).alias(output))
 
 
 def with_running_max(

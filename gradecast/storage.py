@@ -6,8 +6,14 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast.session import setting
+
+# Without it, even a few cached rows are spread over all shuffle partitions.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -32,6 +38,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` on the executors' disks, from their first use until the block ends.
+
+    Unlike a checkpoint they are stored by column, and computed again if an executor is lost.
+    """
+    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark).rstrip('/')}/gradecast/{purpose}-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ that it can change.
 from functools import partial
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions import clock
@@ -17,14 +17,16 @@ from gradecast.functions.labels import PLATFORM_LABELS
 from gradecast.operators.events import attributed
 from gradecast.operators.features import action_totals, features_from_totals
 from gradecast.operators.frames import by_day
-from gradecast.operators.gaps import LEARNER_DAY, continue_days, day_summaries
+from gradecast.operators.gaps import LEARNER_DAY, continue_days, day_summaries, whole_days
 from gradecast.operators.joins import broadcast_if_few, since_first_day
 from gradecast.operators.sessions import merge_spans, session_fragments
-from gradecast.session import run_together
+from gradecast.session import run_together, setting
 from gradecast.sources.learner_days import learner_day_table, read_days_of, with_month
-from gradecast.storage import checkpoint
+from gradecast.storage import checkpoint, kept_on_disk
 from gradecast.streaming.job import StreamJob
 
+_SORTED_AGGREGATES = "spark.sql.execution.replaceHashWithSortAgg"
+
 
 def learners_in(batch: DataFrame) -> DataFrame:
     """The learners that a batch touches, computed once for the several reads that they narrow."""
@@ -51,7 +53,10 @@ class DailyTimeStream(LogStreamJob):
         self.output = learner_day_table(spark, f"{folder}/daily_time")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(day_summaries(batch))
+        self.apply_summaries(checkpoint(day_summaries(batch)), batch_id)
+
+    def apply_summaries(self, new: DataFrame, batch_id: int) -> None:
+        """Take in the `day_summaries` of a batch. They are read twice."""
         stored = read_days_of(self.output, new) if self.output.exists() else new.limit(0)
         fault = F.format_string("seq must rise, but fell for learner %s", "learner_id")
         checked = F.when(F.col("in_order"), F.col("day_seconds")).otherwise(F.raise_error(fault))
@@ -83,20 +88,42 @@ class FeatureStream(LogStreamJob):
             raise ValueError(f"The features in {folder} have no totals; start in a new folder")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = F.when(F.isnotnull("event_name"), F.xxhash64("event_name"))
-        tallies = [*action_totals(), *PLATFORM_LABELS.counts().values()]
-        learners = attributed(batch).groupBy("learner_id")
-        counted = learners.agg(*tallies, F.collect_set(label).alias("labels"))
-        steps = [partial(checkpoint, counted), partial(self.days.apply_batch, batch, batch_id)]
-        new, _ = run_together(self.spark, steps)
+        summaries = self._summaries_of(batch)
+        days = whole_days(summaries)
+        tallies = summaries.drop(*days.drop("learner_id").columns)
+        # The gaps leave each day's rows together, and a hash aggregate would sort them again.
+        with setting(batch.sparkSession, _SORTED_AGGREGATES, "true"), kept_on_disk(summaries):
+            new = checkpoint(self._per_learner(tallies))
+            steps = [
+                partial(broadcast_if_few, new.select("learner_id")),
+                partial(self.days.apply_summaries, days, batch_id),
+            ]
+            learners, _ = run_together(self.spark, steps)
         totals = new.join(self.days.gains(), "learner_id", "left").fillna(0, ["seconds", "days"])
         if self.totals.exists():
-            stored = self.totals.read(broadcast_if_few(new.select("learner_id")))
-            totals = self._continued(totals, stored)
+            totals = self._continued(totals, self.totals.read(learners))
         totals = self.totals.upsert(totals, batch_id).last_written()
         totals = totals.withColumn("distinct_events", F.array_size("labels").cast("bigint"))
         self.output.upsert(features_from_totals(totals), batch_id)
 
+    @staticmethod
+    def _summaries_of(batch: DataFrame) -> DataFrame:
+        """Times and tallies per learner and day, in one pass. Labels are shuffled as hashes."""
+        label = F.when(F.isnotnull("event_name"), F.xxhash64("event_name"))
+        counts = PLATFORM_LABELS.hashed().counts().values()
+        tallies = [*action_totals(), *counts, F.collect_set("event_name").alias("labels")]
+        return day_summaries(batch.withColumn("event_name", label), tallies=tallies)
+
+    @staticmethod
+    def _per_learner(tallies: DataFrame) -> DataFrame:
+        def all_labels(name: str) -> Column:
+            return F.array_distinct(F.flatten(F.collect_list(name)))
+
+        names = tallies.drop("learner_id").columns
+        rules = {"earliest": F.min, "latest": F.max, "labels": all_labels}
+        totals = (rules.get(name, F.sum)(name).alias(name) for name in names)
+        return tallies.groupBy("learner_id").agg(*totals)
+
     @staticmethod
     def _continued(new: DataFrame, stored: DataFrame) -> DataFrame:
         names, old = new.drop("learner_id").columns, F.col("old")

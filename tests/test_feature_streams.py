@@ -1,16 +1,37 @@
 """The feature streams keep summaries of the actions, and no copy of them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradecast.operators.features import learner_features
 from gradecast.operators.frames import summary_frame
+from gradecast.operators.gaps import day_summaries, whole_days
 from gradecast.operators.grades import attach_grades, clean_grades
 from gradecast.sources.tables import SCHEMAS
 from gradecast.sources.versioned import Table
 from gradecast.streaming.activity import FeatureStream
 from gradecast.streaming.grades import ModellingTableStream
+from gradecast.streaming.job import watch_inbox
 from gradecast.streaming.replay import replay
-from tests.helpers import assert_same_rows, make_log
+from tests.helpers import assert_same_rows, finished_stages, make_log, physical_plan
+
+
+@pytest.fixture(scope="module")
+def odd_log(spark):
+    """Pairs of equal actions, with null learners, times and labels. Most are one learner's."""
+    learners = [7, 7, 7, 1, 7, None, 2]
+    labels = ["Fichier déposé", "Cours consulté", "cours consulté", "", None]
+    times = [f"2024-01-0{1 + at % 3 // 2} 10:{at // 6:02d}:{at % 60:02d}" for at in range(360)]
+    actions = [
+        (learners[at % 7], time if at % 11 else None, labels[at % 5])
+        for at, time in enumerate(times)
+        for _ in range(2)
+    ]
+    return make_log(spark, [(3, None, "a"), (4, None, "a"), *actions, (3, times[0], None)])
+
+
+def rows_read(stages):
+    return sum(stage.get("internal.metrics.input.recordsRead", 0) for stage in stages)
 
 
 def test_only_summaries_of_a_batch_are_checkpointed(spark, tmp_path, monkeypatch):
@@ -41,3 +62,35 @@ def test_features_without_their_totals_are_not_continued(spark, tmp_path):
     Table(spark, f"{tmp_path}/features").replace(spark.range(1).toDF("learner_id"))
     with pytest.raises(ValueError, match="no totals"):
         FeatureStream(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("job_type", "passes"), [(FeatureStream, 1), (ModellingTableStream, 2)])
+def test_times_and_tallies_share_one_pass_over_a_batch(spark, odd_log, tmp_path, job_type, passes):
+    """The modelling stream takes a second pass, for the grades."""
+    tables = [odd_log, summary_frame(spark, [(1, "12")], SCHEMAS["raw_grades"])][:passes]
+    streams = []
+    for number, rows in enumerate(tables):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{number}")
+        streams.append(watch_inbox(spark, f"{tmp_path}/{number}", rows.schema))
+    cached = set(spark._jsc.getPersistentRDDs())
+    with finished_stages(spark) as stages:
+        job_type(spark, f"{tmp_path}/job").start(*streams).awaitTermination()
+    assert passes <= rows_read(stages) / odd_log.count() < passes + 0.5
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_busy_day_is_tallied_in_parts_after_a_single_shuffle(odd_log):
+    log = odd_log.repartition(16).localCheckpoint()
+    parts = day_summaries(log, tallies=[F.count("*").alias("actions")])
+    assert physical_plan(parts).count("Exchange") == 1
+    assert parts.where("learner_id = 7 AND event_day = DATE '2024-01-01'").count() > 1
+    assert sum(row.actions for row in parts.collect()) == log.dropna(subset="learner_id").count()
+    assert_same_rows(whole_days(parts), day_summaries(log))
+
+
+def test_null_and_repeated_actions_count_as_in_the_whole_log(spark, odd_log, tmp_path):
+    cuts = ["seq < 3", "seq BETWEEN 3 AND 301", "false", "seq BETWEEN 302 AND 500", "seq > 500"]
+    batches = [odd_log.where(cut).repartition(16) for cut in cuts]
+    found = replay(FeatureStream(spark, str(tmp_path)), batches)
+    assert_same_rows(found, learner_features(odd_log))
+    assert sorted(row.learner_id for row in found.collect()) == [1, 2, 3, 7]
