time_by_resource: shuffle a key in place of the resource's texts

Symptom: The query shuffled 3.61 times its input.
Evidence: On 7.1 million log rows, 316 of 418 shuffled MB went into the window that finds the next action, because every row carried its component and context; two more shuffles carried them again.
Fix: Actions travel with a 64-bit hash and the texts are joined to the totals, with no forced broadcast; a scan of the distinct resources checks that the hash tells them apart, and the texts are the key if it does not.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 684 s, shuffle 3.85 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.16 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 386 -> 470 MB; at 6 GB of input CPU 2416 -> 2427 s, shuffle 25.42 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 12.69 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 688 -> 503 MB; with hot keys, at 1 GB of input CPU 693 -> 626 s, shuffle 4.04 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.01 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 386 -> 470 MB.

@@ -1,6 +1,6 @@
 """Activity summed by resource, and by course and week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.functions import clock
@@ -8,26 +8,44 @@ from gradecast.functions.clock import PAUSE_SECONDS
 from gradecast.functions.labels import PLATFORM_LABELS, Vocabulary
 from gradecast.operators.events import timed
 from gradecast.operators.gaps import daily_gaps, with_previous_time
+from gradecast.storage import checkpoint
+
+_RESOURCE = ("component", "context")
 
 
 def time_by_resource(log: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Actions, learners and seconds per component and context.
 
     The time until a learner's next logged action that day is credited to the earlier action.
+    Actions are shuffled with a key in place of their long texts, which are joined to the totals.
     """
-    backwards = timed(log).withColumn("countdown", F.bitwise_not("seq"))
+    actions = timed(log)
+    resources = checkpoint(actions.select(*_RESOURCE).distinct())
+    key = _exact_key(resources).alias("resource")
+    backwards = actions.select(
+        "learner_id", "event_time", key, F.bitwise_not("seq").alias("countdown")
+    )
     gap = clock.wrapped_seconds_between(F.col("event_time"), F.col("next_time"))
-    return (
+    totals = (
         with_previous_time(backwards, ["countdown"])
         .withColumnRenamed("previous_time", "next_time")
         .withColumn("gap", gap)
-        .groupBy("component", "context")
+        .groupBy("resource")
         .agg(
             F.count("*").alias("action_count"),
             F.count_distinct("learner_id").alias("learner_count"),
             F.sum(clock.working_seconds(F.col("gap"), pause_seconds)).alias("dwell_seconds"),
         )
     )
+    return resources.select(*_RESOURCE, key).join(totals, "resource").drop("resource")
+
+
+def _exact_key(resources: DataFrame) -> Column:
+    """A hash if it tells all these distinct resources apart, and otherwise the texts themselves."""
+    # A hash passes over nulls, so it needs to be told which text is missing.
+    hashed = F.xxhash64(*_RESOURCE, F.isnull("component"))
+    [(count, hashes)] = resources.agg(F.count("*"), F.count_distinct(hashed)).collect()
+    return hashed if hashes == count else F.struct(*_RESOURCE)
 
 
 def course_weeks(
