@@ -94,3 +94,17 @@ def test_null_and_repeated_actions_count_as_in_the_whole_log(spark, odd_log, tmp
     found = replay(FeatureStream(spark, str(tmp_path)), batches)
     assert_same_rows(found, learner_features(odd_log))
     assert sorted(row.learner_id for row in found.collect()) == [1, 2, 3, 7]
+
+
+def test_a_resumed_feature_stream_reads_only_its_new_batch_and_only_once(spark, odd_log, tmp_path):
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        job = FeatureStream(spark, f"{tmp_path}/job")
+        with finished_stages(spark) as stages:
+            job.start(watch_inbox(spark, f"{tmp_path}/inbox", rows.schema)).awaitTermination()
+        return job, rows_read(stages) / rows.count()
+
+    deliver(odd_log.where("seq <= 300"))
+    job, passes = deliver(odd_log.where("seq > 300"))
+    assert 1 <= passes < 1.5
+    assert_same_rows(job.result(), learner_features(odd_log))
